@@ -101,21 +101,18 @@ def loudest_senders(rows: DataFrame, senders: Mapping[str, str], min_share: floa
     loud sender is missed and none below four fifths of the share is reported.
     """
     tracked, reported = math.ceil(40 / min_share), math.ceil(2 / min_share)
-
-    def loudest(kind: str, column: str) -> DataFrame:
-        return (
-            rows.dropna(subset=column)
-            .select(F.col(column).cast("string").alias("sender"), _merge_task())
-            .groupBy("merge_task")
-            .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(sender, {tracked})").alias("sketch"))
-            .agg(F.sum("messages").alias("messages"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-            .where(F.col("messages") > 0)
-            .select("messages", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-            .where(F.col("count") >= F.col("messages") * (0.9 * min_share))
-            .select(F.lit(kind).alias("kind"), F.col("item").alias("sender"), F.col("count").alias("approx_messages"))
-        )
-
-    return reduce(DataFrame.unionByName, (loudest(kind, column) for kind, column in senders.items()))
+    return (
+        rows.select(_merge_task(), *(F.col(column).cast("string").alias(kind) for kind, column in senders.items()))
+        .unpivot("merge_task", list(senders), "kind", "sender")
+        .dropna()
+        .groupBy("kind", "merge_task")
+        .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(sender, {tracked})").alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("messages").alias("messages"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("kind", "messages", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
+        .where(F.col("count") >= F.col("messages") * (0.9 * min_share))
+        .select("kind", F.col("item").alias("sender"), F.col("count").alias("approx_messages"))
+    )
 
 
 def sample_events_by_zone(facts: DataFrame, zones: DataFrame, per_zone: int = 200, seed: int = 0) -> DataFrame:
