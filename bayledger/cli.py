@@ -1,0 +1,140 @@
+"""Load, keep up, export and query a parking-occupancy warehouse."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bayledger.jobs import export, load
+from bayledger.jobs.append import append_new_files
+from bayledger.jobs.views import register_views
+from bayledger.plans.catalog import QUERIES
+from bayledger.reports.dashboard import ALL_STATUSES, STATUS_FILTERS, dashboard_tables
+from bayledger.session import build_session
+from bayledger.sources.csv_reader import read_lookup_csv
+from bayledger.sources.jdbc import Database
+from bayledger.sources.tables import store
+from bayledger.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+Command = Callable[[SparkSession, argparse.Namespace], Mapping[str, DataFrame]]
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    register_views(warehouse)
+    return warehouse
+
+
+def run_load(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Rebuild the warehouse from sensor and capacity CSV files."""
+    warehouse = _warehouse(spark, args)
+    lookup = read_lookup_csv(spark, args.lookup)
+    load.load_csv_folders(warehouse, args.events, args.zones, lookup, args.strict, args.time_pattern)
+    return {
+        "verdict": load.load_verdict(warehouse).read(),
+        "row_counts": load.load_audit(warehouse).read(),
+        "zone_occupancy": warehouse.read("vw_zone_occupancy"),
+    }
+
+
+def run_append(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Add the sensor CSV files of a folder that have not been added yet."""
+    warehouse = _warehouse(spark, args)
+    append_new_files(warehouse, args.events, read_lookup_csv(spark, args.lookup), args.time_pattern)
+    return {"file_ledger": load.file_ledger(warehouse).read()}
+
+
+def run_export(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Write both tables and the zone and hourly reports as CSV."""
+    return {"manifest": export.export_all(_warehouse(spark, args), args.to)}
+
+
+def run_copy(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Replace the star schema in a relational database, and account for what it then holds."""
+    properties = json.loads(Path(args.properties).read_text(encoding="utf-8")) if args.properties else {}
+    return {"reconciliation": export.copy_to_database(_warehouse(spark, args), Database(spark, args.url, properties))}
+
+
+def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Compute the dashboard's tables for one setting of its filters."""
+    warehouse = _warehouse(spark, args)
+    return dashboard_tables(warehouse.facts(), warehouse.zones(), args.zone, args.status)
+
+
+def run_sql(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Run a Spark SQL statement over the warehouse's tables and views."""
+    spark.catalog.setCurrentDatabase(_warehouse(spark, args).database)
+    return {"result": spark.sql(args.statement)}
+
+
+def run_query(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Run a ready-made query over a folder of landed Parquet tables."""
+    return {args.name: QUERIES[args.name](spark, args.data)}
+
+
+def _parser() -> argparse.ArgumentParser:
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--out", help="store the results as Parquet below this folder instead of printing them")
+    output.add_argument("--rows", type=int, default=30, help="rows to print of each result")
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    warehouse.add_argument("--database", help="the warehouse's name in Spark's catalog")
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("--events", required=True, help="sensor CSV file, or a folder of them")
+    feed.add_argument("--lookup", required=True, help="CSV file with the columns parking_lot_section and zone_name")
+    feed.add_argument("--time-pattern", help="Spark datetime pattern of the event times, if they are not in ISO order")
+
+    parser = argparse.ArgumentParser(prog="bayledger", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the ready-made queries.")
+
+    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[*parents, output])
+        command.set_defaults(run=run)
+        return command
+
+    command = add("load", run_load, warehouse, feed)
+    command.add_argument("--zones", required=True, help="capacity CSV file, or a folder of them")
+    command.add_argument("--strict", action="store_true", help="refuse the load if a quality check finds anything")
+    add("append", run_append, warehouse, feed)
+    command = add("export", run_export, warehouse)
+    command.add_argument("--to", required=True, help="folder for the four exports")
+    command = add("copy", run_copy, warehouse)
+    command.add_argument("--url", required=True, help="JDBC URL of the database")
+    command.add_argument("--properties", help="JSON file of connection properties, such as user and password")
+    command = add("dashboard", run_dashboard, warehouse)
+    command.add_argument("--zone", action="append", help="a zone to include; may be repeated, and the default is all")
+    command.add_argument("--status", choices=STATUS_FILTERS, default=ALL_STATUSES)
+    command = add("sql", run_sql, warehouse)
+    command.add_argument("statement")
+    command = add("query", run_query)
+    command.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
+    command.add_argument("--data", required=True, help="folder of landed Parquet tables")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(arguments)
+    if args.command == "list":
+        for name, query in QUERIES.items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("bayledger").setLevel(logging.INFO)
+    try:
+        results = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except load.LoadRefused as refusal:
+        log.error("%s", refusal)
+        return 1
+    for name, rows in results.items():
+        if args.out:
+            store(rows, f"{args.out}/{name}")
+        else:
+            print(name)
+            rows.show(args.rows, truncate=40)
+    return 0

@@ -13,7 +13,7 @@ from bayledger.sources.warehouse import Warehouse
 FIRST_APPEND_BATCH = 1_000_000
 
 
-def append_new_files(warehouse: Warehouse, landing_folder: str, lookup: DataFrame, files_per_batch: int = 10_000) -> int:
+def append_new_files(warehouse: Warehouse, landing_folder: str, lookup: DataFrame, time_pattern: str | None = None, files_per_batch: int = 10_000) -> int:
     """Load the folder's files that the ledger lacks, in name order, and return how many there were.
 
     A batch's ledger rows are written last. If a run dies before that, the next one takes the same batch number
@@ -33,7 +33,7 @@ def append_new_files(warehouse: Warehouse, landing_folder: str, lookup: DataFram
         if paths:
             last_batch = ledger.agg(F.max("load_batch")).first()[0]
             batch = FIRST_APPEND_BATCH if last_batch is None else last_batch + 1
-            events = materialize(read_events_csv(warehouse.spark, paths))
+            events = materialize(read_events_csv(warehouse.spark, paths, time_pattern))
             write_event_batch(warehouse, batch, events, section_keys(lookup, warehouse.zones()))
             file_ledger(warehouse).replace_partitions(_ledger_rows(warehouse, batch, new_files))
         loaded += len(paths)

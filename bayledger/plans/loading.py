@@ -124,8 +124,7 @@ def load_star_to_database(spark: SparkSession, data_dir: str, database: Database
     if database is None:
         with in_process_database(spark) as temporary:
             return materialize(load_star_to_database(spark, data_dir, temporary))
-    export.copy_to_database(Inputs(spark, data_dir).loaded_warehouse(), database)
-    return export.reconcile(database.read(FACT_RULES), database.read(ZONE_RULES))
+    return export.copy_to_database(Inputs(spark, data_dir).loaded_warehouse(), database)
 
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from bayledger.star.facts import order_key
 from bayledger.star.lookup import ZONE, attach_zones, name_zones, zone_key
 
 ALL_STATUSES = "All"
+STATUS_FILTERS = (ALL_STATUSES, OCCUPIED, VACANT)
 
 DETAIL_COLUMNS = (
     "event_timestamp",
@@ -53,7 +54,7 @@ def filter_zones(rows: DataFrame, zone_names: Sequence[str] | None) -> DataFrame
 
 def filter_status(rows: DataFrame, status: str) -> DataFrame:
     """Keep one exact status. ``All`` keeps invalid and null statuses too."""
-    if status not in (ALL_STATUSES, OCCUPIED, VACANT):
+    if status not in STATUS_FILTERS:
         raise ValueError(f"not a status filter: {status!r}")
     return rows if status == ALL_STATUSES else rows.where(F.col("occupancy_status") == status)
 

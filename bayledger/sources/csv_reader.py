@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.functions.parsing import parse_as
-from bayledger.schemas import EVENT_VALUES, ZONE_VALUES, Schema
+from bayledger.schemas import EVENT_VALUES, SECTION_LOOKUP, ZONE_VALUES, Schema
 from bayledger.sources.text_files import read_lines
 
 # Fields that stand for a missing value, quoted or not.
@@ -144,3 +144,8 @@ def read_events_csv(spark: SparkSession, paths: str | Sequence[str], time_patter
 def read_zones_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw zones from capacity lists in CSV files."""
     return parse_lines(read_lines(spark, paths), ZONE_LAYOUT)
+
+
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept section lookup from one CSV file. Entries that lack a section or a target are left out."""
+    return spark.read.csv(path, header=True, escape='"').select(*SECTION_LOOKUP).dropna()

@@ -8,22 +8,12 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from bayledger.schemas import ZONE_VALUES
 from bayledger.sources.csv_reader import EVENT_LAYOUT
 from bayledger.sources.landed import TABLES
-
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "array<string>": pa.list_(pa.string()),
-}
+from tests.rows import arrow_table
 
 START = datetime(2025, 3, 1)
 TICK = timedelta(microseconds=1)
@@ -176,6 +166,5 @@ def generate(seed: int) -> dict[str, list[dict]]:
 def write(tables: dict[str, list[dict]], folder: Path) -> str:
     """Write all landed tables, empty where no rows are given, and return the folder."""
     for name, columns in TABLES.items():
-        schema = pa.schema({column: _ARROW_TYPES[sql_type] for column, sql_type in columns.items()})
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
