@@ -4,20 +4,26 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayledger.jobs import export, load
+from bayledger.jobs import dimensions, export, load
 from bayledger.jobs.append import append_new_files
+from bayledger.jobs.corrections import DailySummary
 from bayledger.jobs.views import register_views
 from bayledger.plans.catalog import QUERIES
 from bayledger.reports.dashboard import ALL_STATUSES, STATUS_FILTERS, dashboard_tables
+from bayledger.schemas import SENSOR_EVENTS, ZONE_RELEASES
 from bayledger.session import build_session
 from bayledger.sources.csv_reader import read_lookup_csv
 from bayledger.sources.jdbc import Database
-from bayledger.sources.tables import store
+from bayledger.sources.landed import read_parquet
+from bayledger.sources.scratch import temporary_tables
+from bayledger.sources.tables import store_all
 from bayledger.sources.warehouse import Warehouse
+from bayledger.streaming.catalog import STREAMS
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +36,15 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    properties = json.loads(Path(args.properties).read_text(encoding="utf-8")) if args.properties else {}
+    return Database(spark, args.url, properties)
+
+
+def _star_schema(spark: SparkSession, args: argparse.Namespace) -> Warehouse | Database:
+    return _database(spark, args) if args.url else _warehouse(spark, args)
+
+
 def run_load(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Rebuild the warehouse from sensor and capacity CSV files."""
     warehouse = _warehouse(spark, args)
@@ -49,21 +64,57 @@ def run_append(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataF
     return {"file_ledger": load.file_ledger(warehouse).read()}
 
 
+def run_releases(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Apply later capacity lists to dated versions of the zones and to their capacity history."""
+    warehouse = _warehouse(spark, args)
+    releases = read_parquet(spark, args.lists, ZONE_RELEASES)
+    versions = dimensions.dimension_versions(spark, warehouse.root)
+    history = dimensions.capacity_history(spark, warehouse.root)
+    if not versions.batches():
+        dimensions.start_dimension(versions, warehouse.zones())
+    dimensions.apply_releases(versions, releases, dimensions.upsert_zones)
+    dimensions.apply_releases(history, releases, dimensions.extend_history)
+    return {"zones": versions.read_last(), "capacity_history": history.read_last()}
+
+
+def run_correct(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Merge resent readings into the stored readings and their daily summary."""
+    summary = DailySummary(spark, args.folder)
+    if args.start_from:
+        summary.load(read_parquet(spark, args.start_from, SENSOR_EVENTS))
+    summary.refresh(read_parquet(spark, args.resends, SENSOR_EVENTS))
+    return {"daily_summary": summary.report()}
+
+
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Start or resume a streaming job, and run it until it has caught up or at an interval."""
+    stream = STREAMS[args.name]
+    arguments = []
+    if stream.needs_zones:
+        arguments += [read_lookup_csv(spark, args.lookup), _warehouse(spark, args).zones()]
+    if stream.waits_for_stragglers and args.max_disorder is not None:
+        arguments += [timedelta(minutes=args.max_disorder)]
+    job = stream.job(spark, args.folder, *arguments)
+    job.start(*(stream.watch(spark, inbox) for inbox in args.inbox), every=args.every).awaitTermination()
+    if args.flush:
+        job.flush()
+    return {args.name: job.result()}
+
+
 def run_export(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Write both tables and the zone and hourly reports as CSV."""
-    return {"manifest": export.export_all(_warehouse(spark, args), args.to)}
+    return {"manifest": export.export_all(_star_schema(spark, args), args.to)}
 
 
 def run_copy(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Replace the star schema in a relational database, and account for what it then holds."""
-    properties = json.loads(Path(args.properties).read_text(encoding="utf-8")) if args.properties else {}
-    return {"reconciliation": export.copy_to_database(_warehouse(spark, args), Database(spark, args.url, properties))}
+    return {"reconciliation": export.copy_to_database(_warehouse(spark, args), _database(spark, args))}
 
 
 def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Compute the dashboard's tables for one setting of its filters."""
-    warehouse = _warehouse(spark, args)
-    return dashboard_tables(warehouse.facts(), warehouse.zones(), args.zone, args.status)
+    star = _star_schema(spark, args)
+    return dashboard_tables(star.facts(), star.zones(), args.zone, args.status)
 
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -77,40 +128,74 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFr
     return {args.name: QUERIES[args.name](spark, args.data)}
 
 
-def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--out", help="store the results as Parquet below this folder instead of printing them")
-    output.add_argument("--rows", type=int, default=30, help="rows to print of each result")
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    warehouse.add_argument("--database", help="the warehouse's name in Spark's catalog")
-    feed = argparse.ArgumentParser(add_help=False)
-    feed.add_argument("--events", required=True, help="sensor CSV file, or a folder of them")
-    feed.add_argument("--lookup", required=True, help="CSV file with the columns parking_lot_section and zone_name")
-    feed.add_argument("--time-pattern", help="Spark datetime pattern of the event times, if they are not in ISO order")
+def _add_warehouse(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--warehouse", required=required, help="the warehouse's folder")
+    command.add_argument("--database", help="the warehouse's name in Spark's catalog")
+
+
+def _add_connection(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--url", required=required, help="JDBC URL of a relational database")
+    command.add_argument("--properties", help="JSON file of connection properties, such as user and password")
+
 
+def _add_either_store(command: argparse.ArgumentParser) -> None:
+    _add_warehouse(command, required=False)
+    _add_connection(command, required=False)
+
+
+def _add_lookup(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--lookup", required=required, help="CSV file of parking_lot_section and zone_name")
+
+
+def _add_feed(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--events", required=True, help="sensor CSV file, or a folder of them")
+    command.add_argument("--time-pattern", help="Spark datetime pattern of the event times, if not in ISO order")
+    _add_lookup(command)
+
+
+def _add_stream(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--inbox", action="append", required=True, help="folder to watch; a second one for resends")
+    command.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")
+    command.add_argument("--every", help="keep running, with a batch at an interval such as '5 minutes'")
+    command.add_argument("--max-disorder", type=float, help="minutes by which an arrival may lag behind earlier ones")
+    command.add_argument("--flush", action="store_true", help="the feed has ended: store what is being held back")
+    _add_warehouse(command, required=False)
+    _add_lookup(command, required=False)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bayledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[*parents, output])
+    def add(name: str, run: Command, *groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for add_group in groups:
+            add_group(command)
+        command.add_argument("--out", help="store the results as Parquet below this folder instead of printing them")
+        command.add_argument("--rows", type=int, default=30, help="rows to print of each result")
         command.set_defaults(run=run)
         return command
 
-    command = add("load", run_load, warehouse, feed)
+    command = add("load", run_load, _add_warehouse, _add_feed)
     command.add_argument("--zones", required=True, help="capacity CSV file, or a folder of them")
     command.add_argument("--strict", action="store_true", help="refuse the load if a quality check finds anything")
-    add("append", run_append, warehouse, feed)
-    command = add("export", run_export, warehouse)
+    add("append", run_append, _add_warehouse, _add_feed)
+    command = add("releases", run_releases, _add_warehouse)
+    command.add_argument("--lists", required=True, help="Parquet table of dated capacity lists")
+    command = add("correct", run_correct)
+    command.add_argument("--folder", required=True, help="folder of the stored readings and their summary")
+    command.add_argument("--resends", required=True, help="Parquet table of resent readings")
+    command.add_argument("--start-from", help="Parquet table of sensor events to start over from")
+    add("stream", run_stream, _add_stream)
+    command = add("export", run_export, _add_either_store)
     command.add_argument("--to", required=True, help="folder for the four exports")
-    command = add("copy", run_copy, warehouse)
-    command.add_argument("--url", required=True, help="JDBC URL of the database")
-    command.add_argument("--properties", help="JSON file of connection properties, such as user and password")
-    command = add("dashboard", run_dashboard, warehouse)
+    add("copy", run_copy, _add_warehouse, _add_connection)
+    command = add("dashboard", run_dashboard, _add_either_store)
     command.add_argument("--zone", action="append", help="a zone to include; may be repeated, and the default is all")
     command.add_argument("--status", choices=STATUS_FILTERS, default=ALL_STATUSES)
-    command = add("sql", run_sql, warehouse)
+    command = add("sql", run_sql, _add_warehouse)
     command.add_argument("statement")
     command = add("query", run_query)
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
@@ -118,23 +203,44 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """Parse the command line, including the rules that depend on more than one argument."""
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.command in ("export", "dashboard") and bool(args.warehouse) == bool(args.url):
+        parser.error("give either --warehouse or --url")
+    if args.command == "stream":
+        stream = STREAMS[args.name]
+        if len(args.inbox) != stream.inboxes:
+            parser.error(f"{args.name} takes {stream.inboxes} --inbox")
+        if stream.needs_zones and not (args.warehouse and args.lookup):
+            parser.error(f"{args.name} needs --warehouse and --lookup")
+    return args
+
+
+def _deliver(results: Mapping[str, DataFrame], args: argparse.Namespace) -> None:
+    if args.out:
+        store_all(results, args.out)
+        return
+    for name, rows in results.items():
+        print(name)
+        rows.show(args.rows, truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(arguments)
+    """Run one command and return the exit status, which is 1 for a refused load."""
+    args = _parse(arguments)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("bayledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        results = args.run(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_tables(spark):
+            _deliver(args.run(spark, args), args)
     except load.LoadRefused as refusal:
         log.error("%s", refusal)
         return 1
-    for name, rows in results.items():
-        if args.out:
-            store(rows, f"{args.out}/{name}")
-        else:
-            print(name)
-            rows.show(args.rows, truncate=40)
     return 0

@@ -33,4 +33,5 @@ def peak_hour_flag(time: Column, peak_hours: Sequence[int] = PEAK_HOURS) -> Colu
 
 
 def period_label(flag: Column) -> Column:
+    """The name of the period that a ``peak_hour_flag`` stands for."""
     return F.when(flag == 1, PEAK_LABEL).otherwise(OFF_PEAK_LABEL)

@@ -52,4 +52,5 @@ def is_finite(value: Column) -> Column:
 
 
 def nan_to_null(value: Column) -> Column:
+    """NaN means missing in the feeds, but Spark would sum it and sort it as a number."""
     return F.when(~F.isnan(value), value)

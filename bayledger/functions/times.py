@@ -16,8 +16,12 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+# The day in four parts of equal length, from midnight.
+DAY_PARTS = ("night", "morning", "afternoon", "evening")
+DAY_PART_HOURS = 24 // len(DAY_PARTS)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def wall_clock(time: datetime) -> Column:
@@ -26,16 +30,18 @@ def wall_clock(time: datetime) -> Column:
 
 
 def in_micros(length: timedelta) -> int:
+    """A length of time in the unit of ``to_micros``."""
     return length // timedelta(microseconds=1)
 
 
 def to_micros(time: Column) -> Column:
     """Microseconds on the wall clock since 1970."""
-    return ((time - F.expr(_EPOCH)).cast("decimal(18,6)") * SECOND).cast("bigint")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: Column) -> Column:
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    """The inverse of ``to_micros``."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def floor_to(micros: Column, unit: int) -> Column:
@@ -64,9 +70,16 @@ def day_of_week(time: Column) -> Column:
 
 
 def is_weekend(time: Column) -> Column:
+    """True on Saturday and Sunday."""
     return F.weekday(time.cast("date")) >= WEEKDAYS.index("Saturday")
 
 
+def week_part(time: Column) -> Column:
+    """One of eight parts of the week, such as ``weekday morning``."""
+    day_part = F.get(F.lit(list(DAY_PARTS)), (hour_of_day(time) / DAY_PART_HOURS).cast("int"))
+    return F.concat_ws(" ", F.when(is_weekend(time), "weekend").otherwise("weekday"), day_part)
+
+
 def event_date() -> Column:
     """The date of a row's ``event_timestamp``, named ``event_date``."""
     return F.col("event_timestamp").cast("date").alias("event_date")

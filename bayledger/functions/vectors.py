@@ -18,8 +18,10 @@ def elementwise(aggregate: str, array: str, length: int) -> Column:
 
 
 def vector_literal(values: Sequence[float]) -> Column:
+    """A constant array of doubles."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
 def dot(first: Column | str, second: Column | str) -> Column:
+    """The inner product of two arrays of equal length."""
     return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -1,9 +1,8 @@
 """Adding newly delivered sensor files to a loaded warehouse, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bayledger.jobs.load import file_ledger, rejected_events, section_keys, write_event_batch
+from bayledger.jobs.load import file_ledger, record_files, section_keys, write_event_batch
 from bayledger.sources.csv_reader import read_events_csv
 from bayledger.sources.scratch import materialize
 from bayledger.sources.text_files import list_deliveries
@@ -13,52 +12,32 @@ from bayledger.sources.warehouse import Warehouse
 FIRST_APPEND_BATCH = 1_000_000
 
 
-def append_new_files(warehouse: Warehouse, landing_folder: str, lookup: DataFrame, time_pattern: str | None = None, files_per_batch: int = 10_000) -> int:
+def append_new_files(
+    warehouse: Warehouse,
+    landing_folder: str,
+    lookup: DataFrame,
+    time_pattern: str | None = None,
+    files_per_batch: int = 10_000,
+) -> int:
     """Load the folder's files that the ledger lacks, in name order, and return how many there were.
 
     A batch's ledger rows are written last. If a run dies before that, the next one takes the same batch number
     and overwrites what was left.
     """
-    loaded = 0
+    ledger, loaded = file_ledger(warehouse), 0
     while True:
-        ledger = file_ledger(warehouse).read()
-        new_files = (
+        new_files = materialize(
             list_deliveries(warehouse.spark, landing_folder)
-            .join(ledger, "file_name", "left_anti")
+            .join(ledger.read(), "file_name", "left_anti")
             .orderBy("file_name")
             .limit(files_per_batch)
         )
-        new_files = materialize(new_files)
         paths = [row.path for row in new_files.select("path").collect()]
         if paths:
-            last_batch = ledger.agg(F.max("load_batch")).first()[0]
-            batch = FIRST_APPEND_BATCH if last_batch is None else last_batch + 1
+            batch = max([FIRST_APPEND_BATCH, *(int(last) + 1 for last in ledger.partition_values())])
             events = materialize(read_events_csv(warehouse.spark, paths, time_pattern))
             write_event_batch(warehouse, batch, events, section_keys(lookup, warehouse.zones()))
-            file_ledger(warehouse).replace_partitions(_ledger_rows(warehouse, batch, new_files))
+            record_files(warehouse, batch, new_files)
         loaded += len(paths)
         if len(paths) < files_per_batch:
             return loaded
-
-
-def _ledger_rows(warehouse: Warehouse, batch: int, files: DataFrame) -> DataFrame:
-    """What the batch has stored of each file. A file without any rows gets its entry too."""
-    in_batch = F.col("load_batch") == batch
-    loaded = (
-        warehouse.fact_files.read()
-        .where(in_batch)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("rows_loaded"),
-            F.count_if(F.col("zone_id").isNull()).alias("null_zones"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-        )
-    )
-    rejected = rejected_events(warehouse).read().where(in_batch).groupBy("file_name")
-    return (
-        files.join(loaded, "file_name", "left")
-        .join(rejected.agg(F.count("*").alias("rows_quarantined")), "file_name", "left")
-        .fillna(0, subset=["rows_loaded", "rows_quarantined", "null_zones"])
-        .withColumns({"rows_read": F.col("rows_loaded") + F.col("rows_quarantined"), "load_batch": F.lit(batch)})
-    )

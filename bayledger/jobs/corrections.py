@@ -7,9 +7,10 @@ received later wins, so the outcome does not depend on how the resends are split
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
 from bayledger.functions.occupancy import is_occupied
 from bayledger.functions.times import event_date
-from bayledger.operators.joins import join_null_safe
+from bayledger.operators.joins import join_null_safe, join_stored
 from bayledger.operators.ranking import first_per_key
 from bayledger.reports.occupancy import count_events, occupancy_pct
 from bayledger.schemas import SENSOR_EVENTS
@@ -42,21 +43,28 @@ class ReadingStore:
 
     def load(self, events: DataFrame) -> None:
         """Start over from the first report of each spot and time."""
-        self.quarantine.replace(events.where(~_has_key()).withColumn("feed", F.lit("events")))
         first_reports = first_per_key(events.where(_has_key()), KEY, ["src_order"])
-        self.readings.replace(_by_date(first_reports.withColumns({"origin": F.lit(KEPT), "event_date": event_date()})))
+        readings = first_reports.withColumns({"origin": F.lit(KEPT), "event_date": event_date()})
+        side_by_side(
+            events.sparkSession,
+            lambda: self.readings.replace(_by_date(readings)),
+            lambda: self.quarantine.replace(events.where(~_has_key()).withColumn("feed", F.lit("events"))),
+        )
 
     def merge(self, resends: DataFrame) -> None:
         """Upsert resends. Only dates on which a reading really changes are written again."""
         self.set_aside_keyless(resends)
-        self.apply(self.changes(resends))
+        changes = self.changes(resends)
+        if not changes.isEmpty():
+            self.apply(changes)
 
     def set_aside_keyless(self, resends: DataFrame) -> None:
+        """Quarantine the resends that lack a spot or a time, each once."""
         keyless = resends.where(~_has_key()).withColumn("feed", F.lit("resends")).dropDuplicates(["src_order"])
         self.quarantine.append(keyless.join(self.quarantine.read(), ["feed", "src_order"], "left_anti"))
 
     def changes(self, resends: DataFrame) -> DataFrame:
-        """The resends that beat what is stored, as readings, each with the ``former_section`` of the one it replaces."""
+        """The resends that beat what is stored, as readings, each with the ``former_section`` that it had."""
         latest_first = [F.desc("received_at"), F.desc("src_order")]
         dated = resends.where(_has_key()).withColumn("event_date", event_date())
         version = F.struct("received_at", "src_order")
@@ -78,6 +86,7 @@ class ReadingStore:
         return untouched.unionByName(changes.drop("former_section"))
 
     def apply(self, changes: DataFrame) -> None:
+        """Write the changed dates again."""
         self.readings.replace_partitions(_by_date(self.with_changes(changes)))
 
 
@@ -95,6 +104,7 @@ class DailySummary:
         self.uncorrected = Table(spark, f"{folder}/daily_summary_uncorrected", columns)
 
     def load(self, events: DataFrame) -> None:
+        """Start over: store the readings and their summary before any resend."""
         self.store.load(events)
         self.uncorrected.replace(_daily_counts(self.store.readings.read()))
         self.summary.replace(_by_date(self.uncorrected.read()))
@@ -109,7 +119,9 @@ class DailySummary:
         if changes.isEmpty():
             return
         touched = changes.select(F.explode(F.array(SECTION, "former_section")).alias(SECTION), "event_date").distinct()
-        recounted = _daily_counts(join_null_safe(self.store.with_changes(changes), touched, GROUP, "left_semi"))
+        touched = materialize(touched)
+        readings = self.store.with_changes(changes)
+        recounted = _daily_counts(join_stored(readings, touched, GROUP, "src_order", "left_semi", match_nulls=True))
         untouched = join_null_safe(self.summary.read().where(on_dates_of(changes)), touched, GROUP, "left_anti")
         self.summary.replace_partitions(_by_date(untouched.unionByName(recounted)))
         self.store.apply(changes)

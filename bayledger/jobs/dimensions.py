@@ -30,10 +30,12 @@ CAPACITY_HISTORY = {
 
 
 def dimension_versions(spark: SparkSession, folder: str) -> BatchTable:
+    """The zone dimension below a folder, kept current by ``upsert_zones``."""
     return BatchTable(spark, f"{folder}/dim_zone_versions", DIM_ZONES | {"last_release": "date"})
 
 
 def capacity_history(spark: SparkSession, folder: str) -> BatchTable:
+    """The zones' dated capacities below a folder, kept current by ``extend_history``."""
     return BatchTable(spark, f"{folder}/capacity_history", CAPACITY_HISTORY)
 
 

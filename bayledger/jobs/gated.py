@@ -6,8 +6,9 @@ A delivery is loaded only if it passes every quality check and constraint. Other
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.jobs.load import forget_appended_files, screen_zones, section_keys, store_zones
-from bayledger.operators.joins import join_null_safe
+from bayledger.concurrency import side_by_side
+from bayledger.jobs.load import forget_loaded_files, screen_zones, section_keys, store_zones
+from bayledger.operators.joins import join_null_safe, join_stored
 from bayledger.schemas import SENSOR_EVENTS
 from bayledger.sources.tables import Table
 from bayledger.sources.warehouse import Warehouse
@@ -21,11 +22,13 @@ FINDINGS = (*quality.CHECKS, "constraint_rows")
 
 
 def delivery_checks(warehouse: Warehouse) -> Table:
+    """The findings on every delivery of the last gated load."""
     counts = dict.fromkeys(("total_rows", *FINDINGS), "bigint")
     return warehouse.table("delivery_checks", DELIVERY | counts | {"passed": "boolean"})
 
 
 def held_deliveries(warehouse: Warehouse) -> Table:
+    """All events of the deliveries that failed, as they came."""
     return warehouse.table("held_deliveries", SENSOR_EVENTS | {"received_date": "date"})
 
 
@@ -48,11 +51,17 @@ def gated_load(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lo
     delivery_checks(warehouse).replace(check_deliveries(derive_facts(delivered), sections))
 
     failed = delivery_checks(warehouse).read().where(~F.col("passed")).select(*DELIVERY)
-    held_deliveries(warehouse).replace(join_null_safe(delivered, failed, list(DELIVERY), "left_semi"))
-    passing = join_null_safe(delivered, failed, list(DELIVERY), "left_anti")
-    forget_appended_files(warehouse)
+    held, passing = (
+        join_stored(delivered, failed, list(DELIVERY), "src_order", how, match_nulls=True)
+        for how in ("left_semi", "left_anti")
+    )
+    forget_loaded_files(warehouse)
     store_zones(warehouse, zones)
-    warehouse.replace_facts(with_keys(derive_facts(passing), sections))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace_facts(with_keys(derive_facts(passing), sections)),
+        lambda: held_deliveries(warehouse).replace(held),
+    )
 
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:

@@ -19,7 +19,8 @@ _LAYOUT = ("event_date", "zone_id", "peak_hour_flag", "occupancy_status", "event
 
 def facts_by_date(spark: SparkSession, folder: str) -> Table:
     """The arranged table below a folder. Each fact keeps its section, so that its zone can be resolved again."""
-    return Table(spark, f"{folder}/facts_by_date", FACT_OCCUPANCY | {SECTION: "string", "event_date": "date"}, ["event_date"])
+    columns = FACT_OCCUPANCY | {SECTION: "string", "event_date": "date"}
+    return Table(spark, f"{folder}/facts_by_date", columns, ["event_date"])
 
 
 def _arrange(facts: DataFrame) -> DataFrame:

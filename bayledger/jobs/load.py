@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
 from bayledger.schemas import DIM_ZONES, SENSOR_EVENTS, with_optional_columns
 from bayledger.sources.csv_reader import LINE_ORIGIN, read_events_csv, read_zones_csv
 from bayledger.sources.scratch import materialize
@@ -42,23 +43,27 @@ class LoadRefused(Exception):
 
 
 def rejected_zones(warehouse: Warehouse) -> Table:
+    """The quarantined zones of the last load, with their reasons."""
     return warehouse.table("rejected_zones", REJECTED_ZONES)
 
 
 def rejected_events(warehouse: Warehouse) -> Table:
+    """The events quarantined by the last full load and the appends since, with their reasons."""
     return warehouse.table("rejected_events", REJECTED_EVENTS | {"load_batch": "int"}, "load_batch")
 
 
 def load_verdict(warehouse: Warehouse) -> Table:
+    """The quality verdict on the last load that was attempted."""
     return warehouse.table("load_verdict", VERDICT)
 
 
 def load_audit(warehouse: Warehouse) -> Table:
+    """How many rows the last full load read, quarantined and loaded."""
     return warehouse.table("load_audit", {"stage": "string", "row_count": "bigint"})
 
 
 def file_ledger(warehouse: Warehouse) -> Table:
-    """The sensor files that have been appended since the last full load."""
+    """The sensor files whose rows are in the warehouse, through the last full load or an append since."""
     return warehouse.table("file_ledger", FILE_LEDGER | {"load_batch": "int"}, "load_batch")
 
 
@@ -102,12 +107,17 @@ class Load:
 
 def section_keys(lookup: DataFrame, dim: DataFrame) -> DataFrame:
     """Check the lookup against the zones, and return the ``zone_id`` of every section that has one."""
-    require_unique_sections(lookup)
-    warn_of_missing_targets(lookup, dim)
-    return materialize(section_zones(lookup, dim).select(SECTION, "zone_id"))
+    sections, *_ = side_by_side(
+        lookup.sparkSession,
+        lambda: materialize(section_zones(lookup, dim).select(SECTION, "zone_id")),
+        lambda: require_unique_sections(lookup),
+        lambda: warn_of_missing_targets(lookup, dim),
+    )
+    return sections
 
 
 def prepare_load(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> Load:
+    """Screen both sources and check the lookup, without touching the warehouse."""
     screened_zones = screen_zones(raw_zones)
     return Load(screened_zones, screen_events(events), section_keys(lookup, screened_zones.accepted))
 
@@ -122,19 +132,50 @@ def record_verdict(warehouse: Warehouse, load: Load) -> Row:
 
 
 def store_zones(warehouse: Warehouse, screened: Screened) -> None:
-    rejected_zones(warehouse).replace(screened.rejected)
-    warehouse.replace_zones(screened.accepted)
+    """Replace the dimension with the accepted zones, and its quarantine with the rejected ones."""
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace_zones(screened.accepted),
+        lambda: rejected_zones(warehouse).replace(screened.rejected),
+    )
 
 
 def write_event_batch(warehouse: Warehouse, batch: int, events: DataFrame, sections: DataFrame) -> None:
     """Screen events and store them as one load batch, with ids that continue after those of earlier batches."""
     screened = screen_events(events)
-    rejected_events(warehouse).replace_partitions(screened.rejected.withColumn("load_batch", F.lit(batch)))
-    warehouse.write_fact_batch(batch, with_keys(screened.accepted, sections, warehouse.last_id_before(batch)))
-
-
-def forget_appended_files(warehouse: Warehouse) -> None:
-    """A full load replaces appended facts too, so their files have to count as new again."""
+    facts = with_keys(screened.accepted, sections, warehouse.last_id_before(batch))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.write_fact_batch(batch, facts),
+        lambda: rejected_events(warehouse).replace_partitions(screened.rejected.withColumn("load_batch", F.lit(batch))),
+    )
+
+
+def record_files(warehouse: Warehouse, batch: int, files: DataFrame) -> None:
+    """Enter in the ledger what a load batch has stored of each file. A file without any rows gets its entry too."""
+    in_batch = F.col("load_batch") == batch
+    loaded = (
+        warehouse.fact_files.read()
+        .where(in_batch)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("rows_loaded"),
+            F.count_if(F.col("zone_id").isNull()).alias("null_zones"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+    )
+    rejected = rejected_events(warehouse).read().where(in_batch).groupBy("file_name")
+    file_ledger(warehouse).replace_partitions(
+        files.join(loaded, "file_name", "left")
+        .join(rejected.agg(F.count("*").alias("rows_quarantined")), "file_name", "left")
+        .fillna(0, subset=["rows_loaded", "rows_quarantined", "null_zones"])
+        .withColumns({"rows_read": F.col("rows_loaded") + F.col("rows_quarantined"), "load_batch": F.lit(batch)})
+    )
+
+
+def forget_loaded_files(warehouse: Warehouse) -> None:
+    """A full load replaces all facts, so the files that they came from have to count as new again."""
     if file_ledger(warehouse).exists():
         file_ledger(warehouse).truncate()
 
@@ -157,10 +198,13 @@ def store_load(warehouse: Warehouse, load: Load, strict: bool = False) -> Row:
     verdict = record_verdict(warehouse, load)
     if strict and not verdict.passed:
         raise LoadRefused([verdict])
-    forget_appended_files(warehouse)
-    rejected_events(warehouse).replace(load.events.rejected.withColumn("load_batch", F.lit(0)))
+    forget_loaded_files(warehouse)
     store_zones(warehouse, load.zones)
-    warehouse.replace_facts(with_keys(load.events.accepted, load.sections))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace_facts(with_keys(load.events.accepted, load.sections)),
+        lambda: rejected_events(warehouse).replace(load.events.rejected.withColumn("load_batch", F.lit(0))),
+    )
     record_row_counts(warehouse, load.events.read, load.zones.read)
     return verdict
 
@@ -180,10 +224,18 @@ def load_csv_folders(
     strict: bool = False,
     time_pattern: str | None = None,
 ) -> Row:
-    """``full_refresh`` from sensor and capacity CSV files, taken in the order of their names and lines."""
-    events = materialize(read_events_csv(warehouse.spark, events_folder, time_pattern))
-    raw_zones = materialize(read_zones_csv(warehouse.spark, zones_folder))
-    return full_refresh(warehouse, events, raw_zones, lookup, strict)
+    """``full_refresh`` from sensor and capacity CSV files, taken in the order of their names and lines.
+
+    The sensor files are entered in the ledger, so that a later append from the same folder takes only new ones.
+    """
+    events, raw_zones = side_by_side(
+        warehouse.spark,
+        lambda: materialize(read_events_csv(warehouse.spark, events_folder, time_pattern)),
+        lambda: materialize(read_zones_csv(warehouse.spark, zones_folder)),
+    )
+    verdict = full_refresh(warehouse, events, raw_zones, lookup, strict)
+    record_files(warehouse, 0, events.select("file_name").distinct())
+    return verdict
 
 
 def reload_or_refuse(warehouse: Warehouse, dim: DataFrame, facts: DataFrame) -> None:
@@ -191,6 +243,6 @@ def reload_or_refuse(warehouse: Warehouse, dim: DataFrame, facts: DataFrame) ->
     broken_rules = star_violations(dim, facts).where(F.col("violations") > 0).collect()
     if broken_rules:
         raise LoadRefused(broken_rules)
-    forget_appended_files(warehouse)
+    forget_loaded_files(warehouse)
     warehouse.replace_zones(dim)
     warehouse.replace_facts(facts)

@@ -71,7 +71,7 @@ def resumable_load(
 
 def _begin(warehouse: Warehouse, prepared: load.Load) -> None:
     load.record_verdict(warehouse, prepared)
-    load.forget_appended_files(warehouse)
+    load.forget_loaded_files(warehouse)
     load.rejected_events(warehouse).truncate()
     warehouse.reset()
     load.store_zones(warehouse, prepared.zones)

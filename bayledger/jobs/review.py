@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
 from bayledger.jobs.load import prepare_load, screen_events, store_load
 from bayledger.reports.occupancy import peak_comparison, zone_occupancy
 from bayledger.schemas import DIM_ZONES, FACT_VALUES
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import store
+from bayledger.sources.tables import store_all
 from bayledger.sources.warehouse import Warehouse
 from bayledger.star import zones
 from bayledger.star.constraints import ZONE_RULES
@@ -46,7 +47,8 @@ def deliver_previews(previews: Mapping[str, DataFrame], folder: str) -> dict[str
     """Log each preview's column names, store its rows below the folder and return the stored rows."""
     for name, rows in previews.items():
         log.info("columns of %s: %s", name, ", ".join(rows.drop("position").columns))
-    return {name: store(rows, f"{folder}/preview_{name}") for name, rows in previews.items()}
+    stored = store_all({f"preview_{name}": rows for name, rows in previews.items()}, folder)
+    return dict(zip(previews, stored.values()))
 
 
 def dry_run_counts(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -74,10 +76,13 @@ def dry_run_counts(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -
 def reviewed_load(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> Row:
     """A full load that leaves previews, the lookup's status and two reports in the warehouse's ``review`` folder."""
     folder = f"{warehouse.root}/review"
-    deliver_previews(source_previews(events, raw_zones, lookup), folder)
-    load = prepare_load(events, raw_zones, lookup)
-    store(lookup_status(lookup, load.zones.accepted), f"{folder}/lookup_status")
+    load, _ = side_by_side(
+        warehouse.spark,
+        lambda: prepare_load(events, raw_zones, lookup),
+        lambda: deliver_previews(source_previews(events, raw_zones, lookup), folder),
+    )
+    store_all({"lookup_status": lookup_status(lookup, load.zones.accepted)}, folder)
     verdict = store_load(warehouse, load)
-    store(zone_occupancy(warehouse.facts(), warehouse.zones()), f"{folder}/zone_occupancy")
-    store(peak_comparison(warehouse.facts()), f"{folder}/peak_comparison")
+    facts, dim = warehouse.facts(), warehouse.zones()
+    store_all({"zone_occupancy": zone_occupancy(facts, dim), "peak_comparison": peak_comparison(facts)}, folder)
     return verdict

@@ -9,15 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import hour_of_day, is_weekend
+from bayledger.functions.times import DAY_PART_HOURS, week_part
 from bayledger.reports.usage import time_weighted_occupancy
 from bayledger.star.lookup import section_zones
 from bayledger.star.releases import clean_releases
 
-# The day in four parts of equal length, from midnight.
-DAY_PARTS = ("night", "morning", "afternoon", "evening")
-PART_HOURS = 24 // len(DAY_PARTS)
-
 
 @dataclass(frozen=True)
 class CapacityPolicy:
@@ -30,26 +26,23 @@ class CapacityPolicy:
     standard_errors: float = 1.0
 
 
-def _week_part(time: Column) -> Column:
-    day_part = F.get(F.lit(list(DAY_PARTS)), (hour_of_day(time) / PART_HOURS).cast("int"))
-    return F.concat_ws(" ", F.when(is_weekend(time), "weekend").otherwise("weekday"), day_part)
-
-
 def weekly_demand(hourly: DataFrame) -> DataFrame:
     """From ``time_weighted_occupancy``: each zone's ``busiest`` and ``quietest`` part of the week.
 
     Each comes with its load and a standard error, for which one spot in one part of one day is one observation.
     """
-    parts = hourly.groupBy("zone_name", _week_part(F.col("hour_start")).alias("period")).agg(
+    parts = hourly.groupBy("zone_name", week_part(F.col("hour_start")).alias("period")).agg(
         (F.sum("occupied_seconds") / F.sum("observed_seconds")).alias("load"),
         (F.sum("observed_seconds") / 3600).alias("spot_hours"),
     )
-    observations = F.col("spot_hours") / PART_HOURS
+    observations = F.col("spot_hours") / DAY_PART_HOURS
     # Two made-up observations of either kind keep the error of a short, uniform record from being zero.
     tempered = (F.col("load") * observations + 2) / (observations + 4)
     estimate = F.struct("load", F.sqrt(tempered * (1 - tempered) / (observations + 4)).alias("error"), "period")
     return parts.groupBy("zone_name").agg(
-        F.sum("spot_hours").alias("observed_spot_hours"), F.max(estimate).alias("busiest"), F.min(estimate).alias("quietest")
+        F.sum("spot_hours").alias("observed_spot_hours"),
+        F.max(estimate).alias("busiest"),
+        F.min(estimate).alias("quietest"),
     )
 
 
@@ -108,15 +101,18 @@ def recommend(demand: DataFrame, capacities: DataFrame, policy: CapacityPolicy)
             spaces.alias("spaces"),
             "current_capacity",
             "recent_change",
-            *(F.col(period)[field].alias(f"{period}_{field}") for period in ("busiest", "quietest") for field in ("period", "load")),
+            F.col("busiest.period").alias("busiest_period"),
+            F.col("busiest.load").alias("busiest_load"),
+            F.col("quietest.period").alias("quietest_period"),
+            F.col("quietest.load").alias("quietest_load"),
             "observed_spot_hours",
         )
     )
 
 
 def plan_capacity_changes(
-    facts: DataFrame, lookup: DataFrame, zones: DataFrame, releases: DataFrame, policy: CapacityPolicy = CapacityPolicy()
+    facts: DataFrame, lookup: DataFrame, zones: DataFrame, releases: DataFrame, policy: CapacityPolicy | None = None
 ) -> DataFrame:
     """A recommendation for every zone whose sensors have covered any time."""
     demand = weekly_demand(time_weighted_occupancy(facts, section_zones(lookup, zones)))
-    return recommend(demand, capacity_record(zones, releases), policy)
+    return recommend(demand, capacity_record(zones, releases), policy or CapacityPolicy())

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.operators.joins import join_null_safe
-from bayledger.sources.tables import store
+from bayledger.operators.joins import join_stored
+from bayledger.sources.tables import Table, store_all
 
 OVERALL = "overall"
 
@@ -33,23 +33,26 @@ class GroupMeans:
     means: Sequence[GroupMean]
 
     def fit(self, training: DataFrame) -> None:
+        """Store the overall mean, and each group's number of rows and sum of labels."""
         totals = F.count("*").alias("_rows"), F.sum("label").alias("_total")
-        store(training.agg(F.avg("label").alias(OVERALL)), f"{self.folder}/{OVERALL}")
-        for mean in self.means:
-            store(training.groupBy(*mean.keys).agg(*totals), f"{self.folder}/{mean.name}")
+        groups = {mean.name: training.groupBy(*mean.keys).agg(*totals) for mean in self.means}
+        store_all({OVERALL: training.agg(F.avg("label").alias(OVERALL))} | groups, self.folder)
 
     def overall(self, spark: SparkSession) -> float | None:
         """The mean label of all training rows; ``None`` if there were none."""
         return spark.read.schema(f"{OVERALL} double").parquet(f"{self.folder}/{OVERALL}").first()[0]
 
-    def encode(self, rows: DataFrame, training: bool = False) -> DataFrame:
-        """Add one column per mean. A ``training`` row is left out of its own means, which would give its label away."""
+    def encode(self, rows: DataFrame, spread_by: str, training: bool = False) -> DataFrame:
+        """Add one column per mean. A ``training`` row is left out of its own means, which would reveal its label."""
         spark = rows.sparkSession
         own_total, own_rows = (F.col("label"), 1) if training else (0, 0)
+        types = dict(rows.dtypes)
         rows = rows.withColumn(OVERALL, F.lit(self.overall(spark)))
         for mean in self.means:
+            columns = {key: types[key] for key in mean.keys} | {"_rows": "bigint", "_total": "double"}
+            groups = Table(spark, f"{self.folder}/{mean.name}", columns).read()
             total = F.zeroifnull("_total") - own_total + F.col(mean.prior) * mean.prior_rows
             value = total / (F.zeroifnull("_rows") - own_rows + mean.prior_rows)
-            rows = join_null_safe(rows, spark.read.parquet(f"{self.folder}/{mean.name}"), mean.keys, "left")
+            rows = join_stored(rows, groups, mean.keys, spread_by, "left", match_nulls=True)
             rows = rows.withColumn(mean.name, value).drop("_rows", "_total")
         return rows

@@ -30,7 +30,11 @@ _RATES = (
 )
 
 # How much a zone's events count for another time slot: hours apart, other kind of day, weight.
-_NEIGHBOURING_SLOTS = [(apart, other_kind, 0.5 ** (apart**2) * (0.4 if other_kind else 1.0)) for apart in range(-2, 3) for other_kind in (False, True)]
+_NEIGHBOURING_SLOTS = [
+    (apart, other_kind, 0.5 ** (apart**2) * (0.4 if other_kind else 1.0))
+    for apart in range(-2, 3)
+    for other_kind in (False, True)
+]
 # A zone's own pattern weighs as much as the shared one once it rests on this many events.
 _PRIOR_EVENTS = 6
 
@@ -63,10 +67,12 @@ class ReadingModel:
         return GroupMeans(f"{self.folder}/rates", _RATES)
 
     def fit(self, facts: DataFrame) -> None:
+        """Learn from readings with a time and a valid status, and save the model."""
         training = _with_time_slot(facts, "event_timestamp").withColumn("label", F.col("is_occupied").cast("double"))
         self.rates.fit(training)
         if self._has_both_outcomes(facts):
-            regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(self._features(training, training=True))
+            features = self._features(training, training=True)
+            regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(features)
             regression.write().overwrite().save(f"{self.folder}/regression")
 
     def score(self, facts: DataFrame) -> DataFrame:
@@ -86,13 +92,14 @@ class ReadingModel:
     def _features(self, rows: DataFrame, training: bool = False) -> DataFrame:
         temperature = F.when(F.col("weather_temp").between(*PLAUSIBLE_TEMPERATURES), F.col("weather_temp"))
         features = (
-            *(_log_odds(rate.name) for rate in _RATES),
+            # Each rate enters as what it adds to its prior. Being nearly independent, these need few passes to fit.
+            *(_log_odds(rate.name) - _log_odds(rate.prior) for rate in _RATES),
             F.zeroifnull(temperature),
             temperature.isNull(),
             *(F.col("traffic_level").eqNullSafe(level) for level in ("Low", "High")),
         )
         vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-        return self.rates.encode(rows, training).withColumn("features", vector)
+        return self.rates.encode(rows, "src_order", training).withColumn("features", vector)
 
 
 def backtest_readings(facts: DataFrame, cutoff: datetime, folder: str) -> Backtest:
@@ -120,16 +127,19 @@ def forecast_week(history: DataFrame, zones: DataFrame, start: datetime) -> Data
 
     zone = Window.partitionBy("zone_name")
     surplus = occupied - events * F.col("shared_rate")
+    zone_events = F.sum(events).over(zone)
     cells = cells.join(shared, TIME_SLOT).withColumns(
-        {"level": F.sum(surplus).over(zone) / F.sum(events).over(zone), "baseline": F.sum(occupied).over(zone) / F.sum(events).over(zone)}
+        {"level": F.sum(surplus).over(zone) / zone_events, "baseline": F.sum(occupied).over(zone) / zone_events}
     )
     neighbour = F.inline(F.arrays_zip(*(F.lit(list(values)) for values in zip(*_NEIGHBOURING_SLOTS))))
     weight = F.col("weight")
+    pattern = F.sum(weight * (surplus - events * F.col("level"))) / (F.sum(weight * events) + _PRIOR_EVENTS)
     patterns = (
         cells.select("*", neighbour.alias("apart", "other_kind", "weight"))
-        .withColumns({"weekend": F.col("weekend") != F.col("other_kind"), "hour_of_day": F.pmod(F.col("hour_of_day") + F.col("apart"), F.lit(24))})
+        .withColumn("weekend", F.col("weekend") != F.col("other_kind"))
+        .withColumn("hour_of_day", F.pmod(F.col("hour_of_day") + F.col("apart"), F.lit(24)))
         .groupBy("zone_name", *TIME_SLOT)
-        .agg((F.sum(weight * (surplus - events * F.col("level"))) / (F.sum(weight * events) + _PRIOR_EVENTS)).alias("pattern"))
+        .agg(pattern.alias("pattern"))
     )
     week = (
         cells.groupBy("zone_name")

@@ -18,7 +18,8 @@ def hourly_counts(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per zone with timed events; ``events`` and ``occupied`` are arrays over the clock hours."""
 
     def by_hour(count: str) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.zeroifnull(F.col("cells")[hour][count]))
+        clock = F.sequence(F.lit(0), F.lit(HOURS - 1))
+        return F.transform(clock, lambda hour: F.zeroifnull(F.col("cells")[hour][count]))
 
     # A zone has at most 24 cells.
     cells = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct("total_events", "occupied_events"))))
@@ -26,14 +27,18 @@ def hourly_counts(facts: DataFrame, zones: DataFrame) -> DataFrame:
         zone_hour_counts(facts, zones)
         .groupBy("zone_name")
         .agg(cells.alias("cells"), (F.sum("occupied_events") / F.sum("total_events")).alias("overall_rate"))
-        .select("zone_name", by_hour("total_events").alias("events"), by_hour("occupied_events").alias("occupied"), "overall_rate")
+        .withColumns({"events": by_hour("total_events"), "occupied": by_hour("occupied_events")})
+        .drop("cells")
     )
 
 
 def daily_profiles(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's ``profile``: its occupied share per clock hour. An hour without events takes the overall share."""
-    profile = F.zip_with("occupied", "events", lambda occupied, events: F.coalesce(F.try_divide(occupied, events), "overall_rate"))
-    return hourly_counts(facts, zones).select("zone_name", profile.alias("profile"))
+
+    def share(occupied: Column, events: Column) -> Column:
+        return F.coalesce(F.try_divide(occupied, events), "overall_rate")
+
+    return hourly_counts(facts, zones).select("zone_name", F.zip_with("occupied", "events", share).alias("profile"))
 
 
 def similar_zones(profiles: DataFrame, peers: int = 5, seed: int = 0) -> DataFrame:
@@ -68,14 +73,22 @@ def cluster_zones(profiles: DataFrame, kinds: int = 4, starts: int = 2, seed: in
         grouped = _group_by_k_means(profiles, kinds, starts, seed)
     centres = materialize(
         grouped.groupBy("group")
-        .agg(F.min("zone_name").alias("first_zone"), F.count("*").alias("zones"), elementwise("avg", "profile", HOURS).alias("centre"))
+        .agg(
+            F.min("zone_name").alias("first_zone"),
+            F.count("*").alias("zones"),
+            elementwise("avg", "profile", HOURS).alias("centre"),
+        )
         .withColumn("cluster", F.row_number().over(Window.orderBy("first_zone")))
     )
     distance = euclidean_distance("profile", "centre", HOURS).alias("distance")
-    return grouped.join(centres, "group").select("zone_name", "cluster", distance), centres.select("cluster", "zones", "centre")
+    # There are at most ``kinds`` centres.
+    members = grouped.join(F.broadcast(centres), "group").select("zone_name", "cluster", distance)
+    return members, centres.select("cluster", "zones", "centre")
 
 
-def expected_demand(facts: DataFrame, zones: DataFrame, tolerance: float = 1e-10, max_passes: int = 10_000) -> DataFrame:
+def expected_demand(
+    facts: DataFrame, zones: DataFrame, tolerance: float = 1e-10, max_passes: int = 10_000
+) -> DataFrame:
     """Occupied events per zone and hour against what a zone factor times an hour factor would give.
 
     The factors come from iterative proportional fitting, with half an occupied event added to every cell so
@@ -83,9 +96,9 @@ def expected_demand(facts: DataFrame, zones: DataFrame, tolerance: float = 1e-10
     aggregation without a shuffle of the zones, and only the 24 hour factors are kept between passes.
     """
     counts = materialize(
-        hourly_counts(facts, zones).withColumns(
-            {"exposure": F.transform("events", lambda n: n + 1.0), "observed": F.transform("occupied", lambda n: n + 0.5)}
-        )
+        hourly_counts(facts, zones)
+        .withColumn("exposure", F.transform("events", lambda n: n + 1.0))
+        .withColumn("observed", F.transform("occupied", lambda n: n + 0.5))
     )
 
     def fitted(hour_factors: np.ndarray) -> DataFrame:
@@ -108,9 +121,8 @@ def expected_demand(facts: DataFrame, zones: DataFrame, tolerance: float = 1e-10
         else:
             raise RuntimeError(f"the demand factors did not settle in {max_passes} passes")
 
-    cells = fitted(hour_factors).select(
-        "zone_name", F.posexplode(F.arrays_zip("events", "occupied", "observed", "expected")).alias("hour_of_day", "cell")
-    )
+    by_hour = F.posexplode(F.arrays_zip("events", "occupied", "observed", "expected"))
+    cells = fitted(hour_factors).select("zone_name", by_hour.alias("hour_of_day", "cell"))
     return cells.select(
         "zone_name",
         "hour_of_day",

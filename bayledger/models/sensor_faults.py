@@ -32,13 +32,14 @@ PRIOR_MESSAGES = 20
 def sensor_symptoms(facts: DataFrame, resent_facts: DataFrame) -> DataFrame:
     """One row per spot that was heard from, with its number of ``messages`` and its ``SYMPTOMS``."""
     now = to_micros(facts.agg(F.max("received_at")).scalar())
+    garbled = ~is_valid_status(F.col("occupancy_status")) | F.col("event_timestamp").isNull()
     traffic = (
         facts.dropna(subset="spot_id")
         .groupBy("spot_id")
         .agg(
             F.count("*").alias("messages"),
             F.max("received_at").alias("last_heard"),
-            F.count_if(~is_valid_status(F.col("occupancy_status")) | F.col("event_timestamp").isNull()).alias("garbled"),
+            F.count_if(garbled).alias("garbled"),
             F.count_if(~arrival_delay().between(-MAX_CLOCK_LEAD, MAX_CLOCK_LAG)).alias("wrong_clock"),
         )
         .withColumn("hours_since_heard", (now - to_micros(F.col("last_heard"))) / HOUR)
@@ -79,7 +80,8 @@ def score_sensors(symptoms: DataFrame, repair_above: float = 3.5) -> DataFrame:
     for (name, least_unit), quantiles in zip(SYMPTOMS.items(), fleet):
         median, high = quantiles or (0.0, 0.0)
         excesses[name] = F.greatest((F.col(name) - median) / max(high - median, least_unit), F.lit(0.0))
-    worst = F.greatest(*(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items()))
+    named = (F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items())
+    worst = F.greatest(*named)
     scored = symptoms.withColumns(
         {
             "fault_score": F.sqrt(sum(excess**2 for excess in excesses.values())),

@@ -42,6 +42,7 @@ class StayModel:
         return GroupMeans(f"{self.folder}/typical_lengths", _TYPICAL)
 
     def fit(self, stays: DataFrame) -> None:
+        """Learn from finished stays, and save the model."""
         training = stays.withColumns({"hour_of_day": hour_of_day("started_at"), "label": F.log("stay_minutes")})
         self.typical.fit(training)
         if self._is_trained(stays):
@@ -64,11 +65,11 @@ class StayModel:
         booked = log_booked.isNotNull().cast("double")
         typical = (F.col(mean.name) * applies for mean in _TYPICAL for applies in (booked, 1 - booked))
         vector = array_to_vector(F.array(booked, F.zeroifnull(log_booked), *typical))
-        return self.typical.encode(stays, training).withColumn("features", vector)
+        return self.typical.encode(stays, "started_at", training).withColumn("features", vector)
 
 
 def backtest_stay_lengths(stays: DataFrame, cutoff: datetime, folder: str) -> Backtest:
-    """Learn from stays that ended before the cutoff and score the finished ones that began after, against the median."""
+    """Learn from stays that ended before the cutoff and score those that began after it, against the median."""
     finished = materialize(stays.dropna(subset="ended_at"))
     earlier = finished.where(F.col("ended_at") < wall_clock(cutoff))
     model = StayModel(f"{folder}/model")
@@ -78,4 +79,5 @@ def backtest_stay_lengths(stays: DataFrame, cutoff: datetime, folder: str) -> Ba
         "spot_id", "started_at", "stay_minutes", "predicted_minutes", F.lit(median).alias("baseline")
     )
     stored = store(scored, f"{folder}/predictions")
-    return backtest(stored, "predicted_minutes", "mean absolute error", lambda minutes: F.abs(minutes - F.col("stay_minutes")))
+    actual = F.col("stay_minutes")
+    return backtest(stored, "predicted_minutes", "mean absolute error", lambda minutes: F.abs(minutes - actual))

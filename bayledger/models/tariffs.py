@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.parsing import is_finite
 from bayledger.functions.times import wall_clock
 from bayledger.models.evaluation import Backtest, backtest
-from bayledger.operators.joins import join_dimension
+from bayledger.operators.joins import join_stored
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import store
 from bayledger.star.facts import order_key
@@ -27,6 +27,11 @@ def _paid(facts: DataFrame) -> DataFrame:
     return facts.where(is_finite(amount) & (amount > 0) & (F.col("parking_duration_mins") > 0))
 
 
+def tariff_payments(facts: DataFrame) -> DataFrame:
+    """The facts that show a tariff at work: a real payment for a booking of plausible length."""
+    return _paid(facts).where(F.col("parking_duration_mins") <= MAX_TARIFF_MINUTES)
+
+
 def _booked_hours() -> Column:
     return F.col("parking_duration_mins") / 60
 
@@ -35,7 +40,7 @@ def _fit_lines(paid: DataFrame, *by: str) -> DataFrame:
     """The least-squares line of payment against hours booked, for each group with two different durations."""
     line = {"base_fee": F.regr_intercept, "hourly_price": F.regr_slope}
     return (
-        paid.where(F.col("parking_duration_mins") <= MAX_TARIFF_MINUTES)
+        tariff_payments(paid)
         .groupBy(*by)
         .agg(
             F.count("*").alias("payments"),
@@ -54,11 +59,11 @@ def _tariff_price() -> Column:
 def fit_zone_tariffs(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Base fee and hourly price per zone and vehicle type, and how far payments stray from that line on average."""
     group = ["zone_name", "vehicle_type"]
-    usable = _paid(facts).where(F.col("vehicle_type").isNotNull() & (F.col("parking_duration_mins") <= MAX_TARIFF_MINUTES))
-    paid = materialize(attach_zones(usable, zones, order_key(facts)).select(*group, "payment_amount", "parking_duration_mins"))
+    order = order_key(facts)
+    paid = attach_zones(tariff_payments(facts).dropna(subset="vehicle_type"), zones, order)
     lines = materialize(_fit_lines(paid, *group))
     error = F.abs(F.col("payment_amount") - _tariff_price())
-    return paid.join(lines, group).groupBy(*lines.columns).agg(F.avg(error).alias("mean_abs_error"))
+    return join_stored(paid, lines, group, order).groupBy(*lines.columns).agg(F.avg(error).alias("mean_abs_error"))
 
 
 class VehicleTypeModel:
@@ -93,8 +98,9 @@ class VehicleTypeModel:
             "price_per_hour": F.when(tariff_multiple.isNull(), F.round((log_amount - log_hours) * 3)),
             "booked_time": F.round(log_hours * 3),
         }
-        stepped = join_dimension(paid, self.tariffs, SECTION, "src_order", "left").withColumns(steps)
-        hasher = FeatureHasher(numFeatures=4096, inputCols=list(steps), categoricalCols=list(steps), outputCol="features")
+        stepped = join_stored(paid, self.tariffs, [SECTION], "src_order", "left").withColumns(steps)
+        names = list(steps)
+        hasher = FeatureHasher(numFeatures=4096, inputCols=names, categoricalCols=names, outputCol="features")
         return hasher.transform(stepped)
 
 

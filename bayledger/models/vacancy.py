@@ -18,7 +18,7 @@ def hourly_transitions(facts: DataFrame) -> DataFrame:
     return (
         held_spans(facts)
         .where(first_hour <= last_hour)
-        .select("spot_id", SECTION, "is_occupied", F.explode(F.sequence(first_hour, last_hour, F.lit(HOUR))).alias("instant"))
+        .withColumn("instant", F.explode(F.sequence(first_hour, last_hour, F.lit(HOUR))))
         .withColumn("next", next_hour)
         .where(F.col(SECTION).isNotNull() & (F.col("next.instant") == F.col("instant") + HOUR))
         .groupBy(SECTION, clock_hour.alias("hour_of_day"), "is_occupied")

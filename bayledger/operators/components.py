@@ -1,12 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, so long chains are no problem. A node's
-neighbours are only ever reduced with ``min`` and joined, never gathered into one row or window.
+neighbours are only ever reduced with ``min``, never gathered in one task, so neither are hubs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.operators.skew import with_group_aggregates
 from bayledger.sources.scratch import materialize
 
 
@@ -14,22 +15,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("neighbour", "node"))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("least"))
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add ``least``: the least of each edge's node and all that node's neighbours."""
+    return with_group_aggregates(edges, "node", "neighbour", F.min, {"least": F.least("node", "neighbour")})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node around it."""
-    around = _both_ways(edges)
-    greater = around.where(F.col("neighbour") > F.col("node"))
-    return greater.join(_least_neighbours(around), "node").select("neighbour", "least").toDF("node", "neighbour")
+    greater = _with_least(_both_ways(edges)).where(F.col("neighbour") > F.col("node"))
+    return greater.select("neighbour", "least").toDF("node", "neighbour")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them. Edges point from greater to lesser."""
-    least = _least_neighbours(edges)
-    moved = edges.join(least, "node").select("neighbour", "least").where(F.col("neighbour") != F.col("least"))
-    return least.union(moved).toDF("node", "neighbour").distinct()
+    moved = _with_least(edges).select(F.explode(F.array("node", "neighbour")), "least").toDF("node", "neighbour")
+    return moved.where(F.col("node") != F.col("neighbour")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,14 +1,13 @@
-"""Joins of many rows to a table with one row per key, whatever that table's size."""
+"""Joins of many rows to a table with few rows per key, whatever that table's size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger import settings
 from bayledger.sources.scratch import materialize
 
-SALTS = 32
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -16,24 +15,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join batch or streaming rows to a much smaller table that nevertheless grows with them.
-
-    The table is broadcast only after its size has been checked. Beyond the limit both sides are shuffled, and
-    each key is spread over ``SALTS`` tasks by the hash of the rows' column ``spread_by``.
-    """
-    if not fits_broadcast(dimension):
-        # The estimate for a derived table is far too high; the size of its files is exact.
-        dimension = materialize(dimension)
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other. The keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def join_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    match_nulls: bool = False,
+) -> DataFrame:
+    """Join batch or streaming rows to a much smaller stored table that nevertheless grows with them.
+
+    The table is broadcast only if its files are small enough. Beyond the limit both sides are shuffled, and each
+    key is spread over several tasks by the hash of the rows' column ``spread_by``.
+    """
+    join = join_null_safe if match_nulls else DataFrame.join
+    if fits_broadcast(stored):
+        return join(rows, F.broadcast(stored), list(keys), how)
+    salts = settings.join_salts(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``join_stored`` for a table that may be derived. Its estimate is then far too high, so it is stored first."""
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    return join_stored(rows, materialize(dimension), [key], spread_by, how)

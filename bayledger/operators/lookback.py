@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from bayledger.functions.times import HOUR, floor_to
 
 
-def least_in_lookback(probes: DataFrame, probe_id: str, points: DataFrame, keys: Sequence[str], lookback: int) -> DataFrame:
+def least_in_lookback(
+    probes: DataFrame, probe_id: str, points: DataFrame, keys: Sequence[str], lookback: int
+) -> DataFrame:
     """Per probe, the least ``value`` of the points with its keys and a time from ``at - lookback`` to its ``at``.
 
     A probe visits each hour of its period in which its key has points, and reads a running minimum there:

@@ -22,7 +22,8 @@ MIN_GAIN = 0.01
 def _sides_of_planes(centre: np.ndarray, random: np.random.Generator) -> Column:
     """One bit per random plane through the centre. Points that share many leading bits lie in a narrow cone."""
     normals = F.array(*map(vector_literal, random.standard_normal((PLANES_PER_ORDERING, len(centre)))))
-    return F.aggregate(normals, F.lit(0).cast("bigint"), lambda bits, normal: bits * 2 + (dot("centred", normal) > 0).cast("bigint"))
+    sides = F.transform(normals, lambda normal: (dot("centred", normal) > 0).cast("bigint"))
+    return F.aggregate(sides, F.lit(0).cast("bigint"), lambda bits, side: bits * 2 + side)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
-    return top_per_key(pairs, ["point"], ["distance", "peer"], count)
+    """Ties are broken by lot, so that a crowd of equal points does not all choose the same few peers."""
+    return top_per_key(pairs, ["point"], ["distance", F.xxhash64("point", "peer"), "peer"], count)
 
 
 def _first_guesses(points: DataFrame, dimensions: int, reach: int, seed: int) -> DataFrame:
@@ -38,7 +40,8 @@ def _first_guesses(points: DataFrame, dimensions: int, reach: int, seed: int) ->
     centre = np.nan_to_num(np.array(points.agg(elementwise("avg", "vector", dimensions)).first()[0], dtype=float))
     random = np.random.default_rng(seed)
     codes = F.array(*(_sides_of_planes(centre, random) for _ in range(ORDERINGS)))
-    coded = points.withColumn("centred", F.zip_with("vector", vector_literal(centre), lambda value, mean: value - mean)).select(
+    centred = F.zip_with("vector", vector_literal(centre), lambda value, mean: value - mean)
+    coded = points.withColumn("centred", centred).select(
         "point", dot("centred", "centred").alias("radius"), F.posexplode(codes).alias("ordering", "code")
     )
     placed = number_sorted(coded, ["code", "radius", "point"], "place", ["ordering"])
@@ -57,7 +60,7 @@ def _second_hand_guesses(graph: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, seed: int = 0) -> DataFrame:
-    """For rows of a unique ``point`` and its ``vector``: ``count`` peers each, with ``position`` and true ``distance``."""
+    """For each unique ``point`` and its ``vector``: ``count`` peers, with ``position`` and true ``distance``."""
     points = materialize(points.select("point", "vector"))
     kept = 2 * count
 

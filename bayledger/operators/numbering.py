@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.operators.joins import join_null_safe
+from bayledger.operators.skew import find_hot_keys
 from bayledger.sources.scratch import materialize
 
 # A unique 64-bit order cut at these widths leaves no window with more than 2**22 rows, whatever its gaps.
@@ -39,7 +40,8 @@ def _fold_earlier(
     if not block_bits:
         return rows.withColumn("_earlier", over_earlier(*within))
     block = f"_block{len(block_bits)}"
-    rows = rows.withColumn(block, F.shiftright(order, block_bits[0]))
+    # With a block that is known not to be null, no filter sets the branches apart and they share their shuffles.
+    rows = rows.withColumn(block, F.shiftright(F.zeroifnull(order), block_bits[0]))
     summaries = rows.groupBy(*within, block).agg(aggregate("_value").alias("_value"))
     carried = _fold_earlier(summaries, within, block, aggregate, combine, block_bits[1:])
     return (
@@ -62,12 +64,17 @@ def number_rows(
     return counted.select(*rows.columns, (_add(F.col("_earlier"), F.lit(1))).alias(name))
 
 
-def with_earlier_maximum(
-    rows: DataFrame, value: str, order: str, name: str, within: Sequence[str], block_bits: Sequence[int] = ORDER_BITS
-) -> DataFrame:
-    """Add column ``name``: the greatest ``value`` among the group's earlier rows, null for its first row."""
-    folded = _fold_earlier(rows.withColumn("_value", F.col(value)), within, order, F.max, F.greatest, block_bits)
-    return folded.select(*rows.columns, F.col("_earlier").alias(name))
+def with_earlier_maximum(rows: DataFrame, value: str, order: str, name: str, key: str) -> DataFrame:
+    """Add column ``name``: the greatest ``value`` among the key's earlier rows. Only hot keys are cut into blocks."""
+
+    def fold(part: DataFrame, block_bits: Sequence[int]) -> DataFrame:
+        folded = _fold_earlier(part.withColumn("_value", F.col(value)), [key], order, F.max, F.greatest, block_bits)
+        return folded.select(*rows.columns, F.col("_earlier").alias(name))
+
+    hot = find_hot_keys(rows, key)
+    if hot is None:
+        return fold(rows, ())
+    return fold(rows.where(~hot), ()).unionByName(fold(rows.where(hot), ORDER_BITS))
 
 
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str]) -> DataFrame:

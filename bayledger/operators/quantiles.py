@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions.rounding import whole_quotient
-from bayledger.operators.joins import join_null_safe
+from bayledger.operators.joins import join_stored
 from bayledger.sources.scratch import materialize
 
 # Each bucket spans 0.1% of its values' size, so the 64-bit integers fall into fewer than 90,000 buckets.
 _BUCKETS_PER_E_FOLD = 1000
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], spread_by: str
+) -> DataFrame:
     """Per group, one column for each named percent p: the value at ascending position ``ceil(n * p / 100)``.
 
     A histogram on a logarithmic scale finds the bucket that holds each position. Only the different values
-    of those buckets are then sorted. ``value`` must not be null; the keys may be.
+    of those buckets are then sorted. ``value`` must not be null; the keys may be. ``spread_by`` names a column
+    that differs between rows of equal value, by which a crowded bucket is shared out among tasks.
     """
     size = F.col(value).cast("double")
-    bucketed = rows.select(*keys, value, F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BUCKETS_PER_E_FOLD).alias("bucket"))
+    bucketed = rows.withColumn("bucket", F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BUCKETS_PER_E_FOLD))
     group = Window.partitionBy(*keys)
     wanted = (
         bucketed.groupBy(*keys, "bucket")
@@ -38,7 +41,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     )
     reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value)) >= F.col("rank")
     return (
-        join_null_safe(bucketed, materialize(wanted), [*keys, "bucket"])
+        join_stored(bucketed, materialize(wanted), [*keys, "bucket"], spread_by, match_nulls=True)
         .groupBy(*keys, "percent", "rank", value)
         .count()
         .withColumn("reached", reached)

@@ -1,85 +1,137 @@
-"""Operations along each key's time line that never put a whole key into one window.
+"""Operations along each key's time line. Times are microseconds in the columns ``start`` and ``end``.
 
-Times are microseconds in the columns ``start`` and ``end``. A first window covers one key and hour. Only the
-first and last row of an hour can depend on other hours, so only those meet in a second window per key, whose
-size is then bounded by the calendar and not by how much the key sends.
+An ordinary key is handled in one window, so its rows are shuffled and sorted once. A hot key is first handled
+slice by slice. Only the first and last result of a slice can depend on other slices, so only those go on to the
+key's own window, whose size is then bounded by the calendar and not by how much the key sends.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import HOUR, floor_to
+from bayledger.functions.times import HOUR, MINUTE, floor_to
+from bayledger.operators.ranking import first_per_key
+from bayledger.operators.skew import find_hot_keys
 
 
-def _with_hour(rows: DataFrame) -> DataFrame:
-    """Rows from ``split_at_hours`` keep their column, and with it their partitioning."""
-    return rows if "hour" in rows.columns else rows.withColumn("hour", floor_to(F.col("start"), HOUR))
-
-
-def _lane(inside_hour: Column) -> Column:
-    """Rows inside an hour stay with that hour; those at its edges share the key's null lane."""
-    return F.when(inside_hour, F.col("hour"))
-
-
-def until_next(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``end``: the ``start`` of the key's next row, null for its last. Starts are unique within a key."""
-    in_hour = Window.partitionBy(*keys, "hour").orderBy("start")
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("start")
-    return (
-        _with_hour(points)
-        .withColumns({"_previous": F.lag("start").over(in_hour), "end": F.lead("start").over(in_hour)})
-        .withColumn("_lane", _lane(F.col("_previous").isNotNull() & F.col("end").isNotNull()))
-        .select(*points.columns, F.coalesce("end", F.lead("start").over(in_lane)).alias("end"))
-    )
+@dataclass(frozen=True)
+class Timeline:
+    """Rows with a non-null ``key`` and ``start``, and the condition that picks the hot keys, if there are any.
 
+    Of rows with the same key and start, only the one with the least ``first_by`` counts. Without that column,
+    starts must be unique within a key.
+    """
 
-def _merge_neighbours(
-    spans: DataFrame, partition: Sequence[str], max_gap: int | None, carry: Sequence[str]
-) -> DataFrame:
-    """Merge neighbouring spans of one state inside each window partition; ``_run`` numbers the results from 0."""
-    in_order = Window.partitionBy(*partition).orderBy("start")
-    unknown = F.col("next_start").isNull()
+    rows: DataFrame
+    key: str
+    hot: Column | None
+    first_by: str | None = None
+    slice_length: int = MINUTE
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, first_by: str | None = None) -> "Timeline":
+        """Find the hot keys by counting the rows."""
+        return cls(rows, key, find_hot_keys(rows, key), first_by)
+
+    def until_next(self) -> DataFrame:
+        """Add ``end``: the ``start`` of the key's next row, null for its last."""
+
+        def look_ahead(points: DataFrame, in_order: WindowSpec) -> DataFrame:
+            return points.withColumn("end", F.coalesce("end", F.lead("start").over(in_order)))
+
+        return self._apply(look_ahead, self.rows.withColumn("end", F.lit(None).cast("bigint")))
+
+    def runs(self, max_gap: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
+        """One row per maximal run of a key's consecutive spans with the same ``state``.
+
+        The spans do not overlap and have a non-null ``state``, a ``start``, an ``end`` (equal for an instant) and
+        a count of ``readings``. More than ``max_gap`` between two spans also ends a run. A run has those same
+        columns, the ``carry`` columns of its first span, and ``next_start`` and ``next_state`` of what follows.
+        """
+        state_type = self.rows.schema["state"].dataType
+        unknown = {"next_start": F.lit(None).cast("bigint"), "next_state": F.lit(None).cast(state_type)}
+        runs = self._apply(lambda spans, order: _merge_spans(spans, order, max_gap), self.rows.withColumns(unknown))
+        return runs.select(self.key, "state", "start", "end", "readings", *unknown, *carry)
+
+    def _apply(self, step: Callable[[DataFrame, WindowSpec], DataFrame], rows: DataFrame) -> DataFrame:
+        """Run a windowed step, which must accept its own output, along the whole of each key's time line."""
+        if self.hot is None:
+            in_key = Window.partitionBy(self.key).orderBy("start")
+            return step(self._without_repeats(rows, in_key), in_key)
+
+        # Results inside a slice stay in that slice's lane. All other rows of a key share its null lane.
+        in_lane = Window.partitionBy(self.key, "_lane").orderBy("start")
+        crowded = rows.where(self.hot)
+        if self.first_by:
+            crowded = first_per_key(crowded, [self.key, "start"], [self.first_by])
+        pieces = step(crowded.withColumn("_lane", floor_to(F.col("start"), self.slice_length)), in_lane)
+        inside = F.lag("start").over(in_lane).isNotNull() & F.lead("start").over(in_lane).isNotNull()
+        lanes = pieces.withColumn("_lane", F.when(inside, F.col("_lane")))
+        lanes = lanes.unionByName(rows.where(~self.hot), allowMissingColumns=True)
+        return step(self._without_repeats(lanes, in_lane), in_lane).drop("_lane")
+
+    def _without_repeats(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        if not self.first_by:
+            return rows
+        previous = F.lag("start").over(window.orderBy("start", self.first_by))
+        return rows.withColumn("_first", ~previous.eqNullSafe(F.col("start"))).where("_first").drop("_first")
+
+
+def _merge_spans(spans: DataFrame, in_order: WindowSpec, max_gap: int | None) -> DataFrame:
+    """Keep the first span of each run and stretch it to the last. A span that knows its successor ends its run."""
+
+    def joins_up(state: Column, end: Column, next_state: Column, next_start: Column) -> Column:
+        same_state = state.eqNullSafe(next_state)
+        return same_state if max_gap is None else same_state & (next_start - end <= max_gap)
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(in_order)
+
+    def of_last_span(column: str) -> Column:
+        return F.when(F.col("_closes"), F.col(column)).otherwise(F.lead(column).over(in_order))
+
+    state, start, end = F.col("state"), F.col("start"), F.col("end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = spans.withColumns(
         {
-            "next_start": F.when(unknown, F.lead("start").over(in_order)).otherwise(F.col("next_start")),
-            "next_state": F.when(unknown, F.lead("state").over(in_order)).otherwise(F.col("next_state")),
+            "_opens": previous("next_start").isNotNull() | ~joins_up(previous("state"), previous("end"), state, start),
+            "_readings_so_far": F.sum("readings").over(so_far),
+            "next_start": F.coalesce("next_start", F.lead(start).over(in_order)),
+            "next_state": F.coalesce("next_state", F.lead(state).over(in_order)),
         }
     )
-    closes_run = F.col("next_state") != F.col("state")
-    if max_gap is not None:
-        closes_run |= F.col("next_start") - F.col("end") > max_gap
+    stretched = {column: of_last_span(column) for column in ("end", "next_start", "next_state")}
+    stretched["readings"] = F.col("readings") + of_last_span("_readings_so_far") - F.col("_readings_so_far")
     return (
-        linked.withColumn("_run", F.count_if(closes_run).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-        .groupBy(*partition, "_run", "state")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("readings").alias("readings"),
-            F.max_by("next_start", "start").alias("next_start"),
-            F.max_by("next_state", "start").alias("next_state"),
-            *(F.min_by(column, "start").alias(column) for column in carry),
-        )
+        linked.withColumn("_closes", ~joins_up(state, end, F.col("next_state"), F.col("next_start")))
+        .where("_opens OR _closes")
+        .withColumns(stretched)
+        .where("_opens")
+        .select(*spans.columns)
     )
 
 
-def collapse_runs(
-    spans: DataFrame, keys: Sequence[str], max_gap: int | None = None, carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row per maximal run of a key's consecutive spans with the same ``state``.
+def with_trailing_count(rows: DataFrame, key: str, time: Column, counted: Column, length: int, name: str) -> DataFrame:
+    """Add column ``name``: how many of the key's rows from ``length`` before this row's time up to it are counted.
 
-    The spans do not overlap and have a non-null ``state``, a ``start``, an ``end`` (equal for an instant) and
-    a count of ``readings``. More than ``max_gap`` between two spans also ends a run. A run has those same
-    columns, the ``carry`` columns of its first span, and ``next_start`` and ``next_state`` of what follows.
+    A window covers one slice of time, together with copies of the rows just before it. The count is a difference of
+    two running counts, since a sliding frame would be recounted in full for every row of a burst.
     """
-    unlinked = _with_hour(spans).withColumns(
-        {"next_start": F.lit(None).cast("bigint"), "next_state": F.lit(None).cast(spans.schema["state"].dataType)}
+    slice_length = 6 * length
+    slices = F.sequence(floor_to(time, slice_length), floor_to(time + length, slice_length), F.lit(slice_length))
+    in_slice = Window.partitionBy(key, "_slice").orderBy("_time")
+
+    def count_up_to(offset: int) -> Column:
+        return F.count_if(counted).over(in_slice.rangeBetween(Window.unboundedPreceding, offset))
+
+    return (
+        rows.select("*", time.alias("_time"), F.posexplode(slices).alias("_copy", "_slice"))
+        .withColumn(name, count_up_to(0) - count_up_to(-length - 1))
+        .where(F.col("_copy") == 0)
+        .select(*rows.columns, name)
     )
-    pieces = _merge_neighbours(unlinked, [*keys, "hour"], max_gap, carry)
-    pieces = pieces.withColumn("_lane", _lane((F.col("_run") > 0) & F.col("next_start").isNotNull()))
-    runs = _merge_neighbours(pieces, [*keys, "_lane"], max_gap, carry)
-    return runs.select(*keys, "state", "start", "end", "readings", "next_start", "next_state", *carry)
 
 
 def split_at_hours(spans: DataFrame) -> DataFrame:

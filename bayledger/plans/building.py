@@ -12,23 +12,22 @@ from bayledger.star import facts, zones
 from bayledger.star.lookup import section_zones
 
 
-def _set_problem_lines_aside(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    rows = restore_line_numbers(rows, lines)
-    problems = rows.dropna(subset="problem").select(*csv_reader.LINE_ORIGIN, "problem")
-    store(problems, scratch_folder(rows.sparkSession, "problem-lines"))
-    return rows.drop("src_order", "raw_line")
+def _store_parsed(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Store parsed rows, those with a problem together with their ``raw_line``, and return their typed values."""
+    stored = store(restore_line_numbers(rows, lines), scratch_folder(rows.sparkSession, "parsed-lines"))
+    return stored.drop("src_order", "raw_line")
 
 
 def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events from the delivered sensor files. The text of lines with a problem is stored on the side."""
+    """Typed events from the delivered sensor files. They are stored with the text of the lines that have a problem."""
     lines = Inputs(spark, data_dir).sensor_lines
-    return _set_problem_lines_aside(csv_reader.read_events_csv(spark, as_landing_folder(lines)), lines)
+    return _store_parsed(csv_reader.read_events_csv(spark, as_landing_folder(lines)), lines)
 
 
 def read_zones_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw zones from the delivered capacity files. The text of lines with a problem is stored on the side."""
+    """Typed raw zones from the delivered capacity files. They are stored with the text of lines that have a problem."""
     lines = Inputs(spark, data_dir).zone_lines
-    return _set_problem_lines_aside(csv_reader.read_zones_csv(spark, as_landing_folder(lines)), lines)
+    return _store_parsed(csv_reader.read_zones_csv(spark, as_landing_folder(lines)), lines)
 
 
 def build_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from bayledger.sources.csv_reader import EVENT_LAYOUT, type_violations
 from bayledger.sources.scratch import materialize
 from bayledger.sources.text_files import read_lines
 from bayledger.star import constraints, lookup, quality
-from bayledger.star.facts import build_fact_occupancy, with_zone_id
+from bayledger.star.facts import build_fact_occupancy
 from bayledger.star.releases import zones_in_latest_release
 from bayledger.star.zones import audit_zone_cleaning
 
@@ -20,7 +20,7 @@ from bayledger.star.zones import audit_zone_cleaning
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events without a zone, duplicate readings and invalid statuses, and whether there are none."""
     data = Inputs(spark, data_dir)
-    return quality.quality_verdict(with_zone_id(data.facts, lookup.section_zones(data.lookup, data.dim)))
+    return quality.quality_verdict(lookup.attach_zones(data.facts, data.zones, "src_order", "left"), "zone_name")
 
 
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:

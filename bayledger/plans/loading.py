@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger import settings
 from bayledger.functions.times import event_date
 from bayledger.jobs import export, gated, load, review
 from bayledger.jobs.resumable import resumable_load
@@ -20,15 +21,13 @@ from bayledger.star.facts import build_fact_occupancy
 
 log = logging.getLogger(__name__)
 
-# The session setting that names the database for ``load_star_to_database``.
-JDBC_URL_SETTING = "spark.bayledger.jdbc.url"
-
 
 def etl_csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from sensor and capacity CSV files, and return its zone report."""
     data = Inputs(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark)
-    load.load_csv_folders(warehouse, as_landing_folder(data.sensor_lines), as_landing_folder(data.zone_lines), data.lookup)
+    events_folder, zones_folder = as_landing_folder(data.sensor_lines), as_landing_folder(data.zone_lines)
+    load.load_csv_folders(warehouse, events_folder, zones_folder, data.lookup)
     return zone_occupancy(warehouse.facts(), warehouse.zones())
 
 
@@ -106,7 +105,8 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     load.full_refresh(warehouse, data.events, data.raw_zones, data.lookup)
 
     def labelled(view: str, label: str) -> DataFrame:
-        return warehouse.read(view).select(F.lit(view).alias("view_name"), F.col(label).cast("string").alias("label"), "*").drop(label)
+        headings = F.lit(view).alias("view_name"), F.col(label).cast("string").alias("label")
+        return warehouse.read(view).select(*headings, "*").drop(label)
 
     labels = {"vw_zone_occupancy": "zone_name", "vw_hourly_occupancy": "hour_of_day", "vw_peak_comparison": "period"}
     views = (labelled(view, label) for view, label in labels.items())
@@ -119,12 +119,13 @@ def load_star_to_database(spark: SparkSession, data_dir: str, database: Database
     Without a ``database``, the session setting ``spark.bayledger.jdbc.url`` names it. Without that, a local
     session uses a throw-away database inside its own process.
     """
-    if database is None and (url := spark.conf.get(JDBC_URL_SETTING, None)):
+    if database is None and (url := settings.jdbc_url(spark)):
         database = Database(spark, url)
+    data = Inputs(spark, data_dir)
     if database is None:
         with in_process_database(spark) as temporary:
-            return materialize(load_star_to_database(spark, data_dir, temporary))
-    return export.copy_to_database(Inputs(spark, data_dir).loaded_warehouse(), database)
+            return materialize(export.copy_to_database(data.loaded_warehouse(), temporary, indexed=False))
+    return export.copy_to_database(data.loaded_warehouse(), database)
 
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

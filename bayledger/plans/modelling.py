@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayledger.models import capacity, occupancy, profiles, sensor_faults, stay_length, tariffs, vacancy
+from bayledger.models import capacity, occupancy, pricing, profiles, sensor_faults, stay_length, tariffs, vacancy
 from bayledger.plans.inputs import Inputs
 from bayledger.reports.usage import parking_stays
 from bayledger.sources.scratch import scratch_folder
@@ -41,7 +41,8 @@ def vacancy_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_spot_occupancy(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The predicted chance of being occupied for every reading from the cutoff on."""
-    return occupancy.backtest_readings(Inputs(spark, data_dir).facts, cutoff, scratch_folder(spark, "model")).predictions
+    facts = Inputs(spark, data_dir).facts
+    return occupancy.backtest_readings(facts, cutoff, scratch_folder(spark, "model")).predictions
 
 
 def forecast_zone_occupancy(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -58,7 +59,8 @@ def predict_stay_length(spark: SparkSession, data_dir: str, cutoff: datetime = D
 
 def classify_vehicle_type(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The inferred vehicle type of every paid event from the cutoff on."""
-    return tariffs.backtest_vehicle_types(Inputs(spark, data_dir).facts, cutoff, scratch_folder(spark, "model")).predictions
+    facts = Inputs(spark, data_dir).facts
+    return tariffs.backtest_vehicle_types(facts, cutoff, scratch_folder(spark, "model")).predictions
 
 
 def fit_zone_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +79,9 @@ def plan_capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each monitored zone, whether to add, remove or share spaces, and how many."""
     data = Inputs(spark, data_dir)
     return capacity.plan_capacity_changes(data.facts, data.lookup, data.clean_zones, data.releases)
+
+
+def suggest_tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each zone and part of the week, whether to raise, lower or keep the price."""
+    data = Inputs(spark, data_dir)
+    return pricing.suggest_tariff_changes(data.facts, data.zones)

@@ -65,6 +65,12 @@ def demand_vs_capacity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.demand_vs_capacity_as_of(data.facts, data.zones, data.releases)
 
 
+def capacity_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a zone's occupancy moved when its capacity changed, beyond the move that all zones share."""
+    data = Inputs(spark, data_dir)
+    return trends.capacity_change_effects(data.facts, data.zones, data.raw_zones, data.releases)
+
+
 def unusual_zone_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a zone's occupancy is far from its usual level."""
     data = Inputs(spark, data_dir)
@@ -88,6 +94,12 @@ def zone_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.zone_turnover(data.facts, data.zones)
 
 
+def overstay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overstays, unpaid minutes and lost revenue by zone and by the hour in which bookings run out."""
+    data = Inputs(spark, data_dir)
+    return usage.overstay_hotspots(data.facts, data.zones)
+
+
 def time_weighted_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly occupancy per zone by time occupied instead of by number of events."""
     data = Inputs(spark, data_dir)
@@ -116,6 +128,11 @@ def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.sensor_health_report(Inputs(spark, data_dir).facts)
 
 
+def section_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which a whole section fell silent, and how many messages that probably cost."""
+    return sensors.section_outages(Inputs(spark, data_dir).facts)
+
+
 def spot_section_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections that each sensor reported from over time."""
     data = Inputs(spark, data_dir)

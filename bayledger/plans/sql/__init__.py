@@ -12,6 +12,7 @@ _USES = "-- uses:"
 
 
 def is_stated(name: str) -> bool:
+    """Whether a query has a statement. Estimates, samples and learnt models have none."""
     return (files(__name__) / f"{name}.sql").is_file()
 
 

@@ -1,7 +1,8 @@
 WITH messages AS (
     SELECT parking_lot_section, (epoch_us(received_at) - epoch_us(event_timestamp)) / 1e6 AS delay,
            parking_spot_id IS NOT NULL
-               AND max(event_timestamp) OVER (PARTITION BY parking_spot_id ORDER BY src_order) > event_timestamp AS overtaken
+               AND max(event_timestamp) OVER (PARTITION BY parking_spot_id ORDER BY src_order) > event_timestamp
+               AS overtaken
     FROM sensor_events
     WHERE event_timestamp IS NOT NULL
 )

@@ -1,6 +1,7 @@
 -- uses: kpi_summary, zone_occupancy_rate, vehicle_type_shares, hourly_profile, peak_profile, traffic_level_counts
 SELECT selection_id, 'kpi' AS panel, 'all' AS item,
-       unnest(['total_events', 'occupied_count', 'vacant_count', 'avg_occ_pct', 'avg_duration', 'peak_events']) AS metric,
+       unnest(['total_events', 'occupied_count', 'vacant_count', 'avg_occ_pct', 'avg_duration', 'peak_events'])
+           AS metric,
        unnest([total_events, occupied_count, vacant_count, avg_occ_pct, avg_duration, peak_events]) AS value
 FROM kpi_summary
 UNION ALL
@@ -8,7 +9,8 @@ SELECT selection_id, 'zone_rate', zone_name, unnest(['total', 'occupied', 'capac
        unnest([total, occupied, capacity, occupancy_pct])
 FROM zone_occupancy_rate
 UNION ALL
-SELECT selection_id, 'vehicles', vehicle_type, unnest(['count', 'share']), unnest([count, share]) FROM vehicle_type_shares
+SELECT selection_id, 'vehicles', vehicle_type, unnest(['count', 'share']), unnest([count, share])
+FROM vehicle_type_shares
 UNION ALL
 SELECT selection_id, 'hourly', hour::TEXT, unnest(['occupancy_rate', 'events', 'occupancy_pct']),
        unnest([occupancy_rate, events, occupancy_pct])

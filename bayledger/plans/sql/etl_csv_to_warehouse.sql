@@ -1,6 +1,7 @@
 -- uses: csv_events, read_zones_csv
 WITH cleaned AS (
-    SELECT upper(replace(regexp_replace(community_name_en, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+    SELECT upper(replace(regexp_replace(community_name_en,
+                                        '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
                          'ß', 'ss')) AS zone_name,
            parking_area, park_spaces_count AS total_capacity
     FROM read_zones_csv

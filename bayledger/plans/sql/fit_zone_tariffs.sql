@@ -5,7 +5,8 @@ WITH paid AS (
     WHERE isfinite(payment_amount) AND payment_amount > 0 AND parking_duration_mins BETWEEN 1 AND 1440
 ), lines AS (
     SELECT zone_name, vehicle_type, count(*) AS payments,
-           regr_intercept(payment_amount, booked_hours) AS base_fee, regr_slope(payment_amount, booked_hours) AS hourly_price
+           regr_intercept(payment_amount, booked_hours) AS base_fee,
+           regr_slope(payment_amount, booked_hours) AS hourly_price
     FROM paid
     GROUP BY zone_name, vehicle_type
     HAVING count(DISTINCT booked_hours) >= 2

@@ -2,7 +2,8 @@
 WITH winners AS (
     FROM sensor_resends
     WHERE parking_spot_id IS NOT NULL AND event_timestamp IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY parking_spot_id, event_timestamp ORDER BY received_at DESC, src_order DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY parking_spot_id, event_timestamp
+                               ORDER BY received_at DESC, src_order DESC) = 1
 ), merged AS (
     SELECT *, 'kept' AS origin FROM first_reports ANTI JOIN winners USING (parking_spot_id, event_timestamp)
     UNION ALL

@@ -13,7 +13,8 @@ WITH lines AS (
     WINDOW in_file AS (PARTITION BY feed, file_name ORDER BY line_no)
     QUALIFY line NOT IN ('', first(line) OVER in_file)
 ), cells AS (
-    SELECT feed, file_name, line_no, len(fields) > len(names) AS too_wide, unnest(names) AS name, unnest(fields) AS field
+    SELECT feed, file_name, line_no, len(fields) > len(names) AS too_wide,
+           unnest(names) AS name, unnest(fields) AS field
     FROM records
 )
 SELECT * EXCLUDE (field),

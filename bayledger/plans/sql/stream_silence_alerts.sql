@@ -4,7 +4,8 @@ WITH signs AS (
     FROM sensor_events
     WHERE parking_spot_id IS NOT NULL
 ), silences AS (
-    SELECT *, epoch_us(coalesce(back_at, (SELECT max(received_at) FROM sensor_events))) - epoch_us(silent_since) AS micros
+    SELECT *,
+           epoch_us(coalesce(back_at, (SELECT max(received_at) FROM sensor_events))) - epoch_us(silent_since) AS micros
     FROM signs
 )
 SELECT spot_id, silent_since, back_at, micros / 3.6e9 AS silent_hours FROM silences WHERE silent_hours > 12

@@ -1,6 +1,7 @@
 -- uses: zoned_facts
 WITH days AS (
-    SELECT zone_name, event_date, count(*) AS total_events, count(*) FILTER (occupancy_status = 'Occupied') AS occupied_events
+    SELECT zone_name, event_date, count(*) AS total_events,
+           count(*) FILTER (occupancy_status = 'Occupied') AS occupied_events
     FROM zoned_facts
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH older AS (
     WHERE zone_name IS NOT NULL
 )
 SELECT release_date, zone_name,
-       CASE WHEN o.src_order IS NULL THEN 'added' WHEN n.src_order IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       CASE WHEN o.src_order IS NULL THEN 'added' WHEN n.src_order IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_type,
        o.total_capacity AS old_capacity, n.total_capacity AS new_capacity,
        o.community_num AS old_community_num, n.community_num AS new_community_num,
        o.parking_area AS old_parking_area, n.parking_area AS new_parking_area

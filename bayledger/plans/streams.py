@@ -16,6 +16,7 @@ from bayledger.sources.replay import Replay, deliver_files
 from bayledger.sources.scratch import materialize, scratch_folder
 from bayledger.star.readings import arrival_delay
 from bayledger.streaming import alerts, ingest, live_reports
+from bayledger.streaming.inboxes import watch_csv_folder
 from bayledger.streaming.job import StreamJob
 from bayledger.streaming.resends import ResendMatches
 from bayledger.streaming.stays import CompletedStays
@@ -49,7 +50,8 @@ def _run(job: StreamJob, *replays: Replay) -> DataFrame:
 def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts stored from the sensor stream."""
     data = Inputs(spark, data_dir)
-    return _run(ingest.FactIngest(spark, _folder(spark), data.lookup, materialize(data.dim)), _in_source_order(data.events))
+    job = ingest.FactIngest(spark, _folder(spark), data.lookup, materialize(data.dim))
+    return _run(job, _in_source_order(data.events))
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     job = live_reports.CsvLanding(spark, _folder(spark))
     landing = scratch_folder(spark, "landing")
     for _ in deliver_files(Inputs(spark, data_dir).sensor_lines, landing, DELIVERIES):
-        job.catch_up(live_reports.watch_csv_folder(spark, landing))
+        job.catch_up(watch_csv_folder(spark, landing))
     return job.result()
 
 
@@ -88,7 +90,8 @@ def stream_spot_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality checks and their verdict per hour of arrival."""
     data = Inputs(spark, data_dir)
-    return _run(live_reports.QualityMonitor(spark, _folder(spark), data.lookup, data.dim), _in_source_order(data.events))
+    job = live_reports.QualityMonitor(spark, _folder(spark), data.lookup, data.clean_zones)
+    return _run(job, _in_source_order(data.events))
 
 
 def stream_high_occupancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +120,5 @@ def stream_match_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     arrival = to_micros(F.col("received_at"))
     cuts = range_cuts(data.events, arrival, DELIVERIES)
-    return _run(ResendMatches(spark, _folder(spark)), Replay.of(data.events, arrival, cuts), Replay.of(data.resends, arrival, cuts))
+    replays = (Replay.of(table, arrival, cuts) for table in (data.events, data.resends))
+    return _run(ResendMatches(spark, _folder(spark)), *replays)

@@ -7,6 +7,7 @@ zone are in no selection.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.occupancy import OCCUPIED, VACANT, period_label
 from bayledger.functions.rounding import round_half_even
 from bayledger.functions.times import hour_of_day
+from bayledger.operators.joins import join_dimension
 from bayledger.operators.numbering import number_rows, number_sorted
 from bayledger.schemas import SELECTIONS, single_row
 from bayledger.sources.scratch import materialize
@@ -59,23 +61,27 @@ def filter_status(rows: DataFrame, status: str) -> DataFrame:
     return rows if status == ALL_STATUSES else rows.where(F.col("occupancy_status") == status)
 
 
-def apply_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
+def apply_selections(rows: DataFrame, selections: DataFrame, spread_by: str) -> DataFrame:
     """Repeat each row that has a zone name and a status for every selection that it belongs to.
 
-    Rows and selections meet on a scope: either a zone name, or null for the selections of all zones.
+    Rows and selections meet on a scope, which is either one named zone or all zones.
     """
-    all_zones = F.lit(None).cast("string")
-    named_zones = F.array_distinct(F.array_compact("zone_names"))
+
+    def one_zone(name: Column) -> Column:
+        return F.concat(F.lit("zone "), name)
+
+    all_zones = F.lit("all")
+    named_zones = F.array_distinct(F.transform("zone_names", one_zone))
     scopes = selections.select(
-        "selection_id", "status_filter", F.explode(F.coalesce(named_zones, F.array(all_zones))).alias("wanted_scope")
+        "selection_id", "status_filter", F.explode(F.coalesce(named_zones, F.array(all_zones))).alias("scope")
     )
+    in_both_scopes = rows.withColumn("scope", F.explode(F.array(one_zone(F.col("zone_name")), all_zones)))
     status = F.col("status_filter")
-    belongs = [
-        F.col("scope").eqNullSafe(F.col("wanted_scope")),
-        (status == ALL_STATUSES) | (status == F.col("occupancy_status")),
-    ]
-    in_both_scopes = rows.withColumn("scope", F.explode(F.array("zone_name", all_zones)))
-    return in_both_scopes.join(scopes, belongs).select("selection_id", *rows.columns)
+    return (
+        join_dimension(in_both_scopes, scopes, "scope", spread_by)
+        .where((status == ALL_STATUSES) | (status == F.col("occupancy_status")))
+        .select("selection_id", *rows.columns)
+    )
 
 
 def _measures() -> dict[str, Column]:
@@ -96,7 +102,7 @@ def selected_tallies(facts: DataFrame, zones: DataFrame, selections: DataFrame,
     """Counts per selection, zone, status and ``breakdown`` columns: the input of the panel functions."""
     groups = _with_hour(facts).groupBy(zone_key(zones), "occupancy_status", *breakdown)
     tallies = groups.agg(*(measure.alias(name) for name, measure in _measures().items()))
-    return apply_selections(name_zones(tallies, zones), selections)
+    return apply_selections(name_zones(tallies, zones), selections, zone_key(zones))
 
 
 def _totals(tallies: DataFrame, *by: str) -> DataFrame:
@@ -157,7 +163,7 @@ def vehicle_type_shares(tallies: DataFrame) -> DataFrame:
     """``vehicle_type_counts`` with each type's share of the selection's events that name a type."""
     counts = vehicle_type_counts(tallies)
     typed = counts.groupBy("selection_id").agg(F.sum("count").alias("typed"))
-    shares = counts.join(typed, "selection_id").select(*counts.columns, (F.col("count") / F.col("typed")).alias("share"))
+    shares = counts.join(typed, "selection_id").withColumn("share", F.col("count") / F.col("typed")).drop("typed")
     return shares.orderBy("selection_id", F.desc("count"), "vehicle_type")
 
 
@@ -191,7 +197,7 @@ def event_detail(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> D
     order = order_key(facts)
     events = attach_zones(facts, zones, order).select(order, *DETAIL_COLUMNS)
     newest_first = [F.col("event_timestamp").desc_nulls_last(), order]
-    numbered = number_sorted(apply_selections(events, selections), newest_first, "position", ["selection_id"])
+    numbered = number_sorted(apply_selections(events, selections, order), newest_first, "position", ["selection_id"])
     return numbered.select("selection_id", "position", *DETAIL_COLUMNS)
 
 
@@ -199,12 +205,11 @@ def panel_tables(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> d
     """The cards and all six chart tables by their ``PANELS`` names, from one scan of the facts."""
     filters = [zone_key(zones), "occupancy_status"]
     breakdowns = {"time": ["hour", "peak_hour_flag"], "vehicles": ["vehicle_type"], "traffic": ["traffic_level"]}
-    groups = _with_hour(facts).groupingSets(
-        [filters + columns for columns in breakdowns.values()], *filters, *sum(breakdowns.values(), [])
-    )
+    grouping_sets = [filters + columns for columns in breakdowns.values()]
+    groups = _with_hour(facts).groupingSets(grouping_sets, *filters, *chain(*breakdowns.values()))
     breakdown = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in breakdowns.items()))
     tallies = groups.agg(breakdown.alias("breakdown"), *(measure.alias(name) for name, measure in _measures().items()))
-    selected = apply_selections(materialize(name_zones(tallies, zones)), selections)
+    selected = apply_selections(materialize(name_zones(tallies, zones)), selections, zone_key(zones))
     by_time, by_vehicle, by_traffic = (selected.where(F.col("breakdown") == name) for name in breakdowns)
     return {
         "kpi": kpi_summary(by_traffic, selections),
@@ -240,4 +245,5 @@ def dashboard_tables(
     chosen = filter_status(facts, status), filter_zones(zones, zone_names)
     everything = single_row(facts.sparkSession, SELECTIONS, selection_id=0, status_filter=ALL_STATUSES)
     tables = panel_tables(*chosen, everything) | {"detail": event_detail(*chosen, everything)}
-    return {name: table.drop("selection_id") for name, table in tables.items()} | {"options": zone_options(facts, zones)}
+    tables["options"] = zone_options(facts, zones)
+    return {name: table.drop("selection_id") for name, table in tables.items()}

@@ -38,7 +38,8 @@ def active_spots(daily: DataFrame) -> DataFrame:
     """Estimated reporting spots per section and day, per section and week, and per week, from the sketches alone."""
 
     def merged(sketches: DataFrame, *by: Column | str) -> DataFrame:
-        return sketches.groupBy(*by).agg(F.sum("total_events").alias("total_events"), F.hll_union_agg("spots").alias("spots"))
+        totals = F.sum("total_events").alias("total_events"), F.hll_union_agg("spots").alias("spots")
+        return sketches.groupBy(*by).agg(*totals)
 
     monday = F.date_sub("event_date", F.weekday("event_date")).alias("period_start")
     weekly = merged(daily, SECTION, monday)
@@ -78,7 +79,8 @@ def source_profile(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg(parts["sketch"], True)).alias("approx_distinct"),
         )
 
-    partials = rows.select("*", _merge_task()).groupBy("merge_task").agg(F.count("*").alias("_rows"), *map(partial, rows.schema))
+    by_task = rows.select("*", _merge_task()).groupBy("merge_task")
+    partials = by_task.agg(F.count("*").alias("_rows"), *map(partial, rows.schema))
     return partials.agg(F.array(*map(final, rows.columns)).alias("profile")).select(F.inline("profile"))
 
 

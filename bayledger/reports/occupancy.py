@@ -20,6 +20,7 @@ def event_counts() -> dict[str, Column]:
 
 
 def count_events(facts: DataFrame, *by: Column | str) -> DataFrame:
+    """The ``event_counts`` of each group."""
     return facts.groupBy(*by).agg(*(count.alias(name) for name, count in event_counts().items()))
 
 

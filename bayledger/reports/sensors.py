@@ -1,35 +1,39 @@
 """Reports on the sensors and their feed: repeats, delays, faults and moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayledger.functions.occupancy import OCCUPIED, VACANT
-from bayledger.functions.times import HOUR, MINUTE, SECOND, from_micros, to_micros
+from bayledger.functions.occupancy import OCCUPIED, VACANT, is_valid_status
+from bayledger.functions.times import HOUR, MINUTE, SECOND, floor_to, from_micros, to_micros
 from bayledger.operators.joins import join_dimension, join_null_safe
 from bayledger.operators.numbering import TIME_BITS, number_rows, with_earlier_maximum
 from bayledger.operators.quantiles import exact_quantiles
-from bayledger.operators.timeline import collapse_runs, overlap_levels
+from bayledger.operators.timeline import with_trailing_count
 from bayledger.sources.scratch import materialize
 from bayledger.star.lookup import SECTION
-from bayledger.star.readings import MAX_DELAY, MAX_SILENCE, arrival_delay, as_instants, first_reports, status_runs
+from bayledger.star.readings import MAX_DELAY, MAX_SILENCE, arrival_delay, as_instants, spot_timeline, status_runs
 
 FLAP_WINDOW = 10 * MINUTE
 
 
 def duplicate_readings(events: DataFrame) -> DataFrame:
     """The spots and times reported more than once, nulls being equal, and whether the reports contradict."""
-    key = ("parking_spot_id", "event_timestamp")
+    key = ["parking_spot_id", "event_timestamp"]
     status = F.col("occupancy_status")
+    valid_statuses = sum(F.max(status.eqNullSafe(valid).cast("bigint")) for valid in (OCCUPIED, VACANT))
+    readings = events.groupBy(*key).agg(
+        F.count("*").alias("copies"),
+        F.min("src_order").alias("first_src_order"),
+        F.max("src_order").alias("last_src_order"),
+        valid_statuses.alias("valid"),
+    )
+    # A distinct count takes a second shuffle, so only the rows with an invalid status go through one.
+    garbled = events.where(~is_valid_status(status)).groupBy(*key)
+    invalid_statuses = garbled.agg(F.count_distinct(F.struct(status)).alias("invalid"))
     return (
-        events.groupBy(*key)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("src_order").alias("first_src_order"),
-            F.max("src_order").alias("last_src_order"),
-            (F.count_distinct(status) + F.max(status.isNull().cast("int"))).alias("statuses"),
-            (F.bool_or(status.eqNullSafe(OCCUPIED)) & F.bool_or(status.eqNullSafe(VACANT))).alias("conflicting"),
-        )
-        .where(F.col("copies") > 1)
+        join_null_safe(readings.where(F.col("copies") > 1), invalid_statuses, key, "left")
+        .withColumns({"statuses": F.col("valid") + F.zeroifnull("invalid"), "conflicting": F.col("valid") == 2})
+        .drop("valid", "invalid")
     )
 
 
@@ -43,12 +47,12 @@ def arrival_delay_report(facts: DataFrame) -> DataFrame:
     )
     from_spots = messages.where(F.col("spot_id").isNotNull()).select(SECTION, "spot_id", "src_order", "event_timestamp")
     overtaken = (
-        with_earlier_maximum(from_spots, "event_timestamp", "src_order", "newest_before", ["spot_id"])
+        with_earlier_maximum(from_spots, "event_timestamp", "src_order", "newest_before", "spot_id")
         .where(F.col("newest_before") > F.col("event_timestamp"))
         .groupBy(SECTION)
         .agg(F.count("*").alias("out_of_order"))
     )
-    quantiles = exact_quantiles(messages, [SECTION], "delay", {"median": 50, "p99": 99})
+    quantiles = exact_quantiles(messages, [SECTION], "delay", {"median": 50, "p99": 99}, spread_by="src_order")
     return join_null_safe(join_null_safe(totals, quantiles, [SECTION]), overtaken, [SECTION], "left").select(
         *totals.columns,
         F.coalesce("out_of_order", F.lit(0)).alias("out_of_order"),
@@ -59,28 +63,53 @@ def arrival_delay_report(facts: DataFrame) -> DataFrame:
 
 def sensor_health_report(facts: DataFrame) -> DataFrame:
     """Per spot: its silences, its longest time stuck in one state and its worst burst of flapping."""
-    runs = materialize(status_runs(facts))
     changes_state = F.col("next_state") != F.col("state")
-    health = runs.groupBy("spot_id").agg(
+    ends_at = F.coalesce("next_start", "end")
+    runs = with_trailing_count(status_runs(facts), "spot_id", ends_at, changes_state, FLAP_WINDOW, "recent_changes")
+    return runs.groupBy("spot_id").agg(
         F.sum("readings").alias("readings"),
         F.count_if(changes_state).alias("changes"),
         F.count_if(F.col("next_start") - F.col("end") > MAX_SILENCE).alias("silences"),
         (F.max(F.col("end") - F.col("start")) / HOUR).alias("longest_steady_hours"),
+        F.max("recent_changes").alias("max_changes_10min"),
+    )
+
+
+def section_outages(facts: DataFrame, min_missed: int = 20) -> DataFrame:
+    """The times at which nothing arrived from a whole section, which points at its gateway and not at one sensor.
+
+    An outage lasts at least an hour, and long enough for ``min_missed`` messages at the section's average pace.
+    """
+    arrival = to_micros(F.col("received_at"))
+    # No outage fits inside an hour, so each hour shrinks to one row and the calendar bounds the windows below.
+    active_hours = (
+        facts.dropna(subset=SECTION)
+        .groupBy(SECTION, floor_to(arrival, HOUR).alias("hour"))
+        .agg(F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    )
+    section = Window.partitionBy(SECTION)
+    gaps = active_hours.select(
+        SECTION,
+        "last",
+        (F.lead("first").over(section.orderBy("hour")) - F.col("last")).alias("gap"),
+        (F.max("last").over(section) - F.min("first").over(section)).alias("observed"),
+        F.sum("messages").over(section).alias("messages"),
     )
-    # Let each change count for the window that follows it: the worst burst is then the deepest overlap.
-    # A sliding frame would instead recount a flapping sensor's whole window for each of its rows.
-    recent = runs.where(changes_state).select(
-        "spot_id", F.col("next_start").alias("start"), (F.col("next_start") + FLAP_WINDOW + 1).alias("end")
+    missed = F.try_divide(F.col("gap").cast("double") * F.col("messages"), "observed")
+    return gaps.where((F.col("gap") >= HOUR) & (missed >= min_missed)).select(
+        SECTION,
+        from_micros(F.col("last")).alias("silent_since"),
+        from_micros(F.col("last") + F.col("gap")).alias("back_at"),
+        (F.col("gap") / HOUR).alias("silent_hours"),
+        missed.alias("missed_messages"),
     )
-    bursts = overlap_levels(recent, ["spot_id"], {"burst": F.lit(1)}).groupBy("spot_id")
-    worst = bursts.agg(F.max("burst").alias("max_changes_10min"))
-    return health.join(worst, "spot_id", "left").fillna({"max_changes_10min": 0})
 
 
 def spot_section_history(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     """The known sections that each sensor reported from, as numbered versions with their periods of validity."""
-    in_known_section = join_dimension(facts, lookup.select(SECTION), SECTION, "src_order", "left_semi")
-    runs = materialize(collapse_runs(as_instants(first_reports(in_known_section), F.col(SECTION)), ["spot_id"]))
+    placed = facts.dropna(subset=["spot_id", "event_timestamp"])
+    in_known_section = join_dimension(placed, lookup.select(SECTION), SECTION, "src_order", "left_semi")
+    runs = materialize(spot_timeline(as_instants(in_known_section, F.col(SECTION))).runs())
     return number_rows(runs, "start", "version", ["spot_id"], TIME_BITS).select(
         "spot_id",
         F.col("version").cast("int"),

@@ -7,9 +7,10 @@ from bayledger.functions.parsing import is_finite
 from bayledger.functions.rounding import per_mille_half_up
 from bayledger.functions.times import event_date, is_weekend
 from bayledger.reports.occupancy import count_events, event_counts, timed
+from bayledger.sources.scratch import materialize
 from bayledger.star.lookup import ZONE, attach_zones, sum_by_zone, zone_key
 from bayledger.star.readings import first_reports
-from bayledger.star.releases import clean_releases
+from bayledger.star.releases import clean_releases, release_changes
 
 # Temperatures outside this range, in degrees Celsius, are taken for sensor faults.
 PLAUSIBLE_TEMPERATURES = (-50, 60)
@@ -119,6 +120,37 @@ def demand_vs_capacity_as_of(facts: DataFrame, zones: DataFrame, releases: DataF
     )
 
 
+def capacity_change_effects(
+    facts: DataFrame, zones: DataFrame, raw_zones: DataFrame, releases: DataFrame, days: int = 7
+) -> DataFrame:
+    """What each change of a zone's capacity did to its occupancy, from the ``days`` before to the ``days`` after.
+
+    ``effect`` is a difference in differences: the move in the zone's rate, less the ``common_change`` in the rate of
+    all zones together over the same days. Changes without events on both sides are left out.
+    """
+    # Each day counts for every date that lies near enough, whether or not a list was released on it.
+    nearby = _daily_counts(facts, zones).withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+    nearby = nearby.withColumn("release_date", F.date_sub("event_date", F.col("offset")))
+    # One row per date, here and for ``common``: the calendar bounds both broadcasts.
+    release_dates = F.broadcast(releases.select("release_date").distinct())
+    around = materialize(nearby.join(release_dates, "release_date"))
+
+    def rate(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("occupied_events"))) / F.sum(F.when(side, F.col("total_events")))
+
+    before, after = rate(F.col("offset") < 0), rate(F.col("offset") >= 0)
+    common = F.broadcast(around.groupBy("release_date").agg((after - before).alias("common_change")))
+    rates = around.groupBy("release_date", "zone_name").agg(before.alias("rate_before"), after.alias("rate_after"))
+    return (
+        release_changes(raw_zones, releases)
+        .where(F.col("old_capacity") != F.col("new_capacity"))
+        .select("release_date", "zone_name", "old_capacity", "new_capacity")
+        .join(rates.dropna(), ["release_date", "zone_name"])
+        .join(common, "release_date")
+        .withColumn("effect", F.col("rate_after") - F.col("rate_before") - F.col("common_change"))
+    )
+
+
 def weather_traffic_occupancy(facts: DataFrame) -> DataFrame:
     """Occupancy by temperature band and traffic level, against what the hours of those events would predict."""
     temperature = F.col("weather_temp")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.functions.parsing import is_finite
 from bayledger.functions.rounding import whole_quotient
-from bayledger.functions.times import DAY, MINUTE, SECOND, floor_to, from_micros, to_micros
+from bayledger.functions.times import DAY, HOUR, MINUTE, SECOND, floor_to, from_micros, hour_of_day, to_micros
 from bayledger.operators.quantiles import exact_quantiles
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.timeline import collapse_runs, overlap_levels, split_at_hours
+from bayledger.operators.timeline import Timeline, overlap_levels, split_at_hours
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import order_key
 from bayledger.star.lookup import SECTION, ZONE, attach_zones, sum_by_zone, zone_key
@@ -39,16 +40,18 @@ def parking_stays(facts: DataFrame) -> DataFrame:
     """One row per stay, with the section, vehicle and booking of its first reading."""
     stays = stays_from_runs(status_runs(facts, [SECTION, "vehicle_type", "parking_duration_mins"]))
     booked = F.col("parking_duration_mins").alias("booked_minutes")
-    return stays.select("spot_id", "started_at", "ended_at", "stay_minutes", "readings", SECTION, "vehicle_type", booked)
+    times = ("started_at", "ended_at", "stay_minutes")
+    return stays.select("spot_id", *times, "readings", SECTION, "vehicle_type", booked)
 
 
 def zone_turnover(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Number and length of the finished stays per zone, and how many outlasted their booking."""
     stays = stays_from_runs(status_runs(facts, [zone_key(zones), "parking_duration_mins"]))
     booked = F.col("parking_duration_mins").cast("bigint") * MINUTE
+    overstay = (booked > 0) & (F.col("stay_micros") > booked)
     finished = materialize(
         attach_zones(stays.where(F.col("stay_micros").isNotNull()), zones, "start").select(
-            "zone_name", "spot_id", "stay_micros", ((booked > 0) & (F.col("stay_micros") > booked)).alias("overstay")
+            "zone_name", "spot_id", "start", "stay_micros", overstay.alias("overstay")
         )
     )
     totals = finished.groupBy("zone_name").agg(
@@ -57,7 +60,7 @@ def zone_turnover(facts: DataFrame, zones: DataFrame) -> DataFrame:
         F.avg(F.col("stay_micros") / MINUTE).alias("mean_minutes"),
         F.count_if("overstay").alias("overstays"),
     )
-    quantiles = exact_quantiles(finished, ["zone_name"], "stay_micros", {"median": 50, "p90": 90})
+    quantiles = exact_quantiles(finished, ["zone_name"], "stay_micros", {"median": 50, "p90": 90}, spread_by="start")
     return totals.join(quantiles, "zone_name").select(
         "zone_name",
         "stays",
@@ -69,6 +72,28 @@ def zone_turnover(facts: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def overstay_hotspots(facts: DataFrame, zones: DataFrame, grace_minutes: int = 10) -> DataFrame:
+    """Where and when to patrol: finished stays by zone and by the clock hour in which their booking ran out.
+
+    A stay that outlasts its booking by more than the grace period is an overstay. All its time beyond the booking
+    is unpaid, and is valued at the price per minute that was paid for the booking.
+    """
+    booked, amount = F.col("parking_duration_mins").cast("bigint"), F.col("payment_amount")
+    stays = stays_from_runs(status_runs(facts, [zone_key(zones), "parking_duration_mins", "payment_amount"]))
+    runs_out_at = from_micros(F.col("start") + booked * MINUTE)
+    due = stays.where(F.col("ended_at").isNotNull() & (booked > 0)).withColumn("hour_of_day", hour_of_day(runs_out_at))
+    beyond = F.col("stay_micros") - booked * MINUTE
+    unpaid = F.when(beyond > grace_minutes * MINUTE, beyond / MINUTE).otherwise(0.0)
+    sums = {
+        "bookings": F.count("*"),
+        "overstays": F.count_if(unpaid > 0),
+        "unpaid_minutes": F.sum(unpaid),
+        "lost_revenue": F.sum(F.when(is_finite(amount) & (amount > 0), unpaid * amount / booked).otherwise(0.0)),
+    }
+    totals = sum_by_zone(due, zones, ["hour_of_day"], sums).drop("total_capacity")
+    return totals.withColumn("overstay_rate", F.col("overstays") / F.col("bookings"))
+
+
 def time_weighted_occupancy(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone and hour, the spot-seconds whose state is known and the share of them that were occupied."""
     held = F.col("end") - F.col("start")
@@ -101,7 +126,9 @@ def zone_full_episodes(facts: DataFrame, zones: DataFrame, full_pct: int = 90, m
     spans = attach_zones(held_spans(facts), zones, "start")
     levels = overlap_levels(spans, ["zone_name"], {"known": F.lit(1), "taken": F.col("is_occupied")})
     full = levels.where((F.col("known") > 0) & (F.col("taken") * 100 >= F.col("known") * full_pct))
-    episodes = collapse_runs(full.withColumns({"state": F.lit(True), "readings": F.lit(1)}), ["zone_name"], max_gap=0)
+    stretches = full.withColumns({"state": F.lit(True), "readings": F.lit(1)})
+    # Counting the stretches would mean computing them twice, so every zone takes the route of a hot key.
+    episodes = Timeline(stretches, "zone_name", hot=F.lit(True), slice_length=HOUR).runs(max_gap=0)
     length = F.col("end") - F.col("start")
     return episodes.where(length >= min_minutes * MINUTE).select(
         "zone_name",

@@ -6,7 +6,7 @@ text and split with column expressions. A record is one line.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.parsing import parse_as
 from bayledger.schemas import EVENT_VALUES, SECTION_LOOKUP, ZONE_VALUES, Schema
-from bayledger.sources.text_files import read_lines
+from bayledger.sources.text_files import number_lines, read_lines
 
 # Fields that stand for a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
@@ -53,7 +53,7 @@ EVENT_LAYOUT = CsvLayout(
 ZONE_LAYOUT = CsvLayout(ZONE_VALUES)
 
 
-def _without_byte_order_mark(line: str) -> Column:
+def _without_byte_order_mark(line: Column) -> Column:
     return F.ltrim(line, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
 
 
@@ -63,28 +63,35 @@ def _unquote(text: Column) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
+    """The fields of a line, still with their quotes."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+
+
+def _parse_header(layout: CsvLayout, first_line: Column) -> Column:
+    """A header's ``text``, its ``width`` and the ``index`` of each declared column, -1 for an absent one."""
+    text = _without_byte_order_mark(first_line)
+    names = F.transform(_split_fields(text), _unquote)
+    indexes = (
+        (F.array_position(names, layout.header_names.get(column, column)) - 1).cast("int").alias(column)
+        for column in layout.columns
+    )
+    return F.struct(text.alias("text"), F.size(names).alias("width"), F.struct(*indexes).alias("index"))
 
 
 def _convert(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add ``is_record``, ``too_wide`` and, for each declared column, its value and its ``<column>_text``."""
-    header = _without_byte_order_mark("first_line")
+    """Number the lines, and add ``is_record``, ``too_wide`` and each declared column's value and ``<column>_text``."""
+    line, header = F.col("line_text"), F.col("header")
 
     def text_of(column: str) -> Column:
-        position = F.array_position("names", layout.header_names.get(column, column)).cast("int")
-        text = F.get("fields", position - 1)
-        return F.when(~F.col("too_wide") & ~text.isin(*MISSING_VALUES), text)
+        return F.when(~F.col("too_wide") & ~F.col(column).isin(*MISSING_VALUES), F.col(column))
 
     return (
-        lines.withColumns(
-            {
-                "is_record": (F.col("line_text") != "") & (_without_byte_order_mark("line_text") != header),
-                "names": _split_fields(header),
-                "fields": _split_fields(F.col("line_text")),
-            }
-        )
-        .withColumn("too_wide", F.size("fields") > F.size("names"))
+        number_lines(lines, partial(_parse_header, layout))
+        .withColumn("is_record", (line != "") & (_without_byte_order_mark(line) != header["text"]))
+        .withColumn("fields", _split_fields(line))
+        .withColumn("too_wide", F.size("fields") > header["width"])
+        .withColumns({column: _unquote(F.get("fields", header["index"][column])) for column in layout.columns})
         .withColumns({f"{column}_text": text_of(column) for column in layout.columns})
         .withColumns(
             {
@@ -104,7 +111,7 @@ def _unconvertible(layout: CsvLayout) -> dict[str, Column]:
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One typed row per numbered line that is neither empty nor a header.
+    """One typed row per line from ``read_lines`` that is neither empty nor a header.
 
     ``problem`` is ``too_wide`` for a line with more fields than its header, whose values cannot be trusted and
     are all null, or ``bad_value`` if some value could not be converted and is null for that reason.

@@ -1,39 +1,44 @@
 """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The path with its scheme, and absolute."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    """Create a folder and its parents, unless it exists."""
+    system, location = locate(spark, folder)
     if not system.mkdirs(location):
         raise OSError(f"could not create {folder}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    """Rename a file or folder within one file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

@@ -18,6 +18,11 @@ TABLES = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """The declared columns of a Parquet file or folder. Declaring them spares a job that reads the footers."""
+    return spark.read.schema(schemas.ddl(schema)).parquet(path)
+
+
 @dataclass(frozen=True)
 class Landed:
     """A folder that holds one ``<table>.parquet`` file or folder per raw table."""
@@ -26,7 +31,7 @@ class Landed:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
 
     @property
     def events(self) -> DataFrame:

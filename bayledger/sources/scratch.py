@@ -2,9 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bayledger.sources import files
+
+# The folders that ``materialize`` has made inside the innermost ``temporary_tables`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,12 +32,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space and read them back.
+    """Write the rows to a new folder in shared scratch space and read them back.
 
     This cuts lineage and survives lost executors as ``checkpoint()`` does. In addition, later readers prune
     columns, and the planner sees the true size when it decides whether to broadcast.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` has made inside it, and nothing else.
+
+    Without this, a stream that runs for months would leave its intermediate tables behind after every batch.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)

@@ -1,11 +1,13 @@
 """Stored Parquet tables, and the ways of writing them that make a repeated write harmless."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
 from bayledger.operators.ranking import first_per_key
 from bayledger.schemas import Schema, conform, ddl, no_rows
 from bayledger.sources import files
@@ -31,7 +33,8 @@ class Table:
     def partition_values(self) -> list[str]:
         """The stored values of the first partition column, as spelt in the folder names."""
         prefix = f"{self.partition_by[0]}="
-        return [name.removeprefix(prefix) for name in files.child_names(self.spark, self.path) if name.startswith(prefix)]
+        names = files.child_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def replace(self, rows: DataFrame) -> None:
         self._overwrite(rows, "static")
@@ -141,3 +144,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path with a result, whatever its columns, and return the stored rows."""
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``store`` several results side by side, each under its name below the folder."""
+    spark = next(iter(results.values())).sparkSession
+    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in results.items())
+    return dict(zip(results, side_by_side(spark, *writes)))

@@ -4,7 +4,7 @@ A delivery in a landing folder is either a plain file or, when it was written in
 ``file_name=<name>`` whose parts make up the file in the order of their names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,12 +34,12 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give ``with_origin`` lines their ``file_name``, ``line_no``, ``src_order`` and the file's ``first_line``.
+def number_lines(text: DataFrame, parse_header: Callable[[Column], Column]) -> DataFrame:
+    """Give ``with_origin`` lines their ``file_name``, ``line_no``, ``src_order`` and their file's parsed ``header``.
 
     ``src_order`` counts through all files in name order. A large file is read by many tasks, each of which
-    only knows positions inside its own split, so one summary row per split supplies the offsets. The lines
-    are not sorted or grouped, and there are no more summaries than Spark has planned splits.
+    only knows positions inside its own split, so one summary row per split supplies the offsets and the header.
+    The lines are not sorted or grouped, and there are no more summaries than Spark has planned splits.
     """
     lines = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     lines = lines.select(F.struct("uri", "split_start").alias("split"), "place", "line_text")
@@ -53,10 +53,11 @@ def number_lines(text: DataFrame) -> DataFrame:
             F.min_by("line_text", "place").alias("first_line"),
         )
         .withColumn("file_name", delivery_name(F.col("split.uri")))
+        .withColumn("first_line", F.first("first_line").over(in_file))
         .select(
             "split",
             "file_name",
-            F.first("first_line").over(in_file).alias("first_line"),
+            parse_header(F.col("first_line")).alias("header"),
             (F.sum("lines").over(in_file) - F.col("last_place")).alias("file_shift"),
             (F.sum("lines").over(overall) - F.col("last_place")).alias("overall_shift"),
         )
@@ -66,14 +67,14 @@ def number_lines(text: DataFrame) -> DataFrame:
         (F.col("place") + F.col("file_shift")).alias("line_no"),
         (F.col("place") + F.col("overall_shift")).alias("src_order"),
         "line_text",
-        "first_line",
+        "header",
     )
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The numbered lines of the UTF-8 files at or below the given paths. File names must be unique."""
+    """The ``with_origin`` lines of the UTF-8 files at or below the given paths. File names must be unique."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return number_lines(with_origin(spark.read.text(paths, recursiveFileLookup=True)))
+    return with_origin(spark.read.text(paths, recursiveFileLookup=True))
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +100,8 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 
 def restore_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Give rows read from landed files the line numbers of the table behind them, which may have gaps."""
-    extents = lines.groupBy("file_name").agg(F.min("line_no").alias("first"), (F.max("line_no") - F.count("*")).alias("gaps"))
-    if extents.where((F.col("first") != 1) | (F.col("gaps") != 0)).isEmpty():
+    has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
+    if lines.groupBy("file_name").agg(has_gaps.alias("has_gaps")).where("has_gaps").isEmpty():
         return rows
     listed = lines.select("file_name", F.col("line_no").alias("listed_no"))
     numbers = number_rows(listed, "listed_no", "line_no", within=["file_name"])

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ class Warehouse:
 
     def _register(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
-        location = self.spark.catalog.getDatabase(self.database).locationUri
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if files.qualify(self.spark, location) != self.root:
             raise ValueError(f"database {self.database} already exists at {location}")
         for name, schema in _STAR.items():

@@ -53,6 +53,7 @@ def with_keys(facts: DataFrame, sections: DataFrame, after: int = 0) -> DataFram
 
 
 def project_fact_columns(facts: DataFrame) -> DataFrame:
+    """Only the columns of the stored fact table."""
     return facts.select(*FACT_OCCUPANCY)
 
 

@@ -49,10 +49,10 @@ def zone_key(zones: DataFrame) -> str:
     return SECTION if SECTION in zones.columns else "zone_id"
 
 
-def attach_zones(rows: DataFrame, zones: DataFrame, spread_by: str) -> DataFrame:
-    """Give single rows their zone's name and capacity; rows without a zone are left out."""
+def attach_zones(rows: DataFrame, zones: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Give single rows their zone's name and capacity. Rows without a zone stay only in a left join."""
     key = zone_key(zones)
-    return join_dimension(rows, zones.select(key, *ZONE), key, spread_by)
+    return join_dimension(rows, zones.select(key, *ZONE), key, spread_by, how)
 
 
 def name_zones(totals: DataFrame, zones: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ CHECKS = ("null_zones", "duplicate_readings", "invalid_status")
 
 
 def all_zero(counts: Sequence[str]) -> Column:
+    """True if none of the named columns counts a finding."""
     return reduce(and_, (F.col(count) == 0 for count in counts))
 
 
-def row_checks() -> dict[str, Column]:
-    """The two checks that a fact passes or fails by itself."""
+def row_checks(zone: str = "zone_id") -> dict[str, Column]:
+    """The two checks that a fact passes or fails by itself. ``zone`` is a column that is null without a zone."""
     return {
-        "null_zones": F.col("zone_id").isNull(),
+        "null_zones": F.col(zone).isNull(),
         "invalid_status": ~is_valid_status(F.col("occupancy_status")),
     }
 
@@ -43,20 +44,23 @@ def count_findings(facts: DataFrame, by: Sequence[str], checks: Mapping[str, Col
     )
 
 
-def quality_verdict(facts: DataFrame) -> DataFrame:
+def quality_verdict(facts: DataFrame, zone: str = "zone_id") -> DataFrame:
     """One row with the three counts and ``passed``, which is true if all are zero."""
-    return count_findings(facts, [], row_checks()).select(*CHECKS, all_zero(CHECKS).alias("passed"))
+    return count_findings(facts, [], row_checks(zone)).select(*CHECKS, all_zero(CHECKS).alias("passed"))
 
 
-def count_null_zones(facts: DataFrame) -> DataFrame:
-    return facts.agg(F.count_if(row_checks()["null_zones"]).alias("null_zones"))
+def count_null_zones(facts: DataFrame, zone: str = "zone_id") -> DataFrame:
+    """The number of facts without a zone."""
+    return facts.agg(F.count_if(row_checks(zone)["null_zones"]).alias("null_zones"))
 
 
 def count_duplicate_readings(facts: DataFrame) -> DataFrame:
+    """The number of facts beyond the first per spot and time."""
     return count_findings(facts, [], {}).select("duplicate_readings")
 
 
 def count_invalid_status(facts: DataFrame) -> DataFrame:
+    """The number of facts that are neither occupied nor vacant."""
     return facts.agg(F.count_if(row_checks()["invalid_status"]).alias("invalid_status"))
 
 

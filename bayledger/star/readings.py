@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.occupancy import is_valid_status
 from bayledger.functions.times import DAY, HOUR, MINUTE, from_micros, to_micros
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.timeline import collapse_runs, until_next
+from bayledger.operators.timeline import Timeline
 from bayledger.star.facts import order_key
 from bayledger.star.quality import READING_KEY
 
@@ -24,6 +24,7 @@ def arrival_delay() -> Column:
 
 
 def has_reading_key() -> Column:
+    """Whether a fact has both a spot and a time."""
     return F.col("spot_id").isNotNull() & F.col("event_timestamp").isNotNull()
 
 
@@ -43,10 +44,15 @@ def as_instants(readings: DataFrame, state: Column) -> DataFrame:
     return readings.withColumns({"start": start, "end": start, "state": state, "readings": F.lit(1)})
 
 
+def spot_timeline(rows: DataFrame) -> Timeline:
+    """Each spot's rows in time order. Of those at one instant, the first to have arrived counts."""
+    return Timeline.of(rows, "spot_id", first_by=order_key(rows))
+
+
 def status_runs(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each spot's unbroken runs of one status; ``state`` is true for an occupied run."""
-    readings = as_instants(first_reports(facts.where(is_reading())), F.col("is_occupied") == 1)
-    return collapse_runs(readings, ["spot_id"], MAX_SILENCE, carry)
+    readings = as_instants(facts.where(is_reading()), F.col("is_occupied") == 1)
+    return spot_timeline(readings).runs(MAX_SILENCE, carry)
 
 
 def stays_from_runs(runs: DataFrame) -> DataFrame:
@@ -65,5 +71,5 @@ def stays_from_runs(runs: DataFrame) -> DataFrame:
 
 def held_spans(facts: DataFrame) -> DataFrame:
     """Each reading with the span, ``start`` to ``end``, until its spot's next one; none across a silence."""
-    readings = first_reports(facts.where(is_reading())).withColumn("start", to_micros(F.col("event_timestamp")))
-    return until_next(readings, ["spot_id"]).where(F.col("end") - F.col("start") <= MAX_SILENCE)
+    readings = facts.where(is_reading()).withColumn("start", to_micros(F.col("event_timestamp")))
+    return spot_timeline(readings).until_next().where(F.col("end") - F.col("start") <= MAX_SILENCE)

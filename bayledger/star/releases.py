@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.text import normalize_zone_name
 from bayledger.operators.components import connected_components
+from bayledger.operators.skew import with_group_aggregates
 from bayledger.sources.scratch import materialize
 from bayledger.star.zones import UNKNOWN_ZONE, clean_zones
 
@@ -30,9 +31,8 @@ def release_changes(raw_zones: DataFrame, releases: DataFrame) -> DataFrame:
     """
     listed = clean_releases(releases.unionByName(raw_zones, allowMissingColumns=True))
     values = F.struct(*_COMPARED)
-    succession = (
-        releases.select("release_date").distinct().withColumn("older", F.lag("release_date").over(Window.orderBy("release_date")))
-    )
+    older = F.lag("release_date").over(Window.orderBy("release_date"))
+    succession = releases.select("release_date").distinct().withColumn("older", older)
     old = (
         listed.select(F.col("release_date").alias("listed_on"), "zone_name", values.alias("old"))
         # One row per release date: the calendar bounds this side.
@@ -40,15 +40,13 @@ def release_changes(raw_zones: DataFrame, releases: DataFrame) -> DataFrame:
     )
     new = listed.dropna(subset="release_date").select("release_date", "zone_name", values.alias("new"))
     change_type = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    compared = (
+        F.col(side)[column].alias(f"{side}_{name}") for column, name in _COMPARED.items() for side in ("old", "new")
+    )
     return (
         old.join(new, ["release_date", "zone_name"], "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            "release_date",
-            "zone_name",
-            change_type.alias("change_type"),
-            *(F.col(side)[column].alias(f"{side}_{name}") for column, name in _COMPARED.items() for side in ("old", "new")),
-        )
+        .select("release_date", "zone_name", change_type.alias("change_type"), *compared)
     )
 
 
@@ -62,18 +60,17 @@ def zone_lineage(raw_zones: DataFrame, releases: DataFrame) -> DataFrame:
         .distinct()
     )
     # Linking each name to its number's least name connects the same names as linking all pairs would.
-    anchors = sightings.dropna().groupBy("number").agg(F.min("zone_name").alias("anchor"))
-    roots = connected_components(sightings.join(anchors, "number").select("zone_name", "anchor"))
-    # A number is counted at its anchor, so that it counts once in its lineage.
-    anchored = anchors.groupBy(F.col("anchor").alias("zone_name")).agg(F.count("*").alias("anchored"))
+    links = with_group_aggregates(sightings.dropna(), "number", "zone_name", F.min, {"anchor": F.col("zone_name")})
+    roots = connected_components(links.select("zone_name", "anchor"))
+    # A number is counted at that least name, so that it counts once in its lineage.
+    anchors = sightings.dropna().groupBy("number").agg(F.min("zone_name").alias("zone_name"))
     members = (
-        sightings.select("zone_name")
-        .distinct()
+        anchors.unionByName(sightings.select("zone_name"), allowMissingColumns=True)
+        .groupBy("zone_name")
+        .agg(F.count("number").alias("anchored"))
         .join(roots.withColumnRenamed("node", "zone_name"), "zone_name", "left")
-        .join(anchored, "zone_name", "left")
         .withColumn("lineage_name", F.coalesce("root", "zone_name"))
     )
-    sizes = members.groupBy("lineage_name").agg(
-        F.count("*").alias("names"), F.coalesce(F.sum("anchored"), F.lit(0)).alias("numbers")
-    )
-    return members.join(sizes, "lineage_name").select("zone_name", "lineage_name", "names", "numbers")
+    sizes = {"names": F.lit(1), "numbers": F.col("anchored")}
+    lineages = with_group_aggregates(members, "lineage_name", "zone_name", F.sum, sizes)
+    return lineages.select("zone_name", "lineage_name", *sizes)

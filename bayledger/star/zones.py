@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.parsing import parse_timestamp
 from bayledger.functions.text import normalize_zone_name
-from bayledger.operators.joins import join_null_safe
+from bayledger.operators.joins import join_stored
 from bayledger.operators.numbering import number_rows
 from bayledger.operators.ranking import first_per_key
 from bayledger.schemas import DIM_ZONES
+from bayledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ def _has_capacity() -> Column:
 
 
 def rename_zone_columns(raw_zones: DataFrame) -> DataFrame:
+    """Give the publisher's name and capacity columns their names in the warehouse."""
     return raw_zones.withColumnsRenamed({"community_name_en": "zone_name", "park_spaces_count": "total_capacity"})
 
 
@@ -37,10 +39,12 @@ def drop_unknown_zones(zones: DataFrame) -> DataFrame:
 
 
 def keep_positive_capacity(zones: DataFrame) -> DataFrame:
+    """Drop rows whose capacity is null, zero or negative."""
     return zones.where(_has_capacity())
 
 
 def normalize_zone_names(zones: DataFrame) -> DataFrame:
+    """Strip and upper-case the names."""
     return zones.withColumn("zone_name", normalize_zone_name("zone_name"))
 
 
@@ -77,6 +81,7 @@ def assign_zone_id(zones: DataFrame, after: Column | int = 0) -> DataFrame:
 
 
 def project_dim_columns(zones: DataFrame) -> DataFrame:
+    """Only the columns of the stored dimension."""
     return zones.select(*DIM_ZONES)
 
 
@@ -102,7 +107,7 @@ def audit_zone_cleaning(raw_zones: DataFrame) -> DataFrame:
     )
     eligible = F.col("rejection").isNull()
     duplicate = eligible & (F.col("src_order") != F.col("kept_order"))
-    return join_null_safe(rows, kept, ["zone_name"], "left").select(
+    return join_stored(rows, materialize(kept), ["zone_name"], "src_order", "left", match_nulls=True).select(
         "src_order",
         "zone_name",
         F.coalesce("rejection", F.when(duplicate, "duplicate").otherwise("kept")).alias("outcome"),

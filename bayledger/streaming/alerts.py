@@ -80,7 +80,8 @@ class SilenceAlerts(SettlingJob):
     def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta = DEFAULT_DISORDER) -> None:
         super().__init__(spark, folder, max_disorder)
         self.closed = self.table("closed_alerts", self.ALERT)
-        self.watched = self.table("watched_spots", self.ALERT | {"raised": "boolean", "start": "bigint", "end": "bigint"})
+        spell = {"start": "bigint", "end": "bigint"}
+        self.watched = self.table("watched_spots", self.ALERT | spell | {"raised": "boolean"})
 
     def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
         carried = self.watched.read_last(before=batch_id).select("spot_id", "start", "end")
@@ -96,8 +97,7 @@ class SilenceAlerts(SettlingJob):
             )
         )
         final = (F.col("next_start") <= horizon).eqNullSafe(True)
-        self.closed.write(batch_id, silences.where(final))
-        self.watched.write(batch_id, silences.where(~final))
+        self.write_together(batch_id, (self.closed, silences.where(final)), (self.watched, silences.where(~final)))
 
     def result(self) -> DataFrame:
         finished = self.next_batch_id()
@@ -106,7 +106,7 @@ class SilenceAlerts(SettlingJob):
 
     def _signs_of_life(self, batch: DataFrame) -> DataFrame:
         """No silence fits inside a slot of its own length, so each slot shrinks to its first and last sign."""
-        signs = batch.dropna(subset="parking_spot_id").select(F.col("parking_spot_id").alias("spot_id"), self.arrival().alias("at"))
+        signs = batch.select(F.col("parking_spot_id").alias("spot_id"), self.arrival().alias("at")).dropna()
         slots = signs.groupBy("spot_id", floor_to(F.col("at"), self.MAX_QUIET).alias("slot"))
         return slots.agg(F.min("at").alias("start"), F.max("at").alias("end")).drop("slot")
 

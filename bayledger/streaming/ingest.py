@@ -15,8 +15,8 @@ from bayledger.star.facts import with_zone_id
 from bayledger.streaming.job import StreamJob
 
 
-def append_first_reports(log: BatchTable, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the first row of each key that the log lacks. The key includes ``event_timestamp``.
+def unseen_reports(log: BatchTable, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key that the log's earlier batches lack. The key includes ``event_timestamp``.
 
     A repeat may come any time later, so streaming state could never be dropped. The log itself is the state:
     it is partitioned by ``event_date``, and only the dates that occur in the batch are read.
@@ -24,7 +24,7 @@ def append_first_reports(log: BatchTable, batch_id: int, rows: DataFrame, key: S
     dated = rows.withColumn("event_date", event_date())
     seen = log.read_all(before=batch_id).where(on_dates_of(dated)).select(*key)
     firsts = join_null_safe(first_per_key(dated, key, ["src_order"]), seen, key, "left_anti")
-    log.write(batch_id, firsts.hint("rebalance", "event_date"))
+    return firsts.hint("rebalance", "event_date")
 
 
 class FactIngest(StreamJob):
@@ -38,8 +38,8 @@ class FactIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         screened = screen_events(batch)
-        self.quarantine.write(batch_id, screened.rejected)
-        self.facts.write(batch_id, with_zone_id(screened.accepted, self.sections))
+        facts = with_zone_id(screened.accepted, self.sections)
+        self.write_together(batch_id, (self.facts, facts), (self.quarantine, screened.rejected))
 
     def result(self) -> DataFrame:
         return self.facts.read_all()
@@ -57,8 +57,8 @@ class FirstReports(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keyless = F.col("parking_spot_id").isNull() | F.col("event_timestamp").isNull()
-        self.keyless.write(batch_id, batch.where(keyless))
-        append_first_reports(self.reports, batch_id, batch.where(~keyless), self.KEY)
+        firsts = unseen_reports(self.reports, batch_id, batch.where(~keyless), self.KEY)
+        self.write_together(batch_id, (self.reports, firsts), (self.keyless, batch.where(keyless)))
 
     def result(self) -> DataFrame:
         return self.reports.read_all().drop("event_date")

@@ -7,13 +7,16 @@ that id and reads only what earlier batches wrote, so a stop or a crash at any p
 import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bayledger.concurrency import side_by_side
 from bayledger.functions.times import in_micros, to_micros
 from bayledger.schemas import Schema, single_row
+from bayledger.sources.scratch import temporary_tables
 from bayledger.sources.tables import BatchTable, store
 
 log = logging.getLogger(__name__)
@@ -21,7 +24,7 @@ log = logging.getLogger(__name__)
 # How far an arrival stamp may lag behind those of earlier batches, unless a job is told otherwise.
 DEFAULT_DISORDER = timedelta(minutes=10)
 
-BEGINNING_OF_TIME, END_OF_TIME = -(2**62), 2**62
+BEGINNING_OF_TIME = -(2**62)
 
 
 class StreamJob(ABC):
@@ -34,8 +37,13 @@ class StreamJob(ABC):
         self.folder = folder
 
     def table(self, name: str, schema: Schema, *partition_by: str) -> BatchTable:
+        """One of the job's stored tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
+    def write_together(self, batch_id: int, *outputs: tuple[BatchTable, DataFrame]) -> None:
+        """Write one batch to several tables at the same time."""
+        side_by_side(self.spark, *(partial(table.write, batch_id, rows) for table, rows in outputs))
+
     def transform(self, *sources: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         (source,) = sources
@@ -55,7 +63,7 @@ class StreamJob(ABC):
         return (
             self.transform(*sources)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,6 +76,10 @@ class StreamJob(ABC):
     def flush(self) -> None:
         """Once the feed has ended, store whatever was being held back for later arrivals. Most jobs hold nothing."""
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            self.store(batch, batch_id)
+
 
 class SettlingJob(StreamJob):
     """A job that holds rows back until no later arrival can change what they mean.
@@ -101,10 +113,12 @@ class SettlingJob(StreamJob):
         self.horizons.write(batch_id, single_row(self.spark, self.horizons.schema, horizon=horizon))
 
     def next_batch_id(self) -> int:
+        """The first batch that has not been finished. The horizon is the last thing that a batch writes."""
         return max(self.horizons.batches(), default=-1) + 1
 
     def _set_aside_too_late(self, batch: DataFrame, batch_id: int, horizon: int) -> DataFrame:
         too_late = (self.arrival() < horizon).eqNullSafe(True)
         folder = f"{self.folder}/too_late/batch={batch_id}"
-        log.warning("%d rows lag by more than max_disorder; see %s", store(batch.where(too_late), folder).count(), folder)
+        set_aside = store(batch.where(too_late), folder)
+        log.warning("%d rows lag by more than max_disorder; see %s", set_aside.count(), folder)
         return batch.where(~too_late)

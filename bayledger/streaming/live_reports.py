@@ -7,23 +7,28 @@ hour must stay open for rows of any lateness, so they live in the stored table a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
 from bayledger.functions.times import event_date, hour_start
 from bayledger.reports.occupancy import event_counts, occupancy_pct
 from bayledger.schemas import SENSOR_EVENTS
 from bayledger.sources.csv_reader import EVENT_LAYOUT, LINE_ORIGIN, parse_lines
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import BatchTable, KeyedTable, on_dates_of
-from bayledger.sources.text_files import number_lines, with_origin
 from bayledger.star import quality
-from bayledger.star.facts import derive_facts, with_zone_id
+from bayledger.star.facts import derive_facts
 from bayledger.star.lookup import SECTION, ZONE, attach_zones, section_zones, sum_by_zone
 from bayledger.star.readings import MAX_DELAY, arrival_delay, is_reading
-from bayledger.streaming.ingest import append_first_reports
+from bayledger.streaming.ingest import unseen_reports
 from bayledger.streaming.job import StreamJob
 
 _COUNTS = {"total_events": "bigint", "occupied_events": "bigint"}
 
 
+def _fixed_zones(lookup: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each section's zone, worked out once for all batches of a run."""
+    return materialize(section_zones(lookup, zones).select(SECTION, *ZONE))
+
+
 def _named_counts() -> list[Column]:
     return [count.alias(name) for name, count in event_counts().items()]
 
@@ -42,7 +47,7 @@ class ZoneOccupancy(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, zones: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.zones = materialize(section_zones(lookup, zones).select(SECTION, *ZONE))
+        self.zones = _fixed_zones(lookup, zones)
         columns = {"zone_name": "string", "total_capacity": "int"} | _COUNTS | {"last_received": "timestamp_ntz"}
         self.report = KeyedTable(self.table("zone_occupancy", columns), ["zone_name"])
 
@@ -76,11 +81,12 @@ class SpotState(StreamJob):
 
     def transform(self, events: DataFrame) -> DataFrame:
         newest_then_first_reported = F.struct("event_timestamp", F.bitwise_not("src_order"))
+        newest = F.max_by(F.struct(*self.READING), newest_then_first_reported)
         return (
             derive_facts(events)
             .where(is_reading())
             .groupBy("spot_id")
-            .agg(F.max_by(F.struct(*self.READING), newest_then_first_reported).alias("reading"), F.count("*").alias("messages"))
+            .agg(newest.alias("reading"), F.count("*").alias("messages"))
             .select("spot_id", "reading.*", "messages")
         )
 
@@ -98,37 +104,47 @@ class HourlyZoneOccupancy(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, zones: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.zones = materialize(section_zones(lookup, zones).select(SECTION, *ZONE))
+        self.zones = _fixed_zones(lookup, zones)
         columns = dict(zip(self.KEY, ("string", "timestamp_ntz", "date"))) | _COUNTS | {"late_events": "bigint"}
         self.hours = KeyedTable(self.table("zone_hours", columns, "event_date"), self.KEY)
         self.late_rows = self.table("late_events", SENSOR_EVENTS | {"zone_name": "string"})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.col("late")
         events = batch.dropna(subset="event_timestamp").withColumn("late", arrival_delay() > MAX_DELAY)
-        self.late_rows.write(batch_id, attach_zones(events.where(late), self.zones, "src_order"))
+        side_by_side(
+            self.spark,
+            lambda: self.hours.upsert(batch_id, self._changed_hours(events, batch_id)),
+            lambda: self.late_rows.write(batch_id, attach_zones(events.where("late"), self.zones, "src_order")),
+        )
 
-        facts = derive_facts(events).withColumns({"hour_start": hour_start(F.col("event_timestamp")), "event_date": event_date()})
+    def result(self) -> DataFrame:
+        return self.hours.read().select("zone_name", "hour_start", *_COUNTS, occupancy_pct(), "late_events")
+
+    def _changed_hours(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The new totals of the zones and hours that the events fall in. Only their dates are read."""
+        late = F.col("late")
         counts = {
             "total_events": F.count_if(~late),
             "occupied_events": F.count_if(~late & (F.col("is_occupied") == 1)),
             "late_events": F.count_if(late),
         }
-        added = sum_by_zone(facts, self.zones, ["hour_start", "event_date"], counts)
-        stored = self.hours.read(before=batch_id).where(on_dates_of(facts)).select(*self.KEY, F.struct(*counts).alias("stored"))
-        totals = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in counts}
-        self.hours.upsert(batch_id, added.join(stored, list(self.KEY), "left").withColumns(totals).hint("rebalance", "event_date"))
-
-    def result(self) -> DataFrame:
-        return self.hours.read().select("zone_name", "hour_start", *_COUNTS, occupancy_pct(), "late_events")
+        when = {"hour_start": hour_start(F.col("event_timestamp")), "event_date": event_date()}
+        facts = derive_facts(events).withColumns(when)
+        stored = self.hours.read(before=batch_id).where(on_dates_of(facts))
+        return (
+            sum_by_zone(facts, self.zones, list(when), counts)
+            .join(stored.select(*self.KEY, F.struct(*counts).alias("stored")), list(self.KEY), "left")
+            .withColumns({name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in counts})
+            .hint("rebalance", "event_date")
+        )
 
 
 class QualityMonitor(StreamJob):
     """The three quality checks and their verdict for every hour of arrival. A failed verdict stops nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, dim: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, zones: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.sections = materialize(section_zones(lookup, dim).select(SECTION, "zone_id"))
+        self.zones = _fixed_zones(lookup, zones)
         hour = {"received_hour": "timestamp_ntz"}
         reading = {"spot_id": "bigint", "event_timestamp": "timestamp_ntz", "event_date": "date"}
         self.seen = self.table("seen_readings", hour | reading, "event_date")
@@ -136,12 +152,13 @@ class QualityMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         facts = derive_facts(batch).withColumn("received_hour", hour_start(F.col("received_at")))
-        append_first_reports(self.seen, batch_id, facts, quality.READING_KEY)
+        self.seen.write(batch_id, unseen_reports(self.seen, batch_id, facts, quality.READING_KEY))
         firsts = self.seen.read_batches([batch_id]).groupBy("received_hour").agg(F.count("*").alias("firsts"))
+        findings = (F.count_if(found).alias(name) for name, found in quality.row_checks("zone_name").items())
         increments = (
-            with_zone_id(facts, self.sections)
+            attach_zones(facts, self.zones, "src_order", "left")
             .groupBy("received_hour")
-            .agg(F.count("*").alias("total_events"), *(F.count_if(found).alias(name) for name, found in quality.row_checks().items()))
+            .agg(F.count("*").alias("total_events"), *findings)
             .join(firsts, "received_hour", "left")
             .withColumn("duplicate_readings", F.col("total_events") - F.zeroifnull("firsts"))
         )
@@ -151,11 +168,6 @@ class QualityMonitor(StreamJob):
         return self.findings.read_last().withColumn("passed", quality.all_zero(quality.CHECKS))
 
 
-def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that land in a folder. A batch takes all new files, so it has each file's header."""
-    return with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
-
-
 class CsvLanding(StreamJob):
     """Occupancy per event hour over the sensor files from ``watch_csv_folder``; unusable lines are quarantined."""
 
@@ -166,7 +178,7 @@ class CsvLanding(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce("problem", F.when(F.col("event_timestamp").isNull(), "event_timestamp:not_null"))
-        events = materialize(parse_lines(number_lines(batch), EVENT_LAYOUT).withColumn("reason", reason))
+        events = materialize(parse_lines(batch, EVENT_LAYOUT).withColumn("reason", reason))
         self.quarantine.write(batch_id, events.where(F.col("reason").isNotNull()))
         # A file is in exactly one batch, so the counts of different files add up across batches.
         increments = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.functions.times import HOUR, event_date, to_micros
+from bayledger.operators.joins import join_stored
 from bayledger.operators.lookback import least_in_lookback
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import on_dates_of
@@ -24,13 +25,18 @@ OUTCOME = {"resend_order": "bigint"} | _READING | {"event_order": "bigint", "out
 
 def judge_resends(resends: DataFrame, originals: DataFrame) -> DataFrame:
     """Compare each resend with the first original of its spot and time that arrived in the period before it."""
-    candidates = originals.join(resends, list(READING_KEY), "left_semi").withColumn("value", F.struct("src_order", *_CONTENT))
-    matches = least_in_lookback(resends, "src_order", materialize(candidates), READING_KEY, RESEND_PERIOD)
+    resent_readings = materialize(resends.select(*READING_KEY).distinct())
+    candidates = join_stored(originals, resent_readings, READING_KEY, "src_order", "left_semi")
+    candidates = materialize(candidates.select(*READING_KEY, "at", F.struct("src_order", *_CONTENT).alias("value")))
+    matches = least_in_lookback(resends, "src_order", candidates, READING_KEY, RESEND_PERIOD)
     original = F.col("value")
     same_content = F.struct(*_CONTENT) == F.struct(*(original[column].alias(column) for column in _CONTENT))
     outcome = F.when(original.isNull(), "unmatched").when(same_content, "repeat").otherwise("correction")
     return resends.join(matches, "src_order", "left").select(
-        F.col("src_order").alias("resend_order"), *READING_KEY, original["src_order"].alias("event_order"), outcome.alias("outcome")
+        F.col("src_order").alias("resend_order"),
+        *READING_KEY,
+        original["src_order"].alias("event_order"),
+        outcome.alias("outcome"),
     )
 
 
@@ -49,21 +55,21 @@ class ResendMatches(SettlingJob):
 
     def transform(self, events: DataFrame, resends: DataFrame) -> DataFrame:
         both = events.withColumn("resent", F.lit(False)).unionByName(resends.withColumn("resent", F.lit(True)))
-        derived = {"spot_id": F.col("parking_spot_id"), "at": to_micros(F.col("received_at")), "event_date": event_date()}
-        return both.withColumns(derived).select("resent", *_MESSAGE)
+        times = {"at": to_micros(F.col("received_at")), "event_date": event_date()}
+        return both.withColumnRenamed("parking_spot_id", "spot_id").withColumns(times).select("resent", *_MESSAGE)
 
     def arrival(self) -> Column:
         return F.when(~F.col("resent"), F.col("at"))
 
     def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
-        self.originals.write(batch_id, batch.where(~F.col("resent") & has_reading_key()).hint("rebalance", "event_date"))
+        originals = batch.where(~F.col("resent") & has_reading_key()).hint("rebalance", "event_date")
         resends = self.waiting.read_last(before=batch_id).unionByName(batch.where("resent").drop("resent"))
         due = F.col("at") < horizon
+        self.write_together(batch_id, (self.originals, originals), (self.waiting, resends.where(~due)))
         self._deliver(resends.where(due), batch_id)
-        self.waiting.write(batch_id, resends.where(~due))
 
     def flush(self) -> None:
-        """At the end of the feeds, judge the resends still waiting. If they go on after all, the next batch undoes this."""
+        """At the end of the feeds, judge the resends still waiting. Should more come, the next batch undoes this."""
         batch_id = self.next_batch_id()
         self._deliver(self.waiting.read_last(before=batch_id), batch_id)
 

@@ -5,20 +5,40 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.operators.ranking import first_per_key
-from bayledger.operators.timeline import collapse_runs
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import derive_facts
 from bayledger.star.lookup import SECTION
-from bayledger.star.readings import MAX_DELAY, MAX_SILENCE, arrival_delay, as_instants, is_reading, stays_from_runs
-from bayledger.streaming.job import DEFAULT_DISORDER, END_OF_TIME, SettlingJob
-
-STAY = {"spot_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", SECTION: "string", "readings": "bigint"}
-_SPAN = dict.fromkeys(("spot_id", "start", "end", "readings", "src_order"), "bigint") | {"state": "boolean", SECTION: "string"}
+from bayledger.star.readings import (
+    MAX_DELAY,
+    MAX_SILENCE,
+    arrival_delay,
+    as_instants,
+    is_reading,
+    spot_timeline,
+    stays_from_runs,
+)
+from bayledger.streaming.job import DEFAULT_DISORDER, SettlingJob
+
+STAY = {
+    "spot_id": "bigint",
+    "started_at": "timestamp_ntz",
+    "ended_at": "timestamp_ntz",
+    SECTION: "string",
+    "readings": "bigint",
+}
+_SPAN = {
+    "spot_id": "bigint",
+    "start": "bigint",
+    "end": "bigint",
+    "state": "boolean",
+    "readings": "bigint",
+    "src_order": "bigint",
+    SECTION: "string",
+}
 
 
 def _runs(spans: DataFrame) -> DataFrame:
-    return collapse_runs(spans, ["spot_id"], MAX_SILENCE, [SECTION])
+    return spot_timeline(spans).runs(MAX_SILENCE, [SECTION])
 
 
 def _completed(runs: DataFrame) -> DataFrame:
@@ -40,14 +60,14 @@ class CompletedStays(SettlingJob):
     def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
         readings = derive_facts(batch).where(is_reading() & (F.abs(arrival_delay()) <= MAX_DELAY))
         arrived = as_instants(readings, F.col("is_occupied") == 1).select(*_SPAN)
-        spans = first_per_key(self.open_spans.read_last(before=batch_id).unionByName(arrived), ["spot_id", "start"], ["src_order"])
+        spans = self.open_spans.read_last(before=batch_id).unionByName(arrived)
 
         settled_before = horizon - MAX_DELAY
         settled = F.col("start") < settled_before
         runs = materialize(_runs(spans.where(settled)).where("state"))
         may_go_on = F.col("next_start").isNull() & (F.col("end") >= settled_before - MAX_SILENCE)
-        self.stays.write(batch_id, _completed(runs))
-        self.open_spans.write(batch_id, spans.where(~settled).unionByName(runs.where(may_go_on), allowMissingColumns=True))
+        still_open = spans.where(~settled).unionByName(runs.where(may_go_on), allowMissingColumns=True)
+        self.write_together(batch_id, (self.stays, _completed(runs)), (self.open_spans, still_open))
 
     def flush(self) -> None:
         """At the end of the feed, settle what is left. If the stream goes on after all, its next batch undoes this."""

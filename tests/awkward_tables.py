@@ -55,7 +55,9 @@ def _numbered(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 def _message(rng: random.Random, spot: int, section: str, time: datetime, occupied: bool) -> dict:
     two_hours = timedelta(hours=2)
-    delay = _mostly(rng, [timedelta(seconds=3)], [two_hours, two_hours + TICK, -two_hours, -3 * two_hours, 40 * two_hours], 0.2)
+    odd_delays = [two_hours, two_hours + TICK, -two_hours, -3 * two_hours, 40 * two_hours]
+    odd_temperatures = [None, NAN, -0.0, -0.1, -50.0, 60.0, 60.1, -INFINITY, 1e300]
+    delay = _mostly(rng, [timedelta(seconds=3)], odd_delays, 0.2)
     return {
         "received_at": time + delay,
         "event_timestamp": _mostly(rng, [time], [None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 30)], 0.03),
@@ -65,7 +67,7 @@ def _message(rng: random.Random, spot: int, section: str, time: datetime, occupi
         "vehicle_type": _mostly(rng, ["Car", "Car", "Van", None], ODD_TEXTS),
         "payment_amount": _mostly(rng, [0.0, 2.5, 4.0, 7.25], [None, NAN, INFINITY, -3.0, -0.0], 0.2),
         "parking_duration": _mostly(rng, [30, 60, 240], [None, 0, -5, 1440, 1441, 2**31 - 1], 0.2),
-        "weather_temperature": _mostly(rng, [12.5, 20.0], [None, NAN, -0.0, -0.1, -50.0, 60.0, 60.1, -INFINITY, 1e300], 0.2),
+        "weather_temperature": _mostly(rng, [12.5, 20.0], odd_temperatures, 0.2),
         "nearby_traffic_level": _mostly(rng, ["Low", "High"], ODD_TEXTS),
     }
 
@@ -84,23 +86,29 @@ def _events(rng: random.Random) -> list[dict]:
             rows.append(_message(rng, spot, section, time + _mostly(rng, [timedelta(0)], [TICK, -TICK], 0.2), occupied))
     copied_at = datetime(2025, 3, 9, 2, 30)
     for copy in range(150):
-        rows.append(_message(rng, 417, "A", copied_at, copy % 3 > 0) | {"received_at": copied_at + timedelta(minutes=50 * copy)})
-    rows.sort(key=lambda row: row["received_at"] + _mostly(rng, [timedelta(0)], [timedelta(days=-2), timedelta(days=1)]))
+        arrival = {"received_at": copied_at + timedelta(minutes=50 * copy)}
+        rows.append(_message(rng, 417, "A", copied_at, copy % 3 > 0) | arrival)
+    rows.sort(key=lambda row: row["received_at"] + timedelta(days=_mostly(rng, [0], [-2, 1])))
     return _numbered(rng, rows)
 
 
 def _resends(rng: random.Random, events: list[dict]) -> list[dict]:
     period = timedelta(hours=72)
-    changes = [{}, {}, {"occupancy_status": "Vacant"}, {"payment_amount": None}, {"parking_lot_section": "Y"}, {"parking_spot_id": 99}]
+    corrections = [{"occupancy_status": "Vacant"}, {"payment_amount": None}, {"parking_lot_section": "Y"}]
+    changes = [{}, {}, *corrections, {"parking_spot_id": 99}]
     waits = [timedelta(0), -TICK, timedelta(minutes=70), period, period + TICK]
-    rows = [event | rng.choice(changes) | {"received_at": event["received_at"] + rng.choice(waits)} for event in rng.choices(events, k=300)]
+    rows = [
+        event | rng.choice(changes) | {"received_at": event["received_at"] + rng.choice(waits)}
+        for event in rng.choices(events, k=300)
+    ]
     rows = _numbered(rng, rows)
     return rows + rng.sample(rows, 20)
 
 
 def _zone_list(rng: random.Random, names: list[str]) -> list[dict]:
     times = ["2025-02-01 06:00:00", "2025-03-09 02:30:00.25", "2025-02-30 06:00:00", "46:40.0", "2025-02-01", None]
-    spellings = names + [f"\t{name.lower()}\xa0" for name in rng.sample(names, 4)] + ["Unknown", "unknown", None, None, " "]
+    respelt = [f"\t{name.lower()}\xa0" for name in rng.sample(names, 4)]
+    spellings = [*names, *respelt, "Unknown", "unknown", None, None, " "]
     rows = [
         {
             "community_name_ar": "حي",
@@ -132,9 +140,11 @@ def _csv_files(rng: random.Random, rows: list[dict], names: dict[str, str]) -> l
         lines = ["\N{ZERO WIDTH NO-BREAK SPACE}" * (number % 2) + header]
         for row in rows[number :: len(file_names)]:
             fields = [_csv_field(rng, row.get(column)) for column in columns]
-            lines.append(_mostly(rng, [",".join(fields)], ["", header, ",".join(fields[:3]), ",".join([*fields, ""]), lines[-1]]))
+            damaged = ["", header, ",".join(fields[:3]), ",".join([*fields, ""]), lines[-1]]
+            lines.append(_mostly(rng, [",".join(fields)], damaged))
         step = 1 + 6 * (number == 3)
-        table += [{"file_name": file_name, "line_no": n * step, "line_text": line} for n, line in enumerate(lines, start=1)]
+        for n, line in enumerate(lines, start=1):
+            table.append({"file_name": file_name, "line_no": n * step, "line_text": line})
     return table
 
 
@@ -147,7 +157,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         for row in _zone_list(rng, [name for name in [*ZONE_NAMES, "New Town"] if rng.random() < 0.8])
     ]
     releases.append({"release_date": date(2025, 3, 5), "community_name_en": "Unknown", "park_spaces_count": 3})
-    selections = [(None, "All"), (None, "Vacant"), ([], "All"), ([None], "All"), (["NORTH", None, "NORTH", "south"], "Occupied")]
+    untidy_choice = ["NORTH", None, "NORTH", "south"]
+    selections = [(None, "All"), (None, "Vacant"), ([], "All"), ([None], "All"), (untidy_choice, "Occupied")]
     tables = {
         "sensor_events": events,
         "sensor_resends": _resends(rng, events),
@@ -157,7 +168,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "sensor_csv_lines": _csv_files(rng, rng.sample(events, 400), dict(EVENT_LAYOUT.header_names)),
         "zone_csv_lines": _csv_files(rng, _zone_list(rng, ZONE_NAMES * 2), {name: name for name in ZONE_VALUES}),
         "dashboard_selections": [
-            {"selection_id": number, "zone_names": names, "status_filter": status} for number, (names, status) in enumerate(selections)
+            {"selection_id": number, "zone_names": names, "status_filter": status}
+            for number, (names, status) in enumerate(selections)
         ],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

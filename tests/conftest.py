@@ -5,23 +5,36 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from bayledger import settings
 from bayledger.plans.inputs import Inputs
 from bayledger.session import build_session
 from tests import awkward_tables
 
+# Makes small data take the routes of large data: no broadcasts, hot keys, and shuffles that stay spread over tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    settings.HOT_KEY_ROWS: "100",
+}
+# The tests run thousands of tiny jobs, for which starting up costs more than computing.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -Xmn700m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session's zone has a daylight-saving gap inside the test data, so any dependence on it shows."""
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -35,19 +48,31 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     before = {}
 
     def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def many_tasks(configure: Callable[[str, str], None]) -> None:
-    """Make small data take the paths of large data: no broadcasts, and shuffles that stay spread over tasks."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Apply ``AS_IF_LARGE`` for the length of one test."""
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark: SparkSession) -> SparkSession:
+    """A second session in which ``AS_IF_LARGE`` always applies."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,15 @@
 """From CSV files on disk to reports and exports, through the command line."""
 
 import csv
+from datetime import date
 
 import pytest
 
 from bayledger.cli import main
 from bayledger.plans.catalog import QUERIES
+from bayledger.schemas import ZONE_RELEASES
+from bayledger.sources.jdbc import in_process_database
+from tests import rows
 from tests.comparison import tuples
 
 FILES = {
@@ -25,7 +29,7 @@ def run(spark, tmp_path):
     for name, text in FILES.items():
         (tmp_path / name).write_text(text)
     feed = [f"--events={tmp_path}/events", f"--lookup={tmp_path}/lookup.csv", "--time-pattern=dd.MM.yyyy HH:mm"]
-    extras = {"load": [*feed, f"--zones={tmp_path}/zones.csv"], "append": feed}
+    extras = {"load": [*feed, f"--zones={tmp_path}/zones.csv"], "append": feed, "stream": feed[1:2]}
     yield lambda command, *more: main([command, f"--warehouse={tmp_path}/warehouse", *extras.get(command, []), *more])
     spark.catalog.setCurrentDatabase("default")
 
@@ -39,7 +43,8 @@ def test_load_append_query_and_export(spark, run, tmp_path, capsys):
     assert run("append") == 0
 
     assert run("sql", "SELECT * FROM vw_peak_comparison", f"--out={tmp_path}/out") == 0
-    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/out/result"))) == [("Off-peak", 2, 0.0), ("Peak hours", 2, 100.0)]
+    periods = sorted(tuples(spark.read.parquet(f"{tmp_path}/out/result")))
+    assert periods == [("Off-peak", 2, 0.0), ("Peak hours", 2, 100.0)]
 
     assert run("dashboard", "--zone=NORTH", f"--out={tmp_path}/out") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out/kpi")) == [(2, 1, 1, 50.0, None, 1)]
@@ -50,6 +55,49 @@ def test_load_append_query_and_export(spark, run, tmp_path, capsys):
     assert records[1:] == [["SOUTH", "20", "1", "1", "100.0"], ["NORTH", "10", "2", "1", "50.0"]]
 
 
+def test_streams_releases_and_a_database_copy_build_on_a_loaded_warehouse(spark, run, tmp_path):
+    def result(name, *columns):
+        return sorted(tuples(spark.read.parquet(f"{tmp_path}/out/{name}"), *columns))
+
+    out = f"--out={tmp_path}/out"
+    assert run("load") == 0
+    for runs in (1, 2):
+        rows.events(spark, {}, {"occupancy_status": "Vacant"}).write.parquet(f"{tmp_path}/inbox", mode="append")
+        assert run("stream", "zone_occupancy", f"--inbox={tmp_path}/inbox", f"--folder={tmp_path}/live", out) == 0
+        assert result("zone_occupancy", "zone_name", "total_events", "occupied_events") == [("NORTH", 2 * runs, runs)]
+
+    listed = {"src_order": 1, "release_date": date(2025, 3, 10), "community_name_en": "East", "park_spaces_count": 5}
+    rows.frame(spark, ZONE_RELEASES, [listed]).write.parquet(f"{tmp_path}/lists")
+    assert run("releases", f"--lists={tmp_path}/lists", out) == 0
+    assert result("zones", "zone_id", "zone_name") == [(1, "NORTH"), (2, "SOUTH"), (3, "EAST")]
+
+    with in_process_database(spark) as database:
+        assert run("copy", f"--url={database.url}") == 0
+        assert main(["dashboard", f"--url={database.url}", "--status=Vacant", out]) == 0
+    assert result("kpi") == [(1, 0, 1, 0.0, None, 0)]
+
+
+def test_resends_are_matched_and_merged(spark, tmp_path):
+    events, resends, out = f"{tmp_path}/events", f"{tmp_path}/resends", f"--out={tmp_path}/out"
+    rows.events(spark, {}, {}).write.parquet(events)
+    rows.events(spark, {"occupancy_status": "Vacant"}).write.parquet(resends)
+    inboxes = f"--inbox={events}", f"--inbox={resends}"
+    options = f"--folder={tmp_path}/live", "--max-disorder=5", "--flush"
+    assert main(["stream", "resend_matches", *inboxes, *options, out]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/resend_matches"), "outcome") == [("correction",)]
+    assert main(["correct", f"--folder={tmp_path}/store", f"--start-from={events}", f"--resends={resends}", out]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/daily_summary"), "total_events", "occupied_change") == [(2, -1)]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["dashboard", "stream facts --inbox=a --folder=b", "stream resend_matches --inbox=a --folder=b"],
+)
+def test_incomplete_commands_are_turned_down_before_spark_starts(arguments):
+    with pytest.raises(SystemExit, match="2"):
+        main(arguments.split())
+
+
 def test_a_refused_load_fails_the_command(run):
     assert run("load", "--strict") == 1
 

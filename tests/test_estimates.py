@@ -22,7 +22,8 @@ def test_active_spots_are_within_five_percent(spark, data):
         """
         SELECT if(section IS NULL, 'all_week', if(day IS NULL, 'section_week', 'section_day')) AS grain,
                section, coalesce(day, week) AS period, count(*) AS events, count(DISTINCT spot_id) AS spots
-        FROM (SELECT parking_lot_section AS section, event_date AS day, date_trunc('week', day)::DATE AS week, spot_id FROM all_facts)
+        FROM (SELECT parking_lot_section AS section, event_date AS day, date_trunc('week', day)::DATE AS week, spot_id
+              FROM all_facts)
         WHERE section IS NOT NULL AND day IS NOT NULL AND spot_id IS NOT NULL
         GROUP BY GROUPING SETS ((section, day), (section, week), (week))""",
         data,
@@ -30,11 +31,13 @@ def test_active_spots_are_within_five_percent(spark, data):
     estimated = {row[:3]: row[3:] for row in tuples(reporting.approx_active_spots(spark, data.folder))}
     assert len(estimated) == len(counts)
     for row in counts:
-        assert estimated[row["grain"], row["section"], row["period"]] == (row["events"], pytest.approx(row["spots"], rel=0.05))
+        expected = row["events"], pytest.approx(row["spots"], rel=0.05)
+        assert estimated[row["grain"], row["section"], row["period"]] == expected
 
 
 def test_repeated_rows_do_not_move_a_spot_estimate(awkward):
-    once, twice = (estimates.active_spots(estimates.daily_spot_sketches(facts)) for facts in (awkward.facts, awkward.facts.union(awkward.facts)))
+    doubled = awkward.facts.union(awkward.facts)
+    once, twice = (estimates.active_spots(estimates.daily_spot_sketches(facts)) for facts in (awkward.facts, doubled))
     assert_same_rows(twice.drop("total_events"), once.drop("total_events"))
 
 
@@ -44,7 +47,8 @@ def test_the_profile_is_exact_but_for_distinct_values(spark, data):
     for name, sql_type in SENSOR_EVENTS.items():
         value = f"if(isnan({name}), NULL, {name})" if sql_type == "double" else name
         length = f"max(length({name}))" if sql_type == "string" else "NULL"
-        (truth,) = exact(f"SELECT count(*), count(*) - count({value}), {length}, count(DISTINCT {value}) FROM sensor_events", data)
+        measures = f"count(*), count(*) - count({value}), {length}, count(DISTINCT {value})"
+        (truth,) = exact(f"SELECT {measures} FROM sensor_events", data)
         *counts, distinct = truth.values()
         assert profile[name] == (*counts, pytest.approx(distinct, rel=0.03))
 
@@ -55,7 +59,8 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data):
         zones = exact(
             f"""
             SELECT count(*) = any_value(total_events) AND bool_or(parking_duration_mins = {name}) AS consistent,
-                   avg((parking_duration_mins < {name})::INT) AS below, avg((parking_duration_mins <= {name})::INT) AS up_to
+                   avg((parking_duration_mins < {name})::INT) AS below,
+                   avg((parking_duration_mins <= {name})::INT) AS up_to
             FROM all_facts LEFT JOIN result USING (zone_name)
             WHERE zone_id IS NOT NULL AND is_occupied = 1 AND parking_duration_mins > 0
             GROUP BY zone_name""",
@@ -70,7 +75,8 @@ def test_loud_senders_stand_out_among_more_senders_than_the_sketch_tracks(spark)
     sender = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 IN (1, 2, 4) THEN -2 WHEN id % 300 = 5 THEN -3 ELSE id END"
     messages = spark.range(600_000).selectExpr(f"{sender} AS sender", "CAST(NULL AS STRING) AS nobody")
     found = estimates.loudest_senders(messages, {"spot": "sender", "section": "nobody"})
-    assert {row[:2]: row[2] for row in tuples(found)} == pytest.approx({("spot", "-1"): 200_000, ("spot", "-2"): 3000}, abs=600)
+    expected = {("spot", "-1"): 200_000, ("spot", "-2"): 3000}
+    assert {row[:2]: row[2] for row in tuples(found)} == pytest.approx(expected, abs=600)
 
 
 def test_samples_have_the_right_size_and_no_bias(spark, data):
@@ -79,13 +85,15 @@ def test_samples_have_the_right_size_and_no_bias(spark, data):
         SELECT count(*) AS events, count(sample_weight) AS drawn, sum(sample_weight) AS weight,
                abs(avg(is_occupied) - avg(is_occupied) FILTER (sample_weight IS NOT NULL)) AS status_bias,
                abs(avg(half) - avg(half) FILTER (sample_weight IS NOT NULL)) AS order_bias
-        FROM (SELECT *, ntile(2) OVER (PARTITION BY zone_id ORDER BY src_order) AS half FROM all_facts WHERE zone_id IS NOT NULL)
+        FROM (SELECT *, ntile(2) OVER (PARTITION BY zone_id ORDER BY src_order) AS half
+              FROM all_facts WHERE zone_id IS NOT NULL)
         LEFT JOIN result USING (src_order, zone_name)
         GROUP BY zone_name""",
         data,
         result=reporting.sample_events_by_zone(spark, data.folder),
     )
-    assert all(zone["drawn"] == min(zone["events"], 200) and zone["weight"] == pytest.approx(zone["events"]) for zone in zones)
+    assert all(zone["drawn"] == min(zone["events"], 200) for zone in zones)
+    assert all(zone["weight"] == pytest.approx(zone["events"]) for zone in zones)
     assert sum(max(zone["status_bias"], zone["order_bias"]) <= 0.1 for zone in zones) >= 0.95 * len(zones)
 
 

@@ -63,7 +63,11 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 @pytest.mark.parametrize(
     ("sql_type", "readable", "unreadable"),
     [
-        ("int", {"2.5": 3, "-2.5": -3, "2.49": 2, "007": 7, "2147483647.4": 2**31 - 1}, ["2147483647.5", "+1", "1e3", " 1"]),
+        (
+            "int",
+            {"2.5": 3, "-2.5": -3, "2.49": 2, "007": 7, "2147483647.4": 2**31 - 1},
+            ["2147483647.5", "+1", "1e3", " 1"],
+        ),
         ("bigint", {"9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "٥"]),
         ("double", {"-0.25": -0.25, "3": 3.0}, ["NaN", "Infinity", "1d", "1\n", ".5", "9" * 400]),
         (

@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from bayledger.jobs import export, gated, load, review
 from bayledger.jobs.append import append_new_files
 from bayledger.jobs.resumable import resumable_load
-from bayledger.jobs.views import register_views
+from bayledger.jobs.views import database_views, register_views
 from bayledger.reports import occupancy
 from bayledger.sources.jdbc import in_process_database
 from bayledger.sources.warehouse import Warehouse
@@ -53,7 +53,8 @@ def test_a_reload_replaces_the_tables_and_the_views_follow(spark, warehouse, loa
     load.full_refresh(warehouse, *sources(awkward))
     assert "lookup entries name no zone" in caplog.text and "'passed': False" in caplog.text
     assert_same_rows(warehouse.facts(), loaded.facts())
-    assert tuples(warehouse.read("vw_zone_occupancy")) == tuples(occupancy.zone_occupancy(loaded.facts(), loaded.zones()))
+    zone_report = occupancy.zone_occupancy(loaded.facts(), loaded.zones())
+    assert tuples(warehouse.read("vw_zone_occupancy")) == tuples(zone_report)
     assert tuples(warehouse.read("vw_hourly_occupancy")) == tuples(occupancy.hourly_occupancy(loaded.facts()))
     assert tuples(warehouse.read("vw_peak_comparison")) == tuples(occupancy.peak_comparison(loaded.facts()))
     warehouse.reset()
@@ -96,7 +97,8 @@ def test_one_bad_row_holds_its_whole_delivery(spark, warehouse):
 
 def test_a_reviewed_load_leaves_its_evidence(spark, warehouse):
     review.reviewed_load(warehouse, *clean_sources(spark, 7))
-    sizes = {"preview_raw_events": 5, "preview_fact_occupancy": 5, "preview_dim_zones": 1, "lookup_status": 1, "peak_comparison": 1}
+    previews = {"preview_raw_events": 5, "preview_fact_occupancy": 5, "preview_dim_zones": 1}
+    sizes = previews | {"lookup_status": 1, "peak_comparison": 1}
     assert {name: spark.read.parquet(f"{warehouse.root}/review/{name}").count() for name in sizes} == sizes
 
 
@@ -112,7 +114,9 @@ def test_a_restart_keeps_finished_chunks_and_a_finished_load_stays(warehouse, lo
     assert data_files(tmp_path) == finished
 
 
-@pytest.mark.parametrize(("table", "nth"), [("rejected_zones", 1), ("fact_occupancy", 2), ("fact_occupancy", 3), ("load_audit", 1)])
+@pytest.mark.parametrize(
+    ("table", "nth"), [("rejected_zones", 1), ("fact_occupancy", 2), ("fact_occupancy", 3), ("load_audit", 1)]
+)
 def test_a_load_that_crashed_anywhere_finishes_the_same(warehouse, loaded, awkward, table, nth):
     with pytest.raises(Crash), crash_after_write(table, nth):
         resumable_load(warehouse, *sources(awkward), "march", chunks=2)
@@ -158,6 +162,9 @@ def test_the_database_holds_the_same_rows_and_enforces_its_keys(spark, loaded):
         assert_same_rows(database.read(ZONE_RULES), loaded.zones())
         finite = "abs(nvl(payment_amount, 0)) < 1e308 AND abs(nvl(weather_temp, 0)) < 1e308"
         assert_same_rows(database.read(FACT_RULES).repartition(1).where(finite), loaded.facts().where(finite))
+        register_views(loaded)
+        for view in database_views(database):
+            assert sorted(tuples(spark.read.jdbc(database.url, view))) == sorted(tuples(loaded.read(view)))
         for change in ("id = 1", "zone_id = -1", "spot_id = NULL"):
             with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
                 database.execute([f"UPDATE fact_occupancy SET {change}"])

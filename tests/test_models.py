@@ -37,7 +37,9 @@ def test_reading_predictions_beat_the_baseline_without_seeing_their_labels(mediu
     assert result.model <= 0.9 * result.baseline
     assert result.predictions.where("probability BETWEEN 0 AND 1").count() == result.predictions.count()
     all_occupied = F.replace("occupancy_status", F.lit("Vacant"), F.lit("Occupied"))
-    facts = with_held_out(medium, occupancy_status=all_occupied, vehicle_type="Van", payment_amount=1.0, parking_duration=5)
+    facts = with_held_out(
+        medium, occupancy_status=all_occupied, vehicle_type="Van", payment_amount=1.0, parking_duration=5
+    )
     blind = occupancy.backtest_readings(facts, CUTOFF, str(tmp_path / "b"))
     assert_same_rows(blind.predictions.drop("is_occupied"), result.predictions.drop("is_occupied"))
 
@@ -45,8 +47,10 @@ def test_reading_predictions_beat_the_baseline_without_seeing_their_labels(mediu
 def test_zone_forecasts_beat_the_baseline_without_seeing_the_week(medium, tmp_path):
     result = occupancy.backtest_zone_forecast(medium.facts, medium.zones, CUTOFF, str(tmp_path / "a"))
     assert result.model <= 0.8 * result.baseline
-    assert set(tuples(result.predictions.where("forecast_rate BETWEEN 0 AND 1").groupBy("zone_name").count(), "count")) == {(168,)}
-    blind = occupancy.backtest_zone_forecast(medium.facts.where(~is_held_out()), medium.zones, CUTOFF, str(tmp_path / "b"))
+    hours_per_zone = result.predictions.where("forecast_rate BETWEEN 0 AND 1").groupBy("zone_name").count()
+    assert set(tuples(hours_per_zone, "count")) == {(168,)}
+    history = medium.facts.where(~is_held_out())
+    blind = occupancy.backtest_zone_forecast(history, medium.zones, CUTOFF, str(tmp_path / "b"))
     forecast = ("zone_name", "hour_start", "forecast_rate")
     assert_same_rows(blind.predictions.select(*forecast), result.predictions.select(*forecast))
 
@@ -87,25 +91,30 @@ def test_one_training_stay_is_enough(spark, tmp_path):
 
 
 def test_an_hour_without_events_takes_the_overall_share(spark):
-    events = rows.events(spark, {}, {}, status(False), {"event_timestamp": NOON - timedelta(hours=12)}, {"event_timestamp": None})
+    at_midnight = {"event_timestamp": NOON - timedelta(hours=12)}
+    events = rows.events(spark, {}, {}, status(False), at_midnight, {"event_timestamp": None})
     zones = rows.lookup(spark, A="NORTH").withColumn("total_capacity", F.lit(1))
-    assert tuples(profiles.daily_profiles(derive_facts(events), zones)) == [("NORTH", [1.0, *[0.75] * 11, 2 / 3, *[0.75] * 11])]
+    profile = [1.0, *[0.75] * 11, 2 / 3, *[0.75] * 11]
+    assert tuples(profiles.daily_profiles(derive_facts(events), zones)) == [("NORTH", profile)]
 
 
 def test_similar_zones_are_nearly_the_nearest(large):
     curves = profiles.daily_profiles(large.facts, large.zones)
     vectors = {name: np.array(profile) for name, profile in tuples(curves)}
-    nearest = {name: np.sort(np.linalg.norm(np.array([*vectors.values()]) - vector, axis=1)) for name, vector in vectors.items()}
+    matrix = np.array([*vectors.values()])
+    nearest = {name: np.sort(np.linalg.norm(matrix - vector, axis=1)) for name, vector in vectors.items()}
     found = tuples(profiles.similar_zones(curves))
     assert len(found) == 5 * len(vectors)
-    assert all(distance == pytest.approx(np.linalg.norm(vectors[name] - vectors[peer])) for name, _, peer, distance in found)
+    for name, _, peer, distance in found:
+        assert distance == pytest.approx(np.linalg.norm(vectors[name] - vectors[peer]))
     assert np.mean([distance <= 1.1 * nearest[name][position] + 1e-9 for name, position, _, distance in found]) >= 0.95
 
 
 def test_clusters_are_tight_and_every_zone_is_with_its_nearest_centre(large):
     curves = profiles.daily_profiles(large.facts, large.zones)
     members, centres = profiles.cluster_zones(curves)
-    vectors, clusters, distances = map(np.array, zip(*tuples(curves.join(members, "zone_name").orderBy("zone_name"), "profile", "cluster", "distance")))
+    by_name = curves.join(members, "zone_name").orderBy("zone_name")
+    vectors, clusters, distances = map(np.array, zip(*tuples(by_name, "profile", "cluster", "distance")))
     assert list(dict.fromkeys(clusters)) == [1, 2, 3, 4]
     means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in (1, 2, 3, 4)])
     assert np.allclose(means, [centre for (centre,) in tuples(centres.orderBy("cluster"), "centre")])
@@ -134,7 +143,8 @@ def test_expected_demand_is_a_product_that_meets_both_margins(request, tables):
 
 def test_planted_faults_top_the_repair_list_with_their_symptom(spark):
     def message(spot, step, occupied, **others):
-        return {"parking_spot_id": spot, "event_timestamp": NOON + timedelta(hours=4) * step} | status(occupied) | others
+        time = NOON + timedelta(hours=4) * step
+        return {"parking_spot_id": spot, "event_timestamp": time} | status(occupied) | others
 
     steps = range(60)
     events = [message(spot, step, step % 2) for spot in (3, 4, 5, *range(10, 70)) for step in steps]
@@ -168,7 +178,8 @@ def test_capacity_advice_follows_demand_and_history(spark):
     }
     midnight = NOON - timedelta(hours=12)
     events = [
-        {"parking_spot_id": spot, "parking_lot_section": name, "event_timestamp": midnight + timedelta(hours=hour)} | status(hour % 24 in taken)
+        {"parking_spot_id": spot, "parking_lot_section": name, "event_timestamp": midnight + timedelta(hours=hour)}
+        | status(hour % 24 in taken)
         for spot, (name, (days, taken, _)) in enumerate(zones.items())
         for hour in range(24 * days)
     ]

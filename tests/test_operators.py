@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 from bayledger.functions.times import HOUR
 from bayledger.operators.components import connected_components
 from bayledger.operators.edit_distance import within_two_edits
+from bayledger.operators.joins import join_stored
 from bayledger.operators.lookback import least_in_lookback
 from bayledger.operators.neighbours import nearest_neighbours
 from bayledger.operators.numbering import number_rows, number_sorted, with_earlier_maximum
 from bayledger.operators.quantiles import exact_quantiles
 from bayledger.operators.ranges import range_cuts, range_filters
-from bayledger.operators.timeline import collapse_runs, overlap_levels, until_next
+from bayledger.operators.skew import find_hot_keys, with_group_aggregates
+from bayledger.operators.timeline import Timeline, overlap_levels, with_trailing_count
+from bayledger.settings import HOT_KEY_ROWS
 from tests.brute_force import edit_distance
 from tests.comparison import tuples
 from tests.rows import frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
-examples = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+examples = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-(2**21), 2**21)
 # Instants on and beside the quarter hours of a few hours around 1970.
@@ -36,6 +41,36 @@ def longs(*names):
     return dict.fromkeys(names, "bigint")
 
 
+def both_routes(rows, first_by=None):
+    """A time line on which key 0 is handled as a hot key, hour by hour, and key 1 as an ordinary one."""
+    return Timeline(rows, "key", F.col("key") == 0, first_by, slice_length=HOUR)
+
+
+def test_only_keys_that_would_crowd_a_task_are_hot(spark):
+    rows = spark.range(9000).selectExpr("CASE WHEN id < 3000 THEN -1 WHEN id < 3200 THEN -2 ELSE id END AS key")
+    assert tuples(rows.where(find_hot_keys(rows, "key")).distinct()) == [(-1,)]
+    assert find_hot_keys(rows.where("key >= -2 AND key < 0").limit(100), "key") is None
+    assert find_hot_keys(rows.limit(0), "key") is None
+
+
+def test_every_row_gets_the_total_of_its_whole_group(spark):
+    rows = [(n, n if n % 3 else -1) for n in range(300)]
+    totals = with_group_aggregates(frame(spark, longs("id", "key"), rows), "key", "id", F.sum, {"total": F.col("id")})
+    assert sorted(tuples(totals, "id", "total")) == [(n, sum(m for m, k in rows if k == key)) for n, key in rows]
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark, match_nulls):
+    rows = [(n, (7, None, n)[n % 3]) for n in range(900)]
+    values = {7: 70, None: 0, 8: 80}
+    table = frame(spark, longs("key", "value"), values.items())
+    joined = join_stored(frame(spark, longs("id", "key"), rows), table, ["key"], "id", "left", match_nulls)
+    found = sorted(tuples(joined.select("id", "value", F.spark_partition_id())))
+    expected = [(n, values.get(key) if match_nulls or key is not None else None) for n, key in rows]
+    assert [row[:2] for row in found] == expected
+    assert len({task for _, value, task in found if value == 70}) > 4
+
+
 @examples
 @given(st.lists(LONGS, unique=True, min_size=20))
 def test_numbers_are_gapless_whatever_the_gaps_in_the_order(spark, orders):
@@ -45,8 +80,10 @@ def test_numbers_are_gapless_whatever_the_gaps_in_the_order(spark, orders):
 
 @examples
 @given(st.lists(st.tuples(LONGS, KEYS, st.integers(0, 50)), unique_by=lambda row: row[0], min_size=20))
-def test_earlier_maximum(spark, rows):
-    result = with_earlier_maximum(frame(spark, longs("order", "key", "value"), rows), "value", "order", "top", ["key"])
+def test_earlier_maximum(spark, configure, rows):
+    # The key with more rows counts as hot and the other does not.
+    configure(HOT_KEY_ROWS, str((len(rows) - 1) // 2))
+    result = with_earlier_maximum(frame(spark, longs("order", "key", "value"), rows), "value", "order", "top", "key")
     expected = {order: max((v for o, k, v in rows if k == key and o < order), default=None) for order, key, _ in rows}
     assert dict(tuples(result, "order", "top")) == expected
 
@@ -72,8 +109,9 @@ def test_every_row_lies_in_exactly_one_range(spark, values):
 @examples
 @given(st.sets(st.tuples(KEYS, INSTANTS), min_size=40))
 def test_each_instant_finds_its_successor(spark, points):
-    expected = {(key, at, min((t for k, t in points if k == key and t > at), default=None)) for key, at in points}
-    assert set(tuples(until_next(frame(spark, longs("key", "start"), points), ["key"]))) == expected
+    expected = {(key, at, 1, min((t for k, t in points if k == key and t > at), default=None)) for key, at in points}
+    repeated = frame(spark, longs("key", "start", "copy"), [(*point, copy) for point in points for copy in (2, 1, 3)])
+    assert sorted(tuples(both_routes(repeated, "copy").until_next())) == sorted(expected)
 
 
 @examples
@@ -87,14 +125,27 @@ def test_runs_join_up_across_hours(spark, states, max_gap):
             continue
         if run:
             run.update(next_start=at, next_state=state)
-        expected.append(dict(key=key, state=state, start=at, end=at, readings=1, next_start=None, next_state=None, tag=at % 2 or None))
+        last = {"next_start": None, "next_state": None}
+        expected.append(dict(key=key, state=state, start=at, end=at, readings=1, tag=at % 2 or None, **last))
 
     schema = longs("key", "start", "end", "readings", "tag") | {"state": "boolean"}
     spans = frame(spark, schema, [(key, at, at, 1, at % 2 or None, state) for (key, at), state in states.items()])
-    runs = collapse_runs(spans, ["key"], max_gap, ["tag"]).orderBy("key", "start")
+    runs = both_routes(spans).runs(max_gap, ["tag"]).orderBy("key", "start")
     assert [run.asDict() for run in runs.collect()] == expected
 
 
+@examples
+@given(st.dictionaries(st.tuples(KEYS, INSTANTS), st.booleans(), min_size=40))
+def test_trailing_counts_include_both_ends(spark, flags):
+    length = HOUR // 4
+    rows = frame(spark, longs("key", "at") | {"flag": "boolean"}, [(*point, flag) for point, flag in flags.items()])
+    counted = with_trailing_count(rows, "key", F.col("at"), F.col("flag"), length, "n")
+    assert sorted(tuples(counted, "key", "at", "n")) == [
+        (key, at, sum(flag for (k, t), flag in flags.items() if k == key and at - length <= t <= at))
+        for key, at in sorted(flags)
+    ]
+
+
 @examples
 @given(st.lists(st.tuples(INSTANTS, INSTANTS).filter(lambda span: span[0] < span[1]), min_size=10))
 def test_overlap_levels_count_the_covering_spans(spark, spans):
@@ -108,17 +159,23 @@ def test_overlap_levels_count_the_covering_spans(spark, spans):
 @examples
 @given(st.lists(st.tuples(st.none() | KEYS, LONGS | st.integers(10**9, 10**9 + 5)), min_size=40))
 def test_quantiles_are_exact(spark, rows):
-    result = exact_quantiles(frame(spark, longs("key", "value"), rows), ["key"], "value", {"p50": 50, "p99": 99})
+    numbered = frame(spark, longs("id", "key", "value"), [(n, *row) for n, row in enumerate(rows)])
+    result = exact_quantiles(numbered, ["key"], "value", {"p50": 50, "p99": 99}, spread_by="id")
     groups = {key: sorted(value for k, value in rows if k == key) for key, _ in rows}
-    assert set(tuples(result)) == {(key, *(v[ceil(len(v) * p / 100) - 1] for p in (50, 99))) for key, v in groups.items()}
+    expected = {(key, *(v[ceil(len(v) * p / 100) - 1] for p in (50, 99))) for key, v in groups.items()}
+    assert set(tuples(result)) == expected
 
 
 @examples
-@given(st.lists(st.tuples(KEYS, INSTANTS), min_size=20), st.lists(st.tuples(KEYS, INSTANTS, st.integers(0, 99)), min_size=20))
+@given(
+    st.lists(st.tuples(KEYS, INSTANTS), min_size=20),
+    st.lists(st.tuples(KEYS, INSTANTS, st.integers(0, 99)), min_size=20),
+)
 def test_lookback_includes_both_ends(spark, probes, points):
     lookback = 5 * HOUR // 4
     asked = frame(spark, longs("id", "key", "at"), [(n, *probe) for n, probe in enumerate(probes)])
-    found = dict(tuples(least_in_lookback(asked, "id", frame(spark, longs("key", "at", "value"), points), ["key"], lookback)))
+    known = frame(spark, longs("key", "at", "value"), points)
+    found = dict(tuples(least_in_lookback(asked, "id", known, ["key"], lookback)))
     for n, (key, at) in enumerate(probes):
         assert found.get(n) == min((v for k, t, v in points if k == key and at - lookback <= t <= at), default=None)
 
@@ -139,7 +196,7 @@ def test_edit_distance_join_misses_no_pair(spark):
             at = rng.randint(0, len(text))
             text = text[:at] + rng.choice(["", *letters]) + text[at + rng.randint(0, 1) :]
         probes.add(text)
-    sides = [frame(spark, {name: "string"}, [(text,) for text in texts]) for name, texts in (("p", probes), ("o", originals))]
+    sides = [frame(spark, {name: "string"}, zip(texts)) for name, texts in (("p", probes), ("o", originals))]
     expected = [(p, o, distance) for p, o in product(probes, originals) if (distance := edit_distance(p, o)) <= 2]
     assert sorted(tuples(within_two_edits(sides[0], "p", sides[1], "o"))) == sorted(expected)
 

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from bayledger.plans.catalog import QUERIES
-from bayledger.reports import dashboard, occupancy, usage
+from bayledger.reports import dashboard, occupancy, sensors, usage
 from bayledger.star.facts import build_fact_occupancy, derive_facts
 from bayledger.star.zones import build_dim_zones
 from tests import rows
@@ -73,14 +74,41 @@ def test_an_unknown_status_filter_is_refused(star):
 def test_a_silence_of_over_a_day_ends_a_stay_without_an_end(spark):
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     times = [NOON, NOON + day, NOON + 2 * day + tick, NOON + 3 * day + tick]
-    events = rows.events(spark, *({"event_timestamp": time} for time in times[:3]), VACANT | {"event_timestamp": times[3]})
-    stays = usage.parking_stays(derive_facts(events)).orderBy("started_at")
-    assert tuples(stays, "started_at", "ended_at", "stay_minutes", "readings") == [(NOON, None, None, 2), (*times[2:], 1440.0, 1)]
+    *occupied, last = ({"event_timestamp": time} for time in times)
+    stays = usage.parking_stays(derive_facts(rows.events(spark, *occupied, last | VACANT))).orderBy("started_at")
+    expected = [(NOON, None, None, 2), (*times[2:], 1440.0, 1)]
+    assert tuples(stays, "started_at", "ended_at", "stay_minutes", "readings") == expected
+
+
+def test_an_overstay_is_unpaid_from_the_end_of_its_booking_but_only_beyond_the_grace_period(spark):
+    def stay(spot, minutes):
+        arrival = {"parking_spot_id": spot, "event_timestamp": NOON, "parking_duration": 60, "payment_amount": 3.0}
+        return arrival, arrival | VACANT | {"event_timestamp": NOON + timedelta(minutes=minutes)}
+
+    facts = derive_facts(rows.events(spark, *stay(1, 70), *stay(2, 100)))
+    zones = rows.lookup(spark, A="NORTH").withColumn("total_capacity", F.lit(10))
+    assert tuples(usage.overstay_hotspots(facts, zones)) == [("NORTH", 13, 2, 1, 40.0, 2.0, 0.5)]
+
+
+def test_the_same_gap_is_an_outage_for_a_busy_section_and_not_for_a_quiet_one(spark):
+    def arrivals(section, minutes):
+        return ({"parking_lot_section": section, "received_at": NOON + timedelta(minutes=at)} for at in minutes)
+
+    busy = arrivals("busy", [*range(0, 61, 2), *range(180, 241, 2)])
+    events = rows.events(spark, *busy, *arrivals("quiet", [60, 180]))
+    outage = ("busy", NOON + timedelta(hours=1), NOON + timedelta(hours=3), 2.0, 31.0)
+    assert tuples(sensors.section_outages(derive_facts(events))) == [outage]
 
 
 @pytest.mark.parametrize(
     "report",
-    [occupancy.occupancy_subtotals, dashboard.zone_options, usage.zone_availability, usage.zone_turnover, usage.zone_peak_demand],
+    [
+        occupancy.occupancy_subtotals,
+        dashboard.zone_options,
+        usage.zone_availability,
+        usage.zone_turnover,
+        usage.zone_peak_demand,
+    ],
 )
 def test_reports_take_keyed_facts_as_well_as_raw_events(awkward, report):
     keyed = build_fact_occupancy(awkward.events, awkward.lookup, awkward.dim)

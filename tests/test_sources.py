@@ -9,14 +9,18 @@ import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
+from bayledger.concurrency import side_by_side
+from bayledger.sources import files
 from bayledger.sources.csv_export import read_csv, write_csv
 from bayledger.sources.csv_reader import read_events_csv, read_zones_csv
-from bayledger.sources.scratch import scratch_folder
-from bayledger.sources.tables import BatchTable, KeyedTable
+from bayledger.sources.scratch import materialize, scratch_folder, temporary_tables
+from bayledger.sources.tables import BatchTable, KeyedTable, store
 from tests.awkward_tables import ODD_TEXTS
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import frame
 
+TEXTS = st.none() | st.text() | st.text('",\\\r\n\t #')
+
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     header = "Vehicle_Type,Note,Parking_Spot_ID"
@@ -38,8 +42,9 @@ def test_line_numbers_hold_when_a_file_is_read_by_many_tasks(spark, tmp_path, co
     for name, lines in (("a.csv", 3000), ("b.csv", 700)):
         body = (f"حي,{line_no}" for line_no in range(2, lines + 1))
         (tmp_path / name).write_text("\n".join(["community_name_ar,community_num", *body]), encoding="utf-8")
-    zones = tuples(read_zones_csv(spark, str(tmp_path)).orderBy("src_order"), "line_no", "community_num", "community_name_ar")
-    assert zones == [(line_no, line_no, "حي") for line_no in (*range(2, 3001), *range(2, 701))]
+    zones = read_zones_csv(spark, str(tmp_path)).orderBy("src_order")
+    expected = [(line_no, line_no, "حي") for line_no in (*range(2, 3001), *range(2, 701))]
+    assert tuples(zones, "line_no", "community_num", "community_name_ar") == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
@@ -50,7 +55,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.none() | st.text() | st.text('",\\\r\n\t #'), st.none() | st.floats(), st.none() | st.datetimes()), min_size=30))
+@given(st.lists(st.tuples(TEXTS, st.none() | st.floats(), st.none() | st.datetimes()), min_size=30))
 @example([(text, -0.0, datetime(2025, 3, 9, 2, 30, 0, 1)) for text in [*ODD_TEXTS, '""', '"', "\r", "a\rb", "\0", " "]])
 def test_every_value_survives_a_csv_export(spark, tmp_path, values):
     schema = {"id": "bigint", "text": "string", "number": "double", "time": "timestamp_ntz", "last": "string"}
@@ -63,7 +68,8 @@ def test_sorted_exports_are_in_order_across_files(spark, tmp_path, many_tasks):
     write_csv(spark.range(500).repartition(5).orderBy("id"), str(tmp_path / "export"))
     parts = sorted((tmp_path / "export").glob("*.csv"))
     assert len(parts) > 1
-    assert [int(row["id"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())] == list(range(500))
+    ids = [int(row["id"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert ids == list(range(500))
 
 
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
@@ -94,3 +100,18 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     assert scratch_folder(configured, "rows").startswith("hdfs:///shared/bayledger-app/rows-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_only_the_intermediate_tables_of_a_block_are_removed(spark, tmp_path):
+    earlier = materialize(spark.range(1))
+    with temporary_tables(spark):
+        inside = [materialize(earlier), *side_by_side(spark, lambda: materialize(earlier))]
+        kept = store(inside[0], str(tmp_path / "kept"))
+    assert not any(files.exists(spark, file) for table in inside for file in table.inputFiles())
+    assert earlier.count() == kept.count() == 1
+
+
+def test_actions_side_by_side_all_finish_before_an_error_is_raised(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: store(spark.range(1), str(tmp_path / "slow")))
+    assert (tmp_path / "slow" / "_SUCCESS").exists()

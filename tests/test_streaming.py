@@ -74,7 +74,8 @@ def test_a_batch_that_crashed_after_writing_is_not_counted_twice(spark, awkward,
 @pytest.mark.parametrize("resends_first", [True, False])
 def test_resends_match_whichever_stream_runs_ahead(spark, awkward, tmp_path, resends_first):
     arrival = to_micros(F.col("received_at"))
-    events, resends = (Replay.of(table, arrival, range_cuts(table, arrival, 2)) for table in (awkward.events, awkward.resends))
+    tables = awkward.events, awkward.resends
+    events, resends = (Replay.of(table, arrival, range_cuts(table, arrival, 2)) for table in tables)
     job = ResendMatches(spark, str(tmp_path))
     for replay in (resends, events) if resends_first else (events, resends):
         for number in range(2):

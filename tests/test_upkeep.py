@@ -37,7 +37,8 @@ def test_resends_merge_in_any_split_and_a_repeat_writes_nothing(spark, awkward,
     merged = data_files(tmp_path / "readings")
     store.merge(awkward.resends)
     assert data_files(tmp_path / "readings") == merged
-    assert_is_result_of(store.readings.read().select(*EVENT_VALUES, "received_at", "origin"), "merge_resent_readings", awkward)
+    readings = store.readings.read().select(*EVENT_VALUES, "received_at", "origin")
+    assert_is_result_of(readings, "merge_resent_readings", awkward)
     keyless = "parking_spot_id IS NULL OR event_timestamp IS NULL"
     expected = awkward.events.where(keyless).count() + awkward.resends.where(keyless).distinct().count()
     assert store.quarantine.read().count() == expected
@@ -86,10 +87,12 @@ def test_the_layout_keeps_each_file_sorted_and_within_one_date(spark, medium, tm
 
 def test_a_backfill_repairs_in_place_and_only_once(spark, tmp_path):
     lookup = rows.lookup(spark, A="NORTH", B="SOUTH")
-    events = rows.events(spark, {}, {"parking_lot_section": "B"}, {"parking_lot_section": "B", "event_timestamp": None}, {"event_timestamp": NEXT_DAY})
+    south = {"parking_lot_section": "B"}
+    events = rows.events(spark, {}, south, south | {"event_timestamp": None}, {"event_timestamp": NEXT_DAY})
     later_dim = build_dim_zones(rows.raw_zones(spark, ("North", 1), ("South", 1)))
     table = layout.facts_by_date(spark, str(tmp_path))
-    layout.write_fact_layout(table, with_keys(derive_facts(events), section_zones(lookup, later_dim.where("zone_id = 1"))))
+    first_sections = section_zones(lookup, later_dim.where("zone_id = 1"))
+    layout.write_fact_layout(table, with_keys(derive_facts(events), first_sections))
     other_day = {file for file in data_files(tmp_path) if str(NEXT_DAY.date()) in str(file)}
 
     assert sorted(tuples(layout.backfill_missing_zones(table, lookup, later_dim), "id")) == [(2,), (3,)]
