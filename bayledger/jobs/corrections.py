@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bayledger.concurrency import side_by_side
 from bayledger.functions.occupancy import is_occupied
 from bayledger.functions.times import event_date
-from bayledger.operators.joins import join_null_safe, join_stored
+from bayledger.operators.joins import join_groups, join_null_safe
 from bayledger.operators.ranking import first_per_key
 from bayledger.reports.occupancy import count_events, occupancy_pct
 from bayledger.schemas import SENSOR_EVENTS
@@ -121,7 +121,7 @@ class DailySummary:
         touched = changes.select(F.explode(F.array(SECTION, "former_section")).alias(SECTION), "event_date").distinct()
         touched = materialize(touched)
         readings = self.store.with_changes(changes)
-        recounted = _daily_counts(join_stored(readings, touched, GROUP, "src_order", "left_semi", match_nulls=True))
+        recounted = _daily_counts(join_groups(readings, touched, GROUP, "src_order", "left_semi"))
         untouched = join_null_safe(self.summary.read().where(on_dates_of(changes)), touched, GROUP, "left_anti")
         self.summary.replace_partitions(_by_date(untouched.unionByName(recounted)))
         self.store.apply(changes)

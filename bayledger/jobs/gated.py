@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bayledger.concurrency import side_by_side
 from bayledger.jobs.load import forget_loaded_files, screen_zones, section_keys, store_zones
-from bayledger.operators.joins import join_null_safe, join_stored
+from bayledger.operators.joins import join_groups, join_null_safe
 from bayledger.schemas import SENSOR_EVENTS
 from bayledger.sources.tables import Table
 from bayledger.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def gated_load(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lo
 
     failed = delivery_checks(warehouse).read().where(~F.col("passed")).select(*DELIVERY)
     held, passing = (
-        join_stored(delivered, failed, list(DELIVERY), "src_order", how, match_nulls=True)
+        join_groups(delivered, failed, list(DELIVERY), "src_order", how)
         for how in ("left_semi", "left_anti")
     )
     forget_loaded_files(warehouse)

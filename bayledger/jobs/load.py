@@ -194,17 +194,21 @@ def record_row_counts(warehouse: Warehouse, events: DataFrame, raw_zones: DataFr
 
 
 def store_load(warehouse: Warehouse, load: Load, strict: bool = False) -> Row:
-    """Take the verdict, then replace the zones and the facts. With ``strict``, a failed verdict refuses the load."""
+    """Take the verdict, fill the quarantine, and only then replace the zones and the facts.
+
+    With ``strict``, a failed verdict refuses the load.
+    """
     verdict = record_verdict(warehouse, load)
     if strict and not verdict.passed:
         raise LoadRefused([verdict])
-    forget_loaded_files(warehouse)
-    store_zones(warehouse, load.zones)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace_facts(with_keys(load.events.accepted, load.sections)),
+        lambda: rejected_zones(warehouse).replace(load.zones.rejected),
         lambda: rejected_events(warehouse).replace(load.events.rejected.withColumn("load_batch", F.lit(0))),
     )
+    forget_loaded_files(warehouse)
+    warehouse.replace_zones(load.zones.accepted)
+    warehouse.replace_facts(with_keys(load.events.accepted, load.sections))
     record_row_counts(warehouse, load.events.read, load.zones.read)
     return verdict
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.operators.joins import join_stored
+from bayledger.operators.joins import join_groups
 from bayledger.sources.tables import Table, store_all
 
 OVERALL = "overall"
@@ -47,12 +47,12 @@ class GroupMeans:
         spark = rows.sparkSession
         own_total, own_rows = (F.col("label"), 1) if training else (0, 0)
         types = dict(rows.dtypes)
-        rows = rows.withColumn(OVERALL, F.lit(self.overall(spark)))
+        encoded = rows.withColumn(OVERALL, F.lit(self.overall(spark)))
         for mean in self.means:
             columns = {key: types[key] for key in mean.keys} | {"_rows": "bigint", "_total": "double"}
             groups = Table(spark, f"{self.folder}/{mean.name}", columns).read()
             total = F.zeroifnull("_total") - own_total + F.col(mean.prior) * mean.prior_rows
             value = total / (F.zeroifnull("_rows") - own_rows + mean.prior_rows)
-            rows = join_stored(rows, groups, mean.keys, spread_by, "left", match_nulls=True)
-            rows = rows.withColumn(mean.name, value).drop("_rows", "_total")
-        return rows
+            encoded = join_groups(encoded, groups, mean.keys, spread_by, "left", counted_in=rows)
+            encoded = encoded.withColumn(mean.name, value).drop("_rows", "_total")
+        return encoded

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.parsing import is_finite
 from bayledger.functions.times import wall_clock
 from bayledger.models.evaluation import Backtest, backtest
-from bayledger.operators.joins import join_stored
+from bayledger.operators.joins import join_dimension, join_groups
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import store
 from bayledger.star.facts import order_key
@@ -63,7 +63,7 @@ def fit_zone_tariffs(facts: DataFrame, zones: DataFrame) -> DataFrame:
     paid = attach_zones(tariff_payments(facts).dropna(subset="vehicle_type"), zones, order)
     lines = materialize(_fit_lines(paid, *group))
     error = F.abs(F.col("payment_amount") - _tariff_price())
-    return join_stored(paid, lines, group, order).groupBy(*lines.columns).agg(F.avg(error).alias("mean_abs_error"))
+    return join_groups(paid, lines, group, order).groupBy(*lines.columns).agg(F.avg(error).alias("mean_abs_error"))
 
 
 class VehicleTypeModel:
@@ -98,7 +98,7 @@ class VehicleTypeModel:
             "price_per_hour": F.when(tariff_multiple.isNull(), F.round((log_amount - log_hours) * 3)),
             "booked_time": F.round(log_hours * 3),
         }
-        stepped = join_stored(paid, self.tariffs, [SECTION], "src_order", "left").withColumns(steps)
+        stepped = join_dimension(paid, self.tariffs, SECTION, "src_order", "left").withColumns(steps)
         names = list(steps)
         hasher = FeatureHasher(numFeatures=4096, inputCols=names, categoricalCols=names, outputCol="features")
         return hasher.transform(stepped)

@@ -1,11 +1,16 @@
-"""Joins of many rows to a table with few rows per key, whatever that table's size."""
+"""Joins of many rows to a table with few rows per key, whatever that table's size.
+
+The table is broadcast only after its size has been checked. Beyond the limit both sides are shuffled, and a key is
+salted: its rows are spread over several tasks by the hash of their column ``spread_by``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger import settings
+from bayledger.operators.skew import find_hot_keys
 from bayledger.sources.scratch import materialize
 
 
@@ -22,30 +27,40 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def join_stored(
+def _salted(rows: DataFrame, table: DataFrame, spread_by: str, salts: Column) -> tuple[DataFrame, DataFrame]:
+    """Give each row one ``_salt``, and copy each row of the table for all of them."""
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join batch or streaming rows to a table so much smaller that all its keys can be salted unseen."""
+    if not fits_broadcast(dimension):
+        # The estimate for a derived table is far too high; the size of its files is exact.
+        dimension = materialize(dimension)
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    rows, copies = _salted(rows, dimension, spread_by, F.lit(settings.join_salts(rows.sparkSession)))
+    return rows.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_groups(
     rows: DataFrame,
-    stored: DataFrame,
+    groups: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    match_nulls: bool = False,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join batch or streaming rows to a much smaller stored table that nevertheless grows with them.
+    """``join_null_safe`` to a stored table of groups, which may be too many to copy. Only the hot ones are salted.
 
-    The table is broadcast only if its files are small enough. Beyond the limit both sides are shuffled, and each
-    key is spread over several tasks by the hash of the rows' column ``spread_by``.
+    They are found by counting the rows, or ``counted_in`` if that has the same keys and is cheaper to compute.
     """
-    join = join_null_safe if match_nulls else DataFrame.join
-    if fits_broadcast(stored):
-        return join(rows, F.broadcast(stored), list(keys), how)
-    salts = settings.join_salts(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """``join_stored`` for a table that may be derived. Its estimate is then far too high, so it is stored first."""
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, how)
-    return join_stored(rows, materialize(dimension), [key], spread_by, how)
+    if fits_broadcast(groups):
+        return join_null_safe(rows, F.broadcast(groups), keys, how)
+    group = F.xxhash64(*keys)
+    hot = find_hot_keys(rows if counted_in is None else counted_in, group)
+    salts = F.when(group.isin(list(hot)), settings.shuffle_partitions(rows.sparkSession)).otherwise(1)
+    return join_null_safe(*_salted(rows, groups, spread_by, salts), [*keys, "_salt"], how).drop("_salt")

@@ -13,8 +13,8 @@ from bayledger.operators.joins import join_null_safe
 from bayledger.operators.skew import find_hot_keys
 from bayledger.sources.scratch import materialize
 
-# A unique 64-bit order cut at these widths leaves no window with more than 2**22 rows, whatever its gaps.
-ORDER_BITS = (20, 22)
+# A unique 64-bit order cut at these widths leaves no window with more than 2**25 rows, whatever its gaps.
+ORDER_BITS = (14, 25)
 # For microseconds: blocks of about 71 minutes, of which a year has some 7,000.
 TIME_BITS = (32,)
 
@@ -71,19 +71,25 @@ def with_earlier_maximum(rows: DataFrame, value: str, order: str, name: str, key
         folded = _fold_earlier(part.withColumn("_value", F.col(value)), [key], order, F.max, F.greatest, block_bits)
         return folded.select(*rows.columns, F.col("_earlier").alias(name))
 
-    hot = find_hot_keys(rows, key)
-    if hot is None:
+    hot_keys = find_hot_keys(rows, key)
+    if not hot_keys:
         return fold(rows, ())
+    hot = F.col(key).isin(list(hot_keys))
     return fold(rows.where(~hot), ()).unionByName(fold(rows.where(hot), ORDER_BITS))
 
 
+def store_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Turn any total order into an integer one: ``_place`` ascends with it, without gaps inside each ``_range``.
+
+    Spark's distributed sort picks its ranges by sampling, so the result is stored to keep them fixed.
+    """
+    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
+
+
 def number_sorted(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str]) -> DataFrame:
     """Like ``number_rows`` for any total order, using the ranges of Spark's distributed sort as blocks."""
-    placed = materialize(
-        rows.repartitionByRange(*within, *order)
-        .sortWithinPartitions(*within, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    placed = store_sorted(rows, [*within, *order])
     so_far = Window.partitionBy(*within).orderBy("_range")
     shifts = (
         placed.groupBy(*within, "_range")

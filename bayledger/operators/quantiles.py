@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions.rounding import whole_quotient
-from bayledger.operators.joins import join_stored
+from bayledger.operators.joins import join_groups
 from bayledger.sources.scratch import materialize
 
 # Each bucket spans 0.1% of its values' size, so the 64-bit integers fall into fewer than 90,000 buckets.
@@ -41,7 +41,7 @@ def exact_quantiles(
     )
     reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value)) >= F.col("rank")
     return (
-        join_stored(bucketed, materialize(wanted), [*keys, "bucket"], spread_by, match_nulls=True)
+        join_groups(bucketed, materialize(wanted), [*keys, "bucket"], spread_by)
         .groupBy(*keys, "percent", "rank", value)
         .count()
         .withColumn("reached", reached)

@@ -11,8 +11,8 @@ from bayledger import settings
 _PARTITION_SHARE = 0.25
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the hot values of a non-null key, or ``None`` if there are none.
+def find_hot_keys(rows: DataFrame, key: Column | str) -> dict[int, int]:
+    """The hot values of a non-null integer key, each with its number of rows.
 
     This takes a narrow scan that counts on the map side. By their definition there are at most four hot keys
     per shuffle partition, whatever the size of the data.
@@ -20,9 +20,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
     spark = rows.sparkSession
     counts = rows.groupBy(key).count()
     fair_share = counts.agg(F.sum("count") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
-    crowded = counts.where(F.col("count") > F.greatest(fair_share, F.lit(settings.hot_key_rows(spark))))
-    values = [row[key] for row in crowded.collect()]
-    return F.col(key).isin(values) if values else None
+    return dict(counts.where(F.col("count") > F.greatest(fair_share, F.lit(settings.hot_key_rows(spark)))).collect())
 
 
 def with_group_aggregates(

@@ -15,6 +15,9 @@ from bayledger.functions.times import HOUR, MINUTE, floor_to
 from bayledger.operators.ranking import first_per_key
 from bayledger.operators.skew import find_hot_keys
 
+# Hot keys are sliced by the hour. Beyond this many rows, which might all lie in one hour, it is by the minute.
+_MAX_ROWS_FOR_HOURS = 10_000_000
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -28,12 +31,16 @@ class Timeline:
     key: str
     hot: Column | None
     first_by: str | None = None
-    slice_length: int = MINUTE
+    slice_length: int = HOUR
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, first_by: str | None = None) -> "Timeline":
         """Find the hot keys by counting the rows."""
-        return cls(rows, key, find_hot_keys(rows, key), first_by)
+        sizes = find_hot_keys(rows, key)
+        if not sizes:
+            return cls(rows, key, None, first_by)
+        slice_length = HOUR if max(sizes.values()) <= _MAX_ROWS_FOR_HOURS else MINUTE
+        return cls(rows, key, F.col(key).isin(list(sizes)), first_by, slice_length)
 
     def until_next(self) -> DataFrame:
         """Add ``end``: the ``start`` of the key's next row, null for its last."""

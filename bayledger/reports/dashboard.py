@@ -16,7 +16,7 @@ from bayledger.functions.occupancy import OCCUPIED, VACANT, period_label
 from bayledger.functions.rounding import round_half_even
 from bayledger.functions.times import hour_of_day
 from bayledger.operators.joins import join_dimension
-from bayledger.operators.numbering import number_rows, number_sorted
+from bayledger.operators.numbering import number_rows, store_sorted
 from bayledger.schemas import SELECTIONS, single_row
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import order_key
@@ -196,8 +196,9 @@ def event_detail(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> D
     """Every selected event, numbered newest first within its selection, so that a page is a range of positions."""
     order = order_key(facts)
     events = attach_zones(facts, zones, order).select(order, *DETAIL_COLUMNS)
-    newest_first = [F.col("event_timestamp").desc_nulls_last(), order]
-    numbered = number_sorted(apply_selections(events, selections, order), newest_first, "position", ["selection_id"])
+    # All selections share one order, so the events are sorted before they are repeated for each.
+    newest_first = store_sorted(events, [F.col("event_timestamp").desc_nulls_last(), order])
+    numbered = number_rows(apply_selections(newest_first, selections, "_place"), "_place", "position", ["selection_id"])
     return numbered.select("selection_id", "position", *DETAIL_COLUMNS)
 
 

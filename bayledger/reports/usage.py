@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.parsing import is_finite
 from bayledger.functions.rounding import whole_quotient
-from bayledger.functions.times import DAY, HOUR, MINUTE, SECOND, floor_to, from_micros, hour_of_day, to_micros
+from bayledger.functions.times import DAY, MINUTE, SECOND, floor_to, from_micros, hour_of_day, to_micros
 from bayledger.operators.quantiles import exact_quantiles
 from bayledger.operators.ranking import first_per_key
 from bayledger.operators.timeline import Timeline, overlap_levels, split_at_hours
@@ -128,7 +128,7 @@ def zone_full_episodes(facts: DataFrame, zones: DataFrame, full_pct: int = 90, m
     full = levels.where((F.col("known") > 0) & (F.col("taken") * 100 >= F.col("known") * full_pct))
     stretches = full.withColumns({"state": F.lit(True), "readings": F.lit(1)})
     # Counting the stretches would mean computing them twice, so every zone takes the route of a hot key.
-    episodes = Timeline(stretches, "zone_name", hot=F.lit(True), slice_length=HOUR).runs(max_gap=0)
+    episodes = Timeline(stretches, "zone_name", hot=F.lit(True)).runs(max_gap=0)
     length = F.col("end") - F.col("start")
     return episodes.where(length >= min_minutes * MINUTE).select(
         "zone_name",

@@ -12,6 +12,9 @@ from bayledger.operators.ranking import first_per_key
 from bayledger.schemas import Schema, conform, ddl, no_rows
 from bayledger.sources import files
 
+# A finished write is recognised by its ``_SUCCESS`` file, so one is asked for even where a cluster has turned them off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -50,7 +53,7 @@ class Table:
         self.replace(no_rows(self.spark, self.schema))
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = conform(rows, self.schema).write.option("partitionOverwriteMode", mode)
+        writer = conform(rows, self.schema).write.options(partitionOverwriteMode=mode, **_MARK_SUCCESS)
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
 

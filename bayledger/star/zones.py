@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.parsing import parse_timestamp
 from bayledger.functions.text import normalize_zone_name
-from bayledger.operators.joins import join_stored
+from bayledger.operators.joins import join_groups
 from bayledger.operators.numbering import number_rows
 from bayledger.operators.ranking import first_per_key
 from bayledger.schemas import DIM_ZONES
@@ -107,7 +107,7 @@ def audit_zone_cleaning(raw_zones: DataFrame) -> DataFrame:
     )
     eligible = F.col("rejection").isNull()
     duplicate = eligible & (F.col("src_order") != F.col("kept_order"))
-    return join_stored(rows, materialize(kept), ["zone_name"], "src_order", "left", match_nulls=True).select(
+    return join_groups(rows, materialize(kept), ["zone_name"], "src_order", "left").select(
         "src_order",
         "zone_name",
         F.coalesce("rejection", F.when(duplicate, "duplicate").otherwise("kept")).alias("outcome"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.functions.times import HOUR, event_date, to_micros
-from bayledger.operators.joins import join_stored
+from bayledger.operators.joins import join_groups
 from bayledger.operators.lookback import least_in_lookback
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import on_dates_of
@@ -26,8 +26,11 @@ OUTCOME = {"resend_order": "bigint"} | _READING | {"event_order": "bigint", "out
 def judge_resends(resends: DataFrame, originals: DataFrame) -> DataFrame:
     """Compare each resend with the first original of its spot and time that arrived in the period before it."""
     resent_readings = materialize(resends.select(*READING_KEY).distinct())
-    candidates = join_stored(originals, resent_readings, READING_KEY, "src_order", "left_semi")
-    candidates = materialize(candidates.select(*READING_KEY, "at", F.struct("src_order", *_CONTENT).alias("value")))
+    candidates = materialize(
+        join_groups(originals, resent_readings, READING_KEY, "src_order", "left_semi")
+        .groupBy(*READING_KEY, "at")
+        .agg(F.min(F.struct("src_order", *_CONTENT)).alias("value"))
+    )
     matches = least_in_lookback(resends, "src_order", candidates, READING_KEY, RESEND_PERIOD)
     original = F.col("value")
     same_content = F.struct(*_CONTENT) == F.struct(*(original[column].alias(column) for column in _CONTENT))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.times import HOUR
 from bayledger.operators.components import connected_components
 from bayledger.operators.edit_distance import within_two_edits
-from bayledger.operators.joins import join_stored
+from bayledger.operators.joins import join_dimension, join_groups
 from bayledger.operators.lookback import least_in_lookback
 from bayledger.operators.neighbours import nearest_neighbours
 from bayledger.operators.numbering import number_rows, number_sorted, with_earlier_maximum
@@ -43,14 +43,13 @@ def longs(*names):
 
 def both_routes(rows, first_by=None):
     """A time line on which key 0 is handled as a hot key, hour by hour, and key 1 as an ordinary one."""
-    return Timeline(rows, "key", F.col("key") == 0, first_by, slice_length=HOUR)
+    return Timeline(rows, "key", F.col("key") == 0, first_by)
 
 
 def test_only_keys_that_would_crowd_a_task_are_hot(spark):
     rows = spark.range(9000).selectExpr("CASE WHEN id < 3000 THEN -1 WHEN id < 3200 THEN -2 ELSE id END AS key")
-    assert tuples(rows.where(find_hot_keys(rows, "key")).distinct()) == [(-1,)]
-    assert find_hot_keys(rows.where("key >= -2 AND key < 0").limit(100), "key") is None
-    assert find_hot_keys(rows.limit(0), "key") is None
+    assert find_hot_keys(rows, "key") == {-1: 3000}
+    assert find_hot_keys(rows.where("key = -1").limit(100), "key") == find_hot_keys(rows.limit(0), "key") == {}
 
 
 def test_every_row_gets_the_total_of_its_whole_group(spark):
@@ -59,12 +58,12 @@ def test_every_row_gets_the_total_of_its_whole_group(spark):
     assert sorted(tuples(totals, "id", "total")) == [(n, sum(m for m, k in rows if k == key)) for n, key in rows]
 
 
-@pytest.mark.parametrize("match_nulls", [False, True])
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark, match_nulls):
+@pytest.mark.parametrize(("join", "on", "match_nulls"), [(join_dimension, "key", False), (join_groups, ["key"], True)])
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark, join, on, match_nulls):
     rows = [(n, (7, None, n)[n % 3]) for n in range(900)]
     values = {7: 70, None: 0, 8: 80}
     table = frame(spark, longs("key", "value"), values.items())
-    joined = join_stored(frame(spark, longs("id", "key"), rows), table, ["key"], "id", "left", match_nulls)
+    joined = join(frame(spark, longs("id", "key"), rows), table, on, "id", "left")
     found = sorted(tuples(joined.select("id", "value", F.spark_partition_id())))
     expected = [(n, values.get(key) if match_nulls or key is not None else None) for n, key in rows]
     assert [row[:2] for row in found] == expected
