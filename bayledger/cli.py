@@ -50,9 +50,10 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFra
     warehouse = _warehouse(spark, args)
     lookup = read_lookup_csv(spark, args.lookup)
     load.load_csv_folders(warehouse, args.events, args.zones, lookup, args.strict, args.time_pattern)
+    edition = warehouse.current()
     return {
-        "verdict": load.load_verdict(warehouse).read(),
-        "row_counts": load.load_audit(warehouse).read(),
+        "verdict": load.load_verdict(edition).read(),
+        "row_counts": load.load_audit(edition).read(),
         "zone_occupancy": warehouse.read("vw_zone_occupancy"),
     }
 
@@ -61,14 +62,15 @@ def run_append(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataF
     """Add the sensor CSV files of a folder that have not been added yet."""
     warehouse = _warehouse(spark, args)
     append_new_files(warehouse, args.events, read_lookup_csv(spark, args.lookup), args.time_pattern)
-    return {"file_ledger": load.file_ledger(warehouse).read()}
+    return {"file_ledger": load.file_ledger(warehouse.current()).read()}
 
 
 def run_releases(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Apply later capacity lists to dated versions of the zones and to their capacity history."""
     warehouse = _warehouse(spark, args)
     releases = read_parquet(spark, args.lists, ZONE_RELEASES)
-    versions = dimensions.dimension_versions(spark, warehouse.root)
+    # Zone keys start over with every full load, so their versions belong to its edition. The history goes by name.
+    versions = dimensions.dimension_versions(spark, warehouse.current().folder)
     history = dimensions.capacity_history(spark, warehouse.root)
     if not versions.batches():
         dimensions.start_dimension(versions, warehouse.zones())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bayledger.jobs.load import file_ledger, record_files, section_keys, write_event_batch
+from bayledger.jobs.load import file_ledger, record_files, screen_events, section_keys, write_events
 from bayledger.sources.csv_reader import read_events_csv
 from bayledger.sources.scratch import materialize
 from bayledger.sources.text_files import list_deliveries
@@ -19,25 +19,23 @@ def append_new_files(
     time_pattern: str | None = None,
     files_per_batch: int = 10_000,
 ) -> int:
-    """Load the folder's files that the ledger lacks, in name order, and return how many there were.
+    """Load all of the folder's files that the ledger lacks, in name order, and return how many there were.
 
     A batch's ledger rows are written last. If a run dies before that, the next one takes the same batch number
     and overwrites what was left.
     """
-    ledger, loaded = file_ledger(warehouse), 0
+    edition = warehouse.current()
+    ledger, loaded = file_ledger(edition), 0
     while True:
-        new_files = materialize(
-            list_deliveries(warehouse.spark, landing_folder)
-            .join(ledger.read(), "file_name", "left_anti")
-            .orderBy("file_name")
-            .limit(files_per_batch)
-        )
-        paths = [row.path for row in new_files.select("path").collect()]
+        unknown = list_deliveries(warehouse.spark, landing_folder).join(ledger.read(), "file_name", "left_anti")
+        next_files = materialize(unknown.orderBy("file_name").limit(files_per_batch))
+        paths = [row.path for row in next_files.select("path").collect()]
         if paths:
             batch = max([FIRST_APPEND_BATCH, *(int(last) + 1 for last in ledger.partition_values())])
             events = materialize(read_events_csv(warehouse.spark, paths, time_pattern))
-            write_event_batch(warehouse, batch, events, section_keys(lookup, warehouse.zones()))
-            record_files(warehouse, batch, new_files)
+            write_events(edition, screen_events(events), section_keys(lookup, edition.zone_files.read()), batch)
+            record_files(edition, next_files, batch)
+            warehouse.refresh()
         loaded += len(paths)
         if len(paths) < files_per_batch:
             return loaded

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.concurrency import side_by_side
-from bayledger.jobs.load import forget_loaded_files, screen_zones, section_keys, store_zones
+from bayledger.jobs.load import screen_zones, section_keys, write_zones
 from bayledger.operators.joins import join_groups, join_null_safe
 from bayledger.schemas import SENSOR_EVENTS
 from bayledger.sources.tables import Table
-from bayledger.sources.warehouse import Warehouse
+from bayledger.sources.warehouse import Edition, Warehouse
 from bayledger.star import quality
 from bayledger.star.constraints import FACT_RULES
 from bayledger.star.facts import derive_facts, with_keys
@@ -21,15 +21,15 @@ DELIVERY = {SECTION: "string", "received_date": "date"}
 FINDINGS = (*quality.CHECKS, "constraint_rows")
 
 
-def delivery_checks(warehouse: Warehouse) -> Table:
-    """The findings on every delivery of the last gated load."""
+def delivery_checks(edition: Edition) -> Table:
+    """The findings on every delivery of a gated load."""
     counts = dict.fromkeys(("total_rows", *FINDINGS), "bigint")
-    return warehouse.table("delivery_checks", DELIVERY | counts | {"passed": "boolean"})
+    return edition.table("delivery_checks", DELIVERY | counts | {"passed": "boolean"})
 
 
-def held_deliveries(warehouse: Warehouse) -> Table:
+def held_deliveries(edition: Edition) -> Table:
     """All events of the deliveries that failed, as they came."""
-    return warehouse.table("held_deliveries", SENSOR_EVENTS | {"received_date": "date"})
+    return edition.table("held_deliveries", SENSOR_EVENTS | {"received_date": "date"})
 
 
 def check_deliveries(facts: DataFrame, sections: DataFrame) -> DataFrame:
@@ -44,27 +44,25 @@ def check_deliveries(facts: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def gated_load(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> None:
-    """Replace the star schema with the deliveries that pass, and the held table with those that do not."""
-    zones = screen_zones(raw_zones)
+    """Replace the star schema with the deliveries that pass, and keep those that do not beside it."""
+    draft, zones = warehouse.draft(), screen_zones(raw_zones)
     sections = section_keys(lookup, zones.accepted)
     delivered = events.withColumn("received_date", F.col("received_at").cast("date"))
-    delivery_checks(warehouse).replace(check_deliveries(derive_facts(delivered), sections))
+    delivery_checks(draft).replace(check_deliveries(derive_facts(delivered), sections))
 
-    failed = delivery_checks(warehouse).read().where(~F.col("passed")).select(*DELIVERY)
-    held, passing = (
-        join_groups(delivered, failed, list(DELIVERY), "src_order", how)
-        for how in ("left_semi", "left_anti")
-    )
-    forget_loaded_files(warehouse)
-    store_zones(warehouse, zones)
+    failed = delivery_checks(draft).read().where(~F.col("passed")).select(*DELIVERY)
+    held = join_groups(delivered, failed, list(DELIVERY), "src_order", "left_semi")
+    passing = join_groups(delivered, failed, list(DELIVERY), "src_order", "left_anti")
+    write_zones(draft, zones)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace_facts(with_keys(derive_facts(passing), sections)),
-        lambda: held_deliveries(warehouse).replace(held),
+        lambda: draft.write_facts(with_keys(derive_facts(passing), sections)),
+        lambda: held_deliveries(draft).replace(held),
     )
+    warehouse.publish(draft)
 
 
-def delivery_report(warehouse: Warehouse) -> DataFrame:
+def delivery_report(edition: Edition) -> DataFrame:
     """Each delivery's findings beside the number of its rows that are in the fact table."""
-    loaded = warehouse.fact_files.read().groupBy(*DELIVERY).agg(F.count("*").alias("loaded_rows"))
-    return join_null_safe(delivery_checks(warehouse).read(), loaded, list(DELIVERY), "left").fillna({"loaded_rows": 0})
+    loaded = edition.fact_files.read().groupBy(*DELIVERY).agg(F.count("*").alias("loaded_rows"))
+    return join_null_safe(delivery_checks(edition).read(), loaded, list(DELIVERY), "left").fillna({"loaded_rows": 0})

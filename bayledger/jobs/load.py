@@ -1,7 +1,7 @@
 """The full load: raw zones and events become a checked, stored star schema.
 
-Rows that break a constraint go to quarantine tables with their reason. Everything that can refuse a load is
-checked before the first stored table is touched.
+Rows that break a constraint go to quarantine tables with their reason. Everything is checked and written in a
+draft edition, and only then replaces the stored tables.
 """
 
 import logging
@@ -15,7 +15,7 @@ from bayledger.schemas import DIM_ZONES, SENSOR_EVENTS, with_optional_columns
 from bayledger.sources.csv_reader import LINE_ORIGIN, read_events_csv, read_zones_csv
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import Table
-from bayledger.sources.warehouse import Warehouse
+from bayledger.sources.warehouse import Edition, Warehouse
 from bayledger.star import quality, zones
 from bayledger.star.constraints import FACT_RULES, ZONE_RULES, star_violations
 from bayledger.star.facts import FACT_NAMES, derive_facts, with_keys, with_zone_id
@@ -42,29 +42,29 @@ class LoadRefused(Exception):
         self.findings = findings
 
 
-def rejected_zones(warehouse: Warehouse) -> Table:
-    """The quarantined zones of the last load, with their reasons."""
-    return warehouse.table("rejected_zones", REJECTED_ZONES)
+def rejected_zones(edition: Edition) -> Table:
+    """The quarantined zones, with their reasons."""
+    return edition.table("rejected_zones", REJECTED_ZONES)
 
 
-def rejected_events(warehouse: Warehouse) -> Table:
-    """The events quarantined by the last full load and the appends since, with their reasons."""
-    return warehouse.table("rejected_events", REJECTED_EVENTS | {"load_batch": "int"}, "load_batch")
+def rejected_events(edition: Edition) -> Table:
+    """The quarantined events of each load batch, with their reasons."""
+    return edition.table("rejected_events", REJECTED_EVENTS | {"load_batch": "int"}, "load_batch")
 
 
-def load_verdict(warehouse: Warehouse) -> Table:
-    """The quality verdict on the last load that was attempted."""
-    return warehouse.table("load_verdict", VERDICT)
+def load_verdict(edition: Edition) -> Table:
+    """The quality verdict on the full load."""
+    return edition.table("load_verdict", VERDICT)
 
 
-def load_audit(warehouse: Warehouse) -> Table:
-    """How many rows the last full load read, quarantined and loaded."""
-    return warehouse.table("load_audit", {"stage": "string", "row_count": "bigint"})
+def load_audit(edition: Edition) -> Table:
+    """How many rows the full load read, quarantined and loaded."""
+    return edition.table("load_audit", {"stage": "string", "row_count": "bigint"})
 
 
-def file_ledger(warehouse: Warehouse) -> Table:
-    """The sensor files whose rows are in the warehouse, through the last full load or an append since."""
-    return warehouse.table("file_ledger", FILE_LEDGER | {"load_batch": "int"}, "load_batch")
+def file_ledger(edition: Edition) -> Table:
+    """The sensor files that have been loaded, by the full load or by an append."""
+    return edition.table("file_ledger", FILE_LEDGER | {"load_batch": "int"}, "load_batch")
 
 
 @dataclass(frozen=True)
@@ -87,13 +87,13 @@ def screen_events(events: DataFrame) -> Screened:
 def screen_zones(raw_zones: DataFrame) -> Screened:
     """Unreadable lines are rejected before cleaning. Zones that break a constraint still use up their key."""
     rows = with_optional_columns(raw_zones, _FROM_CSV)
-    readable = F.col("problem").isNull()
+    readable, violated = F.col("problem").isNull(), ZONE_RULES.violated()
     keyed = materialize(zones.assign_zone_id(zones.clean_zones(rows.where(readable))))
     zones.warn_of_unreadable_load_times(keyed)
     unreadable = zones.parse_load_timestamps(zones.rename_zone_columns(rows.where(~readable)))
-    rejected = keyed.where(ZONE_RULES.violated()).unionByName(unreadable, allowMissingColumns=True)
+    rejected = keyed.where(violated).unionByName(unreadable, allowMissingColumns=True)
     reason = F.coalesce("problem", ZONE_RULES.reason())
-    return Screened(raw_zones, keyed.where(~ZONE_RULES.violated()), rejected.withColumn("reason", reason))
+    return Screened(raw_zones, keyed.where(~violated), rejected.withColumn("reason", reason))
 
 
 @dataclass(frozen=True)
@@ -122,94 +122,73 @@ def prepare_load(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) ->
     return Load(screened_zones, screen_events(events), section_keys(lookup, screened_zones.accepted))
 
 
-def record_verdict(warehouse: Warehouse, load: Load) -> Row:
+def record_verdict(edition: Edition, load: Load) -> Row:
     """Run the advisory checks on the facts that are about to be stored; store, log and return the verdict."""
-    stored = load_verdict(warehouse)
+    stored = load_verdict(edition)
     stored.replace(quality.quality_verdict(with_zone_id(load.events.accepted, load.sections)))
     verdict = stored.read().first()
     log.log(logging.INFO if verdict.passed else logging.WARNING, "quality checks: %s", verdict.asDict())
     return verdict
 
 
-def store_zones(warehouse: Warehouse, screened: Screened) -> None:
-    """Replace the dimension with the accepted zones, and its quarantine with the rejected ones."""
+def write_zones(edition: Edition, screened: Screened) -> None:
+    """Store the accepted zones as the dimension, and the rejected ones in its quarantine."""
     side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace_zones(screened.accepted),
-        lambda: rejected_zones(warehouse).replace(screened.rejected),
+        edition.spark,
+        lambda: edition.zone_files.replace(screened.accepted),
+        lambda: rejected_zones(edition).replace(screened.rejected),
     )
 
 
-def write_event_batch(warehouse: Warehouse, batch: int, events: DataFrame, sections: DataFrame) -> None:
-    """Screen events and store them as one load batch, with ids that continue after those of earlier batches."""
-    screened = screen_events(events)
-    facts = with_keys(screened.accepted, sections, warehouse.last_id_before(batch))
+def write_events(edition: Edition, screened: Screened, sections: DataFrame, batch: int = 0) -> None:
+    """Store events as one load batch of facts and quarantine, with ids that continue after those of earlier batches."""
+    facts = with_keys(screened.accepted, sections, after=edition.last_id_before(batch))
     side_by_side(
-        warehouse.spark,
-        lambda: warehouse.write_fact_batch(batch, facts),
-        lambda: rejected_events(warehouse).replace_partitions(screened.rejected.withColumn("load_batch", F.lit(batch))),
+        edition.spark,
+        lambda: edition.write_facts(facts, batch),
+        lambda: rejected_events(edition).partition(batch).replace(screened.rejected),
     )
 
 
-def record_files(warehouse: Warehouse, batch: int, files: DataFrame) -> None:
+def record_files(edition: Edition, files: DataFrame, batch: int = 0) -> None:
     """Enter in the ledger what a load batch has stored of each file. A file without any rows gets its entry too."""
-    in_batch = F.col("load_batch") == batch
-    loaded = (
-        warehouse.fact_files.read()
-        .where(in_batch)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("rows_loaded"),
-            F.count_if(F.col("zone_id").isNull()).alias("null_zones"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-        )
+    facts, rejected = (table.partition(batch).read() for table in (edition.fact_files, rejected_events(edition)))
+    loaded = facts.groupBy("file_name").agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_if(F.col("zone_id").isNull()).alias("null_zones"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
     )
-    rejected = rejected_events(warehouse).read().where(in_batch).groupBy("file_name")
-    file_ledger(warehouse).replace_partitions(
+    # The batch's folder is moved into the ledger whole, so it is there only if the batch has been finished.
+    file_ledger(edition).replace_partitions(
         files.join(loaded, "file_name", "left")
-        .join(rejected.agg(F.count("*").alias("rows_quarantined")), "file_name", "left")
+        .join(rejected.groupBy("file_name").agg(F.count("*").alias("rows_quarantined")), "file_name", "left")
         .fillna(0, subset=["rows_loaded", "rows_quarantined", "null_zones"])
         .withColumns({"rows_read": F.col("rows_loaded") + F.col("rows_quarantined"), "load_batch": F.lit(batch)})
     )
 
 
-def forget_loaded_files(warehouse: Warehouse) -> None:
-    """A full load replaces all facts, so the files that they came from have to count as new again."""
-    if file_ledger(warehouse).exists():
-        file_ledger(warehouse).truncate()
-
-
-def record_row_counts(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame) -> None:
+def record_row_counts(edition: Edition, events: DataFrame, raw_zones: DataFrame) -> None:
     """Rows quarantined and loaded are counted in the stored tables, so that the audit can expose a loss."""
     stages = {
         "zones_read": raw_zones,
-        "zones_quarantined": rejected_zones(warehouse).read(),
-        "zones_loaded": warehouse.zones(),
+        "zones_quarantined": rejected_zones(edition).read(),
+        "zones_loaded": edition.zone_files.read(),
         "events_read": events,
-        "events_quarantined": rejected_events(warehouse).read(),
-        "events_loaded": warehouse.facts(),
+        "events_quarantined": rejected_events(edition).read(),
+        "events_loaded": edition.fact_files.read(),
     }
-    load_audit(warehouse).replace(quality.stage_row_counts(stages))
-
+    load_audit(edition).replace(quality.stage_row_counts(stages))
 
-def store_load(warehouse: Warehouse, load: Load, strict: bool = False) -> Row:
-    """Take the verdict, fill the quarantine, and only then replace the zones and the facts.
 
-    With ``strict``, a failed verdict refuses the load.
-    """
-    verdict = record_verdict(warehouse, load)
+def write_load(draft: Edition, load: Load, strict: bool = False) -> Row:
+    """Take the verdict, then write the zones, the facts and the audit. With ``strict``, a failed verdict refuses."""
+    verdict = record_verdict(draft, load)
     if strict and not verdict.passed:
         raise LoadRefused([verdict])
-    side_by_side(
-        warehouse.spark,
-        lambda: rejected_zones(warehouse).replace(load.zones.rejected),
-        lambda: rejected_events(warehouse).replace(load.events.rejected.withColumn("load_batch", F.lit(0))),
-    )
-    forget_loaded_files(warehouse)
-    warehouse.replace_zones(load.zones.accepted)
-    warehouse.replace_facts(with_keys(load.events.accepted, load.sections))
-    record_row_counts(warehouse, load.events.read, load.zones.read)
+    write_zones(draft, load.zones)
+    write_events(draft, load.events, load.sections)
+    record_row_counts(draft, load.events.read, load.zones.read)
     return verdict
 
 
@@ -217,7 +196,10 @@ def full_refresh(
     warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lookup: DataFrame, strict: bool = False
 ) -> Row:
     """Rebuild the warehouse from raw events and zones, and return the quality verdict."""
-    return store_load(warehouse, prepare_load(events, raw_zones, lookup), strict)
+    draft = warehouse.draft()
+    verdict = write_load(draft, prepare_load(events, raw_zones, lookup), strict)
+    warehouse.publish(draft)
+    return verdict
 
 
 def load_csv_folders(
@@ -237,8 +219,10 @@ def load_csv_folders(
         lambda: materialize(read_events_csv(warehouse.spark, events_folder, time_pattern)),
         lambda: materialize(read_zones_csv(warehouse.spark, zones_folder)),
     )
-    verdict = full_refresh(warehouse, events, raw_zones, lookup, strict)
-    record_files(warehouse, 0, events.select("file_name").distinct())
+    draft = warehouse.draft()
+    verdict = write_load(draft, prepare_load(events, raw_zones, lookup), strict)
+    record_files(draft, events.select("file_name").distinct())
+    warehouse.publish(draft)
     return verdict
 
 
@@ -247,6 +231,7 @@ def reload_or_refuse(warehouse: Warehouse, dim: DataFrame, facts: DataFrame) ->
     broken_rules = star_violations(dim, facts).where(F.col("violations") > 0).collect()
     if broken_rules:
         raise LoadRefused(broken_rules)
-    forget_loaded_files(warehouse)
-    warehouse.replace_zones(dim)
-    warehouse.replace_facts(facts)
+    draft = warehouse.draft()
+    draft.zone_files.replace(dim)
+    draft.write_facts(facts)
+    warehouse.publish(draft)

@@ -13,11 +13,11 @@ from bayledger.jobs import load
 from bayledger.operators.ranges import range_cuts, range_filters
 from bayledger.schemas import single_row
 from bayledger.sources.tables import BatchTable
-from bayledger.sources.warehouse import Warehouse
+from bayledger.sources.warehouse import Edition, Warehouse
 
 log = logging.getLogger(__name__)
 
-PROGRESS = {"cuts": "array<bigint>", "chunks_done": "int", "complete": "boolean"}
+PROGRESS = {"edition": "int", "cuts": "array<bigint>", "chunks_done": "int", "complete": "boolean"}
 
 
 def load_progress(warehouse: Warehouse, load_id: str) -> BatchTable:
@@ -25,6 +25,11 @@ def load_progress(warehouse: Warehouse, load_id: str) -> BatchTable:
     return BatchTable(warehouse.spark, f"{warehouse.root}/load_progress/{load_id}", PROGRESS)
 
 
+def _record(progress: BatchTable, draft: Edition, cuts: list[int], chunks_done: int, complete: bool = False) -> None:
+    state = {"edition": draft.number, "cuts": cuts, "chunks_done": chunks_done, "complete": complete}
+    progress.write(len(progress.batches()), single_row(progress.spark, PROGRESS, **state))
+
+
 def resumable_load(
     warehouse: Warehouse,
     events: DataFrame,
@@ -34,44 +39,34 @@ def resumable_load(
     chunks: int = 16,
     max_chunks: int | None = None,
 ) -> bool:
-    """Start or continue the load named ``load_id``, and return whether it is complete.
+    """Start or continue the load named ``load_id``, and return whether it is complete and published.
 
     Every start of one load must be given the same input. ``max_chunks`` stops this start after that many
     chunks, which lets a long load be spread over several maintenance windows.
     """
     progress = load_progress(warehouse, load_id)
-
-    def record(cuts: list[int], chunks_done: int, complete: bool = False) -> None:
-        state = single_row(warehouse.spark, PROGRESS, cuts=cuts, chunks_done=chunks_done, complete=complete)
-        progress.write(len(progress.batches()), state)
-
     state = progress.read_last().first()
     if state is None:
-        prepared = load.prepare_load(events, raw_zones, lookup)
-        _begin(warehouse, prepared)
+        draft, prepared = warehouse.draft(), load.prepare_load(events, raw_zones, lookup)
+        load.record_verdict(draft, prepared)
+        load.write_zones(draft, prepared.zones)
         sections, cuts, done = prepared.sections, range_cuts(events, F.col("src_order"), chunks), 0
-        record(cuts, done)
+        _record(progress, draft, cuts, done)
     elif state.complete:
         return True
     else:
-        sections, cuts, done = load.section_keys(lookup, warehouse.zones()), state.cuts, state.chunks_done
+        draft, cuts, done = warehouse.edition(state.edition), state.cuts, state.chunks_done
+        sections = load.section_keys(lookup, draft.zone_files.read())
         log.info("load %s resumes after chunk %d", load_id, done)
 
     ranges = range_filters(F.col("src_order"), cuts)
     for in_chunk in ranges[done:][:max_chunks]:
-        load.write_event_batch(warehouse, done, events.where(in_chunk), sections)
+        load.write_events(draft, load.screen_events(events.where(in_chunk)), sections, batch=done)
         done += 1
-        record(cuts, done)
+        _record(progress, draft, cuts, done)
     if done < len(ranges):
         return False
-    load.record_row_counts(warehouse, events, raw_zones)
-    record(cuts, done, complete=True)
+    load.record_row_counts(draft, events, raw_zones)
+    warehouse.publish(draft)
+    _record(progress, draft, cuts, done, complete=True)
     return True
-
-
-def _begin(warehouse: Warehouse, prepared: load.Load) -> None:
-    load.record_verdict(warehouse, prepared)
-    load.forget_loaded_files(warehouse)
-    load.rejected_events(warehouse).truncate()
-    warehouse.reset()
-    load.store_zones(warehouse, prepared.zones)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bayledger.concurrency import side_by_side
-from bayledger.jobs.load import prepare_load, screen_events, store_load
+from bayledger.jobs.load import prepare_load, screen_events, write_load
 from bayledger.reports.occupancy import peak_comparison, zone_occupancy
 from bayledger.schemas import DIM_ZONES, FACT_VALUES
 from bayledger.sources.scratch import materialize
@@ -74,15 +74,17 @@ def dry_run_counts(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -
 
 
 def reviewed_load(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> Row:
-    """A full load that leaves previews, the lookup's status and two reports in the warehouse's ``review`` folder."""
-    folder = f"{warehouse.root}/review"
+    """A full load that leaves previews, the lookup's status and two reports in its edition's ``review`` folder."""
+    draft = warehouse.draft()
+    folder = f"{draft.folder}/review"
     load, _ = side_by_side(
         warehouse.spark,
         lambda: prepare_load(events, raw_zones, lookup),
         lambda: deliver_previews(source_previews(events, raw_zones, lookup), folder),
     )
     store_all({"lookup_status": lookup_status(lookup, load.zones.accepted)}, folder)
-    verdict = store_load(warehouse, load)
+    verdict = write_load(draft, load)
+    warehouse.publish(draft)
     facts, dim = warehouse.facts(), warehouse.zones()
     store_all({"zone_occupancy": zone_occupancy(facts, dim), "peak_comparison": peak_comparison(facts)}, folder)
     return verdict

@@ -73,7 +73,7 @@ def etl_gated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark)
     gated.gated_load(warehouse, data.events, data.raw_zones, data.lookup)
-    return gated.delivery_report(warehouse)
+    return gated.delivery_report(warehouse.current())
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,10 +108,11 @@ def count_invalid_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored zone table after resetting a warehouse and loading the zones alone."""
+    """The stored zone table after loading the zones alone into an empty warehouse."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.reset()
-    load.store_zones(warehouse, load.screen_zones(Inputs(spark, data_dir).raw_zones))
+    draft = warehouse.draft()
+    load.write_zones(draft, load.screen_zones(Inputs(spark, data_dir).raw_zones))
+    warehouse.publish(draft)
     return warehouse.zones()
 
 

@@ -192,13 +192,17 @@ def zone_options(facts: DataFrame, zones: DataFrame) -> DataFrame:
     return number_rows(materialize(per_zone), "first_seen", "position").drop("first_seen")
 
 
+def _newest_first(order: str) -> list[Column | str]:
+    return [F.col("event_timestamp").desc_nulls_last(), order]
+
+
 def event_detail(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> DataFrame:
     """Every selected event, numbered newest first within its selection, so that a page is a range of positions."""
     order = order_key(facts)
     events = attach_zones(facts, zones, order).select(order, *DETAIL_COLUMNS)
     # All selections share one order, so the events are sorted before they are repeated for each.
-    newest_first = store_sorted(events, [F.col("event_timestamp").desc_nulls_last(), order])
-    numbered = number_rows(apply_selections(newest_first, selections, "_place"), "_place", "position", ["selection_id"])
+    placed = store_sorted(events, _newest_first(order))
+    numbered = number_rows(apply_selections(placed, selections, "_place"), "_place", "position", ["selection_id"])
     return numbered.select("selection_id", "position", *DETAIL_COLUMNS)
 
 
@@ -239,12 +243,14 @@ def panels_in_long_form(panels: Mapping[str, DataFrame]) -> DataFrame:
 def dashboard_tables(
     facts: DataFrame, zones: DataFrame, zone_names: Sequence[str] | None = None, status: str = ALL_STATUSES
 ) -> dict[str, DataFrame]:
-    """All panels, the ``detail`` listing and the zone ``options`` for one setting of the two filters.
+    """All panels, the newest-first ``detail`` listing and the zone ``options`` for one setting of the two filters.
 
     The filters are applied before anything else, so they reach the scans.
     """
     chosen = filter_status(facts, status), filter_zones(zones, zone_names)
     everything = single_row(facts.sparkSession, SELECTIONS, selection_id=0, status_filter=ALL_STATUSES)
-    tables = panel_tables(*chosen, everything) | {"detail": event_detail(*chosen, everything)}
-    tables["options"] = zone_options(facts, zones)
+    tables = panel_tables(*chosen, everything)
+    order = order_key(facts)
+    tables["detail"] = attach_zones(*chosen, order).orderBy(*_newest_first(order)).select(*DETAIL_COLUMNS)
+    tables["options"] = zone_options(facts, zones).orderBy("position")
     return {name: table.drop("selection_id") for name, table in tables.items()}

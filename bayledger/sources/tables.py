@@ -39,7 +39,14 @@ class Table:
         names = files.child_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def partition(self, value: int) -> "Table":
+        """One partition of a table that is partitioned by a single integer column, as a table of its own."""
+        (column,) = self.partition_by
+        others = {name: sql_type for name, sql_type in self.schema.items() if name != column}
+        return Table(self.spark, f"{self.path}/{column}={value}", others)
+
     def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -49,9 +56,6 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         conform(rows, self.schema).write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
 
-    def truncate(self) -> None:
-        self.replace(no_rows(self.spark, self.schema))
-
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = conform(rows, self.schema).write.options(partitionOverwriteMode=mode, **_MARK_SUCCESS)
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))

@@ -1,7 +1,12 @@
-"""The stored star schema: Parquet tables in one folder, published in a catalog database for SQL users."""
+"""The stored star schema: Parquet tables below one folder, published in a catalog database for SQL users.
+
+A full load writes a new edition of all tables beside the one in use, and publishes it once it is whole. Readers
+therefore never see half a load, and a load that fails at any point leaves the warehouse as it was.
+"""
 
 import hashlib
 import re
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +24,44 @@ _STAR = {ZONES: DIM_ZONES, FACTS: FACT_OCCUPANCY}
 # Kept in the fact files beside the declared columns, to trace a fact to its delivery and its load.
 _FACT_LINEAGE = {"parking_lot_section": "string", "file_name": "string", "received_date": "date", "load_batch": "int"}
 
+_PUBLISHED = "_PUBLISHED"
+
+
+@dataclass(frozen=True)
+class Edition:
+    """The tables of one full load and the appends to it: the two star tables, quarantine, audit and ledger."""
+
+    spark: SparkSession
+    number: int
+    folder: str
+
+    def table(self, name: str, schema: Schema, *partition_by: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+
+    @property
+    def zone_files(self) -> Table:
+        return self.table(ZONES, DIM_ZONES)
+
+    @property
+    def fact_files(self) -> Table:
+        return self.table(FACTS, FACT_OCCUPANCY | _FACT_LINEAGE, "load_batch")
+
+    def write_facts(self, facts: DataFrame, batch: int = 0) -> None:
+        """Add one load batch, or replace an earlier attempt at it. No other batch's files are touched."""
+        traced = with_optional_columns(facts, _FACT_LINEAGE | {"received_at": "timestamp_ntz"})
+        self.fact_files.partition(batch).replace(traced.withColumn("received_date", F.col("received_at").cast("date")))
+
+    def last_id_before(self, batch: int) -> int:
+        """The greatest fact id in earlier load batches, 0 if there is none. Only the newest with facts is read."""
+        earlier = [number for number in map(int, self.fact_files.partition_values()) if number < batch]
+        for number in sorted(earlier, reverse=True):
+            if last_id := self.fact_files.partition(number).read().agg(F.max("id")).first()[0]:
+                return last_id
+        return 0
+
 
 class Warehouse:
-    """The two star tables below ``root``, and the quarantine, audit and ledger tables that loads keep there.
+    """The editions below ``root``, and the catalog database whose tables point at the current one.
 
     Creating the object creates the database and registers both tables if the catalog lacks them, so a new
     session finds an existing warehouse again. The default database name is derived from the folder.
@@ -33,18 +73,16 @@ class Warehouse:
         self.database = database or f"parking_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"not a valid database name: {self.database!r}")
-        self.zone_files = self.table(ZONES, DIM_ZONES)
-        self.fact_files = self.table(FACTS, FACT_OCCUPANCY | _FACT_LINEAGE, "load_batch")
-        self._register()
+        self._create_database()
+        self._create_tables(self.current())
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+        """A new, empty warehouse in scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: Schema, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
-
     def qualified(self, name: str) -> str:
+        """The name by which SQL refers to a table or view of this warehouse."""
         return f"{self.database}.{name}"
 
     def read(self, name: str) -> DataFrame:
@@ -57,50 +95,57 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.read(FACTS)
 
+    def edition(self, number: int) -> Edition:
+        return Edition(self.spark, number, f"{self.root}/editions/{number}")
+
+    def current(self) -> Edition:
+        """The newest published edition. Before the first load, that is the empty edition 0."""
+        for edition in map(self.edition, reversed(self._edition_numbers())):
+            if files.exists(self.spark, f"{edition.folder}/{_PUBLISHED}"):
+                return edition
+        return self.edition(0)
+
+    def draft(self) -> Edition:
+        """A new, empty edition that nobody sees until it is published."""
+        edition = self.edition(max(self._edition_numbers(), default=0) + 1)
+        files.make_folder(self.spark, edition.folder)
+        return edition
+
+    def publish(self, edition: Edition) -> None:
+        """Put a finished edition in place of the zones and then the facts, unless a later one is published already."""
+        files.make_folder(self.spark, f"{edition.folder}/{_PUBLISHED}")
+        folder = self.current().folder
+        for name in _STAR:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(f'{folder}/{name}')}")
+
+    def refresh(self) -> None:
+        """Have this session notice facts that were appended to the current edition."""
+        self.spark.catalog.refreshTable(self.qualified(FACTS))
+
     def reset(self) -> None:
         """Drop the facts, then the zones, and create both anew and empty."""
-        for name, stored in ((FACTS, self.fact_files), (ZONES, self.zone_files)):
+        for name in reversed(_STAR):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            stored.truncate()
-        self._register()
-
-    def replace_zones(self, dim: DataFrame) -> None:
-        self.zone_files.replace(dim)
-        self.spark.catalog.refreshTable(self.qualified(ZONES))
-
-    def replace_facts(self, facts: DataFrame) -> None:
-        """Replace all facts; the new ones are load batch 0."""
-        self.fact_files.replace(_with_lineage(facts, 0))
-        self.spark.catalog.refreshTable(self.qualified(FACTS))
-
-    def write_fact_batch(self, batch: int, facts: DataFrame) -> None:
-        """Add one load batch, or replace an earlier attempt at it. No other batch's files are touched."""
-        self.fact_files.replace_partitions(_with_lineage(facts, batch))
-        self.spark.catalog.refreshTable(self.qualified(FACTS))
+        empty = self.draft()
+        self._create_tables(empty)
+        self.publish(empty)
 
-    def last_id_before(self, batch: int) -> int:
-        """The greatest fact id in earlier load batches, 0 if there is none. Only the newest of them is read."""
-        earlier = [number for number in map(int, self.fact_files.partition_values()) if number < batch]
-        if not earlier:
-            return 0
-        return self.fact_files.read().where(F.col("load_batch") == max(earlier)).agg(F.max("id")).first()[0]
+    def _edition_numbers(self) -> list[int]:
+        return sorted(int(name) for name in files.child_names(self.spark, f"{self.root}/editions") if name.isdecimal())
 
-    def _register(self) -> None:
+    def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
         location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if files.qualify(self.spark, location) != self.root:
             raise ValueError(f"database {self.database} already exists at {location}")
+
+    def _create_tables(self, edition: Edition) -> None:
         for name, schema in _STAR.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(schema)}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(f'{self.root}/{name}')}"
+                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(f'{edition.folder}/{name}')}"
             )
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _with_lineage(facts: DataFrame, batch: int) -> DataFrame:
-    traced = with_optional_columns(facts, _FACT_LINEAGE | {"received_at": "timestamp_ntz"})
-    return traced.withColumns({"received_date": F.col("received_at").cast("date"), "load_batch": F.lit(batch)})

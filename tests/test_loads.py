@@ -38,12 +38,13 @@ def warehouse(spark, tmp_path):
 
 
 def test_stored_and_quarantined_rows_add_up_to_the_input(loaded, awkward):
-    audit = dict(tuples(load.load_audit(loaded).read()))
+    audit = dict(tuples(load.load_audit(loaded.current()).read()))
     assert audit["events_loaded"] + audit["events_quarantined"] == audit["events_read"] == awkward.events.count()
     assert audit["zones_loaded"] + audit["zones_quarantined"] == awkward.dim.count()
     assert audit["events_loaded"] == loaded.facts().count()
-    assert audit["events_quarantined"] == load.rejected_events(loaded).read().where("reason <> ''").count() > 0
-    assert ("zone_name:not_null",) in tuples(load.rejected_zones(loaded).read(), "reason")
+    quarantined = load.rejected_events(loaded.current()).read()
+    assert audit["events_quarantined"] == quarantined.where("reason <> ''").count() > 0
+    assert ("zone_name:not_null",) in tuples(load.rejected_zones(loaded.current()).read(), "reason")
 
 
 def test_a_reload_replaces_the_tables_and_the_views_follow(spark, warehouse, loaded, awkward, caplog):
@@ -82,6 +83,15 @@ def test_refused_loads_leave_the_stored_tables_alone(spark, warehouse, awkward):
     assert (tuples(warehouse.zones()), sorted(tuples(warehouse.facts()))) == before
 
 
+def test_a_reload_that_dies_leaves_the_published_tables_in_force(spark, warehouse, awkward):
+    load.full_refresh(warehouse, *clean_sources(spark, 3))
+    with pytest.raises(Crash), crash_after_write("fact_occupancy"):
+        load.full_refresh(warehouse, *sources(awkward))
+    for opened in (warehouse, Warehouse(spark, warehouse.root, "opened_after_crash")):
+        assert tuples(occupancy.zone_occupancy(opened.facts(), opened.zones())) == [("NORTH", 10, 3, 3, 100.0)]
+        assert load.load_verdict(opened.current()).read().first().passed
+
+
 def test_a_sound_offer_replaces_both_tables(warehouse, loaded):
     load.reload_or_refuse(warehouse, loaded.zones(), loaded.facts())
     assert_same_rows(warehouse.zones(), loaded.zones())
@@ -91,21 +101,23 @@ def test_a_sound_offer_replaces_both_tables(warehouse, loaded):
 def test_one_bad_row_holds_its_whole_delivery(spark, warehouse):
     events = rows.events(spark, {}, {"occupancy_status": "?"}, {"parking_lot_section": "B"})
     gated.gated_load(warehouse, events, rows.raw_zones(spark, ("North", 10)), rows.lookup(spark, A="NORTH", B="NORTH"))
-    assert sorted(tuples(gated.held_deliveries(warehouse).read(), "src_order")) == [(0,), (1,)]
-    assert tuples(warehouse.fact_files.read(), "id", "parking_lot_section") == [(1, "B")]
+    assert sorted(tuples(gated.held_deliveries(warehouse.current()).read(), "src_order")) == [(0,), (1,)]
+    assert tuples(warehouse.current().fact_files.read(), "id", "parking_lot_section") == [(1, "B")]
 
 
 def test_a_reviewed_load_leaves_its_evidence(spark, warehouse):
     review.reviewed_load(warehouse, *clean_sources(spark, 7))
     previews = {"preview_raw_events": 5, "preview_fact_occupancy": 5, "preview_dim_zones": 1}
     sizes = previews | {"lookup_status": 1, "peak_comparison": 1}
-    assert {name: spark.read.parquet(f"{warehouse.root}/review/{name}").count() for name in sizes} == sizes
+    folder = f"{warehouse.current().folder}/review"
+    assert {name: spark.read.parquet(f"{folder}/{name}").count() for name in sizes} == sizes
 
 
 def test_a_restart_keeps_finished_chunks_and_a_finished_load_stays(warehouse, loaded, awkward, tmp_path):
     assert not resumable_load(warehouse, *sources(awkward), "march", chunks=3, max_chunks=1)
     first_chunk = data_files(tmp_path)
-    assert 0 < warehouse.facts().count() < loaded.facts().count()
+    assert 0 < warehouse.edition(1).fact_files.read().count() < loaded.facts().count()
+    assert warehouse.facts().isEmpty() and warehouse.zones().isEmpty()
     assert resumable_load(warehouse, *sources(awkward), "march")
     finished = data_files(tmp_path)
     assert first_chunk < finished
@@ -115,14 +127,14 @@ def test_a_restart_keeps_finished_chunks_and_a_finished_load_stays(warehouse, lo
 
 
 @pytest.mark.parametrize(
-    ("table", "nth"), [("rejected_zones", 1), ("fact_occupancy", 2), ("fact_occupancy", 3), ("load_audit", 1)]
+    ("table", "nth"), [("rejected_zones", 1), ("fact_occupancy", 1), ("fact_occupancy", 2), ("load_audit", 1)]
 )
 def test_a_load_that_crashed_anywhere_finishes_the_same(warehouse, loaded, awkward, table, nth):
     with pytest.raises(Crash), crash_after_write(table, nth):
         resumable_load(warehouse, *sources(awkward), "march", chunks=2)
     assert resumable_load(warehouse, *sources(awkward), "march", chunks=2)
     assert_same_rows(warehouse.facts(), loaded.facts())
-    assert_same_rows(load.load_audit(warehouse).read(), load.load_audit(loaded).read())
+    assert_same_rows(load.load_audit(warehouse.current()).read(), load.load_audit(loaded.current()).read())
 
 
 def test_files_are_appended_once_whatever_happens_in_between(spark, warehouse, tmp_path):
@@ -138,7 +150,7 @@ def test_files_are_appended_once_whatever_happens_in_between(spark, warehouse, t
         append_new_files(warehouse, str(landing), lookup)
     assert append_new_files(warehouse, str(landing), lookup, files_per_batch=2) == 3
     assert sorted(tuples(warehouse.facts(), "id", "spot_id")) == [(1, 1), (2, 1), (3, 10), (4, 11), (5, 12)]
-    assert load.rejected_events(warehouse).read().count() == 3
+    assert load.rejected_events(warehouse.current()).read().count() == 3
 
     all_files = data_files(tmp_path)
     assert append_new_files(warehouse, str(landing), lookup) == 0
@@ -148,6 +160,15 @@ def test_files_are_appended_once_whatever_happens_in_between(spark, warehouse, t
     assert append_new_files(warehouse, str(landing), lookup) == 3
 
 
+def test_ids_continue_past_a_batch_that_loaded_nothing(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, spot in (("a.csv", 7), ("b.csv", ""), ("c.csv", 9)):
+        (landing / name).write_text(f"Timestamp,Parking_Spot_ID\n2025-03-17 08:00:00,{spot}\n")
+    assert append_new_files(warehouse, str(landing), rows.lookup(spark), files_per_batch=1) == 3
+    assert sorted(tuples(warehouse.facts(), "id", "spot_id")) == [(1, 7), (2, 9)]
+
+
 def test_exports_replace_their_own_files_and_no_others(loaded, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     first = sorted(tuples(export.export_all(loaded, str(tmp_path))))

@@ -55,8 +55,8 @@ def test_filters_narrow_every_table_but_the_options(star):
     tables = dashboard.dashboard_tables(*star, zone_names=["SOUTH", "north"], status="Vacant")
     assert tuples(tables["kpi"], "total_events", "vacant_count") == [(56, 56)]
     assert tuples(tables["capacity"]) == [("SOUTH", 20, 0)]
-    assert tuples(tables["options"].orderBy("position")) == [("NORTH", 1), ("SOUTH", 2)]
-    times = tuples(tables["detail"].orderBy("position"), "event_timestamp")
+    assert tuples(tables["options"]) == [("NORTH", 1), ("SOUTH", 2)]
+    times = tuples(tables["detail"], "event_timestamp")
     assert len(times) == 56 and times == sorted(times, reverse=True)
 
 
