@@ -44,7 +44,7 @@ def _first_guesses(points: DataFrame, dimensions: int, reach: int, seed: int) ->
     coded = points.withColumn("centred", centred).select(
         "point", dot("centred", "centred").alias("radius"), F.posexplode(codes).alias("ordering", "code")
     )
-    placed = number_sorted(coded, ["code", "radius", "point"], "place", ["ordering"])
+    placed = number_sorted(materialize(coded), ["code", "radius", "point"], "place", ["ordering"])
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach)).alias("place")
     peers = placed.select(F.col("point").alias("peer"), "ordering", following)
     return _both_ways(placed.join(peers, ["ordering", "place"]).select("point", "peer"))

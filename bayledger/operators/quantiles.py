@@ -1,47 +1,53 @@
-"""Exact quantiles per group. Spark's ``percentile`` would hold all of a group's values in one task."""
+"""Exact quantiles per group. Spark's ``percentile`` would hold all of a group's values in one task's memory.
+
+An ordinary group is sorted in a window. For a hot group, a histogram on a logarithmic scale first finds the bucket
+that holds each wanted position, and only the different values of those buckets are sorted.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions.rounding import whole_quotient
-from bayledger.operators.joins import join_groups
-from bayledger.sources.scratch import materialize
+from bayledger.operators.joins import join_null_safe
+from bayledger.operators.skew import find_hot_keys
 
 # Each bucket spans 0.1% of its values' size, so the 64-bit integers fall into fewer than 90,000 buckets.
 _BUCKETS_PER_E_FOLD = 1000
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], spread_by: str
-) -> DataFrame:
-    """Per group, one column for each named percent p: the value at ascending position ``ceil(n * p / 100)``.
+def _position(percent: Column | int) -> Column:
+    """``ceil(total * percent / 100)``, in integers."""
+    return whole_quotient(F.col("total") * percent + 99, F.lit(100))
 
-    A histogram on a logarithmic scale finds the bucket that holds each position. Only the different values
-    of those buckets are then sorted. ``value`` must not be null; the keys may be. ``spread_by`` names a column
-    that differs between rows of equal value, by which a crowded bucket is shared out among tasks.
-    """
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns({"rank": F.row_number().over(ascending), "total": F.count("*").over(whole_group)})
+    picks = (F.min(F.when(F.col("rank") == _position(p), F.col(value))).alias(name) for name, p in percents.items())
+    return ranked.groupBy(*keys).agg(*picks)
+
+
+def _by_histogram(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     size = F.col(value).cast("double")
     bucketed = rows.withColumn("bucket", F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BUCKETS_PER_E_FOLD))
     group = Window.partitionBy(*keys)
     wanted = (
         bucketed.groupBy(*keys, "bucket")
         .count()
-        .withColumns(
-            {
-                "before": F.sum("count").over(group.orderBy("bucket")) - F.col("count"),
-                "total": F.sum("count").over(group),
-            }
-        )
+        .withColumn("before", F.sum("count").over(group.orderBy("bucket")) - F.col("count"))
+        .withColumn("total", F.sum("count").over(group))
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("rank", whole_quotient(F.col("total") * F.col("percent") + 99, F.lit(100)) - F.col("before"))
+        .withColumn("rank", _position(F.col("percent")) - F.col("before"))
         .where(F.col("rank").between(1, F.col("count")))
         .select(*keys, "bucket", "percent", "rank")
     )
     reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value)) >= F.col("rank")
     return (
-        join_groups(bucketed, materialize(wanted), [*keys, "bucket"], spread_by)
+        # One row per percent and hot group, of which there are a bounded number.
+        join_null_safe(bucketed, F.broadcast(wanted), [*keys, "bucket"])
         .groupBy(*keys, "percent", "rank", value)
         .count()
         .withColumn("reached", reached)
@@ -49,3 +55,17 @@ def exact_quantiles(
         .groupBy(*keys)
         .agg(*(F.min(F.when(F.col("percent") == p, F.col(value))).alias(name) for name, p in percents.items()))
     )
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group, one column for each named percent p: the value at ascending position ``ceil(n * p / 100)``.
+
+    ``value`` is an integer column without nulls. The keys may be null.
+    """
+    rows, group = rows.select(*keys, value), F.xxhash64(*keys)
+    hot_groups = find_hot_keys(rows, group)
+    if not hot_groups:
+        return _by_sorting(rows, keys, value, percents)
+    hot = group.isin(list(hot_groups))
+    ordinary = _by_sorting(rows.where(~hot), keys, value, percents)
+    return ordinary.unionByName(_by_histogram(rows.where(hot), keys, value, percents))

@@ -79,7 +79,7 @@ def append_new_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in deliver_files(data.sensor_lines, landing, deliveries=2):
         append_new_files(warehouse, landing, data.lookup)
     append_new_files(warehouse, landing, data.lookup)
-    return file_ledger(warehouse).read().select(*FILE_LEDGER)
+    return file_ledger(warehouse.current()).read().select(*FILE_LEDGER)
 
 
 def backfill_missing_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def zone_turnover(facts: DataFrame, zones: DataFrame) -> DataFrame:
     overstay = (booked > 0) & (F.col("stay_micros") > booked)
     finished = materialize(
         attach_zones(stays.where(F.col("stay_micros").isNotNull()), zones, "start").select(
-            "zone_name", "spot_id", "start", "stay_micros", overstay.alias("overstay")
+            "zone_name", "spot_id", "stay_micros", overstay.alias("overstay")
         )
     )
     totals = finished.groupBy("zone_name").agg(
@@ -60,7 +60,7 @@ def zone_turnover(facts: DataFrame, zones: DataFrame) -> DataFrame:
         F.avg(F.col("stay_micros") / MINUTE).alias("mean_minutes"),
         F.count_if("overstay").alias("overstays"),
     )
-    quantiles = exact_quantiles(finished, ["zone_name"], "stay_micros", {"median": 50, "p90": 90}, spread_by="start")
+    quantiles = exact_quantiles(finished, ["zone_name"], "stay_micros", {"median": 50, "p90": 90})
     return totals.join(quantiles, "zone_name").select(
         "zone_name",
         "stays",

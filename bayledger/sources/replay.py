@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from bayledger.operators.ranges import range_filters
 from bayledger.sources import files
 from bayledger.sources.scratch import scratch_folder
-from bayledger.sources.text_files import land_lines
+from bayledger.sources.text_files import EMPTY_NAME, land_lines
 
 
 def deliver_files(lines: DataFrame, landing_folder: str, deliveries: int) -> Iterator[int]:
@@ -25,7 +25,8 @@ def deliver_files(lines: DataFrame, landing_folder: str, deliveries: int) -> Ite
     waiting = scratch_folder(spark, "undelivered")
     land_lines(lines, waiting)
     files.make_folder(spark, landing_folder)
-    folders = sorted((name for name in files.child_names(spark, waiting) if name.startswith("file_name=")), key=unquote)
+    folders = [name for name in files.child_names(spark, waiting) if name.startswith("file_name=")]
+    folders.sort(key=lambda name: unquote(name).removesuffix(f"={EMPTY_NAME}"))
     for number, names in enumerate(batched(folders, max(ceil(len(folders) / deliveries), 1))):
         for name in names:
             files.move(spark, f"{waiting}/{name}", f"{landing_folder}/{name}")

@@ -142,9 +142,10 @@ def on_dates_of(rows: DataFrame) -> Column:
 
     The dates, whose number the calendar bounds, are fetched so that partitions are pruned before any scan.
     """
-    dates = [row.event_date for row in rows.select("event_date").distinct().collect()]
-    known = F.col("event_date").isin(sorted(filter(None, dates)))
-    return known | F.col("event_date").isNull() if None in dates else known
+    day = F.unix_date("event_date")
+    days = {number for (number,) in rows.select(day).distinct().collect()}
+    known = day.isin(sorted(days - {None}))
+    return known | day.isNull() if None in days else known
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

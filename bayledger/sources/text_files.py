@@ -13,6 +13,9 @@ from bayledger.operators.joins import join_dimension
 from bayledger.operators.numbering import number_rows
 from bayledger.sources.scratch import materialize
 
+# What Spark writes in a folder's name in place of an empty text.
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -22,7 +25,11 @@ def delivery_name(uri: Column) -> Column:
     """The name of the delivery that the file at this URI is, or is a part of."""
     path = _unescape(uri)
     folder_name = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(folder_name != "", _unescape(folder_name)).otherwise(F.substring_index(path, "/", -1))
+    return (
+        F.when(folder_name == EMPTY_NAME, "")
+        .when(folder_name != "", _unescape(folder_name))
+        .otherwise(F.substring_index(path, "/", -1))
+    )
 
 
 def with_origin(text: DataFrame) -> DataFrame:

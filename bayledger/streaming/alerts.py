@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import HOUR, SECOND, floor_to, from_micros, in_micros, to_micros
+from bayledger.functions.times import DAY, HOUR, SECOND, floor_to, from_micros, in_micros, to_micros
 from bayledger.reports.occupancy import count_events
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import KeyedTable
@@ -14,6 +14,18 @@ from bayledger.star.lookup import SECTION
 from bayledger.star.readings import MAX_DELAY, arrival_delay
 from bayledger.streaming.job import DEFAULT_DISORDER, SettlingJob, StreamJob
 
+# From the year 1 to 1970.
+_ERA = 719_162 * DAY
+
+
+def _to_watermark_clock(time: Column) -> Column:
+    """A watermark needs a zoned timestamp after 1970, so the wall clock is taken as UTC and moved on by whole days."""
+    return F.timestamp_micros(to_micros(time) + _ERA)
+
+
+def _from_watermark_clock(clock: str) -> Column:
+    return from_micros(F.unix_micros(clock) - _ERA)
+
 
 class HighOccupancyAlerts(StreamJob):
     """Sections whose timely events in a sliding four hours are mostly occupied.
@@ -47,8 +59,7 @@ class HighOccupancyAlerts(StreamJob):
             derive_facts(events)
             .observe("fast_clocks", F.count_if(too_fast).alias("events"))
             .where(F.col(SECTION).isNotNull() & (arrival_delay() <= MAX_DELAY) & ~too_fast)
-            # A watermark needs a zoned timestamp, so the wall clock is taken as UTC here and read back as such.
-            .withColumn("clock", F.timestamp_micros(to_micros(F.col("event_timestamp"))))
+            .withColumn("clock", _to_watermark_clock(F.col("event_timestamp")))
             .withWatermark("clock", f"{self.watermark_delay // SECOND + 1} seconds")
         )
         return count_events(timely, SECTION, F.window("clock", self.WINDOW, self.SLIDE))
@@ -56,8 +67,8 @@ class HighOccupancyAlerts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         judged = batch.where(F.col("total_events") >= self.MIN_EVENTS).withColumns(
             {
-                "window_start": from_micros(F.unix_micros("window.start")),
-                "window_end": from_micros(F.unix_micros("window.end")),
+                "window_start": _from_watermark_clock("window.start"),
+                "window_end": _from_watermark_clock("window.end"),
                 "raised": F.col("occupied_events") * 100 >= F.col("total_events") * self.MIN_OCCUPIED_PCT,
             }
         )

@@ -89,6 +89,12 @@ def _events(rng: random.Random) -> list[dict]:
         arrival = {"received_at": copied_at + timedelta(minutes=50 * copy)}
         rows.append(_message(rng, 417, "A", copied_at, copy % 3 > 0) | arrival)
     rows.sort(key=lambda row: row["received_at"] + timedelta(days=_mostly(rng, [0], [-2, 1])))
+    # Times that trip up conversions: a day that the change of calendar skipped, and arrivals before 1970.
+    for row in rows[::300]:
+        row["event_timestamp"] = datetime(1582, 10, 10)
+    long_ago = dict.fromkeys(("event_timestamp", "received_at"), datetime(1969, 12, 31, 10))
+    for row in rows[1:5]:
+        row.update(long_ago, parking_lot_section="A", occupancy_status="Occupied")
     return _numbered(rng, rows)
 
 
@@ -133,7 +139,8 @@ def _csv_field(rng: random.Random, value: object) -> str:
 def _csv_files(rng: random.Random, rows: list[dict], names: dict[str, str]) -> list[dict]:
     """Files with names that need escaping, headers of their own and gaps in their line numbers."""
     file_names = ["b.csv", "B 1+1=2%.csv", "_é[1]*.csv", "a/b:c.csv", "007"]
-    table = [{"file_name": "header only.csv", "line_no": 1, "line_text": ",".join(names.values())}]
+    only_a_header = {"line_no": 1, "line_text": ",".join(names.values())}
+    table = [only_a_header | {"file_name": file_name} for file_name in ("header only.csv", "")]
     for number, file_name in enumerate(file_names):
         columns = rng.sample([*names, "note"], len(names) + 1 - (number == 2))
         header = ",".join(names.get(column, column) for column in columns)

@@ -155,11 +155,12 @@ def test_overlap_levels_count_the_covering_spans(spark, spans):
     assert sum((end - start) * level for start, end, level in stretches) == sum(end - start for start, end in spans)
 
 
+@pytest.mark.parametrize("hot_above", [0, 1 / 3, 1], ids=["all hot", "some hot", "none hot"])
 @examples
 @given(st.lists(st.tuples(st.none() | KEYS, LONGS | st.integers(10**9, 10**9 + 5)), min_size=40))
-def test_quantiles_are_exact(spark, rows):
-    numbered = frame(spark, longs("id", "key", "value"), [(n, *row) for n, row in enumerate(rows)])
-    result = exact_quantiles(numbered, ["key"], "value", {"p50": 50, "p99": 99}, spread_by="id")
+def test_quantiles_are_exact(spark, configure, hot_above, rows):
+    configure(HOT_KEY_ROWS, str(int(len(rows) * hot_above)))
+    result = exact_quantiles(frame(spark, longs("key", "value"), rows), ["key"], "value", {"p50": 50, "p99": 99})
     groups = {key: sorted(value for k, value in rows if k == key) for key, _ in rows}
     expected = {(key, *(v[ceil(len(v) * p / 100) - 1] for p in (50, 99))) for key, v in groups.items()}
     assert set(tuples(result)) == expected
