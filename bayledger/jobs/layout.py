@@ -12,7 +12,7 @@ from bayledger.operators.joins import join_dimension
 from bayledger.schemas import FACT_OCCUPANCY
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import Table, on_dates_of
-from bayledger.star.lookup import SECTION, section_zones
+from bayledger.star.lookup import SECTION, require_unique_sections, section_zones
 
 _LAYOUT = ("event_date", "zone_id", "peak_hour_flag", "occupancy_status", "event_timestamp", "id")
 
@@ -52,6 +52,7 @@ def backfill_missing_zones(table: Table, lookup: DataFrame, dim: DataFrame) -> D
 
     Only the dates on which something is repaired are written again.
     """
+    require_unique_sections(lookup)
     sections = materialize(section_zones(lookup, dim).select(SECTION, F.col("zone_id").alias("found_id"), "zone_name"))
     facts = join_dimension(table.read(), sections, SECTION, "id", "left")
     gains_zone = F.col("zone_id").isNull() & F.col("found_id").isNotNull()

@@ -24,6 +24,8 @@ LINE_ORIGIN = {"file_name": "string", "line_no": "bigint", "raw_line": "string"}
 
 # A field and the comma after it. Possessive quantifiers keep long quoted fields off the regex engine's stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A whole line of such fields, in which each one that opens a quote also ends by closing it.
+_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+\z'
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,10 @@ def _split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
+def _has_broken_quotes(line: Column) -> Column:
+    return line.contains('"') & ~F.concat(line, F.lit(",")).rlike(_WELL_QUOTED)
+
+
 def _parse_header(layout: CsvLayout, first_line: Column) -> Column:
     """A header's ``text``, its ``width`` and the ``index`` of each declared column, -1 for an absent one."""
     text = _without_byte_order_mark(first_line)
@@ -114,9 +120,11 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One typed row per line from ``read_lines`` that is neither empty nor a header.
 
     ``problem`` is ``too_wide`` for a line with more fields than its header, whose values cannot be trusted and
-    are all null, or ``bad_value`` if some value could not be converted and is null for that reason.
+    are all null, or ``bad_value`` if some value could not be converted and is null for that reason. A quote that is
+    left open, as by a line break inside a value, is a bad value too.
     """
-    problem = F.when(F.col("too_wide"), "too_wide").when(reduce(or_, _unconvertible(layout).values()), "bad_value")
+    bad_value = reduce(or_, _unconvertible(layout).values(), _has_broken_quotes(F.col("line_text")))
+    problem = F.when(F.col("too_wide"), "too_wide").when(bad_value, "bad_value")
     return (
         _convert(lines, layout)
         .where("is_record")

@@ -16,7 +16,7 @@ from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import BatchTable, KeyedTable, on_dates_of
 from bayledger.star import quality
 from bayledger.star.facts import derive_facts
-from bayledger.star.lookup import SECTION, ZONE, attach_zones, section_zones, sum_by_zone
+from bayledger.star.lookup import SECTION, ZONE, attach_zones, require_unique_sections, section_zones, sum_by_zone
 from bayledger.star.readings import MAX_DELAY, arrival_delay, is_reading
 from bayledger.streaming.ingest import unseen_reports
 from bayledger.streaming.job import StreamJob
@@ -26,6 +26,7 @@ _COUNTS = {"total_events": "bigint", "occupied_events": "bigint"}
 
 def _fixed_zones(lookup: DataFrame, zones: DataFrame) -> DataFrame:
     """Each section's zone, worked out once for all batches of a run."""
+    require_unique_sections(lookup)
     return materialize(section_zones(lookup, zones).select(SECTION, *ZONE))
 
 

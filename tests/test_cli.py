@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 
 from bayledger.cli import main
+from bayledger.plans import sql
 from bayledger.plans.catalog import QUERIES
 from bayledger.schemas import ZONE_RELEASES
 from bayledger.sources.jdbc import in_process_database
 from tests import rows
-from tests.comparison import tuples
+from tests.comparison import assert_same_table, run_sql, tuples
 
 FILES = {
     "zones.csv": "community_name_en,park_spaces_count\nUnknown,1\nNorth,10\nSouth,20\n",
@@ -70,6 +71,9 @@ def test_streams_releases_and_a_database_copy_build_on_a_loaded_warehouse(spark,
     rows.frame(spark, ZONE_RELEASES, [listed]).write.parquet(f"{tmp_path}/lists")
     assert run("releases", f"--lists={tmp_path}/lists", out) == 0
     assert result("zones", "zone_id", "zone_name") == [(1, "NORTH"), (2, "SOUTH"), (3, "EAST")]
+    (tmp_path / "mended.csv").write_text(FILES["lookup.csv"] + "EAST,Z\n")
+    assert run("arrange") == run("backfill", f"--lookup={tmp_path}/mended.csv", out) == 0
+    assert result("repaired", "id", "zone_id") == [(3, 3)]
 
     with in_process_database(spark) as database:
         assert run("copy", f"--url={database.url}") == 0
@@ -77,6 +81,13 @@ def test_streams_releases_and_a_database_copy_build_on_a_loaded_warehouse(spark,
     assert result("kpi") == [(1, 0, 1, 0.0, None, 0)]
 
 
+def test_landed_tables_are_loaded_and_reported_on(spark, run, small_dir, tmp_path):
+    assert run("load-tables", f"--data={small_dir}") == 0
+    assert run("report", "zone_occupancy", "peak_comparison", f"--out={tmp_path}/out") == 0
+    report = spark.read.parquet(f"{tmp_path}/out/zone_occupancy")
+    assert_same_table(report.toArrow(), run_sql(sql.statement("etl_full_refresh"), small_dir))
+
+
 def test_resends_are_matched_and_merged(spark, tmp_path):
     events, resends, out = f"{tmp_path}/events", f"{tmp_path}/resends", f"--out={tmp_path}/out"
     rows.events(spark, {}, {}).write.parquet(events)

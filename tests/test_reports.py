@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bayledger.plans.catalog import QUERIES
 from bayledger.reports import dashboard, occupancy, sensors, usage
+from bayledger.reports.catalog import REPORTS
+from bayledger.sources.scratch import materialize
 from bayledger.star.facts import build_fact_occupancy, derive_facts
 from bayledger.star.zones import build_dim_zones
 from tests import rows
@@ -100,16 +102,12 @@ def test_the_same_gap_is_an_outage_for_a_busy_section_and_not_for_a_quiet_one(sp
     assert tuples(sensors.section_outages(derive_facts(events))) == [outage]
 
 
-@pytest.mark.parametrize(
-    "report",
-    [
-        occupancy.occupancy_subtotals,
-        dashboard.zone_options,
-        usage.zone_availability,
-        usage.zone_turnover,
-        usage.zone_peak_demand,
-    ],
-)
-def test_reports_take_keyed_facts_as_well_as_raw_events(awkward, report):
-    keyed = build_fact_occupancy(awkward.events, awkward.lookup, awkward.dim)
-    assert_same_rows(report(keyed, awkward.dim), report(awkward.facts, awkward.zones))
+@pytest.fixture(scope="module")
+def keyed(awkward):
+    dim = materialize(awkward.dim)
+    return materialize(build_fact_occupancy(awkward.events, awkward.lookup, dim)), dim
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_take_keyed_facts_as_well_as_raw_events(awkward, keyed, name):
+    assert_same_rows(REPORTS[name](*keyed), REPORTS[name](awkward.facts, awkward.zones))

@@ -37,6 +37,12 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_quote_that_is_left_open_is_a_problem_but_one_inside_a_field_is_not(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Parking_Spot_ID,Vehicle_Type\n1,"two\nlines"\n2,20" wheels\n3,"Van"x\n')
+    events = read_events_csv(spark, str(tmp_path)).orderBy("line_no")
+    assert [problem for (problem,) in tuples(events, "problem")] == ["bad_value", "bad_value", None, "bad_value"]
+
+
 def test_line_numbers_hold_when_a_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     for name, lines in (("a.csv", 3000), ("b.csv", 700)):
