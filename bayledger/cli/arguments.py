@@ -4,6 +4,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from bayledger.cli import commands
+from bayledger.jobs.resumable import DEFAULT_CHUNKS
 from bayledger.plans.catalog import QUERIES
 from bayledger.reports.catalog import REPORTS
 from bayledger.reports.dashboard import ALL_STATUSES, STATUS_FILTERS
@@ -42,6 +43,7 @@ def _add_landed_load(command: ArgumentParser) -> None:
     kind.add_argument("--gated", action="store_true", help="hold back each delivery in which a check finds anything")
     kind.add_argument("--reviewed", action="store_true", help="leave previews and reports beside the tables")
     kind.add_argument("--load-id", help="load in chunks under this name; the same command resumes after a stop")
+    command.add_argument("--chunks", type=int, default=DEFAULT_CHUNKS, help="number of chunks for --load-id")
 
 
 def _add_stream(command: ArgumentParser) -> None:

@@ -69,7 +69,7 @@ def run_load_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame
     if args.reviewed:
         reviewed_load(warehouse, *sources)
     elif args.load_id:
-        resumable_load(warehouse, *sources, args.load_id)
+        resumable_load(warehouse, *sources, args.load_id, args.chunks)
     else:
         load.full_refresh(warehouse, *sources, args.strict)
     return _account_of_load(warehouse)

@@ -12,6 +12,13 @@ from bayledger.sources.warehouse import Warehouse
 FIRST_APPEND_BATCH = 1_000_000
 
 
+def _require_unique_names(deliveries: DataFrame) -> None:
+    """The ledger goes by name, so the second of two files of one name would pass for loaded."""
+    repeated = deliveries.groupBy("file_name").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"the landing folder holds more than one file named {repeated.file_name!r}")
+
+
 def append_new_files(
     warehouse: Warehouse,
     landing_folder: str,
@@ -24,10 +31,12 @@ def append_new_files(
     A batch's ledger rows are written last. If a run dies before that, the next one takes the same batch number
     and overwrites what was left.
     """
+    deliveries = list_deliveries(warehouse.spark, landing_folder)
+    _require_unique_names(deliveries)
     edition = warehouse.current()
     ledger, loaded = file_ledger(edition), 0
     while True:
-        unknown = list_deliveries(warehouse.spark, landing_folder).join(ledger.read(), "file_name", "left_anti")
+        unknown = deliveries.join(ledger.read(), "file_name", "left_anti")
         next_files = materialize(unknown.orderBy("file_name").limit(files_per_batch))
         paths = [row.path for row in next_files.select("path").collect()]
         if paths:

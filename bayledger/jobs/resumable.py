@@ -17,6 +17,7 @@ from bayledger.sources.warehouse import Edition, Warehouse
 
 log = logging.getLogger(__name__)
 
+DEFAULT_CHUNKS = 16
 PROGRESS = {"edition": "int", "cuts": "array<bigint>", "chunks_done": "int", "complete": "boolean"}
 
 
@@ -36,7 +37,7 @@ def resumable_load(
     raw_zones: DataFrame,
     lookup: DataFrame,
     load_id: str,
-    chunks: int = 16,
+    chunks: int = DEFAULT_CHUNKS,
     max_chunks: int | None = None,
 ) -> bool:
     """Start or continue the load named ``load_id``, and return whether it is complete and published.

@@ -32,6 +32,11 @@ def delivery_name(uri: Column) -> Column:
     )
 
 
+def _delivery_path(path: Column) -> Column:
+    """The path of a plain file, or of the folder that it is a part of."""
+    return F.regexp_replace(path, "(/file_name=[^/]+)/[^/]+$", "$1")
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Keep the file and split of each line of a batch or streaming text source."""
     return text.select(
@@ -50,7 +55,7 @@ def number_lines(text: DataFrame, parse_header: Callable[[Column], Column]) -> D
     """
     lines = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     lines = lines.select(F.struct("uri", "split_start").alias("split"), "place", "line_text")
-    in_file = Window.partitionBy("file_name").orderBy("split")
+    in_file = Window.partitionBy("delivery").orderBy("split")
     overall = Window.orderBy("file_name", "split")
     splits = (
         lines.groupBy("split")
@@ -59,7 +64,7 @@ def number_lines(text: DataFrame, parse_header: Callable[[Column], Column]) -> D
             F.max("place").alias("last_place"),
             F.min_by("line_text", "place").alias("first_line"),
         )
-        .withColumn("file_name", delivery_name(F.col("split.uri")))
+        .withColumns({"file_name": delivery_name(F.col("split.uri")), "delivery": _delivery_path(F.col("split.uri"))})
         .withColumn("first_line", F.first("first_line").over(in_file))
         .select(
             "split",
@@ -79,7 +84,7 @@ def number_lines(text: DataFrame, parse_header: Callable[[Column], Column]) -> D
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``with_origin`` lines of the UTF-8 files at or below the given paths. File names must be unique."""
+    """The ``with_origin`` lines of the UTF-8 files at or below the given paths."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     return with_origin(spark.read.text(paths, recursiveFileLookup=True))
 
@@ -87,8 +92,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``path`` of every non-empty delivery below a folder, without reading any of them."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    whole_delivery = F.regexp_replace("path", "(/file_name=[^/]+)/[^/]+$", "$1")
-    without_wildcards = F.regexp_replace(whole_delivery, r"([*?\[\]{}\\])", r"\\$1")
+    without_wildcards = F.regexp_replace(_delivery_path(F.col("path")), r"([*?\[\]{}\\])", r"\\$1")
     name = delivery_name(F.col("_metadata.file_path"))
     return listing.select(name.alias("file_name"), without_wildcards.alias("path")).distinct()
 

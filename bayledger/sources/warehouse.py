@@ -114,14 +114,14 @@ class Warehouse:
     def publish(self, edition: Edition) -> None:
         """Put a finished edition in place of the zones and then the facts, unless a later one is published already."""
         files.make_folder(self.spark, f"{edition.folder}/{_PUBLISHED}")
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Point the catalog's tables at the current edition as it is now, also after another application's load."""
         folder = self.current().folder
         for name in _STAR:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(f'{folder}/{name}')}")
 
-    def refresh(self) -> None:
-        """Have this session notice facts that were appended to the current edition."""
-        self.spark.catalog.refreshTable(self.qualified(FACTS))
-
     def reset(self) -> None:
         """Drop the facts, then the zones, and create both anew and empty."""
         for name in reversed(_STAR):

@@ -81,8 +81,15 @@ def test_streams_releases_and_a_database_copy_build_on_a_loaded_warehouse(spark,
     assert result("kpi") == [(1, 0, 1, 0.0, None, 0)]
 
 
-def test_landed_tables_are_loaded_and_reported_on(spark, run, small_dir, tmp_path):
-    assert run("load-tables", f"--data={small_dir}") == 0
+def test_a_gated_load_tells_what_became_of_each_delivery(spark, run, small_dir, tmp_path):
+    assert run("load-tables", f"--data={small_dir}", "--gated", f"--out={tmp_path}/out") == 0
+    report = spark.read.parquet(f"{tmp_path}/out/deliveries")
+    assert_same_table(report.toArrow(), run_sql(sql.statement("etl_gated_deliveries"), small_dir))
+
+
+@pytest.mark.parametrize("options", ["", "--reviewed", "--load-id=march --chunks=2"])
+def test_landed_tables_are_loaded_and_reported_on(spark, run, small_dir, tmp_path, options):
+    assert run("load-tables", f"--data={small_dir}", *options.split()) == 0
     assert run("report", "zone_occupancy", "peak_comparison", f"--out={tmp_path}/out") == 0
     report = spark.read.parquet(f"{tmp_path}/out/zone_occupancy")
     assert_same_table(report.toArrow(), run_sql(sql.statement("etl_full_refresh"), small_dir))

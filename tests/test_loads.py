@@ -92,10 +92,13 @@ def test_a_reload_that_dies_leaves_the_published_tables_in_force(spark, warehous
         assert load.load_verdict(opened.current()).read().first().passed
 
 
-def test_a_sound_offer_replaces_both_tables(warehouse, loaded):
+def test_a_sound_offer_replaces_both_tables(spark, warehouse, loaded):
+    onlooker = Warehouse(spark, warehouse.root, "opened_before_offer")
     load.reload_or_refuse(warehouse, loaded.zones(), loaded.facts())
-    assert_same_rows(warehouse.zones(), loaded.zones())
-    assert_same_rows(warehouse.facts(), loaded.facts())
+    onlooker.refresh()
+    for opened in (warehouse, onlooker):
+        assert_same_rows(opened.zones(), loaded.zones())
+        assert_same_rows(opened.facts(), loaded.facts())
 
 
 def test_one_bad_row_holds_its_whole_delivery(spark, warehouse):
@@ -169,6 +172,14 @@ def test_ids_continue_past_a_batch_that_loaded_nothing(spark, warehouse, tmp_pat
     assert sorted(tuples(warehouse.facts(), "id", "spot_id")) == [(1, 7), (2, 9)]
 
 
+def test_an_append_refuses_two_files_of_one_name(spark, warehouse, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        (tmp_path / "landing" / day / "readings.csv").write_text("Timestamp\n")
+    with pytest.raises(ValueError, match="readings.csv"):
+        append_new_files(warehouse, str(tmp_path / "landing"), rows.lookup(spark))
+
+
 def test_exports_replace_their_own_files_and_no_others(loaded, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     first = sorted(tuples(export.export_all(loaded, str(tmp_path))))

@@ -37,6 +37,15 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_files_of_one_name_in_different_folders_keep_their_own_headers(spark, tmp_path):
+    texts = {"monday": "Parking_Spot_ID,Parking_Duration\n1,30", "tuesday": "Parking_Duration,Parking_Spot_ID\n60,2"}
+    for folder, text in texts.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "readings.csv").write_text(text)
+    events = read_events_csv(spark, str(tmp_path)).orderBy("src_order")
+    assert tuples(events, "line_no", "parking_spot_id", "parking_duration") == [(2, 1, 30), (2, 2, 60)]
+
+
 def test_a_quote_that_is_left_open_is_a_problem_but_one_inside_a_field_is_not(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Parking_Spot_ID,Vehicle_Type\n1,"two\nlines"\n2,20" wheels\n3,"Van"x\n')
     events = read_events_csv(spark, str(tmp_path)).orderBy("line_no")
