@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger import settings
-from bayledger.operators.skew import find_hot_keys
+from bayledger.operators.skew import find_hot_keys, with_salts
 from bayledger.sources.scratch import materialize
 
 
@@ -53,14 +53,18 @@ def join_groups(
     spread_by: str,
     how: str = "inner",
     counted_in: DataFrame | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """``join_null_safe`` to a stored table of groups, which may be too many to copy. Only the hot ones are salted.
+    """``join_null_safe`` to a stored table of groups. A hot group gets salts in proportion to its rows.
 
-    They are found by counting the rows, or ``counted_in`` if that has the same keys and is cheaper to compute.
+    Hot groups are found by counting the rows, or ``counted_in`` if that has the same keys and is cheaper to compute.
+    Each of its rows counts as ``weight``, so a table of groups that knows their sizes can stand in for the rows.
     """
     if fits_broadcast(groups):
         return join_null_safe(rows, F.broadcast(groups), keys, how)
     group = F.xxhash64(*keys)
-    hot = find_hot_keys(rows if counted_in is None else counted_in, group)
-    salts = F.when(group.isin(list(hot)), settings.shuffle_partitions(rows.sparkSession)).otherwise(1)
-    return join_null_safe(*_salted(rows, groups, spread_by, salts), [*keys, "_salt"], how).drop("_salt")
+    hot = find_hot_keys(rows if counted_in is None else counted_in, group, weight)
+    if not hot:
+        return join_null_safe(rows, groups, keys, how)
+    sides = _salted(*(with_salts(side, group, hot, "_salts") for side in (rows, groups)), spread_by, F.col("_salts"))
+    return join_null_safe(*(side.drop("_salts") for side in sides), [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.operators.joins import join_null_safe
-from bayledger.operators.skew import find_hot_keys
+from bayledger.operators.skew import find_hot_keys, split_hot
 from bayledger.sources.scratch import materialize
 
 # A unique 64-bit order cut at these widths leaves no window with more than 2**25 rows, whatever its gaps.
@@ -74,8 +74,8 @@ def with_earlier_maximum(rows: DataFrame, value: str, order: str, name: str, key
     hot_keys = find_hot_keys(rows, key)
     if not hot_keys:
         return fold(rows, ())
-    hot = F.col(key).isin(list(hot_keys))
-    return fold(rows.where(~hot), ()).unionByName(fold(rows.where(hot), ORDER_BITS))
+    ordinary, hot = split_hot(rows, F.col(key), hot_keys)
+    return fold(ordinary, ()).unionByName(fold(hot, ORDER_BITS))
 
 
 def store_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

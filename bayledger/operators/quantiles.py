@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.rounding import whole_quotient
 from bayledger.operators.joins import join_null_safe
-from bayledger.operators.skew import find_hot_keys
+from bayledger.operators.skew import find_hot_keys, split_hot
 
 # Each bucket spans 0.1% of its values' size, so the 64-bit integers fall into fewer than 90,000 buckets.
 _BUCKETS_PER_E_FOLD = 1000
@@ -66,6 +66,5 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     hot_groups = find_hot_keys(rows, group)
     if not hot_groups:
         return _by_sorting(rows, keys, value, percents)
-    hot = group.isin(list(hot_groups))
-    ordinary = _by_sorting(rows.where(~hot), keys, value, percents)
-    return ordinary.unionByName(_by_histogram(rows.where(hot), keys, value, percents))
+    ordinary, hot = split_hot(rows, group, hot_groups)
+    return _by_sorting(ordinary, keys, value, percents).unionByName(_by_histogram(hot, keys, value, percents))

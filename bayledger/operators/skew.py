@@ -1,26 +1,53 @@
 """Keys that have too many rows for one task: finding them, and aggregating over them without gathering them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger import settings
+from bayledger.operators.literals import literal_table
 
 # A key is hot once it would fill more than this share of an average shuffle partition.
 _PARTITION_SHARE = 0.25
 
 
-def find_hot_keys(rows: DataFrame, key: Column | str) -> dict[int, int]:
-    """The hot values of a non-null integer key, each with its number of rows.
+class Load(NamedTuple):
+    """How many rows a hot key has, and over how many tasks they must be spread so that none gets a hot share."""
+
+    rows: int
+    salts: int
+
+
+def find_hot_keys(rows: DataFrame, key: Column | str, weight: Column | None = None) -> dict[int, Load]:
+    """The hot values of a non-null integer key. Each row stands for ``weight`` rows, or else for one.
 
     This takes a narrow scan that counts on the map side. By their definition there are at most four hot keys
     per shuffle partition, whatever the size of the data.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
-    return dict(counts.where(F.col("count") > F.greatest(fair_share, F.lit(settings.hot_key_rows(spark)))).collect())
+    counts = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight)).toDF("key", "rows")
+    fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
+    salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(settings.hot_key_rows(spark))))
+    hot = counts.withColumn("salts", salts).where(F.col("salts") > 1)
+    return {found.key: Load(found.rows, found.salts) for found in hot.collect()}
+
+
+def split_hot(rows: DataFrame, key: Column, hot: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the keys that ``find_hot_keys`` gave."""
+    keys = literal_table(rows.sparkSession, ([value] for value in hot), "_hot_key")
+    is_listed = key == F.col("_hot_key")
+    return rows.join(keys, is_listed, "left_anti"), rows.join(keys, is_listed, "left_semi")
+
+
+def with_salts(rows: DataFrame, key: Column, hot: Mapping[int, Load], name: str) -> DataFrame:
+    """Add column ``name``: the number of salts of the row's key, which is 1 unless the key is hot."""
+    if not hot:
+        return rows.withColumn(name, F.lit(1))
+    salts = literal_table(rows.sparkSession, ((value, load.salts) for value, load in hot.items()), "_hot_key", name)
+    listed = rows.join(salts, key == F.col("_hot_key"), "left")
+    return listed.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hot_key")
 
 
 def with_group_aggregates(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.times import HOUR, MINUTE, floor_to
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.skew import find_hot_keys
+from bayledger.operators.skew import find_hot_keys, split_hot
 
 # Hot keys are sliced by the hour. Beyond this many rows, which might all lie in one hour, it is by the minute.
 _MAX_ROWS_FOR_HOURS = 10_000_000
@@ -21,7 +21,7 @@ _MAX_ROWS_FOR_HOURS = 10_000_000
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with a non-null ``key`` and ``start``, and the condition that picks the hot keys, if there are any.
+    """Rows with a non-null ``key`` and ``start``, and their hot keys, or None to treat all as hot.
 
     Of rows with the same key and start, only the one with the least ``first_by`` counts. Without that column,
     starts must be unique within a key.
@@ -29,18 +29,16 @@ class Timeline:
 
     rows: DataFrame
     key: str
-    hot: Column | None
+    hot: list[int] | None
     first_by: str | None = None
     slice_length: int = HOUR
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, first_by: str | None = None) -> "Timeline":
         """Find the hot keys by counting the rows."""
-        sizes = find_hot_keys(rows, key)
-        if not sizes:
-            return cls(rows, key, None, first_by)
-        slice_length = HOUR if max(sizes.values()) <= _MAX_ROWS_FOR_HOURS else MINUTE
-        return cls(rows, key, F.col(key).isin(list(sizes)), first_by, slice_length)
+        loads = find_hot_keys(rows, key)
+        fits_hours = all(load.rows <= _MAX_ROWS_FOR_HOURS for load in loads.values())
+        return cls(rows, key, list(loads), first_by, HOUR if fits_hours else MINUTE)
 
     def until_next(self) -> DataFrame:
         """Add ``end``: the ``start`` of the key's next row, null for its last."""
@@ -64,19 +62,19 @@ class Timeline:
 
     def _apply(self, step: Callable[[DataFrame, WindowSpec], DataFrame], rows: DataFrame) -> DataFrame:
         """Run a windowed step, which must accept its own output, along the whole of each key's time line."""
-        if self.hot is None:
+        if self.hot == []:
             in_key = Window.partitionBy(self.key).orderBy("start")
             return step(self._without_repeats(rows, in_key), in_key)
 
         # Results inside a slice stay in that slice's lane. All other rows of a key share its null lane.
         in_lane = Window.partitionBy(self.key, "_lane").orderBy("start")
-        crowded = rows.where(self.hot)
+        ordinary, crowded = split_hot(rows, F.col(self.key), self.hot) if self.hot else (rows.limit(0), rows)
         if self.first_by:
             crowded = first_per_key(crowded, [self.key, "start"], [self.first_by])
         pieces = step(crowded.withColumn("_lane", floor_to(F.col("start"), self.slice_length)), in_lane)
         inside = F.lag("start").over(in_lane).isNotNull() & F.lead("start").over(in_lane).isNotNull()
         lanes = pieces.withColumn("_lane", F.when(inside, F.col("_lane")))
-        lanes = lanes.unionByName(rows.where(~self.hot), allowMissingColumns=True)
+        lanes = lanes.unionByName(ordinary, allowMissingColumns=True)
         return step(self._without_repeats(lanes, in_lane), in_lane).drop("_lane")
 
     def _without_repeats(self, rows: DataFrame, window: WindowSpec) -> DataFrame:

@@ -43,12 +43,12 @@ def longs(*names):
 
 def both_routes(rows, first_by=None):
     """A time line on which key 0 is handled as a hot key, hour by hour, and key 1 as an ordinary one."""
-    return Timeline(rows, "key", F.col("key") == 0, first_by)
+    return Timeline(rows, "key", [0], first_by)
 
 
 def test_only_keys_that_would_crowd_a_task_are_hot(spark):
     rows = spark.range(9000).selectExpr("CASE WHEN id < 3000 THEN -1 WHEN id < 3200 THEN -2 ELSE id END AS key")
-    assert find_hot_keys(rows, "key") == {-1: 3000}
+    assert {key: load.rows for key, load in find_hot_keys(rows, "key").items()} == {-1: 3000}
     assert find_hot_keys(rows.where("key = -1").limit(100), "key") == find_hot_keys(rows.limit(0), "key") == {}
 
 
