@@ -20,7 +20,7 @@ class ChainModel:
     def decode(self, features: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The best labelling of each chain by the Viterbi algorithm. Chains lie between consecutive ``edges``."""
         scores = (features * self.weights).sum(axis=1).tolist()
-        (stay_0, enter_1), (enter_0, stay_1) = self.transitions
+        (stay_0, enter_1), (enter_0, stay_1) = np.array(self.transitions).tolist()
         labels = [False] * len(scores)
         for start, stop in pairwise(edges.tolist()):
             if start == stop:

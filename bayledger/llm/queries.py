@@ -88,7 +88,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages, archive = read_table(spark, folder, "pages"), WebArchive(spark, scratch_folder(spark, "archive"))
     archive.write(pages)
     records = archive.records(archive.captures(pages))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
