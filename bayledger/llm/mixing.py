@@ -15,11 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.functions.rounding import whole_quotient
 from bayledger.llm.corpus import spare_name
 from bayledger.llm.ranks import rank_within
 from bayledger.operators.literals import literal_table
 
 MAX_PERIOD = 100_000
+_MIN_PARTS = 10
 # In a table of weights, stands for all sources that it does not name, and for documents without a source.
 OTHER_SOURCES = None
 
@@ -41,26 +43,49 @@ def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
 
 
 def temperature_weights(
-    docs: DataFrame, temperature: float = 2.0, parts: int = 1000, named_sources: int = 256
+    docs: DataFrame, temperature: float = 2.0, used_share: float = 0.8, parts: int = 2000
 ) -> dict[str | None, int]:
-    """Weights that lift small sources: about ``parts`` in all, in proportion to ``documents ** (1 / temperature)``.
+    """Weights of about ``parts`` in all for a mix of ``used_share`` of the documents that lifts small sources.
 
-    The ``named_sources`` largest sources get a weight each. Any others are mixed as one, ``OTHER_SOURCES``.
+    Sources weigh as ``documents ** (1 / temperature)``, except that none is asked for more than it has. Those too
+    small for ten parts are mixed as one, ``OTHER_SOURCES``, which also bounds how many are collected.
     """
+    total = docs.count()
     named = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    sizes = dict(named.orderBy(F.desc("count"), "source").limit(named_sources).collect())
-    if others := docs.count() - sum(sizes.values()):
+    sizes = dict(named.where(F.col("count") * parts >= _MIN_PARTS * total).collect())
+    if others := total - sum(sizes.values()):
         sizes[OTHER_SOURCES] = others
-    tempered = {source: size ** (1 / temperature) for source, size in sizes.items()}
-    return {source: max(1, round(parts * size / sum(tempered.values()))) for source, size in tempered.items()}
+    budget, pull, weights = used_share * total, math.fsum(size ** (1 / temperature) for size in sizes.values()), {}
+    for source, size in sorted(sizes.items(), key=lambda item: (item[1], item[0] or "")):
+        taken = min(size, budget * size ** (1 / temperature) / pull)
+        weights[source] = max(1, round(parts * taken / (used_share * total)))
+        budget, pull = budget - taken, pull - size ** (1 / temperature)
+    return weights
+
+
+def _horizon(blocks: Sequence[int], parts: Sequence[int], slot_of: Mapping[tuple[int, int], int], slack: float) -> int:
+    """The slot by which sources with more than ``slack`` of the weight have run out of blocks."""
+    period, missing = len(slot_of), 0
+    first_empty_slots = (
+        (count // part * period + slot_of[source, count % part], part)
+        for source, (count, part) in enumerate(zip(blocks, parts, strict=True))
+        if part
+    )
+    for slot, part in sorted(first_empty_slots):
+        missing += part
+        if missing > slack * period:
+            return slot
+    return 0
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, int], block_size: int = 4, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Mapping[str | None, int], block_size: int = 4, seed: int = 0, slack: float = 0.005
+) -> DataFrame:
     """Give every document its place in a stream in which each ``source`` has its share of the integer ``weights``.
 
     Adds ``block`` (of ``block_size`` documents, counted in its source), its ``release``, ``deadline`` and ``slot``, the
-    document's ``position`` in the stream, and ``on_target``. That is true until the first slot whose source has run
-    out. From there on such slots stay empty, and the other sources go on in their proportions.
+    document's ``position`` in the stream, and ``on_target``. The slots of a source that has run out stay empty, and the
+    others go on in their proportions. The stream is on target until such sources hold over ``slack`` of the weight.
 
     No row is dropped or repeated. A source without a weight, or with weight 0, gets nulls and is not on target; a
     null source belongs to ``OTHER_SOURCES``. Texts are not read. Rows with a null or repeated id each get a place.
@@ -79,18 +104,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, int], block_size:
     streams = docs.withColumn(stream, F.when(listed_at > 0, listed_at - 1).otherwise(len(names)))
     sizes = dict(streams.groupBy(stream).count().collect())
 
-    def first_empty_slot(source: int) -> int:
-        periods, last_turn = divmod(-(-sizes.get(source, 0) // block_size), parts[source])
-        return periods * period + slot_of[source, last_turn]
-
     weighted = [(source, part) for source, part in enumerate(parts) if part]
-    horizon = min((first_empty_slot(source) for source, _ in weighted), default=0)
-    block = F.call_function("div", F.col(rank), F.lit(block_size))
-    slot = F.call_function("div", block, F.col(weight)) * period + F.col(offset)
+    horizon = _horizon([-(-sizes.get(source, 0) // block_size) for source in range(len(parts))], parts, slot_of, slack)
+    block = whole_quotient(F.col(rank), F.lit(block_size))
+    slot = whole_quotient(block, F.col(weight)) * period + F.col(offset)
     schedule = {
         "block": block,
-        "release": F.call_function("div", block * period, F.col(weight)),
-        "deadline": F.call_function("div", (block + 1) * period + F.col(weight) - 1, F.col(weight)),
+        "release": whole_quotient(block * period, F.col(weight)),
+        "deadline": whole_quotient((block + 1) * period + F.col(weight) - 1, F.col(weight)),
         "slot": slot,
         "position": slot * block_size + F.col(rank) % block_size,
         "on_target": F.coalesce(slot < horizon, F.lit(False)),

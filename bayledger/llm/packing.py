@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.functions.rounding import whole_quotient
 from bayledger.llm.batches import byte_slices
 from bayledger.llm.corpus import spare_name, store, text_or_empty
 from bayledger.llm.ranks import rank_within
@@ -107,7 +108,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     place = F.col(rank) - run["first_rank"]
     is_its_run = (length == run["length"]) & (place >= 0) & (place < run["sequences"] * run["each"])
     placement = {
-        "sequence_id": run["first_sequence"] + F.call_function("div", place, run["each"]),
+        "sequence_id": run["first_sequence"] + whole_quotient(place, run["each"]),
         "offset": run["offset"] + place % run["each"] * length,
     }
     ranked = rank_within(pieces, "length", histogram, [F.col("doc_id"), F.col("piece")], rank)

@@ -52,8 +52,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every text without the lines that stood earlier in the corpus, and where those were."""
     cut = remove_repeated_units(read_table(spark, folder))
-    n_removed = F.size("removed_spans").cast("bigint").alias("n_removed")
-    return cut.select("doc_id", F.col("kept_text").alias("text"), n_removed, "removed_spans")
+    return cut.select(
+        "doc_id",
+        F.col("kept_text").alias("text"),
+        F.size("removed_spans").cast("bigint").alias("n_removed"),
+        (F.length(text_bytes()) - F.octet_length("kept_text")).cast("bigint").alias("removed_bytes"),
+        "removed_spans",
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +83,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a stream in which sources weigh as the square root of their size."""
+    """Every document's place in a stream whose target weights lift the small sources."""
     docs = read_table(spark, folder).select("doc_id", "source")
     return mixing.mix_sources(docs, mixing.temperature_weights(docs))
 

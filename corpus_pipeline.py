@@ -31,9 +31,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, in order, the longest stream in which sources weigh as the square root of their size.
+    """Keep, in order, the longest stream that has the target weights, which trim about a fifth off the largest sources.
 
-    No document is repeated, so the stream ends when the first source runs out, and the others' surplus goes.
+    No document is repeated, so the stream ends when sources run out, and the others' surplus goes.
     """
     mixed = mixing.mix_sources(docs.select(*DOCUMENT_COLUMNS), mixing.temperature_weights(docs))
     return mixed.where("on_target").orderBy("position").select(*DOCUMENT_COLUMNS)

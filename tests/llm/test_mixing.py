@@ -51,9 +51,16 @@ def test_only_the_seed_changes_the_order(spark, configure):
     assert sorted(mix_sources(docs, weights, seed=1).collect()) != first
 
 
-def test_temperature_lifts_small_sources_and_pools_the_unnamed(spark):
-    docs = corpus(spark, {"a": 900, "b": 100, "c": 60, None: 40})
-    assert temperature_weights(docs, parts=100, named_sources=2) == {"a": 60, "b": 20, None: 20}
+def test_temperature_lifts_small_sources_as_far_as_they_reach_and_pools_the_smallest(spark):
+    docs = corpus(spark, {"a": 1800, "b": 200, "c": 90, None: 110})
+    assert temperature_weights(docs, used_share=0.25, parts=200) == {"a": 120, "b": 40, None: 40}
+    assert temperature_weights(docs, used_share=10 / 11, parts=200) == {"a": 160, "b": 20, None: 20}
+
+
+def test_one_stray_document_does_not_end_the_stream(spark):
+    docs = corpus(spark, {"a": 3000, "b": 1000, "stray": 1})
+    mixed = mix_sources(docs, temperature_weights(docs, parts=400), block_size=1)
+    assert mixed.where("on_target").count() == pytest.approx(3200, rel=0.01)
 
 
 def test_the_query_places_every_document(spark, small_dir):

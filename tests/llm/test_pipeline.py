@@ -1,4 +1,3 @@
-import math
 from collections import Counter
 
 import pytest
@@ -29,7 +28,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert distinct == unique[:-1]
     sources = Counter(row.source for row in results[3])
     assert set(mixed) < set(distinct) and sources["small"] == 40
-    assert sources["big"] / sources["small"] == pytest.approx(math.sqrt(9), abs=0.4)
+    assert abs(sources["big"] / 7 - sources["small"]) <= 4, "the weights are 7 to 1, and a block is four documents"
     assert packed == mixed and all(len(row.ids) == 4 * row.length for row in results[4])
 
 

@@ -23,7 +23,7 @@ def brute_force(texts):
                 kept += line
             seen.add(words)
             offset += size
-        results.append((kept, len(spans), spans))
+        results.append((kept, len(spans), offset - len(kept.encode()), spans))
     return results
 
 
