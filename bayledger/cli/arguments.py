@@ -1,7 +1,8 @@
 """The commands' arguments and help texts."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from bayledger.cli import commands
 from bayledger.jobs.resumable import DEFAULT_CHUNKS
@@ -9,6 +10,7 @@ from bayledger.plans.catalog import QUERIES
 from bayledger.reports.catalog import REPORTS
 from bayledger.reports.dashboard import ALL_STATUSES, STATUS_FILTERS
 from bayledger.streaming.catalog import STREAMS
+from bayledger.streaming.inboxes import BATCH_BYTES
 
 
 def _add_warehouse(command: ArgumentParser, required: bool = True) -> None:
@@ -30,12 +32,22 @@ def _add_lookup(command: ArgumentParser, required: bool = True) -> None:
     command.add_argument("--lookup", required=required, help="CSV file of parking_lot_section and zone_name")
 
 
+def _add_time_formats(command: ArgumentParser) -> None:
+    formats = "a Spark datetime pattern, iso (the default) or iso-t; repeat it to have several tried in order"
+    command.add_argument("--time-pattern", action="append", help=f"format of the event times in CSV files: {formats}")
+
+
 def _add_feed(command: ArgumentParser) -> None:
     command.add_argument("--events", required=True, help="sensor CSV file, or a folder of them")
-    command.add_argument("--time-pattern", help="Spark datetime pattern of the event times, if not in ISO order")
+    _add_time_formats(command)
     _add_lookup(command)
 
 
+def _add_filters(command: ArgumentParser) -> None:
+    command.add_argument("--zone", action="append", help="a zone to include; may be repeated, and the default is all")
+    command.add_argument("--status", choices=STATUS_FILTERS, default=ALL_STATUSES)
+
+
 def _add_landed_load(command: ArgumentParser) -> None:
     command.add_argument("--data", required=True, help="folder of landed Parquet tables")
     kind = command.add_mutually_exclusive_group()
@@ -51,8 +63,8 @@ def _add_stream(command: ArgumentParser) -> None:
     command.add_argument("--inbox", action="append", required=True, help="folder to watch; a second one for resends")
     command.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")
     command.add_argument("--every", help="keep running, with a batch at an interval such as '5 minutes'")
-    command.add_argument("--max-disorder", type=float, help="minutes by which an arrival may lag behind earlier ones")
-    command.add_argument("--flush", action="store_true", help="the feed has ended: store what is being held back")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input that one micro-batch takes at most")
+    _add_time_formats(command)
     _add_warehouse(command, required=False)
     _add_lookup(command, required=False)
 
@@ -78,6 +90,8 @@ def _parser() -> ArgumentParser:
     add("append", commands.run_append, _add_warehouse, _add_feed)
     command = add("releases", commands.run_releases, _add_warehouse)
     command.add_argument("--lists", required=True, help="Parquet table of dated capacity lists")
+    command = add("archive", commands.run_archive, _add_warehouse)
+    command.add_argument("--before", type=datetime.fromisoformat, required=True, help="facts older than this time move")
     add("arrange", commands.run_arrange, _add_warehouse)
     add("backfill", commands.run_backfill, _add_warehouse, _add_lookup)
     command = add("correct", commands.run_correct)
@@ -88,12 +102,14 @@ def _parser() -> ArgumentParser:
     command = add("export", commands.run_export, _add_either_store)
     command.add_argument("--to", required=True, help="folder for the four exports")
     add("copy", commands.run_copy, _add_warehouse, _add_connection)
-    command = add("dashboard", commands.run_dashboard, _add_either_store)
-    command.add_argument("--zone", action="append", help="a zone to include; may be repeated, and the default is all")
-    command.add_argument("--status", choices=STATUS_FILTERS, default=ALL_STATUSES)
+    add("dashboard", commands.run_dashboard, _add_either_store, _add_filters)
+    command = add("facts", commands.run_facts, _add_warehouse, _add_filters)
+    command.add_argument("--since", type=datetime.fromisoformat, help="first time to include")
+    command.add_argument("--until", type=datetime.fromisoformat, help="first time to leave out")
+    command.add_argument("--peak", action=BooleanOptionalAction, help="only peak hours, or only the others")
     command = add("report", commands.run_report, _add_either_store)
     command.add_argument("names", nargs="+", choices=REPORTS)
-    command = add("sql", commands.run_sql, _add_warehouse)
+    command = add("sql", commands.run_sql, _add_either_store)
     command.add_argument("statement")
     command = add("query", commands.run_query)
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
@@ -105,7 +121,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> Namespace:
     """Parse the command line, including the rules that depend on more than one argument."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    if args.command in ("export", "dashboard", "report") and bool(args.warehouse) == bool(args.url):
+    if args.command in ("export", "dashboard", "report", "sql") and bool(args.warehouse) == bool(args.url):
         parser.error("give either --warehouse or --url")
     if args.command == "stream":
         stream = STREAMS[args.name]

@@ -2,18 +2,19 @@
 
 import json
 from argparse import Namespace
-from collections.abc import Callable, Mapping
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bayledger.functions.parsing import DEFAULT_TIME_FORMATS
 from bayledger.jobs import dimensions, export, gated, layout, load
 from bayledger.jobs.append import append_new_files
+from bayledger.jobs.archive import Archive
 from bayledger.jobs.corrections import DailySummary
 from bayledger.jobs.resumable import resumable_load
 from bayledger.jobs.review import reviewed_load
-from bayledger.jobs.views import register_views
+from bayledger.jobs.views import REPORT_VIEWS, register_views
 from bayledger.plans.catalog import QUERIES
 from bayledger.reports.catalog import REPORTS
 from bayledger.reports.dashboard import dashboard_tables
@@ -42,6 +43,10 @@ def _star_schema(spark: SparkSession, args: Namespace) -> Warehouse | Database:
     return _database(spark, args) if args.url else _warehouse(spark, args)
 
 
+def _time_formats(args: Namespace) -> Sequence[str]:
+    return args.time_pattern or DEFAULT_TIME_FORMATS
+
+
 def _account_of_load(warehouse: Warehouse) -> dict[str, DataFrame]:
     edition = warehouse.current()
     return {
@@ -55,7 +60,7 @@ def run_load(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     """Rebuild the warehouse from sensor and capacity CSV files."""
     warehouse = _warehouse(spark, args)
     lookup = read_lookup_csv(spark, args.lookup)
-    load.load_csv_folders(warehouse, args.events, args.zones, lookup, args.strict, args.time_pattern)
+    load.load_csv_folders(warehouse, args.events, args.zones, lookup, args.strict, _time_formats(args))
     return _account_of_load(warehouse)
 
 
@@ -78,39 +83,38 @@ def run_load_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame
 def run_append(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     """Add the sensor CSV files of a folder that have not been added yet."""
     warehouse = _warehouse(spark, args)
-    append_new_files(warehouse, args.events, read_lookup_csv(spark, args.lookup), args.time_pattern)
+    append_new_files(warehouse, args.events, read_lookup_csv(spark, args.lookup), _time_formats(args))
     return {"file_ledger": load.file_ledger(warehouse.current()).read()}
 
 
 def run_releases(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    """Apply later capacity lists to dated versions of the zones and to their capacity history."""
+    """Apply later capacity lists to the warehouse's zones and to their capacity history."""
     warehouse = _warehouse(spark, args)
     releases = read_parquet(spark, args.lists, ZONE_RELEASES)
-    # Zone keys start over with every full load, so their versions belong to its edition. The history goes by name.
-    versions = dimensions.dimension_versions(spark, warehouse.current().folder)
-    history = dimensions.capacity_history(spark, warehouse.root)
-    if not versions.batches():
-        dimensions.start_dimension(versions, warehouse.zones())
-    dimensions.apply_releases(versions, releases, dimensions.upsert_zones)
-    dimensions.apply_releases(history, releases, dimensions.extend_history)
-    return {"zones": versions.read_last(), "capacity_history": history.read_last()}
+    dimensions.update_published_zones(warehouse, releases)
+    # Zone keys start over with every full load, but the history goes by name and outlives it.
+    history = dimensions.CapacityHistory(spark, warehouse.root)
+    history.apply(releases)
+    return {"zones": warehouse.zones(), "capacity_history": history.read()}
+
+
+def run_archive(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    """Move old facts to the archive, and give the three main reports over all history."""
+    archive = Archive(_warehouse(spark, args))
+    archive.take_before(args.before)
+    return archive.reports()
 
 
 def run_arrange(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    """Store a copy of the facts in which filters on date, zone, peak flag and status read little."""
-    edition = _warehouse(spark, args).current()
-    arranged = layout.facts_by_date(spark, edition.folder)
-    layout.write_fact_layout(arranged, edition.fact_files.read())
-    return {"layout": layout.layout_summary(arranged)}
+    """Sort the facts across their files, so that filters on zone, peak flag and status read still less."""
+    warehouse = _warehouse(spark, args)
+    layout.arrange_facts(warehouse)
+    return {"layout": layout.layout_summary(warehouse)}
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    """Give arranged facts without a zone the one that a mended lookup or a later capacity list supplies."""
-    edition = _warehouse(spark, args).current()
-    versions = dimensions.dimension_versions(spark, edition.folder)
-    dim = versions.read_last() if versions.batches() else edition.zone_files.read()
-    arranged = layout.facts_by_date(spark, edition.folder)
-    return {"repaired": layout.backfill_missing_zones(arranged, read_lookup_csv(spark, args.lookup), dim)}
+    """Give facts without a zone the one that a mended lookup or a later capacity list supplies."""
+    return {"repaired": layout.backfill_missing_zones(_warehouse(spark, args), read_lookup_csv(spark, args.lookup))}
 
 
 def run_correct(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
@@ -128,12 +132,11 @@ def run_stream(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     arguments = []
     if stream.needs_zones:
         arguments += [read_lookup_csv(spark, args.lookup), _warehouse(spark, args).zones()]
-    if stream.waits_for_stragglers and args.max_disorder is not None:
-        arguments += [timedelta(minutes=args.max_disorder)]
+    if stream.parses_times:
+        arguments += [_time_formats(args)]
     job = stream.job(spark, args.folder, *arguments)
-    job.start(*(stream.watch(spark, inbox) for inbox in args.inbox), every=args.every).awaitTermination()
-    if args.flush:
-        job.flush()
+    sources = (stream.watch(spark, inbox, args.batch_bytes) for inbox in args.inbox)
+    job.start(*sources, every=args.every).awaitTermination()
     return {args.name: job.result()}
 
 
@@ -153,15 +156,28 @@ def run_dashboard(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return dashboard_tables(star.facts(), star.zones(), args.zone, args.status)
 
 
+def run_facts(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    """List the facts that pass filters on zone, status, time and peak flag, reading little else."""
+    filters = args.zone, args.status, args.since, args.until, args.peak
+    return {"facts": layout.filter_facts(_warehouse(spark, args), *filters)}
+
+
 def run_report(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    """Compute reports from the stored facts and zones."""
+    """Compute reports from the stored facts and zones. A database answers those that it has views for itself."""
     star = _star_schema(spark, args)
-    facts, zones = star.facts(), star.zones()
-    return {name: REPORTS[name](facts, zones) for name in args.names}
+
+    def report(name: str) -> DataFrame:
+        if args.url and name in REPORT_VIEWS:
+            return star.query(f"SELECT * FROM {REPORT_VIEWS[name]}")
+        return REPORTS[name](star.facts(), star.zones())
+
+    return {name: report(name) for name in args.names}
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    """Run a Spark SQL statement over the warehouse's tables and views."""
+    """Run Spark SQL over the warehouse's tables and views, or have a relational database answer a query."""
+    if args.url:
+        return {"result": _database(spark, args).query(args.statement)}
     spark.catalog.setCurrentDatabase(_warehouse(spark, args).database)
     return {"result": spark.sql(args.statement)}
 

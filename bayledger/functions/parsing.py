@@ -4,6 +4,9 @@ Spark's casts also accept padding, exponents, ``NaN`` and partial dates. A feed
 so each text is matched against its expected shape first. Whatever does not fit gives null.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,13 +15,39 @@ from bayledger.functions.times import from_micros
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
+# A time format is a Spark datetime pattern or one of these: ``yyyy-MM-dd HH:mm:ss`` with up to six fraction digits,
+# and the same with a ``T`` for the space.
+ISO_TIME, ISO_T_TIME = "iso", "iso-t"
+DEFAULT_TIME_FORMATS = (ISO_TIME,)
+
+
+def _shape_of(pattern: str) -> str:
+    """A regular expression that holds a pattern's numbers to their widths. Spark alone reads ``001`` as a day."""
+
+    def shape(part: str) -> str:
+        if part == "yyyy":
+            return "(?!0000)[0-9]{4}"
+        if re.fullmatch("[MdHhms]{1,2}", part):
+            return f"[0-9]{{{len(part)},2}}"
+        return ".*" if part[0].isalpha() or part[0] in "'[]" else re.escape(part)
+
+    parts = re.finditer(r"'[^']*'|\[.*\]|([A-Za-z])\1*|.", pattern)
+    return r"\A" + "".join(shape(part[0]) for part in parts) + r"\z"
+
+
+def parse_timestamp(text: Column, time_format: str = ISO_TIME) -> Column:
+    """Wall-clock time from a text that is wholly in the given format."""
+    if time_format in (ISO_TIME, ISO_T_TIME):
+        shape = _TIMESTAMP if time_format == ISO_TIME else _TIMESTAMP.replace(" ", "T")
+        return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    return F.when(text.rlike(_shape_of(time_format)), from_micros(F.unix_micros(as_utc)))
+
 
-def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
-    """Wall-clock time from ``yyyy-MM-dd HH:mm:ss[.ffffff]``, or from the given Spark datetime pattern."""
-    if pattern:
-        as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-        return from_micros(F.unix_micros(as_utc))
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def time_format_number(text: Column, time_formats: Sequence[str]) -> Column:
+    """Which of the formats, counted from 1, is the first to read the text; null if none does."""
+    fitting = (F.when(parse_timestamp(text, one).isNotNull(), number) for number, one in enumerate(time_formats, 1))
+    return F.coalesce(*fitting)
 
 
 def parse_whole_number(text: Column, sql_type: str) -> Column:
@@ -32,13 +61,13 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & is_finite(value), value)
 
 
-def parse_as(text: Column, sql_type: str, time_pattern: str | None = None) -> Column:
-    """Convert text to one of the types that the declared schemas use."""
+def parse_as(text: Column, sql_type: str, time_formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> Column:
+    """Convert text to one of the types that the declared schemas use. The first time format that fits wins."""
     match sql_type:
         case "string":
             return text
         case "timestamp_ntz":
-            return parse_timestamp(text, time_pattern)
+            return F.coalesce(*(parse_timestamp(text, time_format) for time_format in time_formats))
         case "double":
             return parse_double(text)
         case "int" | "bigint":

@@ -1,17 +1,25 @@
 """Adding newly delivered sensor files to a loaded warehouse, each exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from bayledger.functions.parsing import DEFAULT_TIME_FORMATS
 from bayledger.jobs.load import file_ledger, record_files, screen_events, section_keys, write_events
 from bayledger.sources.csv_reader import read_events_csv
 from bayledger.sources.scratch import materialize
 from bayledger.sources.text_files import list_deliveries
-from bayledger.sources.warehouse import Warehouse
+from bayledger.sources.warehouse import Edition, Warehouse
 
 # Load batches below this number belong to the full load, however many chunks it was written in.
 FIRST_APPEND_BATCH = 1_000_000
 
 
+def next_load_batch(edition: Edition) -> int:
+    """The number of the first append that has not been finished."""
+    return max([FIRST_APPEND_BATCH, *(int(last) + 1 for last in file_ledger(edition).partition_values())])
+
+
 def _require_unique_names(deliveries: DataFrame) -> None:
     """The ledger goes by name, so the second of two files of one name would pass for loaded."""
     repeated = deliveries.groupBy("file_name").count().where("count > 1").first()
@@ -23,7 +31,7 @@ def append_new_files(
     warehouse: Warehouse,
     landing_folder: str,
     lookup: DataFrame,
-    time_pattern: str | None = None,
+    time_formats: Sequence[str] = DEFAULT_TIME_FORMATS,
     files_per_batch: int = 10_000,
 ) -> int:
     """Load all of the folder's files that the ledger lacks, in name order, and return how many there were.
@@ -40,8 +48,8 @@ def append_new_files(
         next_files = materialize(unknown.orderBy("file_name").limit(files_per_batch))
         paths = [row.path for row in next_files.select("path").collect()]
         if paths:
-            batch = max([FIRST_APPEND_BATCH, *(int(last) + 1 for last in ledger.partition_values())])
-            events = materialize(read_events_csv(warehouse.spark, paths, time_pattern))
+            batch = next_load_batch(edition)
+            events = materialize(read_events_csv(warehouse.spark, paths, time_formats))
             write_events(edition, screen_events(events), section_keys(lookup, edition.zone_files.read()), batch)
             record_files(edition, next_files, batch)
             warehouse.refresh()

@@ -87,7 +87,7 @@ class ReadingStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Write the changed dates again."""
-        self.readings.replace_partitions(_by_date(self.with_changes(changes)))
+        self.readings.rewrite(_by_date(self.with_changes(changes)))
 
 
 def _daily_counts(readings: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ class DailySummary:
         readings = self.store.with_changes(changes)
         recounted = _daily_counts(join_groups(readings, touched, GROUP, "src_order", "left_semi"))
         untouched = join_null_safe(self.summary.read().where(on_dates_of(changes)), touched, GROUP, "left_anti")
-        self.summary.replace_partitions(_by_date(untouched.unionByName(recounted)))
+        self.summary.rewrite(_by_date(untouched.unionByName(recounted)))
         self.store.apply(changes)
 
     def report(self) -> DataFrame:

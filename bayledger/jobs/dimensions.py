@@ -1,24 +1,25 @@
 """Applying weekly capacity lists to stored zone tables.
 
-Each table keeps one complete version per release. A release is applied to the version before it, so applying
-it again gives the same version, and a failed write leaves the previous one in force.
+Every list that is applied adds one complete version to a table, so a failed write leaves the previous one in force.
+Lists may come in any order and more than once: each zone ends up with the same values and the same history.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.schemas import DIM_ZONES
+from bayledger.jobs.load import REJECTED_ZONES, rejected_zones
+from bayledger.schemas import DIM_ZONES, with_optional_columns
+from bayledger.sources import files
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import BatchTable
+from bayledger.sources.tables import BatchTable, Table
+from bayledger.sources.warehouse import Edition, Warehouse
+from bayledger.star.constraints import ZONE_RULES
 from bayledger.star.releases import clean_releases
 from bayledger.star.zones import assign_zone_id
 
-# From a table's rows, one release's cleaned zones and that release's date to the table's new rows.
-ReleaseStep = Callable[[DataFrame, DataFrame, date], DataFrame]
-
 CAPACITY_HISTORY = {
     "zone_name": "string",
     "version": "int",
@@ -34,9 +35,9 @@ def dimension_versions(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/dim_zone_versions", DIM_ZONES | {"last_release": "date"})
 
 
-def capacity_history(spark: SparkSession, folder: str) -> BatchTable:
-    """The zones' dated capacities below a folder, kept current by ``extend_history``."""
-    return BatchTable(spark, f"{folder}/capacity_history", CAPACITY_HISTORY)
+def rejected_listings(edition: Edition) -> Table:
+    """The quarantined zones of later capacity lists, with their reasons."""
+    return edition.table("rejected_listings", REJECTED_ZONES | {"release_date": "date"}, "release_date")
 
 
 def start_dimension(table: BatchTable, dim: DataFrame) -> None:
@@ -44,29 +45,75 @@ def start_dimension(table: BatchTable, dim: DataFrame) -> None:
     table.write(0, dim.withColumn("last_release", F.lit(None)))
 
 
-def apply_releases(table: BatchTable, releases: DataFrame, step: ReleaseStep) -> None:
-    """Apply, by date, the releases that are at least as new as the table's last version."""
-    last_applied = max(table.batches(), default=0)
-    dates = sorted(row.release_date for row in releases.select("release_date").distinct().collect())
-    due = [day for day in dates if _version(day) >= last_applied]
-    listed = materialize(clean_releases(releases.where(F.col("release_date").isin(due))))
-    for day in due:
-        release = listed.where(F.col("release_date") == day)
-        table.write(_version(day), step(table.read_last(before=_version(day)), release, day))
-
+def _by_date(releases: DataFrame, listed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each release's date with its rows of ``listed``, which may be none."""
+    for day in sorted(row.release_date for row in releases.select("release_date").distinct().collect()):
+        yield day, listed.where(F.col("release_date") == day)
 
-def _version(day: date) -> int:
-    return int(day.strftime("%Y%m%d"))
 
+def upsert_zones(dim: DataFrame, release: DataFrame, day: date, keys_used: int = 0) -> DataFrame:
+    """Listed zones take the release's values, unless a later one lists them too. Others stay, and no key changes.
 
-def upsert_zones(dim: DataFrame, release: DataFrame, day: date) -> DataFrame:
-    """Listed zones take the release's values and keep their key; new names get the next keys; others stay."""
+    New names get the keys after the dimension's greatest, and after ``keys_used``.
+    """
     listed = release.withColumn("last_release", F.lit(day))
-    known = listed.join(dim.select("zone_name", "zone_id"), "zone_name")
-    greatest_key = F.zeroifnull(dim.agg(F.max("zone_id")).scalar())
+    outdated = dim.where(F.col("last_release").isNull() | (F.col("last_release") <= day))
+    updated = listed.join(outdated.select("zone_name", "zone_id"), "zone_name")
+    greatest_key = F.greatest(dim.agg(F.max("zone_id")).scalar(), F.lit(keys_used))
     added = assign_zone_id(listed.join(dim, "zone_name", "left_anti"), after=greatest_key)
-    unlisted = dim.join(listed, "zone_name", "left_anti")
-    return unlisted.unionByName(known.select(*dim.columns)).unionByName(added.select(*dim.columns))
+    unchanged = dim.join(updated.select("zone_name"), "zone_name", "left_anti")
+    return unchanged.unionByName(updated.select(*dim.columns)).unionByName(added.select(*dim.columns))
+
+
+def upsert_releases(table: BatchTable, listed: DataFrame, keys_used: int = 0) -> None:
+    """Apply stored ``clean_releases`` to the versions of the dimension, by date."""
+    for day, release in _by_date(listed, listed):
+        table.write_next(upsert_zones(table.read_last(), release, day, keys_used))
+
+
+def update_published_zones(warehouse: Warehouse, releases: DataFrame) -> None:
+    """Bring the warehouse's ``dim_zones`` up to date. Listed zones that break a constraint are quarantined."""
+    edition = warehouse.current()
+    versions, listed = dimension_versions(warehouse.spark, edition.folder), materialize(clean_releases(releases))
+    if not versions.batches():
+        start_dimension(versions, edition.zone_files.read())
+    refused = listed.where(ZONE_RULES.violated()).withColumn("reason", ZONE_RULES.reason())
+    rejected_listings(edition).replace_partitions(with_optional_columns(refused, REJECTED_ZONES))
+    keys_in_quarantine = rejected_zones(edition).read().agg(F.max("zone_id")).first()[0] or 0
+    upsert_releases(versions, listed.where(~ZONE_RULES.violated()), keys_in_quarantine)
+    zones = versions.read_last().select(*DIM_ZONES)
+    if not zones.exceptAll(edition.zone_files.read()).isEmpty():
+        edition.zone_files.rewrite(zones)
+    warehouse.refresh()
+
+
+class CapacityHistory:
+    """The zones' dated capacities below a folder. The lists are kept too, so that a late one can take its place."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.lists = spark, f"{folder}/capacity_lists"
+        self.versions = BatchTable(spark, f"{folder}/capacity_history", CAPACITY_HISTORY)
+
+    def apply(self, releases: DataFrame) -> None:
+        """For each release by date: wind the history back to before it, and replay it and any later lists."""
+        for day, release in _by_date(releases, materialize(clean_releases(releases))):
+            self._list_of(day).write_next(release)
+            history = extend_history(_as_before(self.read(), day), release, day)
+            for later in map(date.fromisoformat, files.child_names(self.spark, self.lists)):
+                if later > day and self._list_of(later).batches():
+                    history = extend_history(materialize(history), self._list_of(later).read_last(), later)
+            self.versions.write_next(history)
+
+    def read(self) -> DataFrame:
+        return self.versions.read_last()
+
+    def _list_of(self, day: date) -> BatchTable:
+        return BatchTable(self.spark, f"{self.lists}/{day}", {"zone_name": "string", "total_capacity": "int"})
+
+
+def _as_before(history: DataFrame, day: date) -> DataFrame:
+    valid_to = F.when(F.col("valid_to") < day, F.col("valid_to"))
+    return history.where(F.col("valid_from") < day).withColumns({"valid_to": valid_to, "is_current": valid_to.isNull()})
 
 
 def extend_history(history: DataFrame, release: DataFrame, day: date) -> DataFrame:

@@ -34,7 +34,7 @@ def held_deliveries(edition: Edition) -> Table:
 
 def check_deliveries(facts: DataFrame, sections: DataFrame) -> DataFrame:
     """One row per delivery with its findings. Its rows share a section, so all of them have a zone or none has."""
-    checks = {"invalid_status": quality.row_checks()["invalid_status"], "constraint_rows": FACT_RULES.violated()}
+    checks = {"invalid_status": quality.has_invalid_status(), "constraint_rows": FACT_RULES.violated()}
     return (
         quality.count_findings(facts, list(DELIVERY), checks)
         .join(sections, SECTION, "left")

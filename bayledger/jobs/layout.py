@@ -1,42 +1,56 @@
-"""A copy of the facts arranged for selective reads, and its repair when missing zones turn up.
+"""Work on the arrangement of the published facts: reading few of them, regrouping them, and repairing their zones.
 
-Folders by date stand in for an index on time. Within a date the rows are sorted by zone, peak flag and status,
-so Parquet's statistics skip what filters on those columns do not need.
+Folders by date stand in for an index on time. Within a file the rows are sorted by peak flag, status and zone, so
+Parquet's statistics skip the pages that filters on those columns do not need.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import event_date
+from bayledger.functions.times import wall_clock
 from bayledger.operators.joins import join_dimension
+from bayledger.reports.dashboard import ALL_STATUSES, filter_by_zone_keys, filter_status
 from bayledger.schemas import FACT_OCCUPANCY
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import Table, on_dates_of
+from bayledger.sources.tables import on_dates_of
+from bayledger.sources.warehouse import FACT_LAYOUT, FACTS, Warehouse
 from bayledger.star.lookup import SECTION, require_unique_sections, section_zones
 
-_LAYOUT = ("event_date", "zone_id", "peak_hour_flag", "occupancy_status", "event_timestamp", "id")
-
-
-def facts_by_date(spark: SparkSession, folder: str) -> Table:
-    """The arranged table below a folder. Each fact keeps its section, so that its zone can be resolved again."""
-    columns = FACT_OCCUPANCY | {SECTION: "string", "event_date": "date"}
-    return Table(spark, f"{folder}/facts_by_date", columns, ["event_date"])
 
-
-def _arrange(facts: DataFrame) -> DataFrame:
-    """The sort key ends in the unique id, so even one huge zone on one date is spread over many files."""
-    return facts.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT)
+def in_period(since: datetime | None = None, until: datetime | None = None) -> Column:
+    """Stored facts from ``since`` up to but not including ``until``, in a form that also prunes the folders."""
+    time, day, condition = F.col("event_timestamp"), F.col("event_date"), F.lit(True)
+    if since:
+        condition &= (time >= wall_clock(since)) & (day >= wall_clock(since).cast("date"))
+    if until:
+        last = wall_clock(until - timedelta(microseconds=1))
+        condition &= (time <= last) & (day <= last.cast("date"))
+    return condition
 
 
-def write_fact_layout(table: Table, facts: DataFrame) -> None:
-    """Replace the table with keyed facts. Those without a time are kept under the null date."""
-    table.replace(_arrange(facts.withColumn("event_date", event_date()).select(*table.schema)))
+def filter_facts(
+    warehouse: Warehouse,
+    zone_names: Sequence[str] | None = None,
+    status: str = ALL_STATUSES,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    peak: bool | None = None,
+) -> DataFrame:
+    """The published facts that pass all given filters, each of which reaches the scan."""
+    facts = filter_by_zone_keys(warehouse.read(FACTS), warehouse.zones(), zone_names)
+    facts = filter_status(facts, status).where(in_period(since, until))
+    if peak is not None:
+        facts = facts.where(F.col("peak_hour_flag") == int(peak))
+    return facts.select(*FACT_OCCUPANCY)
 
 
-def layout_summary(table: Table) -> DataFrame:
+def layout_summary(warehouse: Warehouse) -> DataFrame:
     """Facts, zones and the range of ids per date, peak flag and status."""
     return (
-        table.read()
+        warehouse.read(FACTS)
         .groupBy("event_date", "peak_hour_flag", "occupancy_status")
         .agg(
             F.count("*").alias("total_events"),
@@ -47,20 +61,30 @@ def layout_summary(table: Table) -> DataFrame:
     )
 
 
-def backfill_missing_zones(table: Table, lookup: DataFrame, dim: DataFrame) -> DataFrame:
-    """Give facts without a zone the one that their section leads to now, and return the repaired facts.
+def _rewrite(warehouse: Warehouse, facts: DataFrame) -> None:
+    """The sort key ends in the unique id, so even one huge zone on one date is spread over many files."""
+    order = ["load_batch", *FACT_LAYOUT]
+    warehouse.current().fact_files.rewrite(facts.repartitionByRange(*order).sortWithinPartitions(*order))
+    warehouse.refresh()
+
+
+def arrange_facts(warehouse: Warehouse) -> None:
+    """Sort the facts across files, where a load sorts only within each. Filters then skip whole files."""
+    _rewrite(warehouse, warehouse.current().fact_files.read())
+
+
+def backfill_missing_zones(warehouse: Warehouse, lookup: DataFrame) -> DataFrame:
+    """Give published facts without a zone the one that their section leads to now, and return the repaired facts.
 
     Only the dates on which something is repaired are written again.
     """
     require_unique_sections(lookup)
-    sections = materialize(section_zones(lookup, dim).select(SECTION, F.col("zone_id").alias("found_id"), "zone_name"))
-    facts = join_dimension(table.read(), sections, SECTION, "id", "left")
-    gains_zone = F.col("zone_id").isNull() & F.col("found_id").isNotNull()
-    repaired = materialize(
-        facts.where(gains_zone).select(
-            "id", "event_timestamp", "spot_id", F.col("found_id").alias("zone_id"), "zone_name", "event_date"
-        )
-    )
-    touched = facts.where(on_dates_of(repaired)).withColumn("zone_id", F.coalesce("zone_id", "found_id"))
-    table.replace_partitions(_arrange(touched.select(*table.schema)))
+    found = section_zones(lookup, warehouse.zones()).select(SECTION, F.col("zone_id").alias("found_id"), "zone_name")
+    sections, facts = materialize(found), warehouse.current().fact_files.read()
+    gaining = join_dimension(facts.where(F.col("zone_id").isNull()), sections, SECTION, "id")
+    new_key = F.col("found_id").alias("zone_id")
+    repaired = materialize(gaining.select("id", "event_timestamp", "spot_id", new_key, "zone_name", "event_date"))
+    if not repaired.isEmpty():
+        touched = join_dimension(facts.where(on_dates_of(repaired)), sections.drop("zone_name"), SECTION, "id", "left")
+        _rewrite(warehouse, touched.withColumn("zone_id", F.coalesce("zone_id", "found_id")))
     return repaired.drop("event_date")

@@ -5,12 +5,14 @@ draft edition, and only then replaces the stored tables.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bayledger.concurrency import side_by_side
+from bayledger.functions.parsing import DEFAULT_TIME_FORMATS
 from bayledger.schemas import DIM_ZONES, SENSOR_EVENTS, with_optional_columns
 from bayledger.sources.csv_reader import LINE_ORIGIN, read_events_csv, read_zones_csv
 from bayledger.sources.scratch import materialize
@@ -18,7 +20,7 @@ from bayledger.sources.tables import Table
 from bayledger.sources.warehouse import Edition, Warehouse
 from bayledger.star import quality, zones
 from bayledger.star.constraints import FACT_RULES, ZONE_RULES, star_violations
-from bayledger.star.facts import FACT_NAMES, derive_facts, with_keys, with_zone_id
+from bayledger.star.facts import FACT_NAMES, derive_facts, with_keys
 from bayledger.star.lookup import SECTION, require_unique_sections, section_zones, warn_of_missing_targets
 
 log = logging.getLogger(__name__)
@@ -125,7 +127,7 @@ def prepare_load(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) ->
 def record_verdict(edition: Edition, load: Load) -> Row:
     """Run the advisory checks on the facts that are about to be stored; store, log and return the verdict."""
     stored = load_verdict(edition)
-    stored.replace(quality.quality_verdict(with_zone_id(load.events.accepted, load.sections)))
+    stored.replace(quality.quality_verdict(load.events.accepted, load.sections))
     verdict = stored.read().first()
     log.log(logging.INFO if verdict.passed else logging.WARNING, "quality checks: %s", verdict.asDict())
     return verdict
@@ -182,11 +184,10 @@ def record_row_counts(edition: Edition, events: DataFrame, raw_zones: DataFrame)
 
 
 def write_load(draft: Edition, load: Load, strict: bool = False) -> Row:
-    """Take the verdict, then write the zones, the facts and the audit. With ``strict``, a failed verdict refuses."""
-    verdict = record_verdict(draft, load)
+    """Take the verdict and write the zones, then the facts and the audit. With ``strict``, a failed verdict refuses."""
+    verdict, _ = side_by_side(draft.spark, lambda: record_verdict(draft, load), lambda: write_zones(draft, load.zones))
     if strict and not verdict.passed:
         raise LoadRefused([verdict])
-    write_zones(draft, load.zones)
     write_events(draft, load.events, load.sections)
     record_row_counts(draft, load.events.read, load.zones.read)
     return verdict
@@ -202,28 +203,35 @@ def full_refresh(
     return verdict
 
 
+def load_parsed_files(
+    warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lookup: DataFrame, strict: bool = False
+) -> Row:
+    """``full_refresh`` from stored rows of ``read_events_csv``.
+
+    Their files are entered in the ledger, so that a later append from the same folder takes only new ones.
+    """
+    draft = warehouse.draft()
+    verdict = write_load(draft, prepare_load(events, raw_zones, lookup), strict)
+    record_files(draft, events.select("file_name").distinct())
+    warehouse.publish(draft)
+    return verdict
+
+
 def load_csv_folders(
     warehouse: Warehouse,
     events_folder: str,
     zones_folder: str,
     lookup: DataFrame,
     strict: bool = False,
-    time_pattern: str | None = None,
+    time_formats: Sequence[str] = DEFAULT_TIME_FORMATS,
 ) -> Row:
-    """``full_refresh`` from sensor and capacity CSV files, taken in the order of their names and lines.
-
-    The sensor files are entered in the ledger, so that a later append from the same folder takes only new ones.
-    """
+    """``full_refresh`` from sensor and capacity CSV files, taken in the order of their names and lines."""
     events, raw_zones = side_by_side(
         warehouse.spark,
-        lambda: materialize(read_events_csv(warehouse.spark, events_folder, time_pattern)),
+        lambda: materialize(read_events_csv(warehouse.spark, events_folder, time_formats)),
         lambda: materialize(read_zones_csv(warehouse.spark, zones_folder)),
     )
-    draft = warehouse.draft()
-    verdict = write_load(draft, prepare_load(events, raw_zones, lookup), strict)
-    record_files(draft, events.select("file_name").distinct())
-    warehouse.publish(draft)
-    return verdict
+    return load_parsed_files(warehouse, events, raw_zones, lookup, strict)
 
 
 def reload_or_refuse(warehouse: Warehouse, dim: DataFrame, facts: DataFrame) -> None:

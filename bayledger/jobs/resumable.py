@@ -28,7 +28,7 @@ def load_progress(warehouse: Warehouse, load_id: str) -> BatchTable:
 
 def _record(progress: BatchTable, draft: Edition, cuts: list[int], chunks_done: int, complete: bool = False) -> None:
     state = {"edition": draft.number, "cuts": cuts, "chunks_done": chunks_done, "complete": complete}
-    progress.write(len(progress.batches()), single_row(progress.spark, PROGRESS, **state))
+    progress.write_next(single_row(progress.spark, PROGRESS, **state))
 
 
 def resumable_load(

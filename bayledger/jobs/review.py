@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bayledger.concurrency import side_by_side
-from bayledger.jobs.load import prepare_load, screen_events, write_load
+from bayledger.jobs.load import prepare_load, write_load
 from bayledger.reports.occupancy import peak_comparison, zone_occupancy
 from bayledger.schemas import DIM_ZONES, FACT_VALUES
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import store_all
 from bayledger.sources.warehouse import Warehouse
 from bayledger.star import zones
-from bayledger.star.constraints import ZONE_RULES
+from bayledger.star.constraints import FACT_RULES, ZONE_RULES
 from bayledger.star.facts import derive_facts
-from bayledger.star.lookup import SECTION, attach_zones, lookup_status, section_zones
-from bayledger.star.quality import stage_row_counts
+from bayledger.star.lookup import SECTION, lookup_status, section_zones
+from bayledger.star.quality import row_findings, stage_row_counts
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,22 @@ def deliver_previews(previews: Mapping[str, DataFrame], folder: str) -> dict[str
 
 
 def dry_run_counts(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> DataFrame:
-    """How many rows a full load would have at each stage. Nothing is stored."""
+    """How many rows a full load would have at each stage. The events are scanned once and nothing is stored."""
     known = zones.drop_unknown_zones(zones.rename_zone_columns(raw_zones))
     clean = zones.clean_zones(raw_zones)
     loadable = clean.where(~ZONE_RULES.violated())
-    screened = screen_events(events)
-    return stage_row_counts(
+    facts = derive_facts(events).withColumn("refused", FACT_RULES.violated())
+    total, refused = F.col("total_events"), F.col("refused")
+    stages = {
+        "events_read": total,
+        "events_quarantined": F.when(refused, total),
+        "events_loaded": F.when(~refused, total),
+        "events_with_zone": F.when(~refused, total - F.col("null_zones")),
+    }
+    counts = row_findings(facts, section_zones(lookup, loadable), ["refused"]).agg(
+        *(F.zeroifnull(F.sum(rows)).alias(stage) for stage, rows in stages.items())
+    )
+    of_zones = stage_row_counts(
         {
             "zones_read": raw_zones,
             "zones_known": known,
@@ -65,12 +75,9 @@ def dry_run_counts(events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -
             "zones_clean": clean,
             "zones_quarantined": clean.where(ZONE_RULES.violated()),
             "zones_loaded": loadable,
-            "events_read": events,
-            "events_quarantined": screened.rejected,
-            "events_loaded": screened.accepted,
-            "events_with_zone": attach_zones(screened.accepted, section_zones(lookup, loadable), "src_order"),
         }
     )
+    return of_zones.unionByName(counts.unpivot([], list(stages), "stage", "row_count"))
 
 
 def reviewed_load(warehouse: Warehouse, events: DataFrame, raw_zones: DataFrame, lookup: DataFrame) -> Row:

@@ -1,7 +1,8 @@
 """Where to add, remove or share parking spaces.
 
-A zone's monitored spots are taken as a sample of all its spaces. Its load is the time-weighted occupancy in
-the busiest part of a typical week, and it is the right size when that load meets the target.
+A zone's monitored spots are taken as a sample of all its spaces. It needs more of them if its time-weighted occupancy
+in the busiest part of a typical week exceeds the target. Spaces are given up more warily: only those that stand empty
+even in the fullest hours, since a mean over a part of the day hides the hours in which they are needed.
 """
 
 from dataclasses import dataclass
@@ -21,28 +22,34 @@ class CapacityPolicy:
 
     target_load: float = 0.85
     remove_below: float = 0.5
-    share_below: float = 0.35
+    share_below: float = 0.5
+    peak_quantile: float = 0.99
     min_spot_hours: int = 200
     standard_errors: float = 1.0
 
 
-def weekly_demand(hourly: DataFrame) -> DataFrame:
+def weekly_demand(hourly: DataFrame, peak_quantile: float) -> DataFrame:
     """From ``time_weighted_occupancy``: each zone's ``busiest`` and ``quietest`` part of the week.
 
-    Each comes with its load and a standard error, for which one spot in one part of one day is one observation.
+    Each comes with its mean ``load``, its ``peak`` (a high quantile of the hourly load) and a standard error, for which
+    one spot in one part of one day is one observation. ``fullest`` and ``quietest`` go by the peak.
     """
     parts = hourly.groupBy("zone_name", week_part(F.col("hour_start")).alias("period")).agg(
         (F.sum("occupied_seconds") / F.sum("observed_seconds")).alias("load"),
         (F.sum("observed_seconds") / 3600).alias("spot_hours"),
+        F.percentile("occupancy_rate", peak_quantile).alias("peak"),
     )
     observations = F.col("spot_hours") / DAY_PART_HOURS
     # Two made-up observations of either kind keep the error of a short, uniform record from being zero.
     tempered = (F.col("load") * observations + 2) / (observations + 4)
-    estimate = F.struct("load", F.sqrt(tempered * (1 - tempered) / (observations + 4)).alias("error"), "period")
+    error = F.sqrt(tempered * (1 - tempered) / (observations + 4))
+    estimate = F.struct("load", "peak", error.alias("error"), "period")
+    by_peak = F.struct(F.col("peak") + error, estimate)
     return parts.groupBy("zone_name").agg(
         F.sum("spot_hours").alias("observed_spot_hours"),
         F.max(estimate).alias("busiest"),
-        F.min(estimate).alias("quietest"),
+        F.max_by(estimate, by_peak).alias("fullest"),
+        F.min_by(estimate, by_peak).alias("quietest"),
     )
 
 
@@ -65,31 +72,35 @@ def capacity_record(zones: DataFrame, releases: DataFrame) -> DataFrame:
 def recommend(demand: DataFrame, capacities: DataFrame, policy: CapacityPolicy) -> DataFrame:
     """One ``action`` per zone, and the number of ``spaces`` that it concerns.
 
-    ``add`` and ``remove`` bring the busiest period to the target load. ``share`` offers spaces to other users in
-    the quietest period. A threshold counts as crossed only beyond the estimate's margin of error. ``wait`` holds
-    back a step that would undo the zone's own recent change; ``measure`` and ``delisted`` say why there is no advice.
+    ``add`` brings the busiest period to the target load, and ``remove`` the fullest hours of the week. ``share`` offers
+    other users what the fullest hours of the quietest period leave. A threshold counts as crossed only beyond the
+    estimate's margin of error. ``wait`` holds back a step that would undo the zone's own recent change; ``measure`` and
+    ``delisted`` say why there is no advice.
     """
     capacity, change = F.col("current_capacity"), F.col("recent_change")
 
     def load(period: str, sign: int) -> Column:
         return F.col(period)["load"] + F.col(period)["error"] * (sign * policy.standard_errors)
 
+    def peak(period: str) -> Column:
+        return F.col(period)["peak"] + F.col(period)["error"] * policy.standard_errors
+
     def needed(at_load: Column) -> Column:
         return F.ceil(capacity * at_load / policy.target_load)
 
-    crowded, oversized = load("busiest", -1) > policy.target_load, load("busiest", +1) < policy.remove_below
+    crowded, oversized = load("busiest", -1) > policy.target_load, peak("fullest") < policy.remove_below
     action = (
         F.when(~F.col("listed"), "delisted")
         .when(F.col("observed_spot_hours") < policy.min_spot_hours, "measure")
         .when(crowded, F.when(change < 0, "wait").otherwise("add"))
         .when(oversized, F.when(change > 0, "wait").otherwise("remove"))
-        .when(load("quietest", +1) < policy.share_below, "share")
+        .when(peak("quietest") < policy.share_below, "share")
         .otherwise("keep")
     )
     spaces = (
         F.when(F.col("action") == "add", needed(load("busiest", 0)) - capacity)
-        .when(F.col("action") == "remove", capacity - needed(load("busiest", +1)))
-        .when(F.col("action") == "share", capacity - needed(load("quietest", +1)))
+        .when(F.col("action") == "remove", capacity - needed(peak("fullest")))
+        .when(F.col("action") == "share", capacity - needed(peak("quietest")))
         .otherwise(0)
     )
     return (
@@ -105,6 +116,7 @@ def recommend(demand: DataFrame, capacities: DataFrame, policy: CapacityPolicy)
             F.col("busiest.load").alias("busiest_load"),
             F.col("quietest.period").alias("quietest_period"),
             F.col("quietest.load").alias("quietest_load"),
+            F.col("quietest.peak").alias("quietest_peak"),
             "observed_spot_hours",
         )
     )
@@ -114,5 +126,19 @@ def plan_capacity_changes(
     facts: DataFrame, lookup: DataFrame, zones: DataFrame, releases: DataFrame, policy: CapacityPolicy | None = None
 ) -> DataFrame:
     """A recommendation for every zone whose sensors have covered any time."""
-    demand = weekly_demand(time_weighted_occupancy(facts, section_zones(lookup, zones)))
-    return recommend(demand, capacity_record(zones, releases), policy or CapacityPolicy())
+    policy = policy or CapacityPolicy()
+    demand = weekly_demand(time_weighted_occupancy(facts, section_zones(lookup, zones)), policy.peak_quantile)
+    return recommend(demand, capacity_record(zones, releases), policy)
+
+
+def shortfalls(plan: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Try ``remove`` and ``share`` on ``time_weighted_occupancy``: the ``hours`` that each concerns, and the ``short_share``.
+
+    An hour is short if its demand exceeds the spaces that the advice leaves.
+    """
+    in_shared_period = week_part(F.col("hour_start")) == F.col("quietest_period")
+    applies = (F.col("action") == "remove") | ((F.col("action") == "share") & in_shared_period)
+    capacity = F.col("current_capacity")
+    is_short = F.col("occupancy_rate") * capacity > capacity - F.col("spaces")
+    tried = hourly.join(plan, "zone_name").where(applies).groupBy("action")
+    return tried.agg(F.count("*").alias("hours"), F.avg(is_short.cast("double")).alias("short_share"))

@@ -6,11 +6,12 @@ The means stay in tables and are joined to the rows, so they may be as large as
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.operators.joins import join_groups
-from bayledger.sources.tables import Table, store_all
+from bayledger.sources.scratch import materialize
+from bayledger.sources.tables import store_all
 
 OVERALL = "overall"
 
@@ -24,19 +25,39 @@ class GroupMean:
     prior: str
     prior_rows: float
 
+    def cell(self) -> Column:
+        """What tells this mean's group from the others that share the value of its first key."""
+        return F.xxhash64(F.lit(self.name), *self.keys[1:])
+
 
 @dataclass(frozen=True)
 class GroupMeans:
-    """Means of the column ``label``, stored below a folder. Each may build on those before it or on ``OVERALL``."""
+    """Means of the column ``label``, stored below a folder. Each may build on those before it or on ``OVERALL``.
+
+    Means with the same first key share one table with a row per value of it, and so one join. Their further keys
+    must have few values, as the hours of the day do.
+    """
 
     folder: str
     means: Sequence[GroupMean]
 
     def fit(self, training: DataFrame) -> None:
-        """Store the overall mean, and each group's number of rows and sum of labels."""
-        totals = F.count("*").alias("_rows"), F.sum("label").alias("_total")
-        groups = {mean.name: training.groupBy(*mean.keys).agg(*totals) for mean in self.means}
-        store_all({OVERALL: training.agg(F.avg("label").alias(OVERALL))} | groups, self.folder)
+        """Store the overall mean, and each group's number of rows and sum of labels, from one pass over the rows."""
+        keys = list(dict.fromkeys(key for mean in self.means for key in mean.keys))
+        groups = training.groupingSets([mean.keys for mean in self.means], *keys)
+        grouped_by = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in sorted(keys))).alias("grouped_by")
+        totals = materialize(groups.agg(grouped_by, F.count("*").alias("rows"), F.sum("label").alias("total")))
+
+        def is_of(mean: GroupMean) -> Column:
+            return F.col("grouped_by") == ",".join(sorted(mean.keys))
+
+        tables = {OVERALL: totals.where(is_of(self.means[0])).agg((F.sum("total") / F.sum("rows")).alias(OVERALL))}
+        for key, means in self._by_first_key().items():
+            cells = totals.withColumn("cell", F.coalesce(*(F.when(is_of(mean), mean.cell()) for mean in means)))
+            entries = F.collect_list(F.struct("cell", F.struct("rows", "total")))
+            size = F.sum(F.when(is_of(means[0]), F.col("rows"))).alias("_size")
+            tables[key] = cells.dropna(subset="cell").groupBy(key).agg(F.map_from_entries(entries).alias("_cells"), size)
+        store_all(tables, self.folder)
 
     def overall(self, spark: SparkSession) -> float | None:
         """The mean label of all training rows; ``None`` if there were none."""
@@ -46,13 +67,17 @@ class GroupMeans:
         """Add one column per mean. A ``training`` row is left out of its own means, which would reveal its label."""
         spark = rows.sparkSession
         own_total, own_rows = (F.col("label"), 1) if training else (0, 0)
-        types = dict(rows.dtypes)
-        encoded = rows.withColumn(OVERALL, F.lit(self.overall(spark)))
+        encoded = rows
+        for key, means in self._by_first_key().items():
+            table = spark.read.parquet(f"{self.folder}/{key}")
+            joined = join_groups(encoded, table.drop("_size"), [key], spread_by, "left", table, F.col("_size"))
+            encoded = joined.withColumns({mean.name: F.col("_cells")[mean.cell()] for mean in means}).drop("_cells")
+        encoded = encoded.withColumn(OVERALL, F.lit(self.overall(spark)))
         for mean in self.means:
-            columns = {key: types[key] for key in mean.keys} | {"_rows": "bigint", "_total": "double"}
-            groups = Table(spark, f"{self.folder}/{mean.name}", columns).read()
-            total = F.zeroifnull("_total") - own_total + F.col(mean.prior) * mean.prior_rows
-            value = total / (F.zeroifnull("_rows") - own_rows + mean.prior_rows)
-            encoded = join_groups(encoded, groups, mean.keys, spread_by, "left", counted_in=rows)
-            encoded = encoded.withColumn(mean.name, value).drop("_rows", "_total")
+            seen = F.col(mean.name)
+            total = F.zeroifnull(seen["total"]) - own_total + F.col(mean.prior) * mean.prior_rows
+            encoded = encoded.withColumn(mean.name, total / (F.zeroifnull(seen["rows"]) - own_rows + mean.prior_rows))
         return encoded
+
+    def _by_first_key(self) -> dict[str, list[GroupMean]]:
+        return {mean.keys[0]: [other for other in self.means if other.keys[0] == mean.keys[0]] for mean in self.means}

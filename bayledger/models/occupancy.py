@@ -71,7 +71,7 @@ class ReadingModel:
         training = _with_time_slot(facts, "event_timestamp").withColumn("label", F.col("is_occupied").cast("double"))
         self.rates.fit(training)
         if self._has_both_outcomes(facts):
-            features = self._features(training, training=True)
+            features = materialize(self._features(training, training=True).select("label", "features"))
             regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(features)
             regression.write().overwrite().save(f"{self.folder}/regression")
 

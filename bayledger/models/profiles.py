@@ -12,6 +12,7 @@ from bayledger.reports.occupancy import zone_hour_counts
 from bayledger.sources.scratch import materialize
 
 HOURS = 24
+_MAX_K_MEANS_PASSES = 10_000
 
 
 def hourly_counts(facts: DataFrame, zones: DataFrame) -> DataFrame:
@@ -53,8 +54,10 @@ def _group_by_k_means(profiles: DataFrame, kinds: int, starts: int, seed: int) -
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     complete = []
     for attempt in range(10 * starts):
-        k_means = KMeans(k=kinds, predictionCol="group", tol=0.0, maxIter=200, seed=seed + attempt)
+        k_means = KMeans(k=kinds, predictionCol="group", tol=0.0, maxIter=_MAX_K_MEANS_PASSES, seed=seed + attempt)
         model = k_means.fit(profiles)
+        if model.summary.numIter >= _MAX_K_MEANS_PASSES:
+            raise RuntimeError(f"k-means did not settle in {_MAX_K_MEANS_PASSES} passes")
         if all(model.summary.clusterSizes):
             complete.append(model)
         if len(complete) == starts:

@@ -46,7 +46,8 @@ class StayModel:
         training = stays.withColumns({"hour_of_day": hour_of_day("started_at"), "label": F.log("stay_minutes")})
         self.typical.fit(training)
         if self._is_trained(stays):
-            regression = LinearRegression(solver="normal", regParam=1e-4).fit(self._features(training, training=True))
+            features = materialize(self._features(training, training=True).select("label", "features"))
+            regression = LinearRegression(solver="normal", regParam=1e-4).fit(features)
             regression.write().overwrite().save(f"{self.folder}/regression")
 
     def score(self, stays: DataFrame) -> DataFrame:

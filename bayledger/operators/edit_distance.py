@@ -4,6 +4,9 @@ Cut a text into ``SEGMENTS`` pieces. Two edits damage at most two of them, so a
 others, moved by at most two places. Each choice of two pieces to leave out gives a signature, and near texts
 are certain to share one. This is the pigeonhole filter of Pass-Join (Li, Deng, Wang and Feng, 2011), with
 three quarters of the text in every signature so that a common word does not make a large block.
+
+Texts that do share three quarters make a large block all the same. Its near pairs are also near in the pieces
+that were left out, so the filter is applied again to those, until the blocks are small or nothing is left to cut.
 """
 
 from collections.abc import Sequence
@@ -13,9 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions.rounding import whole_quotient
+from bayledger.operators.joins import join_groups
+from bayledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 8
+# A block is split again if it would give more pairs than this for each of its texts.
+_PAIRS_PER_TEXT = 4
 
 # By how many characters each of the two damaged pieces can have grown.
 _GROWTHS = [pair for pair in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
@@ -25,34 +32,59 @@ def _each_pair(pairs: Sequence[tuple[int, int]], *names: str) -> Column:
     return F.inline(F.arrays_zip(*(F.lit(list(values)) for values in zip(*pairs)))).alias(*names)
 
 
-def _signatures(texts: DataFrame, column: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """Signatures of every original that could have become the text through the given growths."""
-    text = F.col(column)
-    growth = F.col("first_growth") + F.col("second_growth")
-    original_length = F.length(text) - growth
+def _signatures(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """The blocks of every original whose ``rest`` could have become the text's through the given growths."""
+    rest, first, second = F.col("rest"), F.col("first"), F.col("second")
+    first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
+    original_length = F.length(rest) - first_growth - second_growth
 
     def edge(segment: Column) -> Column:
         return whole_quotient(original_length * segment, F.lit(SEGMENTS)).cast("int")
 
-    first, second = F.col("first"), F.col("second")
-    head = F.left(text, edge(first))
-    middle = F.substr(text, edge(first + 1) + F.col("first_growth") + 1, edge(second) - edge(first + 1))
-    tail = F.right(text, original_length - edge(second + 1))
+    first_size, second_size = edge(first + 1) - edge(first) + first_growth, edge(second + 1) - edge(second) + second_growth
+    head = F.left(rest, edge(first))
+    middle = F.substr(rest, edge(first + 1) + first_growth + 1, edge(second) - edge(first + 1))
+    tail = F.right(rest, original_length - edge(second + 1))
+    left_out = F.substr(rest, edge(first) + 1, first_size), F.substr(rest, edge(second) + first_growth + 1, second_size)
+    block = F.xxhash64("block", original_length, first, second, head, middle, tail)
     return (
-        texts.select(column, _each_pair(growths, "first_growth", "second_growth"))
+        texts.select("*", _each_pair(growths, "first_growth", "second_growth"))
         .where(original_length >= 0)
         .select("*", _each_pair(list(combinations(range(SEGMENTS), 2)), "first", "second"))
-        .select(column, F.xxhash64(original_length, first, second, head, middle, tail).alias("signature"))
+        .where((first_size >= 0) & (second_size >= 0))
+        .select("text", block.alias("block"), F.concat(*left_out).alias("rest"))
     )
 
 
+def _pairs_in_blocks(probes: DataFrame, originals: DataFrame) -> DataFrame:
+    sides = _signatures(probes, _GROWTHS), _signatures(originals, [(0, 0)])
+    asking = sides[0].groupBy("block").agg(F.count("*").alias("probes"))
+    offered = sides[1].groupBy("block").agg(F.count("*").alias("originals"), F.max(F.length("rest")).alias("left"))
+    texts = F.col("probes") + F.col("originals")
+    is_large = (F.col("probes") / texts * F.col("originals") > _PAIRS_PER_TEXT) & (F.col("left") > MAX_EDITS)
+    blocks = materialize(asking.join(offered, "block").select("block", texts.alias("texts"), is_large.alias("large")))
+    probes, originals = (join_groups(side, blocks, ["block"], "text", "inner", blocks, F.col("texts")) for side in sides)
+
+    small = probes.where("not large").select("block", F.col("text").alias("probe"))
+    partners = originals.where("not large").select("block", F.col("text").alias("original"))
+    pairs = small.join(partners.hint("merge"), "block").drop("block")
+    if blocks.where("large").isEmpty():
+        return pairs
+    large = (materialize(side.where("large").select("text", "block", "rest").distinct()) for side in (probes, originals))
+    return pairs.union(_pairs_in_blocks(*large))
+
+
+def candidate_pairs(probes: DataFrame, probe: str, originals: DataFrame, original: str) -> DataFrame:
+    """Pairs from the two text columns, some repeated, among which are all that lie at most two edits apart."""
+
+    def one_block(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.col(column).alias("text"), F.lit(0).alias("block"), F.col(column).alias("rest"))
+
+    return _pairs_in_blocks(one_block(probes, probe), one_block(originals, original)).toDF(probe, original)
+
+
 def within_two_edits(probes: DataFrame, probe: str, originals: DataFrame, original: str) -> DataFrame:
     """All pairs from the two text columns that are at most two edits apart, once each, with their ``distance``."""
-    return (
-        _signatures(probes, probe, _GROWTHS)
-        .join(_signatures(originals, original, [(0, 0)]).hint("merge"), "signature")
-        .select(probe, original)
-        .distinct()
-        .withColumn("distance", F.levenshtein(probe, original, MAX_EDITS))
-        .where(F.col("distance") >= 0)
-    )
+    distance = F.levenshtein(probe, original, MAX_EDITS)
+    pairs = candidate_pairs(probes, probe, originals, original).withColumn("distance", distance)
+    return pairs.where(F.col("distance") >= 0).distinct()

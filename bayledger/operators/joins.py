@@ -1,7 +1,7 @@
 """Joins of many rows to a table with few rows per key, whatever that table's size.
 
-The table is broadcast only after its size has been checked. Beyond the limit both sides are shuffled, and a key is
-salted: its rows are spread over several tasks by the hash of their column ``spread_by``.
+The table is broadcast only after its size has been checked. Beyond the limit both sides are shuffled. A hot key is
+then salted in proportion to its rows, which are spread over tasks by the hash of their column ``spread_by``.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger import settings
 from bayledger.operators.skew import find_hot_keys, with_salts
 from bayledger.sources.scratch import materialize
 
@@ -27,23 +26,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def _salted(rows: DataFrame, table: DataFrame, spread_by: str, salts: Column) -> tuple[DataFrame, DataFrame]:
-    """Give each row one ``_salt``, and copy each row of the table for all of them."""
-    return (
-        rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
-
-
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join batch or streaming rows to a table so much smaller that all its keys can be salted unseen."""
+    """Join rows to a much smaller table that need not be stored yet. Null keys match nothing."""
     if not fits_broadcast(dimension):
         # The estimate for a derived table is far too high; the size of its files is exact.
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    rows, copies = _salted(rows, dimension, spread_by, F.lit(settings.join_salts(rows.sparkSession)))
-    return rows.join(copies, [key, "_salt"], how).drop("_salt")
+    joined = join_groups(rows, dimension.where(F.col(key).isNotNull()), [key], spread_by, how)
+    return joined.select(key, *joined.drop(key).columns)
 
 
 def join_groups(
@@ -62,9 +53,12 @@ def join_groups(
     """
     if fits_broadcast(groups):
         return join_null_safe(rows, F.broadcast(groups), keys, how)
-    group = F.xxhash64(*keys)
+    # Both sides must hash a key alike, also if one holds it as a narrower type.
+    group = F.xxhash64(*(F.col(key).cast(sql_type) for key, sql_type in rows.select(*keys).dtypes))
     hot = find_hot_keys(rows if counted_in is None else counted_in, group, weight)
     if not hot:
         return join_null_safe(rows, groups, keys, how)
-    sides = _salted(*(with_salts(side, group, hot, "_salts") for side in (rows, groups)), spread_by, F.col("_salts"))
-    return join_null_safe(*(side.drop("_salts") for side in sides), [*keys, "_salt"], how).drop("_salt")
+    salts = F.col("_salts")
+    dealt = with_salts(rows, group, hot, "_salts").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = with_salts(groups, group, hot, "_salts").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -2,38 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import HOUR, floor_to
+from bayledger.functions.times import floor_to
+from bayledger.operators.joins import join_groups
+from bayledger.operators.numbering import with_earlier_minimum
+from bayledger.sources.scratch import materialize
 
 
-def least_in_lookback(
-    probes: DataFrame, probe_id: str, points: DataFrame, keys: Sequence[str], lookback: int
+def with_least_in_lookback(
+    probes: DataFrame, spread_by: str, points: DataFrame, keys: Sequence[str], lookback: int
 ) -> DataFrame:
-    """Per probe, the least ``value`` of the points with its keys and a time from ``at - lookback`` to its ``at``.
+    """Give each probe the least ``value`` of the points with its keys and a time from ``at - lookback`` to its ``at``.
 
-    A probe visits each hour of its period in which its key has points, and reads a running minimum there:
-    from the far end in the first hour, from the near end in the others. The work is linear even if one key
-    has many probes and many points. Probes that find nothing get a null value or no row.
+    Time is cut into periods as long as the lookback, so a probe sees the start of one period and the end of the one
+    before. Each is a running minimum, forwards or backwards (van Herk, 1992). Rows of one instant are merged first, and
+    a hot key's minimum runs in blocks, so no task gets all of a key. Null keys match nothing.
     """
-    if lookback < HOUR:
-        raise ValueError("the lookback must be at least an hour")
-    hourly = points.select(*keys, floor_to(F.col("at"), HOUR).alias("hour"), "at", "value")
-    since = F.col("at") - lookback
-    visits = (
-        probes.select(*keys, probe_id, "at")
-        .join(hourly.select(*keys, "hour").distinct(), list(keys))
-        .where(F.col("hour").between(floor_to(since, HOUR), F.col("at")))
-        .withColumn("first_hour", F.col("hour") <= since)
-        .withColumn("at", F.when(F.col("first_hour"), since).otherwise(F.col("at")))
-    )
-    in_hour = Window.partitionBy(*keys, "hour")
-    from_then_on, until_then = (F.min("value").over(in_hour.orderBy(order("at"))) for order in (F.desc, F.asc))
-    return (
-        hourly.unionByName(visits, allowMissingColumns=True)
-        .select(probe_id, F.when(F.col("first_hour"), from_then_on).otherwise(until_then).alias("value"))
-        .dropna(subset=probe_id)
-        .groupBy(probe_id)
-        .agg(F.min("value").alias("value"))
-    )
+    at = F.col("at")
+
+    def both_ways(forward: Column, backward: Column, turn: int) -> Column:
+        """At one instant, points take turn 0 and probes turn 1, so both ends of the lookback count."""
+        ways = (
+            F.struct(F.lit(way).alias("way"), floor_to(time, lookback).alias("period"), (2 * way * time + turn).alias("order"))
+            for way, time in ((1, forward), (-1, backward))
+        )
+        return F.inline(F.array(*ways))
+
+    known = points.groupBy(*keys, "at").agg(F.min("value").alias("value")).select(*keys, "value", both_ways(at, at, 0))
+    asked = probes.select(*keys, "at").distinct().select("*", both_ways(at, at - lookback, 1))
+    together = materialize(known.unionByName(asked, allowMissingColumns=True).dropna(subset=list(keys)))
+    running = with_earlier_minimum(together, "value", "order", "least", [*keys, "way", "period"])
+    found = running.dropna(subset=["at", "least"]).groupBy(*keys, "at").agg(F.min("least").alias("value"))
+    return join_groups(probes, materialize(found), [*keys, "at"], spread_by, "left")

@@ -9,7 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayledger import settings
 from bayledger.operators.joins import join_null_safe
+from bayledger.operators.literals import literal_array
+from bayledger.operators.ranges import with_range_number
 from bayledger.operators.skew import find_hot_keys, split_hot
 from bayledger.sources.scratch import materialize
 
@@ -17,6 +20,8 @@ from bayledger.sources.scratch import materialize
 ORDER_BITS = (14, 25)
 # For microseconds: blocks of about 71 minutes, of which a year has some 7,000.
 TIME_BITS = (32,)
+# For microseconds that may crowd into one second as well as spread over days.
+_BURST_BITS = (14, 9, 9)
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -64,18 +69,54 @@ def number_rows(
     return counted.select(*rows.columns, (_add(F.col("_earlier"), F.lit(1))).alias(name))
 
 
-def with_earlier_maximum(rows: DataFrame, value: str, order: str, name: str, key: str) -> DataFrame:
-    """Add column ``name``: the greatest ``value`` among the key's earlier rows. Only hot keys are cut into blocks."""
+def number_in_order(rows: DataFrame, order: str, name: str, counted_in: DataFrame) -> DataFrame:
+    """Like ``number_rows`` over all rows, but they come out sorted, across partitions too, from the one shuffle.
+
+    ``counted_in`` has the same values of ``order`` and is cheap to scan. Its block sizes give ranges of equal size and
+    the exact number of rows before each. One row per range, so at most one per shuffle partition, is collected.
+    """
+    block = F.shiftright(order, ORDER_BITS[0])
+    sizes = counted_in.groupBy(block.alias("block")).agg(F.count("*").alias("_value"))
+    before = F.zeroifnull("_earlier")
+    share = before / sizes.agg(F.sum("_value")).scalar()
+    ranges = (
+        _fold_earlier(sizes, [], "block", F.sum, _add, ORDER_BITS[1:])
+        .withColumn("range", F.floor(share * settings.shuffle_partitions(rows.sparkSession)))
+        .groupBy("range")
+        .agg(F.min("block").alias("first_block"), F.min(before).alias("rows_before"))
+    )
+    ranges = sorted(ranges.collect())
+    placed = with_range_number(rows, [block], [[found.first_block] for found in ranges[1:]], "_range")
+    rows_before = F.get(literal_array(([found.rows_before] for found in ranges), "rows"), "_range")["rows"]
+    in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    in_order = placed.repartitionById(max(len(ranges), 1), "_range").sortWithinPartitions(order)
+    return in_order.select(*rows.columns, (rows_before + in_partition + 1).alias(name))
+
+
+def _with_earlier_extreme(
+    rows: DataFrame, value: str, order: str, name: str, within: Sequence[str], least: bool, hot_bits: Sequence[int]
+) -> DataFrame:
+    aggregate, combine = (F.min, F.least) if least else (F.max, F.greatest)
 
     def fold(part: DataFrame, block_bits: Sequence[int]) -> DataFrame:
-        folded = _fold_earlier(part.withColumn("_value", F.col(value)), [key], order, F.max, F.greatest, block_bits)
+        folded = _fold_earlier(part.withColumn("_value", F.col(value)), within, order, aggregate, combine, block_bits)
         return folded.select(*rows.columns, F.col("_earlier").alias(name))
 
-    hot_keys = find_hot_keys(rows, key)
+    hot_keys = find_hot_keys(rows, F.xxhash64(*within))
     if not hot_keys:
         return fold(rows, ())
-    ordinary, hot = split_hot(rows, F.col(key), hot_keys)
-    return fold(ordinary, ()).unionByName(fold(hot, ORDER_BITS))
+    ordinary, hot = split_hot(rows, F.xxhash64(*within), hot_keys)
+    return fold(ordinary, ()).unionByName(fold(hot, hot_bits))
+
+
+def with_earlier_maximum(rows: DataFrame, value: str, order: str, name: str, key: str) -> DataFrame:
+    """Add column ``name``: the greatest ``value`` among the key's earlier rows. Only hot keys are cut into blocks."""
+    return _with_earlier_extreme(rows, value, order, name, [key], least=False, hot_bits=ORDER_BITS)
+
+
+def with_earlier_minimum(rows: DataFrame, value: str, time: str, name: str, within: Sequence[str]) -> DataFrame:
+    """The same for the least ``value`` in a group, where the order is a unique time."""
+    return _with_earlier_extreme(rows, value, time, name, within, least=True, hot_bits=_BURST_BITS)
 
 
 def store_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -6,6 +6,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.operators.literals import literal_array
+
+_SAMPLES_PER_RANGE = 32
+
 
 def range_cuts(rows: DataFrame, position: Column, ranges: int) -> list[int]:
     """Up to ``ranges - 1`` ascending values of an integer expression. They affect balance, never completeness."""
@@ -20,3 +24,22 @@ def range_filters(position: Column, cuts: Sequence[int]) -> list[Column]:
         return [F.lit(True)]
     inner = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
     return [position <= cuts[0], *inner, position > cuts[-1]]
+
+
+def sampled_cuts(rows: DataFrame, key: Sequence[Column], ranges: int) -> list[tuple[int, ...]]:
+    """Like ``range_cuts`` for a unique key of several non-null integers, from a sample of a few keys per range."""
+    stride = max(1, rows.count() // (_SAMPLES_PER_RANGE * ranges))
+    sample = sorted(map(tuple, rows.where(F.pmod(F.xxhash64(*key), F.lit(stride)) == 0).select(*key).collect()))
+    return sorted({sample[len(sample) * step // ranges] for step in range(1, ranges) if sample})
+
+
+def with_range_number(rows: DataFrame, key: Sequence[Column], cuts: Sequence[Sequence[int]], name: str) -> DataFrame:
+    """Add column ``name``: how many of the ascending cuts are at most the row's key. It is a binary search, unrolled."""
+    fields = [f"part{number}" for number in range(len(key))]
+    table = literal_array(cuts, *fields)
+    own = F.struct(*(part.cast("bigint").alias(field) for part, field in zip(key, fields)))
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(name) + (1 << bit)
+        rows = rows.withColumn(name, F.when(F.get(table, further - 1) <= own, further).otherwise(F.col(name)))
+    return rows

@@ -9,7 +9,6 @@ from bayledger.sources.scratch import scratch_folder
 from bayledger.sources.tables import store
 from bayledger.sources.text_files import restore_line_numbers
 from bayledger.star import facts, zones
-from bayledger.star.lookup import section_zones
 
 
 def _store_parsed(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -50,13 +49,11 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all facts arranged for selective reads, and summarise the stored table."""
-    data = Inputs(spark, data_dir)
-    table = layout.facts_by_date(spark, scratch_folder(spark, "layout"))
-    layout.write_fact_layout(table, facts.with_keys(data.facts, section_zones(data.lookup, data.dim)))
-    return layout.layout_summary(table)
+    """Publish all facts, arranged for selective reads, and summarise the stored table."""
+    return layout.layout_summary(Inputs(spark, data_dir).unscreened_warehouse())
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all facts as CSV in id order, and return them as read back from the files."""
-    return export.export_fact_occupancy(build_fact_occupancy(spark, data_dir), scratch_folder(spark, "exports"))
+    numbered = build_fact_occupancy(spark, data_dir)
+    return export.export_fact_occupancy(numbered, scratch_folder(spark, "exports"), in_order=True)

@@ -20,7 +20,7 @@ from bayledger.star.zones import audit_zone_cleaning
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events without a zone, duplicate readings and invalid statuses, and whether there are none."""
     data = Inputs(spark, data_dir)
-    return quality.quality_verdict(lookup.attach_zones(data.facts, data.zones, "src_order", "left"), "zone_name")
+    return quality.quality_verdict(data.facts, data.zones)
 
 
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,24 @@
 """The dashboard's tables for every saved selection."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bayledger.jobs.export import refresh_dashboards
+from bayledger.jobs.layout import filter_facts
 from bayledger.plans.inputs import Inputs
 from bayledger.reports import dashboard
 from bayledger.sources.scratch import scratch_folder
 
+# Filters on time and peak flag, under each of which every saved selection is asked.
+SCOPES = {
+    "all": {},
+    "week": {"since": datetime(2025, 3, 10), "until": datetime(2025, 3, 17)},
+    "day_peak": {"since": datetime(2025, 3, 14), "until": datetime(2025, 3, 15), "peak": True},
+}
+
 
 def _tallies(spark: SparkSession, data_dir: str, *breakdown: str) -> DataFrame:
     data = Inputs(spark, data_dir)
@@ -69,3 +81,11 @@ def event_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full listing of selected events, numbered newest first."""
     data = Inputs(spark, data_dir)
     return dashboard.event_detail(data.facts, data.zones, data.selections)
+
+
+def filter_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy per zone from the published facts, for every saved selection over all time, a week and a day's peak."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.loaded_warehouse()
+    scoped = (filter_facts(warehouse, **filters).withColumn("scope", F.lit(name)) for name, filters in SCOPES.items())
+    return dashboard.selected_zone_totals(reduce(DataFrame.union, scoped), warehouse.zones(), data.selections, "scope")

@@ -7,7 +7,7 @@ from bayledger.sources.landed import Landed
 from bayledger.sources.scratch import scratch_folder
 from bayledger.sources.text_files import land_lines
 from bayledger.sources.warehouse import Warehouse
-from bayledger.star.facts import derive_facts
+from bayledger.star.facts import derive_facts, with_keys
 from bayledger.star.lookup import section_zones
 from bayledger.star.zones import build_dim_zones, clean_zones
 
@@ -39,6 +39,15 @@ class Inputs(Landed):
         full_refresh(warehouse, self.events, self.raw_zones, self.lookup)
         return warehouse
 
+    def unscreened_warehouse(self) -> Warehouse:
+        """A warehouse in scratch space that holds every zone and every event, also those that break a constraint."""
+        warehouse = Warehouse.in_scratch(self.spark)
+        draft = warehouse.draft()
+        draft.zone_files.replace(self.dim)
+        draft.write_facts(with_keys(self.facts, section_zones(self.lookup, draft.zone_files.read())))
+        warehouse.publish(draft)
+        return warehouse
+
 
 def as_landing_folder(lines: DataFrame) -> str:
     """A scratch folder that holds a table of lines as the files they came from."""

@@ -1,26 +1,52 @@
 """Whole loads, each followed by a reading of what it stored."""
 
 import logging
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger import settings
+from bayledger.functions.parsing import ISO_T_TIME, ISO_TIME
 from bayledger.functions.times import event_date
 from bayledger.jobs import export, gated, load, review
 from bayledger.jobs.resumable import resumable_load
 from bayledger.jobs.views import register_views
 from bayledger.plans.inputs import Inputs, as_landing_folder
 from bayledger.reports.occupancy import peak_comparison, zone_occupancy
+from bayledger.schemas import conform, with_optional_columns
+from bayledger.sources.csv_reader import read_events_csv
 from bayledger.sources.jdbc import Database, in_process_database
 from bayledger.sources.scratch import materialize, scratch_folder
+from bayledger.sources.text_files import restore_line_numbers
 from bayledger.sources.warehouse import Warehouse
 from bayledger.star.constraints import FACT_RULES, ZONE_RULES, TableRules
 from bayledger.star.facts import build_fact_occupancy
 
 log = logging.getLogger(__name__)
 
+# Day first is tried before month first, so 3/4/2025 is the third of April.
+MIXED_TIME_FORMATS = (ISO_TIME, ISO_T_TIME, "d/M/yyyy H:mm", "M/d/yyyy H:mm")
+
+# A caller's own report, in SQL that both Derby and PostgreSQL answer.
+DAILY_OCCUPANCY = """
+    SELECT first_event, total_events, occupied_events,
+           (2000 * occupied_events + total_events) / (2 * total_events) / 1e1 AS avg_occupancy_pct
+    FROM (SELECT MIN(event_timestamp) AS first_event, CAST(COUNT(*) AS BIGINT) AS total_events,
+                 CAST(SUM(CAST(is_occupied AS BIGINT)) AS BIGINT) AS occupied_events
+          FROM fact_occupancy WHERE zone_id IS NOT NULL GROUP BY CAST(event_timestamp AS DATE)) totals"""
+
+_VIEW_LABELS = {"vw_zone_occupancy": "zone_name", "vw_hourly_occupancy": "hour_of_day", "vw_peak_comparison": "period"}
+_REPORT_ROW = {
+    "report": "string",
+    "label": "string",
+    "total_capacity": "int",
+    "total_events": "bigint",
+    "occupied_events": "bigint",
+    "avg_occupancy_pct": "double",
+}
+
 
 def etl_csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from sensor and capacity CSV files, and return its zone report."""
@@ -31,6 +57,16 @@ def etl_csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_occupancy(warehouse.facts(), warehouse.zones())
 
 
+def etl_mixed_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load sensor files that write their times in four ways, and trace each stored fact to its line and format."""
+    data = Inputs(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark)
+    events = read_events_csv(spark, as_landing_folder(data.sensor_lines), MIXED_TIME_FORMATS)
+    load.load_parsed_files(warehouse, materialize(restore_line_numbers(events, data.sensor_lines)), data.raw_zones, data.lookup)
+    values = "event_timestamp", "zone_id", "spot_id", "is_occupied", "peak_hour_flag"
+    return warehouse.current().fact_files.read().select("file_name", "line_no", "time_format", *values)
+
+
 def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from the landed tables, and return its zone report."""
     warehouse = Inputs(spark, data_dir).loaded_warehouse()
@@ -96,6 +132,16 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labelled_views(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return {view: read(view).withColumnRenamed(label, "label") for view, label in _VIEW_LABELS.items()}
+
+
+def _stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Named reports as one table, with nulls for the figures that a report lacks."""
+    named = (with_optional_columns(rows.withColumn("report", F.lit(name)), _REPORT_ROW) for name, rows in reports.items())
+    return reduce(DataFrame.union, (conform(rows, _REPORT_ROW) for rows in named))
+
+
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report views over empty tables, load the tables, and return the rows of all three views."""
     data = Inputs(spark, data_dir)
@@ -103,29 +149,39 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.reset()
     register_views(warehouse)
     load.full_refresh(warehouse, data.events, data.raw_zones, data.lookup)
+    return _stacked(_labelled_views(warehouse.read)).withColumnRenamed("report", "view_name")
 
-    def labelled(view: str, label: str) -> DataFrame:
-        headings = F.lit(view).alias("view_name"), F.col(label).cast("string").alias("label")
-        return warehouse.read(view).select(*headings, "*").drop(label)
-
-    labels = {"vw_zone_occupancy": "zone_name", "vw_hourly_occupancy": "hour_of_day", "vw_peak_comparison": "period"}
-    views = (labelled(view, label) for view, label in labels.items())
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), views)
 
-
-def load_star_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Copy a loaded warehouse to a relational database, and account for its facts by zone from what is read back.
+def _ask_database_copy(data: Inputs, database: Database | None, ask: Callable[[Database], DataFrame]) -> DataFrame:
+    """Copy a loaded warehouse to a relational database, and return what ``ask`` reads from it.
 
     Without a ``database``, the session setting ``spark.bayledger.jdbc.url`` names it. Without that, a local
     session uses a throw-away database inside its own process.
     """
-    if database is None and (url := settings.jdbc_url(spark)):
-        database = Database(spark, url)
-    data = Inputs(spark, data_dir)
+    if database is None and (url := settings.jdbc_url(data.spark)):
+        database = Database(data.spark, url)
     if database is None:
-        with in_process_database(spark) as temporary:
-            return materialize(export.copy_to_database(data.loaded_warehouse(), temporary, indexed=False))
-    return export.copy_to_database(data.loaded_warehouse(), database)
+        with in_process_database(data.spark) as temporary:
+            export.copy_to_database(data.loaded_warehouse(), temporary, indexed=False)
+            return materialize(ask(temporary))
+    export.copy_to_database(data.loaded_warehouse(), database)
+    return ask(database)
+
+
+def load_star_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Copy a loaded warehouse to a relational database, and account for its facts by zone from what is read back."""
+    data = Inputs(spark, data_dir)
+    return _ask_database_copy(data, database, lambda copy: export.reconcile(copy.facts(), copy.zones()))
+
+
+def query_database_reports(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Have a relational copy of the warehouse answer its three views and a daily report, so that no fact leaves it."""
+
+    def ask(copy: Database) -> DataFrame:
+        daily = copy.query(DAILY_OCCUPANCY).withColumn("label", F.col("first_event").cast("date"))
+        return _stacked(_labelled_views(lambda view: copy.query(f"SELECT * FROM {view}")) | {"daily_occupancy": daily})
+
+    return _ask_database_copy(Inputs(spark, data_dir), database, ask)
 
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

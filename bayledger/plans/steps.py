@@ -94,7 +94,7 @@ def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_null_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events that find no zone."""
     data = Inputs(spark, data_dir)
-    return quality.count_null_zones(lookup.attach_zones(data.facts, data.zones, "src_order", "left"), "zone_name")
+    return quality.count_null_zones(data.facts, data.zones)
 
 
 def count_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

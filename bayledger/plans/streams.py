@@ -4,8 +4,6 @@ A table is replayed as several deliveries. The job is stopped after each and res
 the next, as a scheduled incremental job would be.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from bayledger.operators.ranges import range_cuts
 from bayledger.plans.inputs import Inputs
 from bayledger.sources.replay import Replay, deliver_files
 from bayledger.sources.scratch import materialize, scratch_folder
-from bayledger.star.readings import arrival_delay
 from bayledger.streaming import alerts, ingest, live_reports
 from bayledger.streaming.inboxes import watch_csv_folder
 from bayledger.streaming.job import StreamJob
@@ -29,11 +26,6 @@ def _in_source_order(events: DataFrame) -> Replay:
     return Replay.of(events, order, range_cuts(events, order, DELIVERIES))
 
 
-def _disorder(replay: Replay) -> timedelta:
-    """A live job is told how much disorder to allow for. In a replay it can be measured."""
-    return timedelta(microseconds=replay.disorder(to_micros(F.col("received_at"))))
-
-
 def _folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 
@@ -43,7 +35,6 @@ def _run(job: StreamJob, *replays: Replay) -> DataFrame:
         for replay in replays:
             replay.deliver(number)
         job.catch_up(*(replay.stream() for replay in replays))
-    job.flush()
     return job.result()
 
 
@@ -64,7 +55,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     job = live_reports.CsvLanding(spark, _folder(spark))
     landing = scratch_folder(spark, "landing")
     for _ in deliver_files(Inputs(spark, data_dir).sensor_lines, landing, DELIVERIES):
-        job.catch_up(watch_csv_folder(spark, landing))
+        job.catch_up(watch_csv_folder(spark, landing, batch_bytes=None))
     return job.result()
 
 
@@ -96,23 +87,17 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_high_occupancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding four-hour windows in which a section's events were mostly occupied."""
-    events = Inputs(spark, data_dir).events
-    replay = _in_source_order(events)
-    clock_lead = events.agg(F.greatest(F.max(-arrival_delay()), F.lit(0))).first()[0]
-    job = alerts.HighOccupancyAlerts(spark, _folder(spark), _disorder(replay), timedelta(microseconds=clock_lead))
-    return _run(job, replay)
+    return _run(alerts.HighOccupancyAlerts(spark, _folder(spark)), _in_source_order(Inputs(spark, data_dir).events))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a sensor sent nothing for over twelve hours."""
-    replay = _in_source_order(Inputs(spark, data_dir).events)
-    return _run(alerts.SilenceAlerts(spark, _folder(spark), _disorder(replay)), replay)
+    return _run(alerts.SilenceAlerts(spark, _folder(spark)), _in_source_order(Inputs(spark, data_dir).events))
 
 
 def stream_completed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parking stays that the stream has seen end."""
-    replay = _in_source_order(Inputs(spark, data_dir).events)
-    return _run(CompletedStays(spark, _folder(spark), _disorder(replay)), replay)
+    return _run(CompletedStays(spark, _folder(spark)), _in_source_order(Inputs(spark, data_dir).events))
 
 
 def stream_match_resends(spark: SparkSession, data_dir: str) -> DataFrame:

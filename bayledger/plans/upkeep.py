@@ -1,20 +1,28 @@
 """Stored tables brought up to date with what arrives later: resends, capacity lists and further files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.jobs import dimensions, layout
-from bayledger.jobs.append import append_new_files
+from bayledger.jobs.append import FIRST_APPEND_BATCH, append_new_files
+from bayledger.jobs.archive import Archive
 from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.jobs.load import FILE_LEDGER, file_ledger
+from bayledger.jobs.views import register_views
 from bayledger.operators.ranges import range_cuts, range_filters
-from bayledger.plans.inputs import Inputs
+from bayledger.plans.inputs import Inputs, as_landing_folder
+from bayledger.reports.occupancy import event_counts, occupancy_pct
 from bayledger.schemas import EVENT_VALUES
 from bayledger.sources.replay import deliver_files
 from bayledger.sources.scratch import materialize, scratch_folder
+from bayledger.sources.tables import store_all
+from bayledger.sources.warehouse import FACTS
 from bayledger.star import releases
-from bayledger.star.facts import with_keys
-from bayledger.star.lookup import section_zones
+from bayledger.star.lookup import ZONE
+
+ARCHIVE_CUTOFFS = (datetime(2025, 2, 24), datetime(2025, 3, 3))
 
 
 def merge_resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +50,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upserted(dim: DataFrame, weekly_lists: DataFrame) -> DataFrame:
     table = dimensions.dimension_versions(dim.sparkSession, scratch_folder(dim.sparkSession, "zones"))
     dimensions.start_dimension(table, dim)
-    dimensions.apply_releases(table, weekly_lists, dimensions.upsert_zones)
+    dimensions.upsert_releases(table, materialize(releases.clean_releases(weekly_lists)))
     return table.read_last()
 
 
@@ -54,9 +62,9 @@ def upsert_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's capacity as dated versions, stored release by release."""
-    table = dimensions.capacity_history(spark, scratch_folder(spark, "zones"))
-    dimensions.apply_releases(table, Inputs(spark, data_dir).releases, dimensions.extend_history)
-    return table.read_last()
+    history = dimensions.CapacityHistory(spark, scratch_folder(spark, "zones"))
+    history.apply(Inputs(spark, data_dir).releases)
+    return history.read()
 
 
 def zone_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +93,36 @@ def append_new_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts, repair those whose zone only later capacity lists supply, and return the repaired ones."""
     data = Inputs(spark, data_dir)
-    dim = materialize(data.dim)
-    table = layout.facts_by_date(spark, scratch_folder(spark, "layout"))
-    layout.write_fact_layout(table, with_keys(data.facts, section_zones(data.lookup, dim)))
-    return layout.backfill_missing_zones(table, data.lookup, _upserted(dim, data.releases))
+    warehouse = data.unscreened_warehouse()
+    warehouse.current().zone_files.rewrite(_upserted(warehouse.zones(), data.releases))
+    warehouse.refresh()
+    return layout.backfill_missing_zones(warehouse, data.lookup)
+
+
+def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a published warehouse the later capacity lists, a backfill and new sensor files, and account for each zone."""
+    data = Inputs(spark, data_dir)
+    warehouse = data.loaded_warehouse()
+    register_views(warehouse)
+    dimensions.update_published_zones(warehouse, data.releases)
+    repaired = layout.backfill_missing_zones(warehouse, data.lookup)
+    append_new_files(warehouse, as_landing_folder(data.sensor_lines), data.lookup)
+
+    counts = event_counts() | {"appended_events": F.count_if(F.col("load_batch") >= FIRST_APPEND_BATCH)}
+    totals = warehouse.read(FACTS).groupBy("zone_id").agg(*(count.alias(name) for name, count in counts.items()))
+    return (
+        warehouse.zones()
+        .join(totals, "zone_id", "full")
+        .join(repaired.groupBy("zone_id").agg(F.count("*").alias("repaired_events")), "zone_id", "left")
+        .select(*ZONE, *event_counts(), occupancy_pct(), "repaired_events", "appended_events")
+        .fillna(0, subset=[*counts, "repaired_events"])
+    )
+
+
+def archive_old_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a loaded warehouse's old facts to its archive in two runs, and count what each place then holds."""
+    archive = Archive(Inputs(spark, data_dir).loaded_warehouse())
+    for cutoff in ARCHIVE_CUTOFFS:
+        archive.take_before(cutoff)
+    store_all(archive.reports(), f"{archive.edition.folder}/reports_of_all_history")
+    return archive.holdings()

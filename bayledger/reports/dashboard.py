@@ -9,14 +9,18 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayledger import settings
+from bayledger.concurrency import side_by_side
 from bayledger.functions.occupancy import OCCUPIED, VACANT, period_label
 from bayledger.functions.rounding import round_half_even
-from bayledger.functions.times import hour_of_day
-from bayledger.operators.joins import join_dimension
-from bayledger.operators.numbering import number_rows, store_sorted
+from bayledger.functions.times import hour_of_day, to_micros
+from bayledger.operators.joins import join_dimension, join_groups
+from bayledger.operators.numbering import number_rows
+from bayledger.operators.ranges import sampled_cuts, with_range_number
+from bayledger.reports.occupancy import event_counts, occupancy_pct
 from bayledger.schemas import SELECTIONS, single_row
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import order_key
@@ -54,6 +58,14 @@ def filter_zones(rows: DataFrame, zone_names: Sequence[str] | None) -> DataFrame
     return rows if zone_names is None else rows.where(F.col("zone_name").isin(list(zone_names)))
 
 
+def filter_by_zone_keys(facts: DataFrame, zones: DataFrame, zone_names: Sequence[str] | None) -> DataFrame:
+    """Narrow keyed facts to the named zones in a way that reaches their scan. At most one key per name is fetched."""
+    if zone_names is None or zone_key(zones) != "zone_id":
+        return facts
+    keys = filter_zones(zones, zone_names).select("zone_id").collect()
+    return facts.where(F.col("zone_id").isin([key for (key,) in keys]))
+
+
 def filter_status(rows: DataFrame, status: str) -> DataFrame:
     """Keep one exact status. ``All`` keeps invalid and null statuses too."""
     if status not in STATUS_FILTERS:
@@ -73,12 +85,12 @@ def apply_selections(rows: DataFrame, selections: DataFrame, spread_by: str) ->
     all_zones = F.lit("all")
     named_zones = F.array_distinct(F.transform("zone_names", one_zone))
     scopes = selections.select(
-        "selection_id", "status_filter", F.explode(F.coalesce(named_zones, F.array(all_zones))).alias("scope")
+        "selection_id", "status_filter", F.explode(F.coalesce(named_zones, F.array(all_zones))).alias("_scope")
     )
-    in_both_scopes = rows.withColumn("scope", F.explode(F.array(one_zone(F.col("zone_name")), all_zones)))
+    in_both_scopes = rows.withColumn("_scope", F.explode(F.array(one_zone(F.col("zone_name")), all_zones)))
     status = F.col("status_filter")
     return (
-        join_dimension(in_both_scopes, scopes, "scope", spread_by)
+        join_dimension(in_both_scopes, scopes, "_scope", spread_by)
         .where((status == ALL_STATUSES) | (status == F.col("occupancy_status")))
         .select("selection_id", *rows.columns)
     )
@@ -197,13 +209,40 @@ def _newest_first(order: str) -> list[Column | str]:
 
 
 def event_detail(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> DataFrame:
-    """Every selected event, numbered newest first within its selection, so that a page is a range of positions."""
-    order = order_key(facts)
-    events = attach_zones(facts, zones, order).select(order, *DETAIL_COLUMNS)
-    # All selections share one order, so the events are sorted before they are repeated for each.
-    placed = store_sorted(events, _newest_first(order))
-    numbered = number_rows(apply_selections(placed, selections, "_place"), "_place", "position", ["selection_id"])
-    return numbered.select("selection_id", "position", *DETAIL_COLUMNS)
+    """Every selected event, numbered newest first within its selection, so that a page is a range of positions.
+
+    All selections share one order. The events are dealt into ranges of it before they are repeated for each
+    selection, and tallies tell how many rows of a selection come before each range.
+    """
+    spark, order = facts.sparkSession, order_key(facts)
+    key = [F.coalesce(-to_micros(F.col("event_timestamp")), F.lit(2**63 - 1)), F.col(order)]
+    zones, cuts = side_by_side(
+        spark,
+        lambda: materialize(zones.select(zone_key(zones), *ZONE)),
+        lambda: sampled_cuts(facts, key, settings.shuffle_partitions(spark)),
+    )
+    placed = with_range_number(facts, key, cuts, "range")
+
+    tallies = name_zones(placed.groupBy("range", zone_key(zones), "occupancy_status").count(), zones)
+    sizes = apply_selections(tallies, selections, "range").groupBy("selection_id", "range")
+    rows_before = F.sum(F.sum("count")).over(Window.partitionBy("selection_id").orderBy("range")) - F.sum("count")
+    offsets = materialize(sizes.agg(rows_before.alias("rows_before")))
+
+    events = attach_zones(placed, zones, order).select("range", order, *DETAIL_COLUMNS)
+    in_range = F.row_number().over(Window.partitionBy("selection_id", "range").orderBy(*_newest_first(order)))
+    selected = apply_selections(events.repartitionById(len(cuts) + 1, "range"), selections, order)
+    numbered = join_groups(selected.withColumn("place", in_range), offsets, ["selection_id", "range"], order, counted_in=offsets)
+    return numbered.select("selection_id", (F.col("rows_before") + F.col("place")).alias("position"), *DETAIL_COLUMNS)
+
+
+def selected_zone_totals(facts: DataFrame, zones: DataFrame, selections: DataFrame, *by: str) -> DataFrame:
+    """Events, occupancy as the warehouse reports round it, and the range of ids, per selection, ``by`` and zone."""
+    figures = event_counts() | {"first_id": F.min("id"), "last_id": F.max("id")}
+    groups = facts.groupBy(*by, zone_key(zones), "occupancy_status")
+    tallies = name_zones(groups.agg(*(figure.alias(name) for name, figure in figures.items())), zones)
+    merged = (merge(name).alias(name) for merge, name in zip((F.sum, F.sum, F.min, F.max), figures, strict=True))
+    totals = apply_selections(tallies, selections, zone_key(zones)).groupBy("selection_id", *by, "zone_name").agg(*merged)
+    return totals.select("selection_id", *by, "zone_name", *event_counts(), occupancy_pct(), "first_id", "last_id")
 
 
 def panel_tables(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> dict[str, DataFrame]:
@@ -247,7 +286,7 @@ def dashboard_tables(
 
     The filters are applied before anything else, so they reach the scans.
     """
-    chosen = filter_status(facts, status), filter_zones(zones, zone_names)
+    chosen = filter_status(filter_by_zone_keys(facts, zones, zone_names), status), filter_zones(zones, zone_names)
     everything = single_row(facts.sparkSession, SELECTIONS, selection_id=0, status_filter=ALL_STATUSES)
     tables = panel_tables(*chosen, everything)
     order = order_key(facts)

@@ -76,32 +76,39 @@ def sensor_health_report(facts: DataFrame) -> DataFrame:
 
 
 def section_outages(facts: DataFrame, min_missed: int = 20) -> DataFrame:
-    """The times at which nothing arrived from a whole section, which points at its gateway and not at one sensor.
+    """The times at which nothing arrived from a whole section, and whether that points at its gateway.
 
-    An outage lasts at least an hour, and long enough for ``min_missed`` messages at the section's average pace.
+    An outage lasts at least an hour, and long enough for ``min_missed`` messages at the section's average pace, which
+    takes as many messages to know. One that has not ended runs to the feed's newest arrival and has no ``back_at``.
+    ``spots`` counts the sensors heard from the section before. With fewer than two, the ``suspect`` may as well be the
+    sensor.
     """
     arrival = to_micros(F.col("received_at"))
     # No outage fits inside an hour, so each hour shrinks to one row and the calendar bounds the windows below.
-    active_hours = (
-        facts.dropna(subset=SECTION)
-        .groupBy(SECTION, floor_to(arrival, HOUR).alias("hour"))
-        .agg(F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    active_hours = facts.groupBy(SECTION, floor_to(arrival, HOUR).alias("hour")).agg(
+        F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
     )
+    first_heard = facts.dropna(subset="spot_id").groupBy(SECTION, "spot_id").agg(F.min(arrival).alias("first"))
+    new_spots = first_heard.groupBy(SECTION, floor_to(F.col("first"), HOUR).alias("hour")).count()
     section = Window.partitionBy(SECTION)
-    gaps = active_hours.select(
+    gaps = active_hours.dropna(subset=SECTION).join(new_spots, [SECTION, "hour"], "left").select(
         SECTION,
         "last",
-        (F.lead("first").over(section.orderBy("hour")) - F.col("last")).alias("gap"),
+        F.lead("first").over(section.orderBy("hour")).alias("back"),
         (F.max("last").over(section) - F.min("first").over(section)).alias("observed"),
         F.sum("messages").over(section).alias("messages"),
+        F.zeroifnull(F.sum("count").over(section.orderBy("hour"))).alias("spots"),
     )
-    missed = F.try_divide(F.col("gap").cast("double") * F.col("messages"), "observed")
-    return gaps.where((F.col("gap") >= HOUR) & (missed >= min_missed)).select(
+    gap = F.coalesce("back", facts.agg(F.max(arrival)).scalar()) - F.col("last")
+    missed = F.try_divide(gap.cast("double") * F.col("messages"), "observed")
+    return gaps.where((gap >= HOUR) & (missed >= min_missed) & (F.col("messages") >= min_missed)).select(
         SECTION,
         from_micros(F.col("last")).alias("silent_since"),
-        from_micros(F.col("last") + F.col("gap")).alias("back_at"),
-        (F.col("gap") / HOUR).alias("silent_hours"),
+        from_micros(F.col("back")).alias("back_at"),
+        (gap / HOUR).alias("silent_hours"),
         missed.alias("missed_messages"),
+        "spots",
+        F.when(F.col("spots") > 1, "gateway").otherwise("sensor or gateway").alias("suspect"),
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.bayledger.hotKeyRows"
-JOIN_SALTS = "spark.bayledger.joinSalts"
 JDBC_URL = "spark.bayledger.jdbc.url"
 
 
@@ -17,11 +16,6 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
-def join_salts(spark: SparkSession) -> int:
-    """Over how many tasks a key is spread when a dimension is too large to broadcast."""
-    return int(spark.conf.get(JOIN_SALTS, "32"))
-
-
 def jdbc_url(spark: SparkSession) -> str | None:
     """The database that ready-made queries copy the star schema to, if one is named."""
     return spark.conf.get(JDBC_URL, None)

@@ -4,6 +4,7 @@ Spark's CSV source applies one column order to all files and has no line numbers
 text and split with column expressions. A record is one line.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
@@ -12,9 +13,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.functions.parsing import parse_as
+from bayledger.functions.parsing import DEFAULT_TIME_FORMATS, parse_as, time_format_number
 from bayledger.schemas import EVENT_VALUES, SECTION_LOOKUP, ZONE_VALUES, Schema
-from bayledger.sources.text_files import number_lines, read_lines
+from bayledger.sources.text_files import had_line_break, number_lines, read_lines, with_line_breaks
+
+log = logging.getLogger(__name__)
 
 # Fields that stand for a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
@@ -30,11 +33,11 @@ _WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+\z'
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns to take from a file, their header names where those differ, and the format of its times."""
+    """The columns to take from a file, their header names where those differ, and the formats of its times."""
 
     columns: Schema
     header_names: Mapping[str, str] = field(default_factory=dict)
-    time_pattern: str | None = None
+    time_formats: Sequence[str] = DEFAULT_TIME_FORMATS
 
 
 EVENT_LAYOUT = CsvLayout(
@@ -101,7 +104,7 @@ def _convert(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .withColumns({f"{column}_text": text_of(column) for column in layout.columns})
         .withColumns(
             {
-                column: parse_as(F.col(f"{column}_text"), sql_type, layout.time_pattern)
+                column: parse_as(F.col(f"{column}_text"), sql_type, layout.time_formats)
                 for column, sql_type in layout.columns.items()
             }
         )
@@ -121,16 +124,21 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     ``problem`` is ``too_wide`` for a line with more fields than its header, whose values cannot be trusted and
     are all null, or ``bad_value`` if some value could not be converted and is null for that reason. A quote that is
-    left open, as by a line break inside a value, is a bad value too.
+    left open and a line break inside a line are bad values too. Where the layout offers several time formats,
+    ``time_format`` is the number of the one that read the event time.
     """
-    bad_value = reduce(or_, _unconvertible(layout).values(), _has_broken_quotes(F.col("line_text")))
+    line = F.col("line_text")
+    bad_value = reduce(or_, _unconvertible(layout).values(), _has_broken_quotes(line) | had_line_break(line))
     problem = F.when(F.col("too_wide"), "too_wide").when(bad_value, "bad_value")
+    notes = {"raw_line": F.when(F.col("problem").isNotNull(), with_line_breaks(line))}
+    if len(layout.time_formats) > 1:
+        notes["time_format"] = time_format_number(F.col("event_timestamp_text"), layout.time_formats)
     return (
         _convert(lines, layout)
         .where("is_record")
-        .select("file_name", "line_no", *layout.columns, problem.alias("problem"), "src_order", "line_text")
-        .withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("line_text")))
-        .drop("line_text")
+        .withColumn("problem", problem)
+        .withColumns(notes)
+        .select("file_name", "line_no", *layout.columns, "problem", "src_order", *notes)
     )
 
 
@@ -151,9 +159,11 @@ def type_violations(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return per_file.select("file_name", F.inline("findings"))
 
 
-def read_events_csv(spark: SparkSession, paths: str | Sequence[str], time_pattern: str | None = None) -> DataFrame:
-    """Sensor events from CSV files. Give a Spark datetime pattern if their times are not in ISO order."""
-    return parse_lines(read_lines(spark, paths), replace(EVENT_LAYOUT, time_pattern=time_pattern))
+def read_events_csv(
+    spark: SparkSession, paths: str | Sequence[str], time_formats: Sequence[str] = DEFAULT_TIME_FORMATS
+) -> DataFrame:
+    """Sensor events from CSV files. Each time is read by the first of the formats that fits it."""
+    return parse_lines(read_lines(spark, paths), replace(EVENT_LAYOUT, time_formats=time_formats))
 
 
 def read_zones_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -162,5 +172,10 @@ def read_zones_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept section lookup from one CSV file. Entries that lack a section or a target are left out."""
-    return spark.read.csv(path, header=True, escape='"').select(*SECTION_LOOKUP).dropna()
+    """The hand-kept section lookup from one CSV file. Entries that lack a section or a target are reported and left out."""
+    entries = spark.read.csv(path, header=True, escape='"').select(*SECTION_LOOKUP)
+    incomplete = entries.where(reduce(or_, (F.col(column).isNull() for column in SECTION_LOOKUP)))
+    count, example = incomplete.agg(F.count("*"), F.min(F.coalesce(*SECTION_LOOKUP))).first()
+    if count:
+        log.warning("%d lookup entries lack a section or a target and are left out, for example %r", count, example)
+    return entries.dropna()

@@ -38,7 +38,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
+    """Rename a file or folder within one file system, creating the target's parent if need be."""
     system, location = locate(spark, source)
-    if not system.rename(location, locate(spark, target)[1]):
+    destination = locate(spark, target)[1]
+    if not (system.mkdirs(destination.getParent()) and system.rename(location, destination)):
         raise OSError(f"could not move {source} to {target}")

@@ -1,6 +1,7 @@
 """Stored Parquet tables, and the ways of writing them that make a repeated write harmless."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +30,7 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        self.finish_rewrite()
         if not self.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
@@ -40,19 +42,51 @@ class Table:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partition(self, value: int) -> "Table":
-        """One partition of a table that is partitioned by a single integer column, as a table of its own."""
-        (column,) = self.partition_by
+        """The rows with one value of the first partition column, an integer, as a table of their own."""
+        column, *inner = self.partition_by
         others = {name: sql_type for name, sql_type in self.schema.items() if name != column}
-        return Table(self.spark, f"{self.path}/{column}={value}", others)
+        return Table(self.spark, f"{self.path}/{column}={value}", others, inner)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self.finish_rewrite()
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace only the partitions that occur in ``rows``, which may be derived from this table."""
+        """Add the partitions that occur in ``rows``, or replace an earlier attempt at them."""
         self._overwrite(rows, "dynamic")
 
+    def rewrite(self, rows: DataFrame, emptied: Iterable[Sequence[object]] = ()) -> None:
+        """Replace the partitions that occur in ``rows`` or in ``emptied``, or all of a table that has none.
+
+        The rows may be derived from this table. They are written aside, and one rename then declares them due. A stop
+        before it changes nothing, and after it the next reader finishes the swap. What is replaced is kept beside the
+        table, in ``<table>.replaced``.
+        """
+        self.finish_rewrite()
+        draft = f"{self.path}.replaced/{uuid.uuid4().hex}"
+        Table(self.spark, f"{draft}/new", self.schema, self.partition_by).replace(rows)
+        for values in emptied:
+            partition = "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+            files.make_folder(self.spark, f"{draft}/new/{partition}")
+        files.move(self.spark, draft, f"{self.path}.due")
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Move the partitions of a rewrite that is due into place, if there is one."""
+        due = f"{self.path}.due"
+        if not files.exists(self.spark, due):
+            return
+        waiting = [""] if files.exists(self.spark, f"{due}/new") else []
+        for column in self.partition_by:
+            inside = ((parent, files.child_names(self.spark, f"{due}/new{parent}")) for parent in waiting)
+            waiting = [f"{parent}/{name}" for parent, names in inside for name in names if name.startswith(f"{column}=")]
+        for partition in waiting:
+            if files.exists(self.spark, self.path + partition):
+                files.move(self.spark, self.path + partition, f"{due}/old{partition}")
+            files.move(self.spark, f"{due}/new{partition}", self.path + partition)
+        files.move(self.spark, due, f"{self.path}.replaced/{uuid.uuid4().hex}")
+
     def append(self, rows: DataFrame) -> None:
         conform(rows, self.schema).write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
 
@@ -77,6 +111,10 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         Table(self.spark, self._folder(batch), self.schema, self.partition_by).replace(rows)
 
+    def write_next(self, rows: DataFrame) -> None:
+        """Write the batch after the last finished one."""
+        self.write(max(self.batches(), default=-1) + 1, rows)
+
     def batches(self, before: int | None = None) -> list[int]:
         """Numbers of the finished batches, ascending. Batches are written in turn, so only the last can be open."""
         names = files.child_names(self.spark, self.path)
@@ -110,7 +148,8 @@ class BatchTable:
 class KeyedTable:
     """A table that is upserted in batches 0, 1, 2, ...: each holds changed rows and the newest per key wins.
 
-    Every ``compact_every``-th batch holds the whole table, so a reader never needs more batches than that.
+    Every ``compact_every``-th batch holds the whole table, so a reader never needs more batches than that. That
+    suits keys that do not grow with time, such as spots. History belongs in an ``HourlyLog``.
     """
 
     log: BatchTable

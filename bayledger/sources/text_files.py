@@ -15,6 +15,18 @@ from bayledger.sources.scratch import materialize
 
 # What Spark writes in a folder's name in place of an empty text.
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# A line cannot hold CR or LF. Two code points that Unicode reserves for a program's own use stand in for them.
+_LINE_BREAKS, _STAND_INS = "\r\n", "\ufdd0\ufdd1"
+
+
+def had_line_break(line: Column) -> Column:
+    """Whether ``land_lines`` found a line break inside this line."""
+    return line.contains(_STAND_INS[0]) | line.contains(_STAND_INS[1])
+
+
+def with_line_breaks(line: Column) -> Column:
+    """The line as it was given to ``land_lines``."""
+    return F.translate(line, _STAND_INS, _LINE_BREAKS)
 
 
 def _unescape(text: Column) -> Column:
@@ -102,7 +114,7 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     (
         lines.repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.regexp_replace("line_text", r"[\r\n]", " ").alias("value"))
+        .select("file_name", F.translate("line_text", _LINE_BREAKS, _STAND_INS).alias("value"))
         .write.mode("append")
         .partitionBy("file_name")
         .text(folder)

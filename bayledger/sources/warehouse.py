@@ -12,17 +12,28 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.functions.times import event_date
 from bayledger.schemas import DIM_ZONES, FACT_OCCUPANCY, Schema, ddl, with_optional_columns
 from bayledger.sources import files
 from bayledger.sources.scratch import scratch_folder
-from bayledger.sources.tables import Table
+from bayledger.sources.tables import BatchTable, Table
 
 ZONES = "dim_zones"
 FACTS = "fact_occupancy"
-_STAR = {ZONES: DIM_ZONES, FACTS: FACT_OCCUPANCY}
 
-# Kept in the fact files beside the declared columns, to trace a fact to its delivery and its load.
-_FACT_LINEAGE = {"parking_lot_section": "string", "file_name": "string", "received_date": "date", "load_batch": "int"}
+# The folders of the fact table. SQL can filter on them as on columns.
+_FACT_FOLDERS = {"load_batch": "int", "event_date": "date"}
+# The order of the facts in a file. Columns with few values come first, so that a filter on any of them skips pages.
+FACT_LAYOUT = ("event_date", "peak_hour_flag", "occupancy_status", "zone_id", "id")
+# Kept in the fact files beside the declared columns, to trace a fact to its delivery.
+_FACT_LINEAGE = {
+    "parking_lot_section": "string",
+    "received_date": "date",
+    "file_name": "string",
+    "line_no": "bigint",
+    "time_format": "int",
+}
+_STAR = {ZONES: DIM_ZONES, FACTS: FACT_OCCUPANCY | _FACT_FOLDERS}
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -44,20 +55,35 @@ class Edition:
 
     @property
     def fact_files(self) -> Table:
-        return self.table(FACTS, FACT_OCCUPANCY | _FACT_LINEAGE, "load_batch")
+        return self.table(FACTS, FACT_OCCUPANCY | _FACT_LINEAGE | _FACT_FOLDERS, *_FACT_FOLDERS)
+
+    @property
+    def archived_totals(self) -> BatchTable:
+        """What the reports and later appends need to know of facts that have left for the archive."""
+        cell = {"zone_id": "int", "hour_of_day": "int", "peak_hour_flag": "smallint"}
+        figures = dict.fromkeys(("total_events", "occupied_events", "last_id"), "bigint")
+        return BatchTable(self.spark, f"{self.folder}/archived_totals", cell | figures)
 
     def write_facts(self, facts: DataFrame, batch: int = 0) -> None:
-        """Add one load batch, or replace an earlier attempt at it. No other batch's files are touched."""
+        """Add one load batch, or replace an earlier attempt at it. No other batch's files are touched.
+
+        Nothing is shuffled: numbered facts come in ranges of their source order, so a task holds only a few dates.
+        """
         traced = with_optional_columns(facts, _FACT_LINEAGE | {"received_at": "timestamp_ntz"})
-        self.fact_files.partition(batch).replace(traced.withColumn("received_date", F.col("received_at").cast("date")))
+        dated = traced.withColumns({"received_date": F.col("received_at").cast("date"), "event_date": event_date()})
+        self.fact_files.finish_rewrite()
+        self.fact_files.partition(batch).replace(dated.sortWithinPartitions(*FACT_LAYOUT))
 
     def last_id_before(self, batch: int) -> int:
-        """The greatest fact id in earlier load batches, 0 if there is none. Only the newest with facts is read."""
+        """The greatest fact id in earlier load batches or the archive, or 0. Only the newest batch with facts is read."""
+        totals = self.archived_totals
+        archived = totals.read_all().agg(F.max("last_id")).first()[0] if totals.batches() else 0
+        self.fact_files.finish_rewrite()
         earlier = [number for number in map(int, self.fact_files.partition_values()) if number < batch]
         for number in sorted(earlier, reverse=True):
             if last_id := self.fact_files.partition(number).read().agg(F.max("id")).first()[0]:
-                return last_id
-        return 0
+                return max(last_id, archived)
+        return archived
 
 
 class Warehouse:
@@ -75,6 +101,8 @@ class Warehouse:
             raise ValueError(f"not a valid database name: {self.database!r}")
         self._create_database()
         self._create_tables(self.current())
+        if self._edition_numbers():
+            self.refresh()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -93,7 +121,7 @@ class Warehouse:
         return self.read(ZONES)
 
     def facts(self) -> DataFrame:
-        return self.read(FACTS)
+        return self.read(FACTS).select(*FACT_OCCUPANCY)
 
     def edition(self, number: int) -> Edition:
         return Edition(self.spark, number, f"{self.root}/editions/{number}")
@@ -118,9 +146,10 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Point the catalog's tables at the current edition as it is now, also after another application's load."""
-        folder = self.current().folder
-        for name in _STAR:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(f'{folder}/{name}')}")
+        edition = self.current()
+        for name, table in ((ZONES, edition.zone_files), (FACTS, edition.fact_files)):
+            table.finish_rewrite()
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(table.path)}")
 
     def reset(self) -> None:
         """Drop the facts, then the zones, and create both anew and empty."""
@@ -143,7 +172,7 @@ class Warehouse:
         for name, schema in _STAR.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl(schema)}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(f'{edition.folder}/{name}')}"
+                f"LOCATION {_quoted(f'{edition.folder}/{name}')}"
             )
 
 

@@ -9,7 +9,7 @@ from bayledger.functions.occupancy import PEAK_HOURS, is_occupied, peak_hour_fla
 from bayledger.functions.parsing import nan_to_null
 from bayledger.functions.times import day_of_week, hour_of_day
 from bayledger.operators.joins import join_dimension
-from bayledger.operators.numbering import number_rows
+from bayledger.operators.numbering import number_in_order, number_rows
 from bayledger.schemas import FACT_OCCUPANCY
 from bayledger.star.lookup import SECTION, ZONE, attach_zones, section_zones
 
@@ -37,9 +37,9 @@ def derive_facts(events: DataFrame, peak_hours: Sequence[int] = PEAK_HOURS) -> D
     )
 
 
-def assign_fact_id(facts: DataFrame, after: int = 0) -> DataFrame:
-    """Number the facts in source order without gaps, continuing after the given id."""
-    return number_rows(facts, "src_order", "id").withColumn("id", F.col("id") + after)
+def assign_fact_id(facts: DataFrame) -> DataFrame:
+    """Number the facts in source order without gaps."""
+    return number_rows(facts, "src_order", "id")
 
 
 def with_zone_id(facts: DataFrame, sections: DataFrame) -> DataFrame:
@@ -48,8 +48,9 @@ def with_zone_id(facts: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def with_keys(facts: DataFrame, sections: DataFrame, after: int = 0) -> DataFrame:
-    """Add ``id`` and ``zone_id``. Numbering comes first, so that its counting scan needs no join."""
-    return with_zone_id(assign_fact_id(facts, after), sections)
+    """Add ``zone_id``, and an ``id`` that continues after the given one. The facts come out in the order of their ids."""
+    numbered = number_in_order(with_zone_id(facts, sections), "src_order", "id", counted_in=facts)
+    return numbered.withColumn("id", F.col("id") + after)
 
 
 def project_fact_columns(facts: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def project_fact_columns(facts: DataFrame) -> DataFrame:
 def build_fact_occupancy(
     events: DataFrame, lookup: DataFrame, dim: DataFrame, peak_hours: Sequence[int] = PEAK_HOURS
 ) -> DataFrame:
-    """The fact table: one row per event, with ids 1..n in source order and a zone key where one is found."""
+    """The fact table: one row per event, sorted by ids 1..n in source order, with a zone key where one is found."""
     return project_fact_columns(with_keys(derive_facts(events, peak_hours), section_zones(lookup, dim)))
 
 

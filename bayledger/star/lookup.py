@@ -135,7 +135,7 @@ def suggest_lookup_fixes(lookup: DataFrame, zones: DataFrame) -> DataFrame:
         .withColumn("spelling", normalize_zone_name("target"))
     )
     nearest = (
-        within_two_edits(broken.select("spelling").distinct(), "spelling", names, "zone_name")
+        within_two_edits(materialize(broken.select("spelling").distinct()), "spelling", names, "zone_name")
         .groupBy("spelling")
         .agg(F.min(F.struct("distance", "zone_name")).alias("best"), F.count("*").alias("candidates"))
     )

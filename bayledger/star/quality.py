@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions.occupancy import is_valid_status
+from bayledger.star.lookup import zone_key
 
 # What identifies a reading. The section is no part of it.
 READING_KEY = ("spot_id", "event_timestamp")
@@ -20,12 +21,21 @@ def all_zero(counts: Sequence[str]) -> Column:
     return reduce(and_, (F.col(count) == 0 for count in counts))
 
 
-def row_checks(zone: str = "zone_id") -> dict[str, Column]:
-    """The two checks that a fact passes or fails by itself. ``zone`` is a column that is null without a zone."""
-    return {
-        "null_zones": F.col(zone).isNull(),
-        "invalid_status": ~is_valid_status(F.col("occupancy_status")),
+def has_invalid_status() -> Column:
+    return ~is_valid_status(F.col("occupancy_status"))
+
+
+def row_findings(facts: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``total_events``, ``null_zones`` and ``invalid_status``. Only totals meet the zones, in either form."""
+    key = zone_key(zones)
+    totals = facts.groupBy(*by, key).agg(F.count("*").alias("events"), F.count_if(has_invalid_status()).alias("invalid"))
+    sums = {
+        "total_events": F.col("events"),
+        "null_zones": F.when(F.col("found").isNull(), F.col("events")),
+        "invalid_status": F.col("invalid"),
     }
+    groups = totals.join(zones.select(key, F.lit(True).alias("found")), key, "left").groupBy(*by)
+    return groups.agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()))
 
 
 def count_findings(facts: DataFrame, by: Sequence[str], checks: Mapping[str, Column]) -> DataFrame:
@@ -44,14 +54,15 @@ def count_findings(facts: DataFrame, by: Sequence[str], checks: Mapping[str, Col
     )
 
 
-def quality_verdict(facts: DataFrame, zone: str = "zone_id") -> DataFrame:
-    """One row with the three counts and ``passed``, which is true if all are zero."""
-    return count_findings(facts, [], row_checks(zone)).select(*CHECKS, all_zero(CHECKS).alias("passed"))
+def quality_verdict(facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row with the three counts and ``passed``, which is true if all are zero. Only duplicates need a shuffle."""
+    findings = row_findings(facts, zones).unionByName(count_duplicate_readings(facts), allowMissingColumns=True)
+    return findings.agg(*(F.sum(check).alias(check) for check in CHECKS)).withColumn("passed", all_zero(CHECKS))
 
 
-def count_null_zones(facts: DataFrame, zone: str = "zone_id") -> DataFrame:
+def count_null_zones(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """The number of facts without a zone."""
-    return facts.agg(F.count_if(row_checks(zone)["null_zones"]).alias("null_zones"))
+    return row_findings(facts, zones).select("null_zones")
 
 
 def count_duplicate_readings(facts: DataFrame) -> DataFrame:
@@ -61,7 +72,7 @@ def count_duplicate_readings(facts: DataFrame) -> DataFrame:
 
 def count_invalid_status(facts: DataFrame) -> DataFrame:
     """The number of facts that are neither occupied nor vacant."""
-    return facts.agg(F.count_if(row_checks()["invalid_status"]).alias("invalid_status"))
+    return facts.agg(F.count_if(has_invalid_status()).alias("invalid_status"))
 
 
 def stage_row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:

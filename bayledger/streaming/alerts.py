@@ -1,135 +1,133 @@
-"""Streams that raise alerts: on sections that fill up, and on sensors that fall silent."""
+"""Streams that raise alerts: on sections that fill up, and on sensors that fall silent.
 
-from datetime import timedelta
+Neither has a watermark. A row counts however late it comes or however wrong its clock is, and alerts that it
+overturns are withdrawn.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import DAY, HOUR, SECOND, floor_to, from_micros, in_micros, to_micros
+from bayledger.concurrency import side_by_side
+from bayledger.functions.times import HOUR, floor_to, from_micros, hour_start, hours, to_micros
 from bayledger.reports.occupancy import count_events
+from bayledger.sources.hourly_log import hour_number, hours_in
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import KeyedTable
 from bayledger.star.facts import derive_facts
 from bayledger.star.lookup import SECTION
 from bayledger.star.readings import MAX_DELAY, arrival_delay
-from bayledger.streaming.job import DEFAULT_DISORDER, SettlingJob, StreamJob
-
-# From the year 1 to 1970.
-_ERA = 719_162 * DAY
-
-
-def _to_watermark_clock(time: Column) -> Column:
-    """A watermark needs a zoned timestamp after 1970, so the wall clock is taken as UTC and moved on by whole days."""
-    return F.timestamp_micros(to_micros(time) + _ERA)
-
-
-def _from_watermark_clock(clock: str) -> Column:
-    return from_micros(F.unix_micros(clock) - _ERA)
+from bayledger.streaming.job import StreamJob
 
 
 class HighOccupancyAlerts(StreamJob):
     """Sections whose timely events in a sliding four hours are mostly occupied.
 
-    An alert is raised as soon as a window qualifies, and withdrawn if later events dilute it. The watermark
-    trails far enough that neither a fast sensor clock, up to ``max_clock_lead``, nor disorder in the feed can
-    close a window early. Events stamped further ahead are counted in the progress metric ``fast_clocks`` only.
+    Counts are kept per section and hour, and a window is the sum of its four hours. An alert is raised as soon as
+    a window qualifies, and withdrawn if later events dilute it.
     """
 
-    output_mode = "update"
-    WINDOW, SLIDE = "4 hours", "1 hour"
+    WINDOW_HOURS = 4
     MIN_EVENTS, MIN_OCCUPIED_PCT = 4, 80
+    COUNTS = {"total_events": "bigint", "occupied_events": "bigint"}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_disorder: timedelta = DEFAULT_DISORDER,
-        max_clock_lead: timedelta = timedelta(days=7),
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.max_clock_lead = in_micros(max_clock_lead)
-        self.watermark_delay = MAX_DELAY + self.max_clock_lead + in_micros(max_disorder)
+        hour = {SECTION: "string", "hour_start": "timestamp_ntz"}
         window = {SECTION: "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
-        columns = window | {"total_events": "bigint", "occupied_events": "bigint", "raised": "boolean"}
-        self.alerts = KeyedTable(self.table("alerts", columns), [SECTION, "window_start"])
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        too_fast = arrival_delay() < -self.max_clock_lead
-        timely = (
-            derive_facts(events)
-            .observe("fast_clocks", F.count_if(too_fast).alias("events"))
-            .where(F.col(SECTION).isNotNull() & (arrival_delay() <= MAX_DELAY) & ~too_fast)
-            .withColumn("clock", _to_watermark_clock(F.col("event_timestamp")))
-            .withWatermark("clock", f"{self.watermark_delay // SECOND + 1} seconds")
-        )
-        return count_events(timely, SECTION, F.window("clock", self.WINDOW, self.SLIDE))
+        self.counts = self.log("section_hours", hour | self.COUNTS, "hour_start", *self.COUNTS)
+        self.alerts = self.revised("alerts", window | self.COUNTS, "window_start")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        judged = batch.where(F.col("total_events") >= self.MIN_EVENTS).withColumns(
-            {
-                "window_start": _from_watermark_clock("window.start"),
-                "window_end": _from_watermark_clock("window.end"),
-                "raised": F.col("occupied_events") * 100 >= F.col("total_events") * self.MIN_OCCUPIED_PCT,
-            }
-        )
-        self.alerts.upsert(batch_id, judged)
+        timely = derive_facts(batch).where(F.col(SECTION).isNotNull() & (arrival_delay() <= MAX_DELAY))
+        touched = hours_in(timely, "event_timestamp")
+        increments = count_events(timely, SECTION, hour_start(F.col("event_timestamp")).alias("hour_start"))
+        self.counts.append(batch_id, increments, touched)
+
+        starts = {hour - back for hour in touched for back in range(self.WINDOW_HOURS)}
+        covered = {start + ahead for start in starts for ahead in range(self.WINDOW_HOURS)}
+        raised = self._raised(self.counts.read(batch_id + 1, covered)).where(hour_number("window_start").isin(starts))
+        self.alerts.revise(batch_id, self.alerts.read(batch_id, starts), raised, starts)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where("raised").drop("raised")
+        return self.alerts.read(self.next_batch_id())
+
+    def _raised(self, counts: DataFrame) -> DataFrame:
+        events, occupied = map(F.col, self.COUNTS)
+        starts = F.array(*(F.col("hour_start") - hours(back) for back in range(self.WINDOW_HOURS)))
+        return (
+            counts.withColumn("window_start", F.explode(starts))
+            .groupBy(SECTION, "window_start")
+            .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
+            .where((events >= self.MIN_EVENTS) & (occupied * 100 >= events * self.MIN_OCCUPIED_PCT))
+            .withColumn("window_end", F.col("window_start") + hours(self.WINDOW_HOURS))
+        )
 
 
-class SilenceAlerts(SettlingJob):
+class SilenceAlerts(StreamJob):
     """Sensors that have sent nothing for over twelve hours, by arrival time, and when they came back.
 
-    The carried rows are each spot's spells of activity with the silence that follows. A silence that is still
-    running is measured to the newest arrival from any sensor, so its alert does not wait for a return.
+    All that is kept of a spot is when it was first and last heard, and its silences. A late row matters only if it
+    falls into one of those, so a batch rereads just the silences that ended after its oldest row. A silence that is
+    still running is measured to the newest arrival from any sensor, so its alert does not wait for a return.
     """
 
     MAX_QUIET = 12 * HOUR
-    ALERT = {"spot_id": "bigint", "silent_since": "timestamp_ntz", "back_at": "timestamp_ntz", "silent_hours": "double"}
-
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta = DEFAULT_DISORDER) -> None:
-        super().__init__(spark, folder, max_disorder)
-        self.closed = self.table("closed_alerts", self.ALERT)
-        spell = {"start": "bigint", "end": "bigint"}
-        self.watched = self.table("watched_spots", self.ALERT | spell | {"raised": "boolean"})
-
-    def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
-        carried = self.watched.read_last(before=batch_id).select("spot_id", "start", "end")
-        quiet = F.coalesce("next_start", F.lit(horizon + self.max_disorder)) - F.col("end")
-        silences = materialize(
-            self._spells(carried.unionByName(self._signs_of_life(batch))).withColumns(
-                {
-                    "silent_since": from_micros(F.col("end")),
-                    "back_at": from_micros(F.col("next_start")),
-                    "silent_hours": quiet / HOUR,
-                    "raised": quiet > self.MAX_QUIET,
-                }
-            )
+    SILENCE = {"spot_id": "bigint", "silent_since": "timestamp_ntz", "back_at": "timestamp_ntz"}
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.closed = self.revised("closed_alerts", self.SILENCE, "back_at")
+        # Rows without a spot have a row here too, because they move the feed's clock.
+        self.heard = self.table("heard_spots", dict.fromkeys(("spot_id", "start", "end", "quiet"), "bigint"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not (touched := hours_in(batch, "received_at")):
+            return
+        signs, heard = materialize(self._signs_of_life(batch)), self.heard.read_last(before=batch_id).drop("quiet")
+        reopened = self.closed.read_since(batch_id, min(touched))
+        silences = self._silences(self._between(reopened, heard).unionByName(signs).dropna())
+
+        extents = heard.unionByName(signs)
+        quiet = extents.agg(F.max("end")).scalar() - F.col("end")
+        spots = extents.groupBy("spot_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        side_by_side(
+            self.spark,
+            lambda: self.closed.revise(batch_id, reopened, silences, touched),
+            lambda: self.heard.write(batch_id, spots.withColumn("quiet", quiet)),
         )
-        final = (F.col("next_start") <= horizon).eqNullSafe(True)
-        self.write_together(batch_id, (self.closed, silences.where(final)), (self.watched, silences.where(~final)))
 
     def result(self) -> DataFrame:
         finished = self.next_batch_id()
-        running = self.watched.read_last(before=finished).where("raised").select(*self.ALERT)
-        return self.closed.read_all(before=finished).unionByName(running)
+        length = to_micros(F.col("back_at")) - to_micros(F.col("silent_since"))
+        running = self.heard.read_last(before=finished).dropna().withColumn("silent_since", from_micros(F.col("end")))
+        return (
+            self.closed.read(finished)
+            .withColumn("quiet", length)
+            .unionByName(running.where(F.col("quiet") > self.MAX_QUIET), allowMissingColumns=True)
+            .select(*self.SILENCE, (F.col("quiet") / HOUR).alias("silent_hours"))
+        )
 
     def _signs_of_life(self, batch: DataFrame) -> DataFrame:
         """No silence fits inside a slot of its own length, so each slot shrinks to its first and last sign."""
-        signs = batch.select(F.col("parking_spot_id").alias("spot_id"), self.arrival().alias("at")).dropna()
-        slots = signs.groupBy("spot_id", floor_to(F.col("at"), self.MAX_QUIET).alias("slot"))
-        return slots.agg(F.min("at").alias("start"), F.max("at").alias("end")).drop("slot")
+        at = to_micros(F.col("received_at"))
+        slots = batch.groupBy(F.col("parking_spot_id").alias("spot_id"), floor_to(at, self.MAX_QUIET).alias("slot"))
+        return slots.agg(F.min(at).alias("start"), F.max(at).alias("end")).drop("slot")
+
+    def _between(self, silences: DataFrame, heard: DataFrame) -> DataFrame:
+        """The spans from each spot's first to its last sign that lie outside the given silences."""
+        since, back = (to_micros(F.col(name)) for name in ("silent_since", "back_at"))
+        pauses = (
+            silences.select("spot_id", since.alias("stopped"), back.alias("start"))
+            .unionByName(heard.select("spot_id", "start"), allowMissingColumns=True)
+            .unionByName(heard.select("spot_id", F.col("end").alias("stopped")), allowMissingColumns=True)
+        )
+        next_stop = F.lead("stopped").over(Window.partitionBy("spot_id").orderBy("stopped"))
+        return pauses.select("spot_id", "start", next_stop.alias("end"))
 
-    def _spells(self, active: DataFrame) -> DataFrame:
-        """Merge active spans, which may overlap, unless a silence parts them. A spot has a few spans per day."""
+    def _silences(self, active: DataFrame) -> DataFrame:
+        """The long gaps between active spans, which may overlap. A spot has a few spans per day."""
         in_order = Window.partitionBy("spot_id").orderBy("start", "end")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        spell_ends = active.select(
-            "spot_id",
-            F.min("start").over(so_far).alias("first_start"),
-            F.max("end").over(so_far).alias("end"),
-            F.lead("start").over(in_order).alias("next_start"),
-        ).where(F.col("next_start").isNull() | (F.col("next_start") - F.col("end") > self.MAX_QUIET))
-        resumed_at = F.lag("next_start").over(Window.partitionBy("spot_id").orderBy("end"))
-        return spell_ends.withColumn("start", F.coalesce(resumed_at, "first_start")).drop("first_start")
+        since, back = F.max("end").over(in_order), F.lead("start").over(in_order)
+        gaps = active.select("spot_id", since.alias("since"), back.alias("back"))
+        return gaps.where(F.col("back") - F.col("since") > self.MAX_QUIET).withColumns(
+            {"silent_since": from_micros(F.col("since")), "back_at": from_micros(F.col("back"))}
+        )

@@ -14,25 +14,25 @@ from bayledger.streaming.stays import CompletedStays
 
 @dataclass(frozen=True)
 class Stream:
-    """A job and its inboxes. After its folder, a job takes either the lookup and the zones, or ``max_disorder``."""
+    """A job and its inboxes. After its folder, a job may take the lookup and the zones, or time formats."""
 
     job: Callable[..., StreamJob]
     needs_zones: bool = False
-    waits_for_stragglers: bool = False
+    parses_times: bool = False
     inboxes: int = 1
-    watch: Callable[[SparkSession, str], DataFrame] = watch_event_folder
+    watch: Callable[[SparkSession, str, int], DataFrame] = watch_event_folder
 
 
 STREAMS = {
     "facts": Stream(ingest.FactIngest, needs_zones=True),
     "first_reports": Stream(ingest.FirstReports),
-    "csv_landing": Stream(live_reports.CsvLanding, watch=watch_csv_folder),
+    "csv_landing": Stream(live_reports.CsvLanding, parses_times=True, watch=watch_csv_folder),
     "zone_occupancy": Stream(live_reports.ZoneOccupancy, needs_zones=True),
     "hourly_zone_occupancy": Stream(live_reports.HourlyZoneOccupancy, needs_zones=True),
     "spot_state": Stream(live_reports.SpotState),
     "quality_monitor": Stream(live_reports.QualityMonitor, needs_zones=True),
-    "high_occupancy_alerts": Stream(alerts.HighOccupancyAlerts, waits_for_stragglers=True),
-    "silence_alerts": Stream(alerts.SilenceAlerts, waits_for_stragglers=True),
-    "completed_stays": Stream(CompletedStays, waits_for_stragglers=True),
-    "resend_matches": Stream(ResendMatches, waits_for_stragglers=True, inboxes=2),
+    "high_occupancy_alerts": Stream(alerts.HighOccupancyAlerts),
+    "silence_alerts": Stream(alerts.SilenceAlerts),
+    "completed_stays": Stream(CompletedStays),
+    "resend_matches": Stream(ResendMatches, inboxes=2),
 }

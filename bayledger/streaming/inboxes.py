@@ -5,12 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from bayledger.schemas import SENSOR_EVENTS, ddl
 from bayledger.sources.text_files import with_origin
 
+# A backlog is worked off in micro-batches of about this much input, oldest files first.
+BATCH_BYTES = 64 << 30
 
-def watch_event_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def watch_event_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The sensor events in the Parquet files that land in a folder or below it."""
-    return spark.readStream.schema(ddl(SENSOR_EVENTS)).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(ddl(SENSOR_EVENTS)).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
 
+def watch_csv_folder(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The lines of the files that land in a folder. A batch takes whole files, so it has each one's header.
 
-def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that land in a folder. A batch takes all new files, so it has each file's header."""
-    return with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+    Deliveries that come in several parts must not be torn apart, so pass ``None`` for those to take all at once.
+    """
+    reader = spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
+    return with_origin(reader.text(folder, recursiveFileLookup=True))

@@ -5,26 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import event_date
+from bayledger.concurrency import side_by_side
 from bayledger.jobs.load import REJECTED_EVENTS, screen_events, section_keys
-from bayledger.operators.joins import join_null_safe
+from bayledger.operators.joins import fits_broadcast, join_null_safe
 from bayledger.operators.ranking import first_per_key
 from bayledger.schemas import FACT_VALUES, SENSOR_EVENTS
-from bayledger.sources.tables import BatchTable, on_dates_of
+from bayledger.sources.hourly_log import HourlyLog, hours_in
+from bayledger.sources.scratch import materialize
 from bayledger.star.facts import with_zone_id
 from bayledger.streaming.job import StreamJob
 
 
-def unseen_reports(log: BatchTable, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key that the log's earlier batches lack. The key includes ``event_timestamp``.
+def log_first_reports(log: HourlyLog, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Append and return the first row of each key that the log's earlier batches lack. The key includes the log's time.
 
-    A repeat may come any time later, so streaming state could never be dropped. The log itself is the state:
-    it is partitioned by ``event_date``, and only the dates that occur in the batch are read.
+    A repeat may come any time later, so streaming state could never be dropped. The log itself is the state. Only the
+    hours that occur in the batch are read, and a small batch picks its own keys from them before anything is shuffled.
     """
-    dated = rows.withColumn("event_date", event_date())
-    seen = log.read_all(before=batch_id).where(on_dates_of(dated)).select(*key)
-    firsts = join_null_safe(first_per_key(dated, key, ["src_order"]), seen, key, "left_anti")
-    return firsts.hint("rebalance", "event_date")
+    firsts = materialize(first_per_key(rows, key, ["src_order"]).select(*log.schema))
+    touched = hours_in(firsts, log.time)
+    seen, wanted = log.read(batch_id, touched).select(*key), firsts.select(*key)
+    if fits_broadcast(wanted):
+        seen = join_null_safe(seen, F.broadcast(wanted), key, "left_semi")
+    unseen = join_null_safe(firsts, seen, key, "left_anti")
+    log.append(batch_id, unseen, touched)
+    return unseen
 
 
 class FactIngest(StreamJob):
@@ -52,13 +57,16 @@ class FirstReports(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.reports = self.table("first_reports", SENSOR_EVENTS | {"event_date": "date"}, "event_date")
+        self.reports = self.log("first_reports", SENSOR_EVENTS, "event_timestamp")
         self.keyless = self.table("keyless_rows", SENSOR_EVENTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keyless = F.col("parking_spot_id").isNull() | F.col("event_timestamp").isNull()
-        firsts = unseen_reports(self.reports, batch_id, batch.where(~keyless), self.KEY)
-        self.write_together(batch_id, (self.reports, firsts), (self.keyless, batch.where(keyless)))
+        side_by_side(
+            self.spark,
+            lambda: log_first_reports(self.reports, batch_id, batch.where(~keyless), self.KEY),
+            lambda: self.keyless.write(batch_id, batch.where(keyless)),
+        )
 
     def result(self) -> DataFrame:
-        return self.reports.read_all().drop("event_date")
+        return self.reports.read(self.next_batch_id())

@@ -4,27 +4,18 @@ Spark's checkpoint gives a repeated micro-batch the same id and the same rows. E
 that id and reads only what earlier batches wrote, so a stop or a crash at any point loses and repeats nothing.
 """
 
-import logging
 from abc import ABC, abstractmethod
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bayledger.concurrency import side_by_side
-from bayledger.functions.times import in_micros, to_micros
-from bayledger.schemas import Schema, single_row
+from bayledger.schemas import Schema
+from bayledger.sources import files
+from bayledger.sources.hourly_log import HourlyLog, RevisedTable
 from bayledger.sources.scratch import temporary_tables
-from bayledger.sources.tables import BatchTable, store
-
-log = logging.getLogger(__name__)
-
-# How far an arrival stamp may lag behind those of earlier batches, unless a job is told otherwise.
-DEFAULT_DISORDER = timedelta(minutes=10)
-
-BEGINNING_OF_TIME = -(2**62)
+from bayledger.sources.tables import BatchTable
 
 
 class StreamJob(ABC):
@@ -36,9 +27,22 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: Schema, *partition_by: str) -> BatchTable:
+    def table(self, name: str, schema: Schema) -> BatchTable:
         """One of the job's stored tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def log(self, name: str, schema: Schema, time: str, *sums: str) -> HourlyLog:
+        """A stored table that later batches look things up in."""
+        return HourlyLog(self.spark, f"{self.folder}/{name}", schema, time, sums)
+
+    def revised(self, name: str, schema: Schema, time: str) -> RevisedTable:
+        """A stored table whose rows later batches may withdraw."""
+        return RevisedTable(self.spark, f"{self.folder}/{name}", schema, time)
+
+    def next_batch_id(self) -> int:
+        """The first batch that Spark's checkpoint does not list as finished."""
+        finished = files.child_names(self.spark, f"{self.folder}/checkpoint/commits")
+        return max((int(name) for name in finished if name.isdecimal()), default=-1) + 1
 
     def write_together(self, batch_id: int, *outputs: tuple[BatchTable, DataFrame]) -> None:
         """Write one batch to several tables at the same time."""
@@ -73,52 +77,6 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(*sources).awaitTermination()
 
-    def flush(self) -> None:
-        """Once the feed has ended, store whatever was being held back for later arrivals. Most jobs hold nothing."""
-
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark):
             self.store(batch, batch_id)
-
-
-class SettlingJob(StreamJob):
-    """A job that holds rows back until no later arrival can change what they mean.
-
-    Its horizon is a watermark on arrival time: the newest arrival stamp less ``max_disorder``. What is still open
-    at the horizon is carried to the next batch as a table. Unlike per-key state in a Python function, that
-    table is worked on with ordinary shuffles, so a sensor that floods the feed does not end up in one task.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta = DEFAULT_DISORDER) -> None:
-        super().__init__(spark, folder)
-        self.max_disorder = in_micros(max_disorder)
-        self.horizons = self.table("horizon", {"horizon": "bigint"})
-
-    def arrival(self) -> Column:
-        """A row's arrival in microseconds; null for rows that have no say in the horizon."""
-        return to_micros(F.col("received_at"))
-
-    @abstractmethod
-    def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
-        """Take in a batch, given that no later row will have arrived before the horizon."""
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        recorded = self.horizons.read_last(before=batch_id).first()
-        previous = recorded.horizon if recorded else BEGINNING_OF_TIME
-        oldest, newest = batch.agg(F.min(self.arrival()), F.max(self.arrival())).first()
-        if oldest is not None and oldest < previous:
-            batch = self._set_aside_too_late(batch, batch_id, previous)
-        horizon = previous if newest is None else max(previous, newest - self.max_disorder)
-        self.advance(batch, batch_id, horizon)
-        self.horizons.write(batch_id, single_row(self.spark, self.horizons.schema, horizon=horizon))
-
-    def next_batch_id(self) -> int:
-        """The first batch that has not been finished. The horizon is the last thing that a batch writes."""
-        return max(self.horizons.batches(), default=-1) + 1
-
-    def _set_aside_too_late(self, batch: DataFrame, batch_id: int, horizon: int) -> DataFrame:
-        too_late = (self.arrival() < horizon).eqNullSafe(True)
-        folder = f"{self.folder}/too_late/batch={batch_id}"
-        set_aside = store(batch.where(too_late), folder)
-        log.warning("%d rows lag by more than max_disorder; see %s", set_aside.count(), folder)
-        return batch.where(~too_late)

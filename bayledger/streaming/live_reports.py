@@ -1,24 +1,37 @@
 """Streams that keep a report current.
 
-Where the number of keys is bounded, by zones or by spots, the totals live in Spark's state store. Totals per
-hour must stay open for rows of any lateness, so they live in the stored table and each batch adds to them.
+The state of each spot lives in Spark's state store. Totals must stay open for rows of any lateness, so they live in
+the stored table and each batch adds to them. Events are counted by section before the counts meet the zones.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.concurrency import side_by_side
-from bayledger.functions.times import event_date, hour_start
+from bayledger.functions.parsing import DEFAULT_TIME_FORMATS
+from bayledger.functions.times import hour_start
 from bayledger.reports.occupancy import event_counts, occupancy_pct
 from bayledger.schemas import SENSOR_EVENTS
 from bayledger.sources.csv_reader import EVENT_LAYOUT, LINE_ORIGIN, parse_lines
+from bayledger.sources.hourly_log import hours_in
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import BatchTable, KeyedTable, on_dates_of
+from bayledger.sources.tables import BatchTable, KeyedTable
 from bayledger.star import quality
 from bayledger.star.facts import derive_facts
-from bayledger.star.lookup import SECTION, ZONE, attach_zones, require_unique_sections, section_zones, sum_by_zone
+from bayledger.star.lookup import (
+    SECTION,
+    ZONE,
+    attach_zones,
+    name_zones,
+    require_unique_sections,
+    section_zones,
+    sum_by_zone,
+)
 from bayledger.star.readings import MAX_DELAY, arrival_delay, is_reading
-from bayledger.streaming.ingest import unseen_reports
+from bayledger.streaming.ingest import log_first_reports
 from bayledger.streaming.job import StreamJob
 
 _COUNTS = {"total_events": "bigint", "occupied_events": "bigint"}
@@ -44,23 +57,23 @@ def _add_to_hourly_totals(table: BatchTable, batch_id: int, increments: DataFram
 class ZoneOccupancy(StreamJob):
     """The zone report, with the arrival time of each zone's newest event."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, zones: DataFrame) -> None:
         super().__init__(spark, folder)
         self.zones = _fixed_zones(lookup, zones)
         columns = {"zone_name": "string", "total_capacity": "int"} | _COUNTS | {"last_received": "timestamp_ntz"}
-        self.report = KeyedTable(self.table("zone_occupancy", columns), ["zone_name"])
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        by_zone = attach_zones(derive_facts(events), self.zones, "src_order").groupBy(*ZONE)
-        return by_zone.agg(*_named_counts(), F.max("received_at").alias("last_received"))
+        self.report = self.table("zone_occupancy", columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.upsert(batch_id, batch)
+        sections = derive_facts(batch).groupBy(SECTION).agg(*_named_counts(), F.max("received_at").alias("last_received"))
+        stored = self.report.read_last(before=batch_id)
+        zones = name_zones(sections, self.zones).unionByName(stored, allowMissingColumns=True).groupBy("zone_name")
+        # A run that starts with newer zones brings their capacity along.
+        capacity = F.max_by("total_capacity", F.col(SECTION).isNotNull()).alias("total_capacity")
+        sums = (F.sum(name).alias(name) for name in _COUNTS)
+        self.report.write(batch_id, zones.agg(capacity, *sums, F.max("last_received").alias("last_received")))
 
     def result(self) -> DataFrame:
-        return self.report.read().select(*ZONE, *_COUNTS, occupancy_pct(), "last_received")
+        return self.report.read_last().select(*ZONE, *_COUNTS, occupancy_pct(), "last_received")
 
 
 class SpotState(StreamJob):
@@ -101,44 +114,32 @@ class SpotState(StreamJob):
 class HourlyZoneOccupancy(StreamJob):
     """Occupancy per zone and event hour. Late messages are counted apart, and kept in a side table."""
 
-    KEY = ("zone_name", "hour_start", "event_date")
-
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, zones: DataFrame) -> None:
         super().__init__(spark, folder)
         self.zones = _fixed_zones(lookup, zones)
-        columns = dict(zip(self.KEY, ("string", "timestamp_ntz", "date"))) | _COUNTS | {"late_events": "bigint"}
-        self.hours = KeyedTable(self.table("zone_hours", columns, "event_date"), self.KEY)
+        key, counts = {"zone_name": "string", "hour_start": "timestamp_ntz"}, _COUNTS | {"late_events": "bigint"}
+        self.hours = self.log("zone_hours", key | counts, "hour_start", *counts)
         self.late_rows = self.table("late_events", SENSOR_EVENTS | {"zone_name": "string"})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.dropna(subset="event_timestamp").withColumn("late", arrival_delay() > MAX_DELAY)
-        side_by_side(
-            self.spark,
-            lambda: self.hours.upsert(batch_id, self._changed_hours(events, batch_id)),
-            lambda: self.late_rows.write(batch_id, attach_zones(events.where("late"), self.zones, "src_order")),
-        )
-
-    def result(self) -> DataFrame:
-        return self.hours.read().select("zone_name", "hour_start", *_COUNTS, occupancy_pct(), "late_events")
-
-    def _changed_hours(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The new totals of the zones and hours that the events fall in. Only their dates are read."""
-        late = F.col("late")
+        events, late = batch.dropna(subset="event_timestamp"), arrival_delay() > MAX_DELAY
         counts = {
             "total_events": F.count_if(~late),
             "occupied_events": F.count_if(~late & (F.col("is_occupied") == 1)),
             "late_events": F.count_if(late),
         }
-        when = {"hour_start": hour_start(F.col("event_timestamp")), "event_date": event_date()}
-        facts = derive_facts(events).withColumns(when)
-        stored = self.hours.read(before=batch_id).where(on_dates_of(facts))
-        return (
-            sum_by_zone(facts, self.zones, list(when), counts)
-            .join(stored.select(*self.KEY, F.struct(*counts).alias("stored")), list(self.KEY), "left")
-            .withColumns({name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in counts})
-            .hint("rebalance", "event_date")
+        facts = derive_facts(events).withColumn("hour_start", hour_start(F.col("event_timestamp")))
+        increments = sum_by_zone(facts, self.zones, ["hour_start"], counts)
+        side_by_side(
+            self.spark,
+            lambda: self.hours.append(batch_id, increments, hours_in(events, "event_timestamp")),
+            lambda: self.late_rows.write(batch_id, attach_zones(events.where(late), self.zones, "src_order")),
         )
 
+    def result(self) -> DataFrame:
+        hours = self.hours.read(self.next_batch_id())
+        return hours.select("zone_name", "hour_start", *_COUNTS, occupancy_pct(), "late_events")
+
 
 class QualityMonitor(StreamJob):
     """The three quality checks and their verdict for every hour of arrival. A failed verdict stops nothing."""
@@ -147,20 +148,16 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, folder)
         self.zones = _fixed_zones(lookup, zones)
         hour = {"received_hour": "timestamp_ntz"}
-        reading = {"spot_id": "bigint", "event_timestamp": "timestamp_ntz", "event_date": "date"}
-        self.seen = self.table("seen_readings", hour | reading, "event_date")
+        reading = {"spot_id": "bigint", "event_timestamp": "timestamp_ntz"}
+        self.seen = self.log("seen_readings", hour | reading, "event_timestamp")
         self.findings = self.table("hourly_findings", hour | dict.fromkeys(("total_events", *quality.CHECKS), "bigint"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         facts = derive_facts(batch).withColumn("received_hour", hour_start(F.col("received_at")))
-        self.seen.write(batch_id, unseen_reports(self.seen, batch_id, facts, quality.READING_KEY))
-        firsts = self.seen.read_batches([batch_id]).groupBy("received_hour").agg(F.count("*").alias("firsts"))
-        findings = (F.count_if(found).alias(name) for name, found in quality.row_checks("zone_name").items())
+        firsts = log_first_reports(self.seen, batch_id, facts, quality.READING_KEY)
         increments = (
-            attach_zones(facts, self.zones, "src_order", "left")
-            .groupBy("received_hour")
-            .agg(F.count("*").alias("total_events"), *findings)
-            .join(firsts, "received_hour", "left")
+            quality.row_findings(facts, self.zones, ["received_hour"])
+            .join(firsts.groupBy("received_hour").agg(F.count("*").alias("firsts")), "received_hour", "left")
             .withColumn("duplicate_readings", F.col("total_events") - F.zeroifnull("firsts"))
         )
         _add_to_hourly_totals(self.findings, batch_id, increments)
@@ -172,14 +169,15 @@ class QualityMonitor(StreamJob):
 class CsvLanding(StreamJob):
     """Occupancy per event hour over the sensor files from ``watch_csv_folder``; unusable lines are quarantined."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, time_formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> None:
         super().__init__(spark, folder)
+        self.layout = replace(EVENT_LAYOUT, time_formats=time_formats)
         self.hours = self.table("hourly_occupancy", {"hour_start": "timestamp_ntz"} | _COUNTS | {"files": "bigint"})
         self.quarantine = self.table("rejected_lines", LINE_ORIGIN | {"reason": "string"})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce("problem", F.when(F.col("event_timestamp").isNull(), "event_timestamp:not_null"))
-        events = materialize(parse_lines(batch, EVENT_LAYOUT).withColumn("reason", reason))
+        events = materialize(parse_lines(batch, self.layout).withColumn("reason", reason))
         self.quarantine.write(batch_id, events.where(F.col("reason").isNotNull()))
         # A file is in exactly one batch, so the counts of different files add up across batches.
         increments = (

@@ -1,87 +1,65 @@
 """Pairing the stream of resends with the live stream, to tell corrections from repeats and lost readings."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import HOUR, event_date, to_micros
+from bayledger.functions.times import HOUR, to_micros
 from bayledger.operators.joins import join_groups
-from bayledger.operators.lookback import least_in_lookback
+from bayledger.operators.lookback import with_least_in_lookback
+from bayledger.sources.hourly_log import hours_in
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import on_dates_of
 from bayledger.star.quality import READING_KEY
 from bayledger.star.readings import has_reading_key
-from bayledger.streaming.job import DEFAULT_DISORDER, SettlingJob
+from bayledger.streaming.job import StreamJob
 
 # A resend refers to a message that arrived at most this long before it.
 RESEND_PERIOD = 72 * HOUR
 
 _READING = {"spot_id": "bigint", "event_timestamp": "timestamp_ntz"}
 _CONTENT = {"occupancy_status": "string", "payment_amount": "double"}
-_MESSAGE = {"src_order": "bigint", "at": "bigint"} | _READING | _CONTENT | {"event_date": "date"}
-OUTCOME = {"resend_order": "bigint"} | _READING | {"event_order": "bigint", "outcome": "string"}
+_MESSAGE = {"src_order": "bigint", "at": "bigint"} | _READING | _CONTENT
+_OUTCOME = {"event_order": "bigint", "outcome": "string"}
+
+
+def _of_readings_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_groups(rows, materialize(others.select(*READING_KEY).distinct()), READING_KEY, "src_order", "left_semi")
 
 
 def judge_resends(resends: DataFrame, originals: DataFrame) -> DataFrame:
     """Compare each resend with the first original of its spot and time that arrived in the period before it."""
-    resent_readings = materialize(resends.select(*READING_KEY).distinct())
-    candidates = materialize(
-        join_groups(originals, resent_readings, READING_KEY, "src_order", "left_semi")
-        .groupBy(*READING_KEY, "at")
-        .agg(F.min(F.struct("src_order", *_CONTENT)).alias("value"))
-    )
-    matches = least_in_lookback(resends, "src_order", candidates, READING_KEY, RESEND_PERIOD)
+    candidates = _of_readings_in(originals, resends).withColumn("value", F.struct("src_order", *_CONTENT))
     original = F.col("value")
     same_content = F.struct(*_CONTENT) == F.struct(*(original[column].alias(column) for column in _CONTENT))
     outcome = F.when(original.isNull(), "unmatched").when(same_content, "repeat").otherwise("correction")
-    return resends.join(matches, "src_order", "left").select(
-        F.col("src_order").alias("resend_order"),
-        *READING_KEY,
-        original["src_order"].alias("event_order"),
-        outcome.alias("outcome"),
-    )
+    matched = with_least_in_lookback(resends, "src_order", candidates, READING_KEY, RESEND_PERIOD)
+    return matched.withColumns({"event_order": original["src_order"], "outcome": outcome}).drop("value")
 
 
-class ResendMatches(SettlingJob):
-    """Takes two streams, events and resends. A resend waits until the live stream has passed its arrival time.
+class ResendMatches(StreamJob):
+    """Takes two streams, events and resends, neither of which has to be in order or keep pace with the other.
 
-    Neither stream has to keep pace with the other. A stream-stream join would pair every copy of a reading
-    with every resend of it, so originals are instead kept by date and looked up when a resend is due.
+    A resend is judged when it arrives, and again only if an original of its reading comes later still. A stream-stream
+    join would pair every copy of a reading with every resend of it, so both are instead kept by event hour.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta = DEFAULT_DISORDER) -> None:
-        super().__init__(spark, folder, max_disorder)
-        self.originals = self.table("originals", _MESSAGE, "event_date")
-        self.waiting = self.table("waiting_resends", _MESSAGE)
-        self.outcomes = self.table("outcomes", OUTCOME)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.originals = self.log("originals", _MESSAGE, "event_timestamp")
+        self.outcomes = self.revised("outcomes", _MESSAGE | _OUTCOME, "event_timestamp")
 
     def transform(self, events: DataFrame, resends: DataFrame) -> DataFrame:
         both = events.withColumn("resent", F.lit(False)).unionByName(resends.withColumn("resent", F.lit(True)))
-        times = {"at": to_micros(F.col("received_at")), "event_date": event_date()}
-        return both.withColumnRenamed("parking_spot_id", "spot_id").withColumns(times).select("resent", *_MESSAGE)
+        timed = both.withColumn("at", to_micros(F.col("received_at")))
+        return timed.withColumnRenamed("parking_spot_id", "spot_id").select("resent", *_MESSAGE)
 
-    def arrival(self) -> Column:
-        return F.when(~F.col("resent"), F.col("at"))
-
-    def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
-        originals = batch.where(~F.col("resent") & has_reading_key()).hint("rebalance", "event_date")
-        resends = self.waiting.read_last(before=batch_id).unionByName(batch.where("resent").drop("resent"))
-        due = F.col("at") < horizon
-        self.write_together(batch_id, (self.originals, originals), (self.waiting, resends.where(~due)))
-        self._deliver(resends.where(due), batch_id)
-
-    def flush(self) -> None:
-        """At the end of the feeds, judge the resends still waiting. Should more come, the next batch undoes this."""
-        batch_id = self.next_batch_id()
-        self._deliver(self.waiting.read_last(before=batch_id), batch_id)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        touched = hours_in(batch, "event_timestamp")
+        self.originals.append(batch_id, batch.where(~F.col("resent") & has_reading_key()), touched)
+        reopened = _of_readings_in(self.outcomes.read(batch_id, touched), batch)
+        due = materialize(reopened.select(*_MESSAGE).union(batch.where("resent").select(*_MESSAGE)).distinct())
+        originals = self.originals.read(batch_id + 1, hours_in(due, "event_timestamp"))
+        self.outcomes.revise(batch_id, reopened, judge_resends(due, originals), touched)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read_all()
-
-    def _deliver(self, resends: DataFrame, batch_id: int) -> None:
-        judged = self.outcomes.read_all(before=batch_id).select(F.col("resend_order").alias("src_order"))
-        recently_judged = judged.where(F.col("src_order") >= resends.agg(F.min("src_order")).scalar())
-        due = materialize(resends.dropDuplicates(["src_order"]).join(recently_judged, "src_order", "left_anti"))
-        originals = self.originals.read_all(before=batch_id + 1).where(on_dates_of(due))
-        self.outcomes.write(batch_id, judge_resends(due, originals))
+        resend_order = F.col("src_order").alias("resend_order")
+        return self.outcomes.read(self.next_batch_id()).select(resend_order, *_READING, *_OUTCOME)

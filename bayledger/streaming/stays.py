@@ -1,10 +1,12 @@
 """Parking stays from the stream, each emitted once its spot has been freed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
+from bayledger.functions.times import from_micros, to_micros
+from bayledger.operators.joins import join_dimension
+from bayledger.sources.hourly_log import hours_in
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import derive_facts
 from bayledger.star.lookup import SECTION
@@ -17,7 +19,7 @@ from bayledger.star.readings import (
     spot_timeline,
     stays_from_runs,
 )
-from bayledger.streaming.job import DEFAULT_DISORDER, SettlingJob
+from bayledger.streaming.job import StreamJob
 
 STAY = {
     "spot_id": "bigint",
@@ -26,53 +28,71 @@ STAY = {
     SECTION: "string",
     "readings": "bigint",
 }
-_SPAN = {
+_READING = {
     "spot_id": "bigint",
-    "start": "bigint",
-    "end": "bigint",
-    "state": "boolean",
-    "readings": "bigint",
+    "event_timestamp": "timestamp_ntz",
+    "is_occupied": "smallint",
     "src_order": "bigint",
     SECTION: "string",
 }
+_SPAN = ("spot_id", "start", "end", "state", "readings", SECTION)
 
 
-def _runs(spans: DataFrame) -> DataFrame:
-    return spot_timeline(spans).runs(MAX_SILENCE, [SECTION])
+def _as_spans(readings: DataFrame) -> DataFrame:
+    return as_instants(readings, F.col("is_occupied") == 1).select(*_SPAN, "src_order")
 
 
-def _completed(runs: DataFrame) -> DataFrame:
-    return stays_from_runs(runs).where(F.col("ended_at").isNotNull())
+def _beginnings(reopened: DataFrame, replayed: DataFrame) -> DataFrame:
+    """One span for all that a stay had before its spot's ``since``. Its readings from then on are replayed."""
+    begun = reopened.withColumn("start", to_micros(F.col("started_at"))).where(F.col("start") < F.col("since"))
+    last_readings = begun.select("spot_id", F.col("end").alias("last_reading"))
+    counts = (
+        join_dimension(replayed, last_readings, "spot_id", "src_order")
+        .where(F.col("start") <= F.col("last_reading"))
+        .groupBy("spot_id")
+        .agg(F.count_distinct("start").alias("replayed"))
+    )
+    cut_short = {
+        "end": F.least("end", F.col("since") - 1),
+        "state": F.lit(True),
+        "readings": F.col("readings") - F.zeroifnull("replayed"),
+    }
+    return begun.join(counts, "spot_id", "left").withColumns(cut_short).select(*_SPAN)
 
 
-class CompletedStays(SettlingJob):
-    """Uses the readings stamped within two hours of their arrival, in whatever order they come.
+class CompletedStays(StreamJob):
+    """Uses the readings stamped within two hours of their arrival, in whatever order and however late they come.
 
-    A reading is settled once no earlier one can arrive. Carried between batches are the unsettled readings and,
-    for each open stay, one row however long it has lasted.
+    A batch replays each spot that it mentions from that spot's oldest new reading on. An open stay is one stored row
+    however long it has lasted, so a feed that is in order rereads next to nothing. A stay that a late reading splits,
+    lengthens or ends earlier is withdrawn and stored anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta = DEFAULT_DISORDER) -> None:
-        super().__init__(spark, folder, max_disorder)
-        self.stays = self.table("completed_stays", STAY)
-        self.open_spans = self.table("open_spans", _SPAN)
-
-    def advance(self, batch: DataFrame, batch_id: int, horizon: int) -> None:
-        readings = derive_facts(batch).where(is_reading() & (F.abs(arrival_delay()) <= MAX_DELAY))
-        arrived = as_instants(readings, F.col("is_occupied") == 1).select(*_SPAN)
-        spans = self.open_spans.read_last(before=batch_id).unionByName(arrived)
-
-        settled_before = horizon - MAX_DELAY
-        settled = F.col("start") < settled_before
-        runs = materialize(_runs(spans.where(settled)).where("state"))
-        may_go_on = F.col("next_start").isNull() & (F.col("end") >= settled_before - MAX_SILENCE)
-        still_open = spans.where(~settled).unionByName(runs.where(may_go_on), allowMissingColumns=True)
-        self.write_together(batch_id, (self.stays, _completed(runs)), (self.open_spans, still_open))
-
-    def flush(self) -> None:
-        """At the end of the feed, settle what is left. If the stream goes on after all, its next batch undoes this."""
-        batch_id = self.next_batch_id()
-        self.stays.write(batch_id, _completed(_runs(self.open_spans.read_last(before=batch_id))))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.readings = self.log("readings", _READING, "event_timestamp")
+        # No reading after ``open_until`` can change the stay.
+        self.stays = self.revised("stays", STAY | {"end": "bigint", "open_until": "timestamp_ntz"}, "open_until")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = derive_facts(batch).where(is_reading() & (F.abs(arrival_delay()) <= MAX_DELAY))
+        if not (touched := hours_in(arrived, "event_timestamp")):
+            return
+        spots = materialize(_as_spans(arrived).groupBy("spot_id").agg(F.min("start").alias("since")))
+        stays = join_dimension(self.stays.read_since(batch_id, min(touched)), spots, "spot_id", "started_at")
+        earlier = join_dimension(_as_spans(self.readings.read_since(batch_id, min(touched))), spots, "spot_id", "src_order")
+        reopened = materialize(stays.where(to_micros(F.col("open_until")) >= F.col("since")))
+        replayed = earlier.where(F.col("start") >= F.col("since")).drop("since")
+
+        spans = _as_spans(arrived).unionByName(replayed)
+        spans = materialize(spans.unionByName(_beginnings(reopened, replayed), allowMissingColumns=True))
+        open_until = F.coalesce("ended_at", from_micros(F.col("end") + MAX_SILENCE))
+        revised = stays_from_runs(spot_timeline(spans).runs(MAX_SILENCE, [SECTION])).withColumn("open_until", open_until)
+        side_by_side(
+            self.spark,
+            lambda: self.readings.append(batch_id, arrived, touched),
+            lambda: self.stays.revise(batch_id, reopened, revised, touched),
+        )
 
     def result(self) -> DataFrame:
-        return self.stays.read_all()
+        return self.stays.read(self.next_batch_id()).dropna(subset="ended_at").select(*STAY)

@@ -7,6 +7,8 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+from bayledger.sources import files
+
 
 class Crash(Exception):
     """Stands for the death of the application."""
@@ -24,3 +26,17 @@ def crash_after_write(table: str, nth: int = 1) -> Iterator[None]:
 
     with patch.object(DataFrameWriter, "parquet", write_then_crash):
         yield
+
+
+@contextmanager
+def crash_before_move(nth: int) -> Iterator[None]:
+    """Raise ``Crash`` in place of the ``nth`` rename of a file or folder."""
+    move, moves = files.move, count(1)
+
+    def crash_or_move(*arguments: object) -> None:
+        if next(moves) == nth:
+            raise Crash(nth)
+        move(*arguments)
+
+    with patch.object(files, "move", crash_or_move):
+        yield

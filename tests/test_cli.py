@@ -74,11 +74,19 @@ def test_streams_releases_and_a_database_copy_build_on_a_loaded_warehouse(spark,
     (tmp_path / "mended.csv").write_text(FILES["lookup.csv"] + "EAST,Z\n")
     assert run("arrange") == run("backfill", f"--lookup={tmp_path}/mended.csv", out) == 0
     assert result("repaired", "id", "zone_id") == [(3, 3)]
+    assert run("facts", "--zone=EAST", "--no-peak", "--since=2025-03-03", out) == 0
+    assert result("facts", "id") == [(3,)]
 
     with in_process_database(spark) as database:
         assert run("copy", f"--url={database.url}") == 0
         assert main(["dashboard", f"--url={database.url}", "--status=Vacant", out]) == 0
-    assert result("kpi") == [(1, 0, 1, 0.0, None, 0)]
+        assert main(["report", f"--url={database.url}", "zone_occupancy", out]) == 0
+        assert main(["sql", f"--url={database.url}", "SELECT MAX(id) AS last_id FROM fact_occupancy", out]) == 0
+    assert result("kpi") == [(2, 0, 2, 0.0, None, 0)]
+    assert result("zone_occupancy") == [("EAST", 5, 1, 0, 0.0), ("NORTH", 10, 2, 1, 50.0)]
+    assert result("result", "last_id") == [(3,)]
+    assert run("archive", "--before=2025-03-03T09:00", out) == 0
+    assert result("vw_zone_occupancy") == result("zone_occupancy")
 
 
 def test_a_gated_load_tells_what_became_of_each_delivery(spark, run, small_dir, tmp_path):
@@ -100,8 +108,7 @@ def test_resends_are_matched_and_merged(spark, tmp_path):
     rows.events(spark, {}, {}).write.parquet(events)
     rows.events(spark, {"occupancy_status": "Vacant"}).write.parquet(resends)
     inboxes = f"--inbox={events}", f"--inbox={resends}"
-    options = f"--folder={tmp_path}/live", "--max-disorder=5", "--flush"
-    assert main(["stream", "resend_matches", *inboxes, *options, out]) == 0
+    assert main(["stream", "resend_matches", *inboxes, f"--folder={tmp_path}/live", out]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out/resend_matches"), "outcome") == [("correction",)]
     assert main(["correct", f"--folder={tmp_path}/store", f"--start-from={events}", f"--resends={resends}", out]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out/daily_summary"), "total_events", "occupied_change") == [(2, -1)]

@@ -192,11 +192,11 @@ def test_the_database_holds_the_same_rows_and_enforces_its_keys(spark, loaded):
         for _ in range(2):
             export.copy_to_database(loaded, database)
         assert_same_rows(database.read(ZONE_RULES), loaded.zones())
-        finite = "abs(nvl(payment_amount, 0)) < 1e308 AND abs(nvl(weather_temp, 0)) < 1e308"
-        assert_same_rows(database.read(FACT_RULES).repartition(1).where(finite), loaded.facts().where(finite))
+        assert not loaded.facts().where("abs(payment_amount) = double('inf')").isEmpty()
+        assert_same_rows(database.read(FACT_RULES), loaded.facts())
         register_views(loaded)
         for view in database_views(database):
-            assert sorted(tuples(spark.read.jdbc(database.url, view))) == sorted(tuples(loaded.read(view)))
+            assert sorted(tuples(database.query(f"SELECT * FROM {view}"))) == sorted(tuples(loaded.read(view)))
         for change in ("id = 1", "zone_id = -1", "spot_id = NULL"):
             with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
                 database.execute([f"UPDATE fact_occupancy SET {change}"])

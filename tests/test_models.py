@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayledger.functions.times import wall_clock
-from bayledger.models import capacity, occupancy, profiles, sensor_faults, stay_length, tariffs
+from bayledger.models import capacity, occupancy, pricing, profiles, sensor_faults, stay_length, tariffs, vacancy
 from bayledger.plans.modelling import DEFAULT_CUTOFF as CUTOFF
-from bayledger.reports.usage import parking_stays
+from bayledger.reports.usage import parking_stays, time_weighted_occupancy
 from bayledger.schemas import ZONE_RELEASES
 from bayledger.star.facts import derive_facts
 from bayledger.star.zones import clean_zones
@@ -203,3 +203,37 @@ def test_capacity_advice_follows_demand_and_history(spark):
         "NEW": ("measure", 0),
         "CLOSED": ("delisted", 0),
     }
+
+
+def test_spaces_that_are_given_up_are_rarely_missed_in_a_held_out_week(large):
+    plan = capacity.plan_capacity_changes(large.facts.where(~is_held_out()), large.lookup, large.clean_zones, large.releases)
+    tried = tuples(capacity.shortfalls(plan, time_weighted_occupancy(large.facts.where(is_held_out()), large.zones)))
+    print("SHORTFALLS", tried, plan.groupBy("action").count().collect())
+    assert sum(hours for _, hours, _ in tried) > 300
+    assert all(short_share <= 0.1 for _, _, short_share in tried)
+
+
+def test_k_means_that_does_not_settle_is_an_error(medium, monkeypatch):
+    monkeypatch.setattr(profiles, "_MAX_K_MEANS_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        profiles.cluster_zones(profiles.daily_profiles(medium.facts, medium.zones))
+
+
+def test_prices_step_towards_the_band_of_occupancy(spark):
+    paid = {"payment_amount": 6.0, "parking_duration": 120, "vehicle_type": "Car"}
+    changes = {-6: paid, 0: paid, 3: status(False), 6: paid, 7: status(False)}
+    events = rows.events(spark, *({"event_timestamp": NOON + timedelta(hours=at)} | row for at, row in changes.items()))
+    zones = rows.lookup(spark, A="NORTH").withColumn("total_capacity", F.lit(1))
+    advice = pricing.suggest_tariff_changes(derive_facts(events), zones, pricing.PricePolicy(min_spot_hours=6))
+    assert sorted(tuples(advice, "period", "occupancy_rate", "hourly_price", "action", "suggested_price")) == [
+        ("weekday afternoon", 0.5, 3.0, "lower", pytest.approx(2.7)),
+        ("weekday evening", 1.0, 3.0, "measure", 3.0),
+        ("weekday morning", 1.0, 3.0, "raise", pytest.approx(3.3)),
+    ]
+
+
+def test_the_vacancy_outlook_chains_the_hourly_chances(spark):
+    states = {0: True, 1: False, 2: True, 3: True}
+    events = rows.events(spark, *({"event_timestamp": NOON + timedelta(hours=at)} | status(taken) for at, taken in states.items()))
+    outlook = vacancy.vacancy_outlook(derive_facts(events)).where("hour_of_day = 12 AND hours_ahead <= 2")
+    assert dict(tuples(outlook, "hours_ahead", "vacant_chance")) == pytest.approx({1: 2 / 3, 2: 2 / 3 * 1 / 3 + 1 / 3 * 1 / 2})

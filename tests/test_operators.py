@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.times import HOUR
 from bayledger.operators.components import connected_components
-from bayledger.operators.edit_distance import within_two_edits
+from bayledger.operators.edit_distance import candidate_pairs, within_two_edits
 from bayledger.operators.joins import join_dimension, join_groups
-from bayledger.operators.lookback import least_in_lookback
+from bayledger.operators.lookback import with_least_in_lookback
 from bayledger.operators.neighbours import nearest_neighbours
-from bayledger.operators.numbering import number_rows, number_sorted, with_earlier_maximum
+from bayledger.operators.numbering import number_in_order, number_rows, number_sorted, with_earlier_maximum
 from bayledger.operators.quantiles import exact_quantiles
 from bayledger.operators.ranges import range_cuts, range_filters
 from bayledger.operators.skew import find_hot_keys, with_group_aggregates
@@ -24,6 +24,7 @@ from bayledger.operators.timeline import Timeline, overlap_levels, with_trailing
 from bayledger.settings import HOT_KEY_ROWS
 from tests.brute_force import edit_distance
 from tests.comparison import tuples
+from tests.costs import measured
 from tests.rows import frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -60,7 +61,7 @@ def test_every_row_gets_the_total_of_its_whole_group(spark):
 
 @pytest.mark.parametrize(("join", "on", "match_nulls"), [(join_dimension, "key", False), (join_groups, ["key"], True)])
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark, join, on, match_nulls):
-    rows = [(n, (7, None, n)[n % 3]) for n in range(900)]
+    rows = [(n, (7, None, n)[n % 3]) for n in range(9000)]
     values = {7: 70, None: 0, 8: 80}
     table = frame(spark, longs("key", "value"), values.items())
     joined = join(frame(spark, longs("id", "key"), rows), table, on, "id", "left")
@@ -175,7 +176,7 @@ def test_lookback_includes_both_ends(spark, probes, points):
     lookback = 5 * HOUR // 4
     asked = frame(spark, longs("id", "key", "at"), [(n, *probe) for n, probe in enumerate(probes)])
     known = frame(spark, longs("key", "at", "value"), points)
-    found = dict(tuples(least_in_lookback(asked, "id", known, ["key"], lookback)))
+    found = dict(tuples(with_least_in_lookback(asked, "id", known, ["key"], lookback), "id", "value"))
     for n, (key, at) in enumerate(probes):
         assert found.get(n) == min((v for k, t, v in points if k == key and at - lookback <= t <= at), default=None)
 
@@ -213,3 +214,41 @@ def test_neighbours_are_nearly_the_nearest(spark, size):
     assert all(distance == pytest.approx(distances[point][peer]) for point, peer, _, distance in found)
     near = sum(distance <= 1.2 * np.sort(distances[point])[position] + 1e-9 for point, _, position, distance in found)
     assert near >= 0.95 * len(found)
+
+
+def test_salts_are_in_proportion_to_a_keys_rows(spark):
+    rows = spark.range(6400).selectExpr("CASE WHEN id < 3200 THEN -1 WHEN id < 3600 THEN -2 ELSE id END AS key")
+    assert find_hot_keys(rows, "key") == {-1: (3200, 16), -2: (400, 2)}
+
+
+def test_rows_numbered_in_order_come_out_sorted_in_balanced_partitions(spark):
+    rows = spark.range(5000).select((F.xxhash64("id") % 10**9).alias("order"))
+    numbered = tuples(number_in_order(rows, "order", "number", rows).withColumn("task", F.spark_partition_id()))
+    assert numbered == sorted(numbered) and [row[1] for row in numbered] == list(range(1, 5001))
+    assert max(np.bincount([row[2] for row in numbered])) < 700
+
+
+def test_a_key_too_hot_for_hours_is_sliced_by_the_minute(spark, monkeypatch):
+    monkeypatch.setattr("bayledger.operators.timeline._MAX_ROWS_FOR_HOURS", 500)
+    starts = sorted(random.Random(1).sample(range(-HOUR, HOUR), 1000))
+    timeline = Timeline.of(frame(spark, longs("key", "start"), [(0, start) for start in starts]), "key")
+    assert timeline.slice_length == HOUR // 60
+    assert sorted(tuples(timeline.until_next(), "start", "end")) == list(zip(starts, [*starts[1:], None]))
+
+
+def test_a_hot_key_within_one_hour_does_not_crowd_a_task_of_the_lookback(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000).select("id", key, F.pmod(F.xxhash64("id"), F.lit(HOUR)).alias("at"))
+    with measured(spark) as cost:
+        found = with_least_in_lookback(rows, "id", rows.withColumnRenamed("id", "value"), ["key"], 72 * HOUR)
+        assert found.where("value <= id").count() == 30_000
+    assert all(max(tasks) <= 2 * np.median(tasks) for tasks in cost.task_rows if sum(tasks) > 5000)
+
+
+def test_a_long_common_prefix_does_not_make_all_pairs_candidates(spark):
+    rng = random.Random(4)
+    names = sorted({"MUNICIPAL MULTI-STOREY GARAGE " + "".join(rng.choices("ABCDEFGHIJKLMNOPRSTU", k=8)) for _ in range(1000)})
+    targets = [name[:-3] + "?" + name[-2:] for name in names[::10]]
+    sides = frame(spark, {"p": "string"}, zip(targets)), "p", frame(spark, {"o": "string"}, zip(names)), "o"
+    candidates = set(tuples(candidate_pairs(*sides)))
+    assert set(zip(targets, names[::10])) <= candidates and len(candidates) < 5 * len(targets)

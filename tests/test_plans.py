@@ -5,7 +5,9 @@ import re
 import pytest
 
 from bayledger.plans.catalog import QUERIES
+from bayledger.settings import HOT_KEY_ROWS
 from bayledger.star.lookup import attach_zones
+from tests.costs import measured
 
 
 @pytest.fixture
@@ -55,12 +57,39 @@ def test_copies_from_a_hot_spot_are_dropped_before_they_are_shuffled(spark, awkw
 
 
 def test_only_block_counts_meet_in_one_task_when_facts_are_numbered(spark, medium, plan_of):
-    plan = plan_of(QUERIES["build_fact_occupancy"](spark, medium.folder))
+    plan = plan_of(QUERIES["assign_fact_id"](spark, medium.folder))
     assert set(re.findall(r"Exchange SinglePartition.*\n\W*(\w+)", plan)) == {"HashAggregate"}
 
 
+@pytest.mark.parametrize("name", ["build_fact_occupancy", "event_detail"])
+def test_ordered_results_take_one_shuffle_and_one_sort(spark, medium, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, medium.folder))
+    assert len(re.findall(r"\bExchange", plan)) == len(re.findall(r"\bSort ", plan)) == 1
+    assert "selection_id" not in re.search(r"\bExchange.*\n.*", plan)[0]
+
+
+@pytest.mark.parametrize(
+    ("name", "reads", "shuffles"),
+    [
+        ("count_null_zones", 1, 0),
+        ("stage_row_counts", 1, 0),
+        ("quality_verdict", 2, 1),
+        ("export_fact_csv", 4, 2),
+        ("etl_full_refresh", 9, 3),
+        ("predict_spot_occupancy", 4, 3),
+    ],
+)
+def test_passes_over_the_events_when_nothing_can_be_broadcast(spark, medium, configure, name, reads, shuffles):
+    events = medium.events.count()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with measured(spark) as cost:
+        QUERIES[name](spark, medium.folder).write.format("noop").mode("overwrite").save()
+    assert cost.read < (reads + 0.2) * events and cost.shuffled < (shuffles + 0.2) * events
+
+
 def test_zones_are_broadcast_only_within_the_limit(medium, configure, plan_of):
     assert "BroadcastHashJoin" in plan_of(attach_zones(medium.facts, medium.zones, "src_order"))
     configure("spark.sql.autoBroadcastJoinThreshold", "100")
+    configure(HOT_KEY_ROWS, "100")
     beyond = plan_of(attach_zones(medium.facts, medium.zones, "src_order"))
-    assert "Broadcast" not in beyond and "_salt" in beyond
+    assert re.search(r"SortMergeJoin .*parking_lot_section.*_salt", beyond)

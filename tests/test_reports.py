@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayledger.plans.catalog import QUERIES
-from bayledger.reports import dashboard, occupancy, sensors, usage
+from bayledger.reports import dashboard, occupancy, sensors, trends, usage
 from bayledger.reports.catalog import REPORTS
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import build_fact_occupancy, derive_facts
@@ -98,10 +98,29 @@ def test_the_same_gap_is_an_outage_for_a_busy_section_and_not_for_a_quiet_one(sp
 
     busy = arrivals("busy", [*range(0, 61, 2), *range(180, 241, 2)])
     events = rows.events(spark, *busy, *arrivals("quiet", [60, 180]))
-    outage = ("busy", NOON + timedelta(hours=1), NOON + timedelta(hours=3), 2.0, 31.0)
+    outage = ("busy", NOON + timedelta(hours=1), NOON + timedelta(hours=3), 2.0, 31.0, 1, "sensor or gateway")
     assert tuples(sensors.section_outages(derive_facts(events))) == [outage]
 
 
+def test_a_gateway_that_never_comes_back_is_out_until_the_end_of_the_feed(spark):
+    sent = ({"received_at": NOON - timedelta(minutes=5 * step), "parking_spot_id": step % 3} for step in range(25))
+    events = rows.events(spark, *sent, {"parking_lot_section": None, "received_at": NOON + timedelta(hours=100)})
+    assert tuples(sensors.section_outages(derive_facts(events))) == [("A", NOON, None, 100.0, 1250.0, 3, "gateway")]
+
+
+def test_the_effect_of_a_capacity_change_is_the_zones_move_less_the_common_one(spark):
+    def day(section, offset, occupied):
+        moment = {"parking_lot_section": section, "event_timestamp": NOON + timedelta(days=offset)}
+        return [moment] * occupied + [moment | VACANT] * (4 - occupied)
+
+    events = rows.events(spark, *day("A", -7, 4), *day("A", 0, 1), *day("B", -1, 2), *day("B", 6, 3), *day("A", 7, 4))
+    raw_zones = rows.raw_zones(spark, ("North", 10), ("South", 10))
+    releases = rows.raw_zones(spark, ("North", 20), ("South", 10)).withColumn("release_date", F.lit(NOON.date()))
+    zones = rows.lookup(spark, A="NORTH", B="SOUTH").withColumn("total_capacity", F.lit(10))
+    effects = trends.capacity_change_effects(derive_facts(events), zones, raw_zones, releases)
+    assert tuples(effects) == [(NOON.date(), "NORTH", 10, 20, 1.0, 0.25, -0.25, -0.5)]
+
+
 @pytest.fixture(scope="module")
 def keyed(awkward):
     dim = materialize(awkward.dim)

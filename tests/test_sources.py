@@ -2,7 +2,7 @@
 
 import csv
 import gzip
-from datetime import datetime
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -10,14 +10,18 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from bayledger.concurrency import side_by_side
+from bayledger.schemas import CSV_LINES
 from bayledger.sources import files
 from bayledger.sources.csv_export import read_csv, write_csv
-from bayledger.sources.csv_reader import read_events_csv, read_zones_csv
+from bayledger.sources.csv_reader import read_events_csv, read_lookup_csv, read_zones_csv
+from bayledger.sources.hourly_log import HourlyLog, hours_in
 from bayledger.sources.scratch import materialize, scratch_folder, temporary_tables
-from bayledger.sources.tables import BatchTable, KeyedTable, store
+from bayledger.sources.tables import BatchTable, KeyedTable, Table, store
+from bayledger.sources.text_files import land_lines
 from tests.awkward_tables import ODD_TEXTS
 from tests.comparison import assert_same_rows, tuples
-from tests.rows import frame
+from tests.failures import Crash, crash_before_move
+from tests.rows import NOON, frame
 
 TEXTS = st.none() | st.text() | st.text('",\\\r\n\t #')
 
@@ -130,3 +134,37 @@ def test_actions_side_by_side_all_finish_before_an_error_is_raised(spark, tmp_pa
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: store(spark.range(1), str(tmp_path / "slow")))
     assert (tmp_path / "slow" / "_SUCCESS").exists()
+
+
+def test_a_line_break_inside_a_line_is_a_problem_and_is_kept_in_the_raw_line(spark, tmp_path):
+    land_lines(frame(spark, CSV_LINES, [("a", 1, "Vehicle_Type"), ("a", 2, '"two\r\nlines"'), ("a", 3, "Van")]), str(tmp_path))
+    events = read_events_csv(spark, str(tmp_path)).orderBy("line_no")
+    assert tuples(events, "line_no", "problem", "raw_line") == [(2, "bad_value", '"two\r\nlines"'), (3, None, None)]
+
+
+def test_incomplete_lookup_entries_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "lookup.csv").write_text("parking_lot_section,zone_name\nA,NORTH\nB\n,SOUTH\n")
+    assert tuples(read_lookup_csv(spark, str(tmp_path / "lookup.csv"))) == [("A", "NORTH")]
+    assert "2 lookup entries lack a section or a target" in caplog.text
+
+
+@pytest.mark.parametrize(("partition_by", "nth"), [*((["key"], nth) for nth in range(1, 7)), ([], 3), ([], 4)])
+def test_a_rewrite_that_dies_at_any_rename_is_undone_or_finished(spark, tmp_path, partition_by, nth):
+    schema = {"value": "int", "key": "int"}
+    table = Table(spark, str(tmp_path / "table"), schema, partition_by)
+    table.replace(frame(spark, schema, [(1, 1), (2, 2)]))
+    with pytest.raises(Crash), crash_before_move(nth):
+        table.rewrite(table.read().selectExpr("value * 10 AS value", "key"))
+    assert sorted(tuples(table.read())) == ([(1, 1), (2, 2)] if nth == 1 else [(10, 1), (20, 2)])
+
+
+def test_a_log_adds_up_the_same_before_and_after_compaction(spark, tmp_path):
+    schema, old = {"time": "timestamp_ntz", "total": "bigint"}, datetime(1969, 12, 31, 23, 30)
+    log = HourlyLog(spark, str(tmp_path), schema, "time", ["total"], max_parts=2)
+    log.append(0, frame(spark, schema, [(NOON + timedelta(hours=1), 7)]))
+    for batch in range(1, 7):
+        changes = frame(spark, schema, [(NOON, 1), (None, 2), (old, 1 if batch % 2 else -1)])
+        log.append(batch, changes, hours_in(changes, "time"))
+        expected = {NOON: batch, None: 2 * batch} | ({old: 1} if batch % 2 else {})
+        assert dict(tuples(log.read(batch + 1, hours_in(changes, "time")))) == expected
+    assert dict(tuples(log.read(7)))[NOON + timedelta(hours=1)] == 7 and len(log.read(7).inputFiles()) <= 6

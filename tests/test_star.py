@@ -44,7 +44,7 @@ def test_duplicates_count_beyond_the_first_and_nulls_are_equal(spark, dim):
     spotless = same | {"parking_spot_id": None, "occupancy_status": None}
     events = rows.events(spark, same, same, same | {"parking_lot_section": "Z"}, spotless, spotless)
     facts = build_fact_occupancy(events, rows.lookup(spark, A="NORTH"), dim)
-    assert tuples(quality.quality_verdict(facts)) == [(1, 3, 2, False)]
+    assert tuples(quality.quality_verdict(facts, dim)) == [(1, 3, 2, False)]
 
 
 def test_repeated_keys_and_orphans_are_violations(spark, dim):

@@ -1,6 +1,7 @@
 """Streams under crashes, other batch boundaries and unequal pace, and what they show before the feed has ended."""
 
-from datetime import timedelta
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,34 +10,39 @@ from pyspark.sql import functions as F
 from bayledger.functions.times import to_micros
 from bayledger.operators.ranges import range_cuts
 from bayledger.plans import sql
-from bayledger.schemas import SENSOR_EVENTS, ddl
-from bayledger.sources.replay import Replay
+from bayledger.sources.replay import Replay, deliver_files
 from bayledger.streaming import alerts, ingest, live_reports
+from bayledger.streaming.inboxes import watch_csv_folder, watch_event_folder
 from bayledger.streaming.resends import ResendMatches
 from bayledger.streaming.stays import CompletedStays
-from tests import rows
+from tests import awkward_tables, rows
 from tests.comparison import assert_same_table, run_sql, tuples
+from tests.costs import measured
 from tests.failures import crash_after_write
 from tests.rows import NOON
 
-WEEK = timedelta(days=7)
+VACANT = {"occupancy_status": "Vacant"}
 
-# For each query: its job, whether that takes the zones or an allowance for disorder, and a table to crash behind.
+# For each query: its job, whether that takes the zones, and a table to crash behind.
 JOBS = {
-    "stream_fact_ingest": (ingest.FactIngest, "zones", "facts"),
-    "stream_dedupe_readings": (ingest.FirstReports, None, "first_reports"),
-    "stream_zone_occupancy": (live_reports.ZoneOccupancy, "zones", "zone_occupancy"),
-    "stream_spot_state": (live_reports.SpotState, None, "spot_state"),
-    "stream_hourly_zone_occupancy": (live_reports.HourlyZoneOccupancy, "zones", "zone_hours"),
-    "stream_quality_monitor": (live_reports.QualityMonitor, "zones", "hourly_findings"),
-    "stream_high_occupancy_alerts": (alerts.HighOccupancyAlerts, "disorder", "alerts"),
-    "stream_silence_alerts": (alerts.SilenceAlerts, "disorder", "horizon"),
-    "stream_completed_stays": (CompletedStays, "disorder", "open_spans"),
+    "stream_fact_ingest": (ingest.FactIngest, True, "facts"),
+    "stream_dedupe_readings": (ingest.FirstReports, False, "first_reports"),
+    "stream_zone_occupancy": (live_reports.ZoneOccupancy, True, "zone_occupancy"),
+    "stream_spot_state": (live_reports.SpotState, False, "spot_state"),
+    "stream_hourly_zone_occupancy": (live_reports.HourlyZoneOccupancy, True, "zone_hours"),
+    "stream_quality_monitor": (live_reports.QualityMonitor, True, "hourly_findings"),
+    "stream_high_occupancy_alerts": (alerts.HighOccupancyAlerts, False, "alerts"),
+    "stream_silence_alerts": (alerts.SilenceAlerts, False, "closed_alerts"),
+    "stream_completed_stays": (CompletedStays, False, "stays"),
 }
 
 
+def after(hours):
+    return NOON + timedelta(hours=hours)
+
+
 def at(hours, **values):
-    return {"event_timestamp": NOON + timedelta(hours=hours), "src_order": hours} | values
+    return {"event_timestamp": after(hours), "src_order": hours} | values
 
 
 @pytest.fixture
@@ -45,7 +51,7 @@ def feed(spark, tmp_path):
 
     def send(job, *events):
         rows.events(spark, *events).write.parquet(str(tmp_path / "inbox"), mode="append")
-        job.catch_up(spark.readStream.schema(ddl(SENSOR_EVENTS)).parquet(str(tmp_path / "inbox")))
+        job.catch_up(watch_event_folder(spark, str(tmp_path / "inbox")))
         return job.result()
 
     return send
@@ -53,26 +59,24 @@ def feed(spark, tmp_path):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_crashed_after_writing_is_not_counted_twice(spark, awkward, tmp_path, name):
-    job_class, takes, table = JOBS[name]
-    arguments = {"zones": (awkward.lookup, awkward.dim), "disorder": (WEEK,), None: ()}[takes]
+    job_class, takes_zones, table = JOBS[name]
+    arguments = (awkward.lookup, awkward.dim) if takes_zones else ()
     job = job_class(spark, str(tmp_path), *arguments)
     order = F.col("src_order")
     replay = Replay.of(awkward.events, order, range_cuts(awkward.events, order, 2))
     replay.deliver(0)
     job.catch_up(replay.stream())
-    job.flush()
     replay.deliver(1)
     with pytest.raises(StreamingQueryException, match="Crash"), crash_after_write(table):
         job.catch_up(replay.stream())
 
     restarted = job_class(spark, str(tmp_path), *arguments)
     restarted.catch_up(replay.stream())
-    restarted.flush()
     assert_same_table(restarted.result().toArrow(), run_sql(sql.statement(name), awkward.folder))
 
 
 @pytest.mark.parametrize("resends_first", [True, False])
-def test_resends_match_whichever_stream_runs_ahead(spark, awkward, tmp_path, resends_first):
+def test_resends_match_through_crashes_whichever_stream_runs_ahead(spark, awkward, tmp_path, resends_first):
     arrival = to_micros(F.col("received_at"))
     tables = awkward.events, awkward.resends
     events, resends = (Replay.of(table, arrival, range_cuts(table, arrival, 2)) for table in tables)
@@ -80,8 +84,10 @@ def test_resends_match_whichever_stream_runs_ahead(spark, awkward, tmp_path, res
     for replay in (resends, events) if resends_first else (events, resends):
         for number in range(2):
             replay.deliver(number)
+            if number:
+                with pytest.raises(StreamingQueryException, match="Crash"), crash_after_write("outcomes"):
+                    job.catch_up(events.stream(), resends.stream())
             job.catch_up(events.stream(), resends.stream())
-    job.flush()
     assert_same_table(job.result().toArrow(), run_sql(sql.statement("stream_match_resends"), awkward.folder))
 
 
@@ -104,16 +110,71 @@ def test_an_occupancy_alert_is_withdrawn_when_the_window_is_diluted(spark, tmp_p
     assert feed(job, *[at(0, occupancy_status="Vacant")] * 2).isEmpty()
 
 
-def test_a_long_open_stay_is_carried_as_one_row_and_emitted_when_it_ends(spark, tmp_path, feed):
-    job = CompletedStays(spark, str(tmp_path))
-    assert feed(job, *map(at, range(50)), at(55, parking_spot_id=None)).isEmpty()
-    assert tuples(job.open_spans.read_last(), "readings") == [(50,)]
-    stays = feed(job, at(56, occupancy_status="Vacant"), at(60, parking_spot_id=None))
-    assert tuples(stays) == [(1, NOON, NOON + timedelta(hours=56), "A", 50)]
+def test_a_clock_a_month_fast_raises_alerts_and_closes_no_other_window(spark, tmp_path, feed):
+    job = alerts.HighOccupancyAlerts(spark, str(tmp_path))
+    assert feed(job, *[at(30 * 24, received_at=after(50))] * 4, at(0), at(0)).count() == 4
+    assert sorted(tuples(feed(job, at(3), at(3)), "window_start"))[:2] == [(NOON,), (after(30 * 24 - 3),)]
 
 
-def test_rows_beyond_the_allowed_disorder_are_kept_on_the_side(spark, tmp_path, feed):
-    job = alerts.SilenceAlerts(spark, str(tmp_path), max_disorder=timedelta(hours=1))
-    feed(job, at(30))
-    assert feed(job, at(29), at(5)).isEmpty()
-    assert tuples(spark.read.parquet(str(tmp_path / "too_late")), "src_order") == [(5,)]
+def test_a_sign_of_life_that_is_hours_out_of_order_withdraws_or_splits_a_silence(spark, tmp_path, feed):
+    job = alerts.SilenceAlerts(spark, str(tmp_path))
+    assert sorted(tuples(feed(job, at(0), at(20), at(60)), "silent_hours")) == [(20.0,), (40.0,)]
+    silences = sorted(tuples(feed(job, at(10), at(35), at(-24)), "silent_since", "back_at"))
+    assert silences == [(after(-24), NOON), (after(20), after(35)), (after(35), after(60))]
+
+
+def test_a_long_open_stay_is_one_row_and_a_late_reading_splits_it(spark, tmp_path, feed):
+    job = CompletedStays(spark, str(tmp_path))
+    assert feed(job, *map(at, range(50))).isEmpty()
+    assert tuples(job.stays.read(job.next_batch_id()), "readings") == [(50,)]
+    assert tuples(feed(job, at(56) | VACANT)) == [(1, NOON, after(56), "A", 50)]
+    late = {"event_timestamp": after(9.5), "src_order": 99} | VACANT
+    assert sorted(tuples(feed(job, late))) == [(1, NOON, after(9.5), "A", 10), (1, after(10), after(56), "A", 40)]
+
+
+@pytest.mark.parametrize("name", ["stream_high_occupancy_alerts", "stream_silence_alerts", "stream_completed_stays"])
+def test_a_feed_in_random_order_gives_the_stated_result(spark, tmp_path, name):
+    tables = awkward_tables.generate(seed=3)
+    events = tables["sensor_events"]
+    for event, order in zip(events, random.Random(3).sample(range(len(events)), len(events))):
+        event["src_order"] = order
+    folder = awkward_tables.write(tables, tmp_path)
+    cuts = [len(events) * percent // 100 for percent in (5, 40, 99)]
+    replay = Replay.of(spark.read.parquet(f"{folder}/sensor_events.parquet"), F.col("src_order"), cuts)
+    job = JOBS[name][0](spark, str(tmp_path / "job"))
+    for number in range(4):
+        replay.deliver(number)
+        job.catch_up(replay.stream())
+    assert_same_table(job.result().toArrow(), run_sql(sql.statement(name), folder))
+
+
+def test_csv_files_are_counted_once_after_a_crash(spark, awkward, tmp_path):
+    job, landing = live_reports.CsvLanding(spark, str(tmp_path)), str(tmp_path / "landing")
+    for _ in deliver_files(awkward.sensor_lines, landing, 2):
+        with pytest.raises(StreamingQueryException, match="Crash"), crash_after_write("hourly_occupancy"):
+            job.catch_up(watch_csv_folder(spark, landing))
+        job.catch_up(watch_csv_folder(spark, landing))
+    assert_same_table(job.result().toArrow(), run_sql(sql.statement("stream_csv_landing"), awkward.folder))
+
+
+def test_a_csv_backlog_is_cut_into_batches_and_read_in_several_time_formats(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, time in (("a.csv", "2025-03-09T02:30:00"), ("b.csv", "9/3/2025 2:45")):
+        (tmp_path / "landing" / name).write_text(f"Timestamp\n{time}\n")
+    job = live_reports.CsvLanding(spark, str(tmp_path), ["iso-t", "d/M/yyyy H:mm"])
+    job.catch_up(watch_csv_folder(spark, str(tmp_path / "landing"), batch_bytes=10))
+    assert job.next_batch_id() == 2
+    assert tuples(job.result(), "hour_start", "total_events") == [(datetime(2025, 3, 9, 2), 2)]
+
+
+def test_the_cost_of_dropping_repeats_does_not_grow_with_the_history(spark, tmp_path):
+    job, reads = ingest.FirstReports(spark, str(tmp_path)), []
+    for number in range(50):
+        batch = rows.events(spark, *(at(number, parking_spot_id=spot) for spot in range(100)), at(0, src_order=999))
+        with measured(spark) as cost:
+            ingest.log_first_reports(job.reports, number, batch.coalesce(1), job.KEY)
+        reads.append(cost.read)
+        hour = (after(number) - datetime(1970, 1, 1)) // timedelta(hours=1)
+        assert len(job.reports.read(number + 1, [hour]).inputFiles()) <= job.reports.max_parts
+    assert job.reports.read(50).count() == 5000
+    assert sum(reads[36:48]) <= 1.2 * sum(reads[12:24])

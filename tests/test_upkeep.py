@@ -1,20 +1,24 @@
 """Incremental jobs give the same tables however their input is split, ordered or repeated."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from bayledger.jobs import dimensions, layout
+from bayledger.jobs import dimensions, layout, load
+from bayledger.jobs.append import append_new_files
+from bayledger.jobs.archive import Archive
 from bayledger.jobs.corrections import DailySummary, ReadingStore
+from bayledger.jobs.views import register_views
 from bayledger.plans import sql
-from bayledger.schemas import EVENT_VALUES
-from bayledger.star.facts import derive_facts, with_keys
-from bayledger.star.lookup import section_zones
-from bayledger.star.zones import build_dim_zones
+from bayledger.schemas import EVENT_VALUES, ZONE_RELEASES
+from bayledger.sources.scratch import materialize
+from bayledger.sources.warehouse import Warehouse
+from bayledger.star.releases import clean_releases
 from tests import rows
-from tests.comparison import assert_same_table, run_sql, tuples
-from tests.failures import Crash, crash_after_write
+from tests.comparison import assert_same_rows, assert_same_table, run_sql, tuples
+from tests.costs import measured
+from tests.failures import Crash, crash_after_write, crash_before_move
 from tests.rows import NOON, data_files
 
 NEXT_DAY = NOON + timedelta(days=1)
@@ -48,7 +52,7 @@ def test_the_summary_equals_a_recount_after_a_crash_and_split_refreshes(spark, a
     summary = DailySummary(spark, str(tmp_path))
     summary.load(awkward.events)
     first, second = halves(awkward.resends)
-    with pytest.raises(Crash), crash_after_write("daily_summary"):
+    with pytest.raises(Crash), crash_before_move(3):
         summary.refresh(first)
     for half in (first, second):
         summary.refresh(half)
@@ -65,38 +69,92 @@ def test_a_moved_reading_empties_its_group_and_other_days_are_not_rewritten(spar
     assert other_day and other_day < data_files(tmp_path)
 
 
-def test_releases_can_arrive_in_several_runs_and_be_applied_again(spark, awkward, tmp_path):
-    versions = dimensions.dimension_versions(spark, str(tmp_path))
-    history = dimensions.capacity_history(spark, str(tmp_path))
+def test_capacity_lists_give_the_same_values_and_history_out_of_order_and_twice(spark, awkward, tmp_path):
+    versions, history = dimensions.dimension_versions(spark, str(tmp_path)), dimensions.CapacityHistory(spark, str(tmp_path))
     dimensions.start_dimension(versions, awkward.dim)
-    for releases in (awkward.releases.where("release_date < '2025-03-10'"), awkward.releases, awkward.releases):
-        dimensions.apply_releases(versions, releases, dimensions.upsert_zones)
-        dimensions.apply_releases(history, releases, dimensions.extend_history)
-    assert_is_result_of(versions.read_last(), "upsert_dim_zones", awkward)
-    assert_is_result_of(history.read_last(), "zone_capacity_history", awkward)
-
-
-def test_the_layout_keeps_each_file_sorted_and_within_one_date(spark, medium, tmp_path, many_tasks):
-    table = layout.facts_by_date(spark, str(tmp_path))
-    layout.write_fact_layout(table, with_keys(medium.facts, section_zones(medium.lookup, medium.dim)))
-    one_day = table.read().where("event_date = '2025-03-03'")
-    stored = tuples(one_day.select(F.input_file_name(), F.zeroifnull("zone_id"), "peak_hour_flag"))
-    assert stored and all("event_date=2025-03-03" in file for file, _, _ in stored)
+    keys = set()
+    for days in ((3, 17), (10,), (5, 17)):
+        releases = awkward.releases.where(F.day("release_date").isin(*days))
+        dimensions.upsert_releases(versions, materialize(clean_releases(releases)))
+        history.apply(releases)
+        assert keys <= (keys := set(tuples(versions.read_last(), "zone_id", "zone_name")))
+    in_order = run_sql(sql.statement("upsert_dim_zones"), awkward.folder)
+    assert_same_table(versions.read_last().drop("zone_id").toArrow(), in_order.drop("zone_id"))
+    assert sorted(key for key, _ in keys) == list(range(1, in_order.num_rows + 1))
+    assert_is_result_of(history.read(), "zone_capacity_history", awkward)
+
+
+def test_filters_read_only_their_part_of_the_published_facts(spark, medium, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    warehouse = medium.loaded_warehouse()
+    one_day = layout.filter_facts(warehouse, since=datetime(2025, 3, 3), until=datetime(2025, 3, 4))
+    order = "peak_hour_flag", F.concat(F.lit("+"), "occupancy_status"), F.zeroifnull("zone_id")
+    with measured(spark) as cost:
+        stored = tuples(one_day.select(F.input_file_name(), *order).fillna(""))
+    assert cost.read == len(stored) > 0 and all("event_date=2025-03-03" in row[0] for row in stored)
     assert sorted(stored, key=lambda row: row[0]) == sorted(stored)
 
-
-def test_a_backfill_repairs_in_place_and_only_once(spark, tmp_path):
-    lookup = rows.lookup(spark, A="NORTH", B="SOUTH")
-    south = {"parking_lot_section": "B"}
-    events = rows.events(spark, {}, south, south | {"event_timestamp": None}, {"event_timestamp": NEXT_DAY})
-    later_dim = build_dim_zones(rows.raw_zones(spark, ("North", 1), ("South", 1)))
-    table = layout.facts_by_date(spark, str(tmp_path))
-    first_sections = section_zones(lookup, later_dim.where("zone_id = 1"))
-    layout.write_fact_layout(table, with_keys(derive_facts(events), first_sections))
+    zone = warehouse.zones().join(one_day, "zone_id").first()
+    narrow = layout.filter_facts(warehouse, [zone.zone_name], "Vacant", peak=True)
+    narrow.explain()
+    pushed = capsys.readouterr().out.split("PushedFilters")[1]
+    assert all(f"EqualTo({test})" in pushed for test in (f"zone_id,{zone.zone_id}", "occupancy_status,Vacant", "peak_hour_flag,1"))
+    before = materialize(warehouse.facts())
+    layout.arrange_facts(warehouse)
+    assert_same_rows(warehouse.facts(), before)
+
+
+@pytest.fixture
+def small_warehouse(spark, tmp_path):
+    """Facts 1 to 3 on one day and fact 4 on the next. Section B leads to a zone that is not listed yet."""
+    warehouse, south = Warehouse(spark, str(tmp_path / "warehouse")), {"parking_lot_section": "B"}
+    events = rows.events(spark, {}, south, south, {"event_timestamp": NEXT_DAY})
+    load.full_refresh(warehouse, events, rows.raw_zones(spark, ("North", 1)), rows.lookup(spark, A="NORTH", B="SOUTH"))
+    register_views(warehouse)
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text("Timestamp,Parking_Spot_ID,Parking_Lot_Section\n2025-03-03 08:00:00,7,B")
+    return warehouse
+
+
+def test_upkeep_reaches_the_views_survives_a_crash_and_is_done_only_once(spark, small_warehouse, tmp_path):
+    warehouse, lookup = small_warehouse, rows.lookup(spark, A="NORTH", B="SOUTH")
+    listed = {"release_date": date(2025, 3, 10), "park_spaces_count": 5}
+    names = enumerate(["South", "x" * 101])
+    releases = rows.frame(spark, ZONE_RELEASES, [listed | {"src_order": n, "community_name_en": name} for n, name in names])
     other_day = {file for file in data_files(tmp_path) if str(NEXT_DAY.date()) in str(file)}
 
-    assert sorted(tuples(layout.backfill_missing_zones(table, lookup, later_dim), "id")) == [(2,), (3,)]
-    assert sorted(tuples(table.read(), "id", "zone_id")) == [(1, 1), (2, 2), (3, 2), (4, 1)]
-    repaired = data_files(tmp_path)
-    assert layout.backfill_missing_zones(table, lookup, later_dim).isEmpty()
-    assert other_day and other_day < repaired == data_files(tmp_path)
+    dimensions.update_published_zones(warehouse, releases)
+    assert tuples(dimensions.rejected_listings(warehouse.current()).read(), "reason") == [("zone_name:max_length",)]
+    with pytest.raises(Crash), crash_before_move(3):
+        layout.backfill_missing_zones(warehouse, lookup)
+    warehouse = Warehouse(spark, warehouse.root)
+    assert sorted(tuples(warehouse.facts(), "id", "zone_id")) == [(1, 1), (2, 2), (3, 2), (4, 1)]
+    append_new_files(warehouse, str(tmp_path / "landing"), lookup)
+    assert tuples(warehouse.read("vw_zone_occupancy")) == [("NORTH", 1, 2, 2, 100.0), ("SOUTH", 5, 3, 2, 66.7)]
+
+    published = warehouse.facts().inputFiles(), warehouse.zones().inputFiles()
+    dimensions.update_published_zones(warehouse, releases)
+    assert layout.backfill_missing_zones(warehouse, lookup).isEmpty()
+    assert (warehouse.facts().inputFiles(), warehouse.zones().inputFiles()) == published
+    assert other_day and other_day < data_files(tmp_path)
+
+
+@pytest.mark.parametrize("crash", [lambda: crash_after_write("archived_facts"), lambda: crash_before_move(3)])
+def test_an_archive_run_that_dies_loses_and_repeats_nothing(small_warehouse, crash):
+    archive, facts = Archive(small_warehouse), sorted(tuples(small_warehouse.facts()))
+    views = {name: tuples(small_warehouse.read(name)) for name in archive.reports()}
+    with pytest.raises(Crash), crash():
+        archive.take_before(NOON + timedelta(minutes=2))
+    archive.take_before(NOON)
+    assert sorted(tuples(archive.facts.read_all(), *small_warehouse.facts().columns)) == facts[:2]
+    assert sorted(tuples(small_warehouse.facts())) == facts[2:]
+    for name, report in archive.reports().items():
+        assert tuples(report) == views[name]
+        assert not any("archived_facts" in file for file in report.inputFiles())
+
+
+def test_ids_go_on_after_all_facts_have_been_archived(spark, small_warehouse, tmp_path):
+    Archive(small_warehouse).take_before(datetime(2026, 1, 1))
+    assert small_warehouse.facts().isEmpty()
+    append_new_files(small_warehouse, str(tmp_path / "landing"), rows.lookup(spark))
+    assert tuples(small_warehouse.facts(), "id") == [(5,)]
