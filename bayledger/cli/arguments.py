@@ -63,7 +63,7 @@ def _add_stream(command: ArgumentParser) -> None:
     command.add_argument("--inbox", action="append", required=True, help="folder to watch; a second one for resends")
     command.add_argument("--folder", required=True, help="folder of the job's checkpoint and tables")
     command.add_argument("--every", help="keep running, with a batch at an interval such as '5 minutes'")
-    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input that one micro-batch takes at most")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input for one micro-batch")
     _add_time_formats(command)
     _add_warehouse(command, required=False)
     _add_lookup(command, required=False)

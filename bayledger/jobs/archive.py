@@ -26,7 +26,8 @@ class Archive:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse, self.edition = warehouse, warehouse.current()
         self.live, self.totals = self.edition.fact_files, self.edition.archived_totals
-        self.facts = BatchTable(warehouse.spark, f"{self.edition.folder}/archived_facts", self.live.schema, ["event_date"])
+        folder = f"{self.edition.folder}/archived_facts"
+        self.facts = BatchTable(warehouse.spark, folder, self.live.schema, ["event_date"])
 
     def take_before(self, cutoff: datetime) -> None:
         """Move the facts from before the cutoff to the archive, unchanged.
@@ -77,8 +78,8 @@ class Archive:
             copied = self.facts.read_batches([batch])
             newest, last_id = copied.agg(F.max(to_micros(F.col("event_timestamp"))), F.max("id")).first()
             stays = (F.col("event_timestamp") > from_micros(F.lit(newest))) | (F.col("id") > last_id)
-            staying = self.live.read().where(on_dates_of(copied) & stays).sortWithinPartitions("load_batch", *FACT_LAYOUT)
+            staying = self.live.read().where(on_dates_of(copied) & stays)
             emptied = copied.select("load_batch", F.col("event_date").cast("string")).distinct().collect()
-            self.live.rewrite(staying, emptied)
+            self.live.rewrite(staying.sortWithinPartitions("load_batch", *FACT_LAYOUT), emptied)
             self.warehouse.refresh()
             self.totals.write(batch, _totals(copied))

@@ -132,7 +132,7 @@ def plan_capacity_changes(
 
 
 def shortfalls(plan: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Try ``remove`` and ``share`` on ``time_weighted_occupancy``: the ``hours`` that each concerns, and the ``short_share``.
+    """Try ``remove`` and ``share`` on ``time_weighted_occupancy``: the ``hours`` concerned and their ``short_share``.
 
     An hour is short if its demand exceeds the spaces that the advice leaves.
     """

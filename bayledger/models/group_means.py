@@ -54,9 +54,9 @@ class GroupMeans:
         tables = {OVERALL: totals.where(is_of(self.means[0])).agg((F.sum("total") / F.sum("rows")).alias(OVERALL))}
         for key, means in self._by_first_key().items():
             cells = totals.withColumn("cell", F.coalesce(*(F.when(is_of(mean), mean.cell()) for mean in means)))
-            entries = F.collect_list(F.struct("cell", F.struct("rows", "total")))
+            by_cell = F.map_from_entries(F.collect_list(F.struct("cell", F.struct("rows", "total"))))
             size = F.sum(F.when(is_of(means[0]), F.col("rows"))).alias("_size")
-            tables[key] = cells.dropna(subset="cell").groupBy(key).agg(F.map_from_entries(entries).alias("_cells"), size)
+            tables[key] = cells.dropna(subset="cell").groupBy(key).agg(by_cell.alias("_cells"), size)
         store_all(tables, self.folder)
 
     def overall(self, spark: SparkSession) -> float | None:

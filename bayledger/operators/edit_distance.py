@@ -41,7 +41,8 @@ def _signatures(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFra
     def edge(segment: Column) -> Column:
         return whole_quotient(original_length * segment, F.lit(SEGMENTS)).cast("int")
 
-    first_size, second_size = edge(first + 1) - edge(first) + first_growth, edge(second + 1) - edge(second) + second_growth
+    first_size = edge(first + 1) - edge(first) + first_growth
+    second_size = edge(second + 1) - edge(second) + second_growth
     head = F.left(rest, edge(first))
     middle = F.substr(rest, edge(first + 1) + first_growth + 1, edge(second) - edge(first + 1))
     tail = F.right(rest, original_length - edge(second + 1))
@@ -63,14 +64,14 @@ def _pairs_in_blocks(probes: DataFrame, originals: DataFrame) -> DataFrame:
     texts = F.col("probes") + F.col("originals")
     is_large = (F.col("probes") / texts * F.col("originals") > _PAIRS_PER_TEXT) & (F.col("left") > MAX_EDITS)
     blocks = materialize(asking.join(offered, "block").select("block", texts.alias("texts"), is_large.alias("large")))
-    probes, originals = (join_groups(side, blocks, ["block"], "text", "inner", blocks, F.col("texts")) for side in sides)
+    sides = [join_groups(side, blocks, ["block"], "text", "inner", blocks, F.col("texts")) for side in sides]
 
-    small = probes.where("not large").select("block", F.col("text").alias("probe"))
-    partners = originals.where("not large").select("block", F.col("text").alias("original"))
+    small = sides[0].where("not large").select("block", F.col("text").alias("probe"))
+    partners = sides[1].where("not large").select("block", F.col("text").alias("original"))
     pairs = small.join(partners.hint("merge"), "block").drop("block")
     if blocks.where("large").isEmpty():
         return pairs
-    large = (materialize(side.where("large").select("text", "block", "rest").distinct()) for side in (probes, originals))
+    large = (materialize(side.where("large").select("text", "block", "rest").distinct()) for side in sides)
     return pairs.union(_pairs_in_blocks(*large))
 
 

@@ -25,10 +25,10 @@ def with_least_in_lookback(
     def both_ways(forward: Column, backward: Column, turn: int) -> Column:
         """At one instant, points take turn 0 and probes turn 1, so both ends of the lookback count."""
         ways = (
-            F.struct(F.lit(way).alias("way"), floor_to(time, lookback).alias("period"), (2 * way * time + turn).alias("order"))
+            F.struct(F.lit(way), floor_to(time, lookback), 2 * way * time + turn)
             for way, time in ((1, forward), (-1, backward))
         )
-        return F.inline(F.array(*ways))
+        return F.inline(F.array(*ways)).alias("way", "period", "order")
 
     known = points.groupBy(*keys, "at").agg(F.min("value").alias("value")).select(*keys, "value", both_ways(at, at, 0))
     asked = probes.select(*keys, "at").distinct().select("*", both_ways(at, at - lookback, 1))

@@ -34,9 +34,9 @@ def sampled_cuts(rows: DataFrame, key: Sequence[Column], ranges: int) -> list[tu
 
 
 def with_range_number(rows: DataFrame, key: Sequence[Column], cuts: Sequence[Sequence[int]], name: str) -> DataFrame:
-    """Add column ``name``: how many of the ascending cuts are at most the row's key. It is a binary search, unrolled."""
+    """Add column ``name``: how many of the ascending cuts are at most the row's key, by binary search."""
     fields = [f"part{number}" for number in range(len(key))]
-    table = literal_array(cuts, *fields)
+    table = rows.sparkSession.range(0, 1, 1, 1).select(literal_array(cuts, *fields)).scalar()
     own = F.struct(*(part.cast("bigint").alias(field) for part, field in zip(key, fields)))
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):

@@ -62,7 +62,8 @@ def etl_mixed_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark)
     events = read_events_csv(spark, as_landing_folder(data.sensor_lines), MIXED_TIME_FORMATS)
-    load.load_parsed_files(warehouse, materialize(restore_line_numbers(events, data.sensor_lines)), data.raw_zones, data.lookup)
+    events = materialize(restore_line_numbers(events, data.sensor_lines))
+    load.load_parsed_files(warehouse, events, data.raw_zones, data.lookup)
     values = "event_timestamp", "zone_id", "spot_id", "is_occupied", "peak_hour_flag"
     return warehouse.current().fact_files.read().select("file_name", "line_no", "time_format", *values)
 
@@ -138,8 +139,8 @@ def _labelled_views(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
 
 def _stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Named reports as one table, with nulls for the figures that a report lacks."""
-    named = (with_optional_columns(rows.withColumn("report", F.lit(name)), _REPORT_ROW) for name, rows in reports.items())
-    return reduce(DataFrame.union, (conform(rows, _REPORT_ROW) for rows in named))
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return reduce(DataFrame.union, (conform(with_optional_columns(rows, _REPORT_ROW), _REPORT_ROW) for rows in named))
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def backfill_missing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a published warehouse the later capacity lists, a backfill and new sensor files, and account for each zone."""
+    """Give a published warehouse later capacity lists, a backfill and new sensor files, and account for each zone."""
     data = Inputs(spark, data_dir)
     warehouse = data.loaded_warehouse()
     register_views(warehouse)

@@ -231,7 +231,8 @@ def event_detail(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> D
     events = attach_zones(placed, zones, order).select("range", order, *DETAIL_COLUMNS)
     in_range = F.row_number().over(Window.partitionBy("selection_id", "range").orderBy(*_newest_first(order)))
     selected = apply_selections(events.repartitionById(len(cuts) + 1, "range"), selections, order)
-    numbered = join_groups(selected.withColumn("place", in_range), offsets, ["selection_id", "range"], order, counted_in=offsets)
+    ranked = selected.withColumn("place", in_range)
+    numbered = join_groups(ranked, offsets, ["selection_id", "range"], order, counted_in=offsets)
     return numbered.select("selection_id", (F.col("rows_before") + F.col("place")).alias("position"), *DETAIL_COLUMNS)
 
 
@@ -241,8 +242,9 @@ def selected_zone_totals(facts: DataFrame, zones: DataFrame, selections: DataFra
     groups = facts.groupBy(*by, zone_key(zones), "occupancy_status")
     tallies = name_zones(groups.agg(*(figure.alias(name) for name, figure in figures.items())), zones)
     merged = (merge(name).alias(name) for merge, name in zip((F.sum, F.sum, F.min, F.max), figures, strict=True))
-    totals = apply_selections(tallies, selections, zone_key(zones)).groupBy("selection_id", *by, "zone_name").agg(*merged)
-    return totals.select("selection_id", *by, "zone_name", *event_counts(), occupancy_pct(), "first_id", "last_id")
+    key = "selection_id", *by, "zone_name"
+    totals = apply_selections(tallies, selections, zone_key(zones)).groupBy(*key).agg(*merged)
+    return totals.select(*key, *event_counts(), occupancy_pct(), "first_id", "last_id")
 
 
 def panel_tables(facts: DataFrame, zones: DataFrame, selections: DataFrame) -> dict[str, DataFrame]:

@@ -172,7 +172,7 @@ def read_zones_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept section lookup from one CSV file. Entries that lack a section or a target are reported and left out."""
+    """The hand-kept section lookup from one CSV file. Incomplete entries are reported and left out."""
     entries = spark.read.csv(path, header=True, escape='"').select(*SECTION_LOOKUP)
     incomplete = entries.where(reduce(or_, (F.col(column).isNull() for column in SECTION_LOOKUP)))
     count, example = incomplete.agg(F.count("*"), F.min(F.coalesce(*SECTION_LOOKUP))).first()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from bayledger.functions.rounding import whole_quotient
 from bayledger.functions.times import HOUR, floor_to, to_micros
 from bayledger.schemas import Schema, conform, ddl, no_rows
-from bayledger.sources import files
 from bayledger.sources.tables import Table
 
 # The hour under which rows without a time are kept.

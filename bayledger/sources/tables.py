@@ -79,8 +79,12 @@ class Table:
             return
         waiting = [""] if files.exists(self.spark, f"{due}/new") else []
         for column in self.partition_by:
-            inside = ((parent, files.child_names(self.spark, f"{due}/new{parent}")) for parent in waiting)
-            waiting = [f"{parent}/{name}" for parent, names in inside for name in names if name.startswith(f"{column}=")]
+            waiting = [
+                f"{parent}/{name}"
+                for parent in waiting
+                for name in files.child_names(self.spark, f"{due}/new{parent}")
+                if name.startswith(f"{column}=")
+            ]
         for partition in waiting:
             if files.exists(self.spark, self.path + partition):
                 files.move(self.spark, self.path + partition, f"{due}/old{partition}")

@@ -75,7 +75,7 @@ class Edition:
         self.fact_files.partition(batch).replace(dated.sortWithinPartitions(*FACT_LAYOUT))
 
     def last_id_before(self, batch: int) -> int:
-        """The greatest fact id in earlier load batches or the archive, or 0. Only the newest batch with facts is read."""
+        """The greatest fact id in earlier load batches or the archive, or 0. Only the newest with facts is read."""
         totals = self.archived_totals
         archived = totals.read_all().agg(F.max("last_id")).first()[0] if totals.batches() else 0
         self.fact_files.finish_rewrite()

@@ -48,7 +48,7 @@ def with_zone_id(facts: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def with_keys(facts: DataFrame, sections: DataFrame, after: int = 0) -> DataFrame:
-    """Add ``zone_id``, and an ``id`` that continues after the given one. The facts come out in the order of their ids."""
+    """Add ``zone_id``, and an ``id`` that continues after the given one. The facts come out sorted by id."""
     numbered = number_in_order(with_zone_id(facts, sections), "src_order", "id", counted_in=facts)
     return numbered.withColumn("id", F.col("id") + after)
 

@@ -26,9 +26,10 @@ def has_invalid_status() -> Column:
 
 
 def row_findings(facts: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``total_events``, ``null_zones`` and ``invalid_status``. Only totals meet the zones, in either form."""
+    """Per group: ``total_events``, ``null_zones`` and ``invalid_status``. Only totals meet the zones."""
     key = zone_key(zones)
-    totals = facts.groupBy(*by, key).agg(F.count("*").alias("events"), F.count_if(has_invalid_status()).alias("invalid"))
+    counts = F.count("*").alias("events"), F.count_if(has_invalid_status()).alias("invalid")
+    totals = facts.groupBy(*by, key).agg(*counts)
     sums = {
         "total_events": F.col("events"),
         "null_zones": F.when(F.col("found").isNull(), F.col("events")),

@@ -64,7 +64,8 @@ class ZoneOccupancy(StreamJob):
         self.report = self.table("zone_occupancy", columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        sections = derive_facts(batch).groupBy(SECTION).agg(*_named_counts(), F.max("received_at").alias("last_received"))
+        newest = F.max("received_at").alias("last_received")
+        sections = derive_facts(batch).groupBy(SECTION).agg(*_named_counts(), newest)
         stored = self.report.read_last(before=batch_id)
         zones = name_zones(sections, self.zones).unionByName(stored, allowMissingColumns=True).groupBy("zone_name")
         # A run that starts with newer zones brings their capacity along.

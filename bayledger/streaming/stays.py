@@ -80,14 +80,15 @@ class CompletedStays(StreamJob):
             return
         spots = materialize(_as_spans(arrived).groupBy("spot_id").agg(F.min("start").alias("since")))
         stays = join_dimension(self.stays.read_since(batch_id, min(touched)), spots, "spot_id", "started_at")
-        earlier = join_dimension(_as_spans(self.readings.read_since(batch_id, min(touched))), spots, "spot_id", "src_order")
         reopened = materialize(stays.where(to_micros(F.col("open_until")) >= F.col("since")))
-        replayed = earlier.where(F.col("start") >= F.col("since")).drop("since")
+        earlier = _as_spans(self.readings.read_since(batch_id, min(touched)))
+        replayed = join_dimension(earlier, spots, "spot_id", "src_order").where("start >= since").drop("since")
 
         spans = _as_spans(arrived).unionByName(replayed)
         spans = materialize(spans.unionByName(_beginnings(reopened, replayed), allowMissingColumns=True))
+        runs = spot_timeline(spans).runs(MAX_SILENCE, [SECTION])
         open_until = F.coalesce("ended_at", from_micros(F.col("end") + MAX_SILENCE))
-        revised = stays_from_runs(spot_timeline(spans).runs(MAX_SILENCE, [SECTION])).withColumn("open_until", open_until)
+        revised = stays_from_runs(runs).withColumn("open_until", open_until)
         side_by_side(
             self.spark,
             lambda: self.readings.append(batch_id, arrived, touched),

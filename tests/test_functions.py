@@ -89,7 +89,16 @@ def test_times_in_a_given_pattern(spark):
 def test_the_first_time_format_that_reads_the_whole_text_wins(spark):
     formats = ["iso", "iso-t", "d/M/yyyy H:mm", "M/d/yyyy H:mm"]
     numbers = {"2025-03-09 02:30:00.5": 1, "2025-03-09T02:30:00": 2, "3/4/2025 0:05": 3, "03/17/2025 23:59": 4}
-    unreadable = ["13/13/2025 1:00", "001/2/2025 1:00", "1/2/25 1:00", "1/2/2025 24:00", "1/2/2025 1:5", "1/2/2025 1:00 "]
-    assert_maps(spark, lambda text: parsing.time_format_number(text, formats), "string", numbers | dict.fromkeys(unreadable))
+    unreadable = [
+        "13/13/2025 1:00",
+        "001/2/2025 1:00",
+        "1/2/25 1:00",
+        "1/2/2025 24:00",
+        "1/2/2025 1:5",
+        "1/2/2025 1:00 ",
+    ]
+    assert_maps(
+        spark, lambda text: parsing.time_format_number(text, formats), "string", numbers | dict.fromkeys(unreadable)
+    )
     times = {"3/4/2025 0:05": datetime(2025, 4, 3, 0, 5), "3/17/2025 0:05": datetime(2025, 3, 17, 0, 5)}
     assert_maps(spark, lambda text: parsing.parse_as(text, "timestamp_ntz", formats), "string", times)

@@ -206,7 +206,9 @@ def test_capacity_advice_follows_demand_and_history(spark):
 
 
 def test_spaces_that_are_given_up_are_rarely_missed_in_a_held_out_week(large):
-    plan = capacity.plan_capacity_changes(large.facts.where(~is_held_out()), large.lookup, large.clean_zones, large.releases)
+    plan = capacity.plan_capacity_changes(
+        large.facts.where(~is_held_out()), large.lookup, large.clean_zones, large.releases
+    )
     tried = tuples(capacity.shortfalls(plan, time_weighted_occupancy(large.facts.where(is_held_out()), large.zones)))
     print("SHORTFALLS", tried, plan.groupBy("action").count().collect())
     assert sum(hours for _, hours, _ in tried) > 300
@@ -234,6 +236,10 @@ def test_prices_step_towards_the_band_of_occupancy(spark):
 
 def test_the_vacancy_outlook_chains_the_hourly_chances(spark):
     states = {0: True, 1: False, 2: True, 3: True}
-    events = rows.events(spark, *({"event_timestamp": NOON + timedelta(hours=at)} | status(taken) for at, taken in states.items()))
+    events = rows.events(
+        spark, *({"event_timestamp": NOON + timedelta(hours=at)} | status(taken) for at, taken in states.items())
+    )
     outlook = vacancy.vacancy_outlook(derive_facts(events)).where("hour_of_day = 12 AND hours_ahead <= 2")
-    assert dict(tuples(outlook, "hours_ahead", "vacant_chance")) == pytest.approx({1: 2 / 3, 2: 2 / 3 * 1 / 3 + 1 / 3 * 1 / 2})
+    assert dict(
+        tuples(outlook, "hours_ahead", "vacant_chance")
+    ) == pytest.approx({1: 2 / 3, 2: 2 / 3 * 1 / 3 + 1 / 3 * 1 / 2})

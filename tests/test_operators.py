@@ -247,7 +247,9 @@ def test_a_hot_key_within_one_hour_does_not_crowd_a_task_of_the_lookback(spark):
 
 def test_a_long_common_prefix_does_not_make_all_pairs_candidates(spark):
     rng = random.Random(4)
-    names = sorted({"MUNICIPAL MULTI-STOREY GARAGE " + "".join(rng.choices("ABCDEFGHIJKLMNOPRSTU", k=8)) for _ in range(1000)})
+    names = sorted(
+        {"MUNICIPAL MULTI-STOREY GARAGE " + "".join(rng.choices("ABCDEFGHIJKLMNOPRSTU", k=8)) for _ in range(1000)}
+    )
     targets = [name[:-3] + "?" + name[-2:] for name in names[::10]]
     sides = frame(spark, {"p": "string"}, zip(targets)), "p", frame(spark, {"o": "string"}, zip(names)), "o"
     candidates = set(tuples(candidate_pairs(*sides)))

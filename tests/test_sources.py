@@ -137,7 +137,9 @@ def test_actions_side_by_side_all_finish_before_an_error_is_raised(spark, tmp_pa
 
 
 def test_a_line_break_inside_a_line_is_a_problem_and_is_kept_in_the_raw_line(spark, tmp_path):
-    land_lines(frame(spark, CSV_LINES, [("a", 1, "Vehicle_Type"), ("a", 2, '"two\r\nlines"'), ("a", 3, "Van")]), str(tmp_path))
+    land_lines(
+        frame(spark, CSV_LINES, [("a", 1, "Vehicle_Type"), ("a", 2, '"two\r\nlines"'), ("a", 3, "Van")]), str(tmp_path)
+    )
     events = read_events_csv(spark, str(tmp_path)).orderBy("line_no")
     assert tuples(events, "line_no", "problem", "raw_line") == [(2, "bad_value", '"two\r\nlines"'), (3, None, None)]
 

@@ -70,7 +70,9 @@ def test_a_moved_reading_empties_its_group_and_other_days_are_not_rewritten(spar
 
 
 def test_capacity_lists_give_the_same_values_and_history_out_of_order_and_twice(spark, awkward, tmp_path):
-    versions, history = dimensions.dimension_versions(spark, str(tmp_path)), dimensions.CapacityHistory(spark, str(tmp_path))
+    versions, history = dimensions.dimension_versions(
+        spark, str(tmp_path)
+    ), dimensions.CapacityHistory(spark, str(tmp_path))
     dimensions.start_dimension(versions, awkward.dim)
     keys = set()
     for days in ((3, 17), (10,), (5, 17)):
@@ -98,7 +100,10 @@ def test_filters_read_only_their_part_of_the_published_facts(spark, medium, conf
     narrow = layout.filter_facts(warehouse, [zone.zone_name], "Vacant", peak=True)
     narrow.explain()
     pushed = capsys.readouterr().out.split("PushedFilters")[1]
-    assert all(f"EqualTo({test})" in pushed for test in (f"zone_id,{zone.zone_id}", "occupancy_status,Vacant", "peak_hour_flag,1"))
+    assert all(
+        f"EqualTo({test})" in pushed
+        for test in (f"zone_id,{zone.zone_id}", "occupancy_status,Vacant", "peak_hour_flag,1")
+    )
     before = materialize(warehouse.facts())
     layout.arrange_facts(warehouse)
     assert_same_rows(warehouse.facts(), before)
@@ -112,7 +117,9 @@ def small_warehouse(spark, tmp_path):
     load.full_refresh(warehouse, events, rows.raw_zones(spark, ("North", 1)), rows.lookup(spark, A="NORTH", B="SOUTH"))
     register_views(warehouse)
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "a.csv").write_text("Timestamp,Parking_Spot_ID,Parking_Lot_Section\n2025-03-03 08:00:00,7,B")
+    (tmp_path / "landing" / "a.csv").write_text(
+        "Timestamp,Parking_Spot_ID,Parking_Lot_Section\n2025-03-03 08:00:00,7,B"
+    )
     return warehouse
 
 
@@ -120,7 +127,9 @@ def test_upkeep_reaches_the_views_survives_a_crash_and_is_done_only_once(spark,
     warehouse, lookup = small_warehouse, rows.lookup(spark, A="NORTH", B="SOUTH")
     listed = {"release_date": date(2025, 3, 10), "park_spaces_count": 5}
     names = enumerate(["South", "x" * 101])
-    releases = rows.frame(spark, ZONE_RELEASES, [listed | {"src_order": n, "community_name_en": name} for n, name in names])
+    releases = rows.frame(
+        spark, ZONE_RELEASES, [listed | {"src_order": n, "community_name_en": name} for n, name in names]
+    )
     other_day = {file for file in data_files(tmp_path) if str(NEXT_DAY.date()) in str(file)}
 
     dimensions.update_published_zones(warehouse, releases)
