@@ -58,7 +58,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
 
 
 def find_blocks(ranges: DataFrame, folder: str) -> DataFrame:
-    """For each range of keys from ``low`` to ``high``, the ``part``, ``offset`` and ``length`` of the blocks to read."""
+    """For each range of keys from ``low`` to ``high``, the ``part``, ``offset`` and ``length`` of its blocks."""
     parts = sorted(map(tuple, ranges.sparkSession.read.schema(_PARTS).parquet(f"{folder}/parts").collect()))
 
     def search(rows: Iterator[dict]) -> Iterator[dict]:

@@ -25,7 +25,7 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _in_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Keep the texts of the groups by a bitmap, as a join would shuffle them all. A few others slip through harmlessly."""
+    """Keep the texts of the groups by a bitmap, as a join would shuffle all. Others that slip through do no harm."""
     position = F.pmod(F.xxhash64("length", "prefix"), F.lit(_SCREEN_BITS))
     word = F.shiftright(position, 6).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))

@@ -1,7 +1,7 @@
 """A keyed permutation of mixed-radix numbers, as a Spark expression.
 
 A number is an array of cells. A cell holds a ``value`` from ``low`` to ``low + radix - 1``; with radix 1 it never
-changes. The changeable cells form two halves by alternating. Each round adds to every cell of one half, modulo its
+changes. The changeable cells form two halves. Each round adds to every cell of one half in turn, modulo its
 radix, a keyed hash of the other half. Subtracting in reverse order undoes that, so no two numbers share an image
 (the alternating Feistel network with characterwise addition of Bellare, Rogaway and Spies, 2010).
 """
@@ -21,13 +21,13 @@ def cell(value: Column, low: Column | int, radix: Column | int) -> Column:
 
 
 def _halves(cells: Column) -> Column:
-    """For each cell its half, 0 or 1, or ``_FIXED``."""
+    """For each cell its half, or ``_FIXED``. Half 1 starts at the middle one of the changeable cells."""
+    changeable = F.array_compact(F.transform(cells, lambda one, at: F.when(one["radix"] > 1, at)))
 
-    def half(one: Column, at: Column) -> Column:
-        changeable_before = F.size(F.filter(F.slice(cells, 1, at), lambda earlier: earlier["radix"] > 1))
-        return F.when(one["radix"] > 1, changeable_before % 2).otherwise(_FIXED)
+    def parted_at(middle: Column) -> Column:
+        return F.transform(cells, lambda one, at: F.when(one["radix"] == 1, _FIXED).when(at < middle, 0).otherwise(1))
 
-    return F.transform(cells, half)
+    return let(F.get(changeable, F.shiftright(F.size(changeable), 1)), parted_at)
 
 
 def permute(cells: Column, key: str, tweak: Column, inverse: bool = False) -> Column:
@@ -41,7 +41,8 @@ def permute(cells: Column, key: str, tweak: Column, inverse: bool = False) -> Co
 
             def shifted(digit: Column, at: Column, secret: Column) -> Column:
                 shift = F.conv(F.substring(F.sha2(F.concat_ws(",", secret, at), 256), 1, 15), 16, 10).cast("bigint")
-                return F.when(halves[at] == number % 2, F.pmod(digit + sign * shift, cells[at]["radix"])).otherwise(digit)
+                moved = F.pmod(digit + sign * shift, cells[at]["radix"])
+                return F.when(halves[at] == number % 2, moved).otherwise(digit)
 
             return let(seed, lambda secret: F.transform(digits, lambda digit, at: shifted(digit, at, secret)))
 

@@ -116,7 +116,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its packed ``ids``, ``n_tokens``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: its packed ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("parts"), F.sum("length").alias("n_tokens"))
     return sequences.select(

@@ -7,12 +7,10 @@ and a date in either notation.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bayledger.llm.corpus import let
 from bayledger.llm.feistel import cell
 
 # A number stands alone: it is not part of a word or of a longer dotted or dashed number.
@@ -20,7 +18,10 @@ _BEFORE, _AFTER = r"(?<![\w+])(?<!\d[.-])", r"(?!\w|[.-]\d)"
 _ALPHANUMERIC = (("0", "9"), ("a", "z"), ("A", "Z"))
 # The letters of hexadecimal digits stay among themselves, and so do the digits of base 32.
 _KEY_ALPHABETS = (("0", "1"), ("2", "7"), ("8", "9"), ("a", "f"), ("g", "z"), ("A", "F"), ("G", "Z"))
-_SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api_?key) {0,3}(?:= {0,3}["']?|: {0,3}["'])|AKIA|ASIA|gh[pos]_)"""
+# What stands before a credential: an assignment to a telling name, or the prefix of a well-known kind of key.
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key) {0,3}(?:= {0,3}["']?|: {0,3}["'])"""
+_SECRET_LABEL = rf"(?:{_ASSIGNMENT}|A[KS]IA(?=[A-Z\d]{{16}})|gh[pos]_(?=\w{{20}}))"
+_NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
 # The days from 1900 to 2099 are 17 * 4297.
 _FIRST_DAY, _DAY_BLOCKS, _DAYS_PER_BLOCK = date(1900, 1, 1), 17, 4297
 
@@ -60,7 +61,13 @@ def _character_cells(text: Column, alphabets: Sequence[tuple[str, str]]) -> Colu
 
 
 def _respelled(text: Column, codes: Column) -> Column:
-    return F.concat_ws("", F.zip_with(_characters(text), codes, lambda old, new: F.when(new < 128, F.char(new)).otherwise(old)))
+    characters = F.zip_with(_characters(text), codes, lambda old, new: F.when(new < 128, F.char(new)).otherwise(old))
+    return F.concat_ws("", characters)
+
+
+def _digit_cells(digits: Column, fixed: int = 0) -> Column:
+    """A cell per digit, of which the first ``fixed`` stay as they are."""
+    return F.transform(digits, lambda one, at: F.when(at < fixed, cell(one, one, 1)).otherwise(cell(one, 0, 10)))
 
 
 def _with_digits(found: Column, digits: Column) -> Column:
@@ -70,13 +77,12 @@ def _with_digits(found: Column, digits: Column) -> Column:
 
 def _luhn_sum(digits: Column) -> Column:
     doubled = F.transform(F.reverse(digits), lambda digit, at: digit * (1 + at % 2))
-    return F.aggregate(doubled, F.lit(0).cast("bigint"), lambda total, value: total + value - 9 * (value > 9).cast("int"))
+    return F.aggregate(doubled, F.lit(0).cast("bigint"), lambda total, value: total + value % 10 + F.floor(value / 10))
 
 
 def _card_cells(found: Column) -> Column:
     """All digits but the check digit. The first, which names the kind of issuer, stays."""
-    body = _numbers(found, r"\d(?!$)")
-    return F.transform(body, lambda digit, at: F.when(at == 0, cell(digit, digit, 1)).otherwise(cell(digit, 0, 10)))
+    return _digit_cells(_numbers(found, r"\d(?!$)"), fixed=1)
 
 
 def _write_card(found: Column, body: Column) -> Column:
@@ -91,7 +97,7 @@ def _iban_remainder(iban: Column) -> Column:
 
 
 def _iban_cells(found: Column) -> Column:
-    return F.transform(_numbers(F.substring(found, 5, 64)), lambda digit: cell(digit, 0, 10))
+    return _digit_cells(_numbers(F.substring(found, 5, 64)))
 
 
 def _write_iban(found: Column, digits: Column) -> Column:
@@ -120,7 +126,7 @@ def _write_north_american(found: Column, digits: Column) -> Column:
 
 def _international_cells(found: Column) -> Column:
     """The first three digits hold the country code and stay."""
-    return F.transform(_numbers(found), lambda digit, at: F.when(at < 3, cell(digit, digit, 1)).otherwise(cell(digit, 0, 10)))
+    return _digit_cells(_numbers(found), fixed=3)
 
 
 def _address_cells(found: Column) -> Column:
@@ -138,10 +144,11 @@ def _date_format(pattern: str, layout: str) -> Format:
 
     def write(_: Column, values: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), (values[0] * _DAYS_PER_BLOCK + values[1]).cast("int")).cast("string")
-        fields = {"yyyy": "$1", "MM": "$2", "dd": "$3"}
-        return F.regexp_replace(day, r"(\d+)-(\d+)-(\d+)", reduce(lambda text, item: text.replace(*item), fields.items(), layout))
+        rearranged = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
+        return F.regexp_replace(day, r"(\d+)-(\d+)-(\d+)", rearranged)
 
-    return Format("date", rf"{_BEFORE}{pattern}(?:(?=T\d)|{_AFTER})", lambda found: day_of(found).isNotNull(), cells, write)
+    alone = rf"{_BEFORE}{pattern}(?:(?=T\d)|{_AFTER})"
+    return Format("date", alone, lambda found: day_of(found).isNotNull(), cells, write)
 
 
 def _part_format(name: str, pattern: str, parts: str, alphabets: Sequence[tuple[str, str]]) -> Format:
@@ -164,7 +171,12 @@ WORD_FORMATS = (
         r"^()([^@]*)(.*)",
         _ALPHANUMERIC,
     ),
-    _part_format("secret", rf"(?<![A-Za-z\d]){_SECRET_LABEL}[\w+/-]{{6,}}+", rf"^({_SECRET_LABEL})(.*)()", _KEY_ALPHABETS),
+    _part_format(
+        "secret",
+        rf"(?<![A-Za-z\d]){_SECRET_LABEL}[\w+/-]{{6,}}+",
+        rf"^({_SECRET_LABEL})(.*)()",
+        _KEY_ALPHABETS,
+    ),
 )
 NUMBER_FORMATS = (
     Format(
@@ -190,7 +202,7 @@ NUMBER_FORMATS = (
     ),
     Format(
         "phone",
-        rf"{_BEFORE}(?:(?:\+1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[.-]\d{{4}}|\+1 ?\d{{3}} ?\d{{3}} ?\d{{4}}){_AFTER}",
+        rf"{_BEFORE}(?:{_NORTH_AMERICAN}){_AFTER}",
         _always,
         _north_american_cells,
         _write_north_american,

@@ -9,6 +9,7 @@ This is pseudonymisation: it does not hide how often a value occurs, and it is n
 
 import hashlib
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from bayledger.llm.pii_formats import FORMATS, TELLTALE, Format
 
 def _pseudonym(found: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
     """The ``kind`` and ``pseudonym`` of a found text, or null if it is no valid value."""
-    fits = [F.when(found.rlike(f"^(?:{one.pattern})$"), F.when(one.is_valid(found), at)) for at, one in enumerate(formats)]
+
+    def if_it_fits(number: int, one: Format) -> Column:
+        return F.when(found.rlike(f"^(?:{one.pattern})$"), F.when(one.is_valid(found), number))
 
     def replace(number: Column) -> Column:
         def of_format(part: Callable[[Format], Column]) -> Column:
@@ -31,7 +34,7 @@ def _pseudonym(found: Column, key: str, formats: Sequence[Format], inverse: bool
         written = let(values, lambda new: of_format(lambda one: one.write(found, new)))
         return F.when(number.isNotNull(), F.struct(kind.alias("kind"), written.alias("pseudonym")))
 
-    return let(F.coalesce(*fits), replace)
+    return let(F.coalesce(*starmap(if_it_fits, enumerate(formats))), replace)
 
 
 def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:

@@ -86,7 +86,8 @@ def _labelled(model: ChainModel) -> Column:
 
     @F.arrow_udf(f"struct<{counts}spans array<struct<start bigint, end bigint>>>")
     def label_lines(data: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_label(data[rows].to_pylist(), model) for rows in byte_slices(data, _TEXT_BYTES_AT_ONCE)])
+        parts = (data[rows] for rows in byte_slices(data, _TEXT_BYTES_AT_ONCE))
+        return pa.concat_arrays([_label(part.to_pylist(), model) for part in parts])
 
     # This keeps Spark from running the model a second time for a filter on its verdict.
     return label_lines.asNondeterministic()(text_bytes())
@@ -97,8 +98,8 @@ def judge_quality(docs: DataFrame, model: ChainModel = PRIOR, min_content_share:
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines equal to
     an earlier one) and ``n_repeat_words`` (words in three-word windows that the text has twice). ``base_failed`` marks
-    texts with too few or too many repeated words. ``boilerplate_spans`` are byte ranges, ``content`` is the text without
-    them, and ``content_share`` is its share of the words. A share equal to ``min_content_share`` is enough.
+    texts with too few or too many repeated words. ``boilerplate_spans`` are byte ranges, ``content`` is the text
+    without them, and ``content_share`` is its share of the words. A share of ``min_content_share`` is enough.
 
     A null or empty text counts zero everywhere and fails. Each row is judged by itself, whatever its id or length.
     """

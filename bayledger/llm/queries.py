@@ -98,8 +98,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of identical texts, of which the one with the largest id stays."""
-    marked = exact_copies.mark_exact_copies(read_table(spark, folder).withColumn("text_sha256", F.sha2(text_bytes(), 256)))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    digested = read_table(spark, folder).withColumn("text_sha256", F.sha2(text_bytes(), 256))
+    return exact_copies.mark_exact_copies(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

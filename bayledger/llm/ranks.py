@@ -14,7 +14,7 @@ _SHARES_PER_PARTITION = 8
 
 
 def rank_within(rows: DataFrame, group: str, sizes: Mapping[int, int], by: Sequence[Column], name: str) -> DataFrame:
-    """Add column ``name``, counting from 0 in each value of the integer column ``group``, in the order of ``by``'s hash.
+    """Add column ``name``, counting from 0 in each value of the integer column ``group``, by the hash of ``by``.
 
     ``sizes`` gives the rows of every group. Each group is cut into ranges of the hash, as many as its size calls
     for, and a window numbers each range. The ranges' sizes are collected: at most one per group and eight per

@@ -40,7 +40,7 @@ def _units(data: bytes, ends: re.Pattern, min_words: int) -> Iterator[tuple[int,
 def find_repeated_units(
     docs: DataFrame, unit: str = "line", min_words: int = 5, priority: Column | None = None
 ) -> DataFrame:
-    """One row per occurrence to remove: ``row``, ``start`` and ``end``, and ``kept_row`` and ``kept_start`` of the first.
+    """Each occurrence to remove: ``row``, ``start`` and ``end``, and ``kept_row`` and ``kept_start`` of the first.
 
     Occurrences rank by the integer ``priority`` of their document (lowest first, null last), its id and their offset.
     """
@@ -57,8 +57,8 @@ def find_repeated_units(
     rank = F.coalesce((F.lit(0) if priority is None else priority).cast("bigint"), F.lit(2**63 - 1))
     texts = docs.select(rank.alias("priority"), row_key().alias("row"), text_bytes().alias("data"))
     units = store(texts.mapInArrow(digest, f"priority bigint, row {ROW_TYPE}, start bigint, end bigint, digest binary"))
-    totals = units.groupBy("digest").agg(F.min(F.struct("priority", "row", "start")).alias("first"), F.count("*").alias("n"))
-    repeated = store(totals.where(F.col("n") > 1))
+    earliest = F.min(F.struct("priority", "row", "start")).alias("first")
+    repeated = store(units.groupBy("digest").agg(earliest, F.count("*").alias("n")).where(F.col("n") > 1))
     return (
         join_groups(units, repeated, ["digest"], "row", "inner", repeated, F.col("n"))
         .select("row", "start", "end", F.col("first.row").alias("kept_row"), F.col("first.start").alias("kept_start"))

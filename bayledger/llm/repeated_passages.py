@@ -54,7 +54,8 @@ def _cut(texts: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     places = {"at": starts - begins[owners], "size": stops - starts, "anchor": anchors - starts}
     columns = {name: texts[name].take(owners) for name in ("row", "origin")}
     columns |= {name: values.astype(np.int32) for name, values in places.items()}
-    return pa.record_batch(columns | {"bucket": digests(anchors, anchors + gram, 1), "digest": digests(starts, stops, 0)})
+    columns |= {"bucket": digests(anchors, anchors + gram, seed=1), "digest": digests(starts, stops, seed=0)}
+    return pa.record_batch(columns)
 
 
 def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -79,8 +80,8 @@ def _classify(segments: DataFrame, bucket_segments: int) -> DataFrame:
     hot = find_hot_keys(sample.select(F.explode(F.array("bucket", "digest")).alias("key")), "key", F.lit(stride))
     salted = with_salts(with_salts(segments, F.col("bucket"), hot, "bucket_salts"), F.col("digest"), hot, "salts")
     hot_bucket, hot_digest = (F.col("bucket_salts") > 1) | (F.col("salts") > 1), F.col("salts") > 1
-    salt = F.pmod(F.hash("row", "origin", "at"), F.col("salts"))
-    dealt = salted.withColumn("bucket", F.when(hot_bucket, F.xxhash64("bucket", "digest", salt)).otherwise(F.col("bucket")))
+    spread = F.xxhash64("bucket", "digest", F.pmod(F.hash("row", "origin", "at"), F.col("salts")))
+    dealt = salted.withColumn("bucket", F.when(hot_bucket, spread).otherwise(F.col("bucket")))
 
     by_digest = Window.partitionBy("bucket").orderBy("digest")
     beside = dealt.withColumns({"before": F.lag("digest").over(by_digest), "after": F.lead("digest").over(by_digest)})

@@ -70,7 +70,7 @@ class Comparison:
         return self._ceiling[:, 0] * _GRID[self._log_likelihood(self._ceiling * _GRID).argmax(axis=1)]
 
     def may_reach(self, threshold: float, risk: float) -> np.ndarray:
-        """False where the sizes rule the threshold out, or where it is less than ``risk`` times as likely as the estimate."""
+        """False where the sizes rule the threshold out, or it is under ``risk`` times as likely as the estimate."""
         estimate = self.estimate()[:, None]
         ratio = self._log_likelihood(np.minimum(self._ceiling, threshold)) - self._log_likelihood(estimate)
         return ((self._ceiling > threshold - 1e-9) & ((estimate >= threshold) | (ratio >= np.log(risk))))[:, 0]

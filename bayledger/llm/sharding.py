@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from bayledger import settings
 from bayledger.llm.corpus import row_key, spare_name, store, text_or_empty
-from bayledger.operators.literals import literal_array, literal_table
+from bayledger.operators.literals import literal_table
+from bayledger.operators.ranges import with_range_number
 
 Key = tuple[int, int]
 
@@ -44,16 +45,13 @@ def _size() -> Column:
     return F.octet_length(text_or_empty()).cast("bigint") + 1
 
 
-def _range_of(key: Column, splitters: Sequence[Key]) -> Column:
-    """How many splitters are at most the key, by binary search."""
-    table = literal_array(splitters, "text", "id")
-    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length() + 1))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(table, at + step - 1) <= key, step).otherwise(0))
+def _with_range(rows: DataFrame, splitters: Sequence[Key], key: str = "key", name: str = "range") -> DataFrame:
+    return with_range_number(rows, [F.col(key)["text"], F.col(key)["id"]], splitters, name)
 
 
 def _measure(keys: DataFrame, splitters: Sequence[Key]) -> list[_Range]:
     varies = F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))
-    ranges = keys.withColumn("range", _range_of(F.col("key"), splitters)).groupBy("range")
+    ranges = _with_range(keys, splitters).groupBy("range")
     return sorted(_Range(*row) for row in ranges.agg(F.sum("rows"), F.sum("size"), F.sum("weight"), varies).collect())
 
 
@@ -63,7 +61,7 @@ def _draw_splitters(keys: DataFrame, known: Sequence[Key], ranges: Sequence[int]
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(draw)), 11) / 2**53
     sample = (
         keys.where(chance * unit < F.col("weight"))
-        .withColumn("range", _range_of(F.col("key"), known))
+        .transform(_with_range, known)
         .join(literal_table(keys.sparkSession, ([number] for number in ranges), "range"), "range")
         .select("range", "key.*", F.greatest("weight", F.lit(unit)))
     )
@@ -121,7 +119,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     slot = F.col(first_slot) + F.row_number().over(Window.partitionBy(number).orderBy(key)) - 1
     return (
         docs.withColumn(key, _key())
-        .withColumn(number, _range_of(F.col(key), splitters))
+        .transform(_with_range, splitters, key, number)
         .join(literal_table(spark, places, number, shard, first_slot), number, "left")
         .withColumns({"size": _size(), "shard": F.col(shard).cast("int"), "slot": slot})
         .drop(key, number, shard, first_slot)

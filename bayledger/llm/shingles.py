@@ -36,7 +36,7 @@ class Similarity:
         raise ValueError(f"bands cannot find a similarity of {self.percent}% with a risk of {self.risk}")
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes of a text's shingles, with A to Z lower-cased. A short text is one shingle."""
+        """The sorted 64-bit hashes of the distinct shingles, with A to Z lower-cased. A short text is one shingle."""
         words = text.lower().split()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         count = max(1, len(words) - self.words + 1)
@@ -70,6 +70,9 @@ class Tile:
     blocks: np.ndarray
     labels: np.ndarray
 
+    def _compare(self, at: int, others: np.ndarray) -> setsketch.Comparison:
+        return setsketch.Comparison(self.registers[at], self.sizes[at], self.registers[others], self.sizes[others])
+
     def links(self, similarity: Similarity) -> Iterator[tuple[int, int]]:
         """A star around the first document of each connected group that confirmed links have enlarged.
 
@@ -86,8 +89,7 @@ class Tile:
             shared = buckets[others] == buckets[at]
             others = others[shared.any(axis=1) & (self.owned_bands[at] >> shared.argmax(axis=1) & 1 == 1)]
             if len(others):
-                pairs = setsketch.Comparison(self.registers[at], self.sizes[at], self.registers[others], self.sizes[others])
-                others = others[pairs.may_reach(similarity.percent / 100, similarity.risk)]
+                others = others[self._compare(at, others).may_reach(similarity.percent / 100, similarity.risk)]
             if len(others):
                 linked = others[similarity.confirm(full_set(at), [full_set(other) for other in others.tolist()])]
                 labels[np.isin(labels, labels[linked])] = labels[at]

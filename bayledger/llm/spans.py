@@ -23,7 +23,7 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def without_spans(data: Column, spans: Column) -> Column:
-    """The bytes outside sorted, disjoint spans. The result is typed as text, and is valid text if no character is cut."""
+    """The bytes outside sorted, disjoint spans. They are typed as text, and valid if no character is cut."""
 
     def gaps(whole: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))

@@ -1,4 +1,4 @@
-"""The results of some corpus queries, stated a second time in plain DuckDB SQL. The tests compare each query with its own."""
+"""The results of some corpus queries, stated a second time in plain DuckDB SQL for the tests to compare with."""
 
 DOCUMENT_COUNTS = r"""
 WITH texts AS (
@@ -12,13 +12,15 @@ WITH texts AS (
         FROM texts
     )
 ), repeats AS (
-    SELECT doc_id, count(DISTINCT place + step) AS repeated FROM windows, range(3) AS steps(step) WHERE found > 1 GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS repeated
+    FROM windows, range(3) AS steps(step) WHERE found > 1 GROUP BY ALL
 ), counted AS (
     SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM texts LEFT JOIN repeats USING (doc_id)
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-    length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM counted
 """
@@ -33,7 +35,8 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+        AS shingle
     FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(1, total - 4)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL

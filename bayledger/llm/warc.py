@@ -15,6 +15,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger import settings
 from bayledger.llm import capture_index, warc_format
 from bayledger.llm.batches import map_rows
 from bayledger.llm.corpus import once_each, store
@@ -64,11 +65,12 @@ class WebArchive:
         archive_bytes: int = ARCHIVE_BYTES,
         block_lines: int = capture_index.BLOCK_LINES,
     ) -> None:
-        """Write one record for each row of ``page_id``, ``url`` and ``html`` to this folder, which must have no index yet.
+        """Write one record for each row of ``page_id``, ``url`` and ``html``. The folder must have no index yet.
 
         Among equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response and the others
         revisit it. Rows that tie for it are all responses, and a null id never is while another row has one. A null
-        ``html`` is empty, and a null ``url`` is ``about:blank``. Other columns are ignored. No rows give an empty index.
+        ``html`` is empty, and a null ``url`` is ``about:blank``. Other columns are ignored, and no rows give an empty
+        index.
         """
         if files.exists(self.spark, self._path("index/parts")):
             raise FileExistsError(f"{self.folder} already holds an archive")
@@ -102,7 +104,7 @@ class WebArchive:
         return capture_index.look_up(ranges, self._path("index"))
 
     def records(self, captures: DataFrame) -> DataFrame:
-        """Fetch records by range reads and verify them. A revisit has no ``payload``, but states its size and digest."""
+        """Fetch records by range reads and verify them. A revisit has no ``payload``, only its size and digest."""
         archives = self._path("archives")
 
         def read(rows: Iterator[dict]) -> Iterator[dict]:
@@ -112,8 +114,9 @@ class WebArchive:
                         record = warc_format.decompress(archive.read_at(capture["length"], capture["offset"]))
                         yield warc_format.parse_record(record) | {"url_key": capture["url_key"]}
 
-        in_order = store(captures).repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-        return map_rows(in_order, read, _RECORD)
+        # The number of tasks is fixed, or Spark would size them by the small captures and not by their records.
+        spread = store(captures).repartitionByRange(settings.shuffle_partitions(self.spark), "file", "offset")
+        return map_rows(spread.sortWithinPartitions("file", "offset"), read, _RECORD)
 
     def with_payloads(self, records: DataFrame) -> DataFrame:
         """The same records, each revisit with the payload of the response that it refers to."""

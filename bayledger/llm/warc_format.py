@@ -59,7 +59,8 @@ def open_file(uri: str) -> pa.NativeFile:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+    """Hadoop leaves a path unescaped and has its own names for S3. A path without a scheme is local."""
+    return fs.FileSystem.from_uri(uri if uri.startswith("/") else quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
 def _record_id(*identity: object) -> str:

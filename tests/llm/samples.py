@@ -17,7 +17,21 @@ PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 LABELS = {"doc_id": "bigint", "quality": "int"}
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n\n", "one", "ÉÜ straße 漢字 🙂 a b c", "a\0b\x1cc\x85d", "x\r\nx\r\nx"]
 # Names that the operators use for their own working columns.
-WORKING_NAMES = ("row", "digest", "count", "n", "root", "node", "key", "range", "data", "_salt", "_salts", "_hot_key", "a.b")
+WORKING_NAMES = (
+    "row",
+    "digest",
+    "count",
+    "n",
+    "root",
+    "node",
+    "key",
+    "range",
+    "data",
+    "_salt",
+    "_salts",
+    "_hot_key",
+    "a.b",
+)
 
 
 def prose(seed: object, words: int, line_words: int = 25) -> str:
@@ -49,7 +63,7 @@ def with_ids(spark: SparkSession, *rows: tuple[int | None, str | None]) -> DataF
 
 
 def checked(result: DataFrame, *columns: str) -> list[tuple]:
-    """Some columns of a result for ``with_ids``, sorted with nulls last, after checking that the extra ones survived."""
+    """Some columns of a result for ``with_ids``, sorted with nulls last. The extra columns must have survived."""
     rows = result.collect()
     assert all(row[name] == "mine" for row in rows for name in WORKING_NAMES)
     assert len(set(result.columns)) == len(result.columns)

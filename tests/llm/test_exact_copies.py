@@ -8,13 +8,28 @@ from tests.llm.samples import ODD_TEXTS, checked, numbered, prose, run_sql, with
 
 LONG = prose(1, 100_000)
 # Texts that part only at the second or third step, and a hot group.
-TEXTS = [*ODD_TEXTS * 2, "ab", "Ab", "é", "ab ", LONG + "a", LONG + "b", LONG + "a", *["hot"] * 500, *map(str, range(100, 700))]
+TEXTS = [
+    *ODD_TEXTS * 2,
+    "ab",
+    "Ab",
+    "é",
+    "ab ",
+    LONG + "a",
+    LONG + "b",
+    LONG + "a",
+    *["hot"] * 500,
+    *map(str, range(100, 700)),
+]
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_groups_match_the_statement(spark_as_if_large, medium, tmp_path, tables):
-    folder = medium.folder if tables == "sample" else write_tables(tmp_path, documents=numbered(TEXTS if tables == "odd" else []))
-    assert_same_table(queries.exact_duplicates(spark_as_if_large, folder).toArrow(), run_sql(statements.EXACT_DUPLICATES, folder))
+    folder = medium.folder if tables == "sample" else write_tables(
+        tmp_path, documents=numbered(TEXTS if tables == "odd" else [])
+    )
+    assert_same_table(
+        queries.exact_duplicates(spark_as_if_large, folder).toArrow(), run_sql(statements.EXACT_DUPLICATES, folder)
+    )
 
 
 def test_odd_rows(spark):

@@ -14,14 +14,18 @@ from tests.rows import frame
 
 
 def corpus(spark, sizes):
-    return frame(spark, DOCUMENTS, [{"doc_id": at, "source": source} for at, source in enumerate(Counter(sizes).elements())])
+    return frame(
+        spark, DOCUMENTS, [{"doc_id": at, "source": source} for at, source in enumerate(Counter(sizes).elements())]
+    )
 
 
 def assert_fair(sources, weights):
     served = Counter()
     for slots, source in enumerate(sources, 1):
         served[source] += 1
-        assert all(abs(served[name] - Fraction(slots * weight, sum(weights.values()))) < 1 for name, weight in weights.items())
+        assert all(
+            abs(served[name] - Fraction(slots * weight, sum(weights.values()))) < 1 for name, weight in weights.items()
+        )
 
 
 @settings(deadline=None)

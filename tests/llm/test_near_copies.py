@@ -59,7 +59,9 @@ def test_banding_keeps_the_stated_risk(percent):
 
 
 def test_the_sample_matches_the_statement(spark, medium):
-    assert_same_table(queries.near_duplicates(spark, medium.folder).toArrow(), run_sql(statements.NEAR_DUPLICATES, medium.folder))
+    assert_same_table(
+        queries.near_duplicates(spark, medium.folder).toArrow(), run_sql(statements.NEAR_DUPLICATES, medium.folder)
+    )
 
 
 def test_no_link_is_lost_when_a_large_group_is_cut_into_blocks(spark, many_tasks):
@@ -78,7 +80,9 @@ def test_no_link_is_lost_when_a_large_group_is_cut_into_blocks(spark, many_tasks
 
 def test_odd_rows(spark):
     text = prose(1, 200)
-    docs = with_ids(spark, (None, text), (7, edited(text, 1, 1)), (3, text), (3, text), (3, "other"), (None, "alone"), (9, None))
+    docs = with_ids(
+        spark, (None, text), (7, edited(text, 1, 1)), (3, text), (3, text), (3, "other"), (None, "alone"), (9, None)
+    )
     expected = [(3, 3, True)] * 3 + [(7, 3, False), (9, 9, True), (None, 3, False), (None, None, True)]
     assert checked(mark_near_copies(docs, Similarity()), "doc_id", "component_id", "kept") == expected
     assert checked(drop_near_copies(docs, Similarity()), "doc_id") == [(3,), (3,), (9,), (None,)]

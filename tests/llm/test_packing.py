@@ -96,6 +96,8 @@ def test_sequences_hold_the_ids_of_odd_rows(spark):
 
 
 def test_extra_columns_and_no_rows(spark):
-    pieces = with_ids(spark, (1, None), (1, None)).withColumns({"piece": F.lit(0), "length": F.lit(2), "offset": F.lit("old")})
+    pieces = with_ids(spark, (1, None), (1, None)).withColumns(
+        {"piece": F.lit(0), "length": F.lit(2), "offset": F.lit("old")}
+    )
     assert checked(place_pieces(pieces), "sequence_id", "offset") == [(0, 0), (0, 2)]
     assert place_pieces(cut_pieces(documents(spark, []), queries.tokenizer_file())).collect() == []

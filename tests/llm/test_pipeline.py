@@ -1,13 +1,14 @@
 from collections import Counter
 
-import pytest
-
 import corpus_pipeline
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, edited, prose, with_ids, write_tables
 
 CLEAN = [{"doc_id": at, "text": prose(at, 120), "source": "big" if at % 10 else "small"} for at in range(400)]
 # Made-up junk: a navigation bar, and one word over and over.
-JUNK = [{"doc_id": 1000 + at, "text": text} for at, text in enumerate([*ODD_TEXTS, prose(1, 99).replace(" ", " | "), "buy " * 99])]
+JUNK = [
+    {"doc_id": 1000 + at, "text": text}
+    for at, text in enumerate([*ODD_TEXTS, prose(1, 99).replace(" ", " | "), "buy " * 99])
+]
 COPIES = [CLEAN[1] | {"doc_id": 2001}, CLEAN[2], CLEAN[3] | {"doc_id": 2003, "text": edited(CLEAN[3]["text"], 1, 2)}]
 
 
@@ -34,7 +35,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     docs = with_ids(spark, (1, prose(1, 60)), (1, prose(1, 60)), (2, None), (3, ""), (None, prose(2, 30_000)))
-    counts = [len({row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()}) for _, stage in corpus_pipeline.STAGES]
+    counts = [
+        len({row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()}) for _, stage in corpus_pipeline.STAGES
+    ]
     assert counts == [2, 3, 4, 4, 4]
 
 

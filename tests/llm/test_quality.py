@@ -18,7 +18,9 @@ def menu(seed, words):
 
 
 def score(model, features, labels):
-    return features[np.array(labels) == 1].sum(axis=0) @ model.weights + sum(model.transitions[a][b] for a, b in pairwise(labels))
+    return features[np.array(labels) == 1].sum(axis=0) @ model.weights + sum(
+        model.transitions[a][b] for a, b in pairwise(labels)
+    )
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -56,21 +58,27 @@ def test_counts_and_base_rules_match_their_statement(spark, small_dir, tmp_path,
 def test_accuracy_on_held_out_documents(spark, medium):
     docs, labels = (queries.read_table(spark, medium.folder, name) for name in ("documents", "labels"))
     model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
-    held_out = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).where("not base_failed").collect()
+    held_out = judge_quality(
+        docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model
+    ).where("not base_failed").collect()
     assert model != PRIOR and sum(row.quality == 0 for row in held_out) >= 5
     assert sum(row.kept == row.quality for row in held_out) >= 0.99 * len(held_out)
 
 
 def test_the_share_of_content_decides(spark):
     body = prose(1, 100) + "\n"
-    framed, swamped = judge_quality(documents(spark, [f"{menu(2, 10)}\n{body}{menu(3, 10)}", body + menu(4, 200)])).collect()
+    framed, swamped = judge_quality(
+        documents(spark, [f"{menu(2, 10)}\n{body}{menu(3, 10)}", body + menu(4, 200)])
+    ).collect()
     assert (framed.kept, framed.content, len(framed.boilerplate_spans)) == (True, body, 2)
     assert (swamped.kept, swamped.base_failed, swamped.content) == (False, False, body)
 
 
 def test_a_doubtful_line_follows_its_neighbours(spark):
     line = "12 more"
-    rows = judge_quality(documents(spark, [f"{make(1, 20)}\n{line}\n{make(2, 20)}" for make in (prose, menu)])).collect()
+    rows = judge_quality(
+        documents(spark, [f"{make(1, 20)}\n{line}\n{make(2, 20)}" for make in (prose, menu)])
+    ).collect()
     assert [line in row.content for row in rows] == [True, False]
 
 
@@ -78,4 +86,9 @@ def test_odd_rows_and_labels(spark):
     docs = with_ids(spark, (1, prose(1, 60)), (1, prose(1, 60)), (2, None), (None, prose(2, 200_000)))
     assert fit_line_model(docs, frame(spark, LABELS, [(1, 1), (1, 1), (2, 0), (None, 0), (1, None)])) == PRIOR
     judged = judge_quality(docs.withColumn("kept", F.lit("no")))
-    assert checked(judged, "doc_id", "n_words", "kept") == [(1, 60, True), (1, 60, True), (2, 0, False), (None, 200_000, True)]
+    assert checked(judged, "doc_id", "n_words", "kept") == [
+        (1, 60, True),
+        (1, 60, True),
+        (2, 0, False),
+        (None, 200_000, True),
+    ]

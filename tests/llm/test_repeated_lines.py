@@ -29,7 +29,11 @@ def brute_force(texts):
 
 def test_only_first_occurrences_stay_even_of_a_hot_line(spark, many_tasks, tmp_path):
     draw, pool = random.Random(1), [prose(seed, 1 + seed % 12) for seed in range(150)] + [LINE] * 100 + [""]
-    texts = [*ODD_TEXTS, *("\n".join(draw.choices(pool, k=draw.randint(1, 8))) for _ in range(400)), prose(0, 50_000) * 2]
+    texts = [
+        *ODD_TEXTS,
+        *("\n".join(draw.choices(pool, k=draw.randint(1, 8))) for _ in range(400)),
+        prose(0, 50_000) * 2,
+    ]
     result = queries.repeated_lines(spark, write_tables(tmp_path, documents=numbered(texts)[::-1]))
     assert [row[1:] for row in sorted(tuples(result))] == brute_force(texts)
 
@@ -46,7 +50,9 @@ def test_paragraphs_are_compared_whatever_their_line_breaks(spark):
 
 
 def test_odd_rows_and_no_rows(spark):
-    docs = with_ids(spark, (None, LINE), (4, LINE), (4, LINE), (5, f"x\n{LINE}"), (5, "y")).withColumn("kept_text", F.lit(0))
+    docs = with_ids(
+        spark, (None, LINE), (4, LINE), (4, LINE), (5, f"x\n{LINE}"), (5, "y")
+    ).withColumn("kept_text", F.lit(0))
     expected = [(4, LINE), (4, LINE), (5, "x\n"), (5, "y"), (None, "")]
     assert checked(remove_repeated_units(docs), "doc_id", "kept_text") == expected
     assert remove_repeated_units(documents(spark, [])).collect() == []

@@ -25,7 +25,9 @@ def brute_force(texts, length):
         for at in range(len(text) - length + 1):
             if windows[text[at : at + length]] > 1:
                 removed[at : at + length] = b"\1" * length
-        yield [run.span() for run in re.finditer(b"\1+", removed)], bytes(b for b, gone in zip(text, removed) if not gone)
+        yield [
+            run.span() for run in re.finditer(b"\1+", removed)
+        ], bytes(b for b, gone in zip(text, removed) if not gone)
 
 
 @settings(deadline=None)
@@ -49,12 +51,36 @@ def test_equal_windows_have_equal_anchors():
 def test_the_query_matches_brute_force(spark, small_dir, tmp_path, tables):
     passages = [prose(size, 100).replace("é", "e")[:size] for size in (199, 200, 201, 207, 208)]
     framed = [f"{'<' * (copy + 3)}{copy}{passage}{copy}" for passage in passages for copy in range(2)]
-    halves = [passages[0][:150], passages[0][150:] + "0", passages[1] + passages[2], "é" + passages[0], "©" + passages[0]]
-    odd = [*ODD_TEXTS, *framed, *halves, "a" * 200, "b" * 201, "cd" * 101, "漢" * 5000, prose(1, 20_000), edited(prose(1, 20_000), 1, 500)]
-    folder = small_dir if tables == "sample" else write_tables(tmp_path, documents=numbered(odd if tables == "odd" else []))
+    halves = [
+        passages[0][:150],
+        passages[0][150:] + "0",
+        passages[1] + passages[2],
+        "é" + passages[0],
+        "©" + passages[0],
+    ]
+    odd = [
+        *ODD_TEXTS,
+        *framed,
+        *halves,
+        "a" * 200,
+        "b" * 201,
+        "cd" * 101,
+        "漢" * 5000,
+        prose(1, 20_000),
+        edited(prose(1, 20_000), 1, 500),
+    ]
+    folder = small_dir if tables == "sample" else write_tables(
+        tmp_path, documents=numbered(odd if tables == "odd" else [])
+    )
     docs = sorted(tuples(queries.read_table(spark, folder), "doc_id", "text"))
     expected = [
-        (doc_id, len((text or "").encode()), sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len((text or "").encode()),
+            sum(end - start for start, end in spans),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (doc_id, text), (spans, kept) in zip(docs, brute_force([text for _, text in docs], 200))
     ]
     assert sorted(tuples(queries.repeated_passages(spark, folder))) == expected
@@ -63,16 +89,22 @@ def test_the_query_matches_brute_force(spark, small_dir, tmp_path, tables):
 @pytest.mark.parametrize(("length", "bucket_segments"), [(16, 4096), (64, 3)])
 def test_hot_and_crowded_buckets_lose_nothing(spark, many_tasks, length, bucket_segments):
     draw, phrases = random.Random(length), [prose(seed, 1 + seed % 9) for seed in range(12)]
-    texts = [str(draw.random()).join(draw.choices(phrases, k=2)) + "".join(draw.choices(phrases, k=4)) for _ in range(700)]
+    texts = [
+        str(draw.random()).join(draw.choices(phrases, k=2)) + "".join(draw.choices(phrases, k=4)) for _ in range(700)
+    ]
     texts += [f"{draw.random()}{prose('hot', 12)}{draw.random()}" for _ in range(3000)] + [prose("copy", 14)] * 3000
     texts += ["".join(draw.choices("ab", weights=(12, 1), k=300)) for _ in range(30)]
     cut = remove_repeated_passages(documents(spark, texts), length, bucket_segments)
-    assert [row[1:] for row in sorted(tuples(cut, "doc_id", "removed_spans", "kept_bytes"))] == list(brute_force(texts, length))
+    assert [
+        row[1:] for row in sorted(tuples(cut, "doc_id", "removed_spans", "kept_bytes"))
+    ] == list(brute_force(texts, length))
 
 
 def test_odd_rows(spark):
     one, other = prose(1, 60), prose(2, 60)
-    docs = with_ids(spark, (1, one), (1, one), (1, other), (None, f"{one}!"), (None, None)).withColumn("kept_bytes", F.lit(0))
+    docs = with_ids(
+        spark, (1, one), (1, one), (1, other), (None, f"{one}!"), (None, None)
+    ).withColumn("kept_bytes", F.lit(0))
     expected = [(1, b""), (1, b""), (1, other.encode()), (None, b""), (None, b"!")]
     assert checked(remove_repeated_passages(docs), "doc_id", "kept_bytes") == expected
     with pytest.raises(ValueError, match="multiple of 8"):

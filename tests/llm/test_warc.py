@@ -15,8 +15,22 @@ from tests.comparison import assert_same_table, tuples
 from tests.llm.samples import ODD_TEXTS, PAGES, prose, run_sql, write_tables
 from tests.rows import frame
 
-ODD_URLS = [None, "", "no url", "http://[::1]:x/", "http://é.example/ü?b=2&a=1", "http://a.example/\r\nWARC-Type: revisit"]
-BODIES = [*ODD_TEXTS * 2, *["é" * 50] * 3, *["x" * 99] * 2, "\r\n\r\nWARC/1.1\r\n\r\n" * 9, prose(1, 200_000), *[prose(2, 40)] * 300]
+ODD_URLS = [
+    None,
+    "",
+    "no url",
+    "http://[::1]:x/",
+    "http://é.example/ü?b=2&a=1",
+    "http://a.example/\r\nWARC-Type: revisit",
+]
+BODIES = [
+    *ODD_TEXTS * 2,
+    *["é" * 50] * 3,
+    *["x" * 99] * 2,
+    "\r\n\r\nWARC/1.1\r\n\r\n" * 9,
+    prose(1, 200_000),
+    *[prose(2, 40)] * 300,
+]
 ODD_PAGES = [(-number, ODD_URLS[number % len(ODD_URLS)], body) for number, body in enumerate(BODIES)]
 SITE = [(number, f"https://s{number % 7}.example.org/{number}", prose(number % 400, 30)) for number in range(500)]
 SITE += [(500 + number, "http://www.hot.example.org/", f"version {number}") for number in range(250)]
@@ -29,7 +43,9 @@ def urls(spark, *values):
 @pytest.fixture(scope="module")
 def archive(spark_as_if_large, tmp_path_factory):
     archive = WebArchive(spark_as_if_large, str(tmp_path_factory.mktemp("web") / "with space"))
-    archive.write(frame(archive.spark, PAGES, SITE), datetime(2025, 3, 1, tzinfo=UTC), archive_bytes=20_000, block_lines=10)
+    archive.write(
+        frame(archive.spark, PAGES, SITE), datetime(2025, 3, 1, tzinfo=UTC), archive_bytes=20_000, block_lines=10
+    )
     return archive
 
 
@@ -89,7 +105,9 @@ def test_a_site_is_read_by_prefix_with_the_payloads_of_its_revisits(archive):
 
 
 def test_null_ids_and_extra_columns(spark, tmp_path):
-    pages = frame(spark, PAGES, [(None, "a", "x" * 100), (5, "b", "x" * 100), (None, "c", "y" * 100), (None, "d", "y" * 100)])
+    pages = frame(
+        spark, PAGES, [(None, "a", "x" * 100), (5, "b", "x" * 100), (None, "c", "y" * 100), (None, "d", "y" * 100)]
+    )
     archive = WebArchive(spark, str(tmp_path))
     archive.write(pages.withColumns({name: F.lit(0) for name in ("digest", "payload", "original", "n")}))
     found = sorted(tuples(archive.records(archive.captures(pages)), "url", "page_id", "refers_to"))
@@ -99,7 +117,14 @@ def test_null_ids_and_extra_columns(spark, tmp_path):
 
 
 def test_damage_is_noticed():
-    page = {"page_id": 1, "url": "a", "payload": b"abc", "size": 3, "digest": hashlib.sha256(b"abc").hexdigest(), "original": None}
+    page = {
+        "page_id": 1,
+        "url": "a",
+        "payload": b"abc",
+        "size": 3,
+        "digest": hashlib.sha256(b"abc").hexdigest(),
+        "original": None,
+    }
     record = warc_format.page_record(page, "2025-03-01T00:00:00Z")
     assert warc_format.parse_record(record)["payload"] == b"abc"
     # Corrupted on purpose.
