@@ -20,16 +20,18 @@ class Load(NamedTuple):
     salts: int
 
 
-def find_hot_keys(rows: DataFrame, key: Column | str, weight: Column | None = None) -> dict[int, Load]:
+def find_hot_keys(
+    rows: DataFrame, key: Column | str, weight: Column | None = None, min_rows: int | None = None
+) -> dict[int, Load]:
     """The hot values of a non-null integer key. Each row stands for ``weight`` rows, or else for one.
 
     This takes a narrow scan that counts on the map side. By their definition there are at most four hot keys
-    per shuffle partition, whatever the size of the data.
+    per shuffle partition, whatever the size of the data. ``min_rows`` overrides the session's size of a harmless key.
     """
     spark = rows.sparkSession
     counts = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight)).toDF("key", "rows")
     fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
-    salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(settings.hot_key_rows(spark))))
+    salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(min_rows or settings.hot_key_rows(spark))))
     hot = counts.withColumn("salts", salts).where(F.col("salts") > 1)
     return {found.key: Load(found.rows, found.salts) for found in hot.collect()}
 

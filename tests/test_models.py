@@ -210,9 +210,8 @@ def test_spaces_that_are_given_up_are_rarely_missed_in_a_held_out_week(large):
         large.facts.where(~is_held_out()), large.lookup, large.clean_zones, large.releases
     )
     tried = tuples(capacity.shortfalls(plan, time_weighted_occupancy(large.facts.where(is_held_out()), large.zones)))
-    print("SHORTFALLS", tried, plan.groupBy("action").count().collect())
     assert sum(hours for _, hours, _ in tried) > 300
-    assert all(short_share <= 0.1 for _, _, short_share in tried)
+    assert all(short_share <= 0.05 for _, _, short_share in tried)
 
 
 def test_k_means_that_does_not_settle_is_an_error(medium, monkeypatch):
