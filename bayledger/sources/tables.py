@@ -141,8 +141,9 @@ class BatchTable:
         return self.read_batches(self.batches(before)).drop("batch")
 
     def read_last(self, before: int | None = None) -> DataFrame:
-        """The table's content where every batch is a complete new version."""
-        return self.read_batches(self.batches(before)[-1:]).drop("batch")
+        """The table's content where every batch is a complete new version. A stream's usual case lists no folder."""
+        follows_on = before and files.exists(self.spark, f"{self._folder(before - 1)}/_SUCCESS")
+        return self.read_batches([before - 1] if follows_on else self.batches(before)[-1:]).drop("batch")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
