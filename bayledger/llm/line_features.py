@@ -12,7 +12,17 @@ import pyarrow as pa
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_ENDS = b".!?\"')"
-FEATURES = ("bias", "log_words", "symbols_per_word", "repeated_share", "is_duplicate", "ends_sentence", "digit_share")
+FEATURES = (
+    "bias",
+    "length",
+    "symbols",
+    "symbols_by_length",
+    "stutter",
+    "stutter_by_length",
+    "has_twin",
+    "ends_sentence",
+    "digits",
+)
 
 
 @dataclass(frozen=True)
@@ -28,16 +38,22 @@ class Lines:
     repeated_words: np.ndarray
     digit_words: np.ndarray
     is_duplicate: np.ndarray
+    has_twin: np.ndarray
     ends_sentence: np.ndarray
 
     def features(self) -> np.ndarray:
-        """A row per line and a column for each of ``FEATURES``."""
+        """A row per line and a column for each of ``FEATURES``. A share is better evidence in a long line."""
+        length, symbols = np.log(self.words) / 4, np.minimum(self.symbols / self.words, 1)
+        # A line that stands twice is repeated in all its words, which says nothing about the words themselves.
+        stutter = self.repeated_words / self.words * ~self.has_twin
         columns = [
             np.ones(len(self.words)),
-            np.log(self.words) / 4,
-            np.minimum(self.symbols / self.words, 1),
-            self.repeated_words / self.words,
-            self.is_duplicate,
+            length,
+            symbols,
+            symbols * length,
+            stutter,
+            stutter * length,
+            self.has_twin,
             self.ends_sentence,
             self.digit_words / self.words,
         ]
@@ -108,5 +124,6 @@ def measure_lines(texts: Sequence[bytes]) -> Lines:
         repeated_words=per_line(starts[repeated])[filled],
         digit_words=per_line(starts[_is_one_of(codes[starts].tobytes(), b"0123456789")])[filled],
         is_duplicate=is_duplicate[filled],
+        has_twin=np.bincount(line)[line[filled]] > 1,
         ends_sentence=_is_one_of(codes[ends[last_word] - 1].tobytes(), SENTENCE_ENDS),
     )

@@ -22,7 +22,10 @@ from bayledger.llm.spans import without_spans
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Where training starts, and the model when there are no labels: symbols, repetition and digits speak for boilerplate.
-PRIOR = ChainModel(weights=(1.5, 1.0, -12.0, -5.0, -0.5, 0.5, -3.0), transitions=((1.0, 0.0), (0.0, 1.0)))
+PRIOR = ChainModel(
+    weights=(1.0, 3.0, -8.0, -8.0, -3.0, -5.0, -1.0, 0.5, -3.0),
+    transitions=((1.0, 0.0), (0.0, 1.0)),
+)
 
 _COUNTS = {
     "n_words": "words",
