@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger import settings
-from bayledger.llm.corpus import row_key, spare_name, store, text_or_empty
+from bayledger.llm.corpus import NO_ID, row_key, spare_name, store, text_or_empty
 from bayledger.operators.literals import literal_table
 from bayledger.operators.ranges import with_range_number
 
@@ -69,11 +69,16 @@ def _draw_splitters(keys: DataFrame, known: Sequence[Key], ranges: Sequence[int]
     for _, members in groupby(sorted(sample.collect()), key=lambda member: member[0]):
         filled = 0.0
         for _, text, doc_id, stands_for in members:
-            if filled and filled + stands_for > target:
+            if stands_for > target:
+                # A key that fills a range gets one of its own, whether or not its neighbours are in the sample.
+                splitters |= {(text, doc_id), (text, doc_id + 1) if doc_id < NO_ID else (text + 1, _LEAST)}
+                filled = 0.0
+            elif filled + stands_for > target:
                 # Cut in front of a group of equal texts. Cut inside it only when that has not been enough.
                 splitters.add((text, doc_id) if (text, _LEAST) in splitters else (text, _LEAST))
-                filled = 0.0
-            filled += stands_for
+                filled = stands_for
+            else:
+                filled += stands_for
     return splitters
 
 
