@@ -31,7 +31,7 @@ def _halves(cells: Column) -> Column:
 
 
 def permute(cells: Column, key: str, tweak: Column, inverse: bool = False) -> Column:
-    """The new values of the cells. Another ``tweak``, or other fixed cells, give an unrelated permutation."""
+    """The new values of the cells. Another ``tweak`` or number of cells gives an unrelated permutation."""
     sign = -1 if inverse else 1
 
     def run(halves: Column) -> Column:

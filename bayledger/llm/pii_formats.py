@@ -4,6 +4,7 @@ The cells depend on the value and not on its layout, so a number keeps its pseud
 and a date in either notation.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -134,7 +135,10 @@ def _address_cells(found: Column) -> Column:
     return F.transform(_numbers(found, r"\d+"), lambda octet: _in_its_range(octet, [(0, 9), (10, 99), (100, 255)]))
 
 
-def _date_format(pattern: str, layout: str) -> Format:
+def date_format(layout: str) -> Format:
+    """Dates from 1900 to 2099 in a layout of ``yyyy``, ``MM`` and ``dd``."""
+    pattern = re.escape(layout).replace("dd", "[0-3][0-9]").replace("MM", "[01][0-9]").replace("yyyy", r"(?:19|20)\d\d")
+
     def day_of(found: Column) -> Column:
         return F.try_to_date(found, layout)
 
@@ -215,9 +219,7 @@ NUMBER_FORMATS = (
         _address_cells,
         lambda _, octets: F.concat_ws(".", octets.cast("array<string>")),
     ),
-    _date_format(r"(?:19|20)\d\d-\d\d-\d\d", "yyyy-MM-dd"),
-    _date_format(r"\d\d\.\d\d\.(?:19|20)\d\d", "dd.MM.yyyy"),
-    _date_format(r"\d\d/\d\d/(?:19|20)\d\d", "MM/dd/yyyy"),
+    *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "MM/dd/yyyy")),
 )
 FORMATS = (*WORD_FORMATS, *NUMBER_FORMATS)
 # Every format has one of these. They are far cheaper to look for than the formats themselves.
