@@ -4,8 +4,9 @@
 2. Bands of registers make buckets. Each bucket names one member as its pivot, and the members of all buckets with
    one pivot form a neighbourhood. So a text travels once per neighbourhood, not once per band or partner.
 3. A neighbourhood is cut into blocks of bounded size, which all include the pivot, and each block is searched.
-4. Pairs from different blocks are still open. By now most of a large neighbourhood is one component, and only the
-   strays need to meet the other blocks. That is done in tiles of two blocks, with no cap, so no link is lost.
+4. Pairs from different blocks are still open. But a large neighbourhood is by now mostly one component, as copies are,
+   or mostly documents with too much of their own to link, as pages of one template are. Only the strays need to meet
+   the other blocks. That is done in tiles of two blocks, with no cap, so no link is lost.
 
 Pairs never become rows: a task returns only the links that joined two groups.
 """
@@ -92,17 +93,44 @@ def _within_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return sized.withColumn("block", F.explode(joins)).withColumns(tile)
 
 
+def _with_shared_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``n_shared``: how many of a member's shingles occur in another component. Those with none are left out."""
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([similarity.shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+    sets = store(once_each(members, "row").select("row", "root", shingles("data").alias("shingles")))
+    entries = sets.select("row", F.xxhash64("root").alias("component"), F.explode("shingles").alias("shingle"))
+    in_several = (F.min("component") != F.max("component")).alias("in_several")
+    shared = store(entries.groupBy("shingle").agg(in_several, F.count("*").alias("n")).where("in_several"))
+    counts = join_groups(entries, shared, ["shingle"], "row", "left_semi", shared, F.col("n")).groupBy("row").count()
+    return members.join(counts.withColumnRenamed("count", "n_shared"), "row")
+
+
+def _in_parts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may still gain a link, each with a ``part`` inside which there is no link left to find.
+
+    A component is such a part, and so are all loners together. A loner has so many shingles of its own that it misses
+    the threshold with any document that has at least as many.
+    """
+    shared, size = F.col("n_shared"), F.col("n_shingles")
+    is_loner = 100 * shared < similarity.percent * (2 * size - shared)
+    hopeful = _with_shared_shingles(members, similarity).where(100 * shared >= similarity.percent * size)
+    return store(hopeful.withColumn("part", F.when(~is_loner, F.col("root"))))
+
+
 def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair every block of strays with every other block. Strays lie outside the heaviest component."""
-    parts = members.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    """Tiles that pair every block of strays with every other block. Strays lie outside the heaviest part."""
+    parts = members.groupBy("pivot", "part").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     layouts = parts.groupBy("pivot").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("core"),
+        F.max(F.struct("weight", "part"))["part"].alias("core"),
         F.ceil(F.max("weight") / block_bytes).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("stray_blocks"),
         F.sum("n").alias("n"),
     )
     layouts = store(layouts.where(F.col("stray_blocks") > 0))
-    in_core, cores, strays = F.col("root") == F.col("core"), F.col("core_blocks"), F.col("stray_blocks")
+    in_core, cores, strays = F.col("part").eqNullSafe(F.col("core")), F.col("core_blocks"), F.col("stray_blocks")
     return (
         join_groups(members, layouts, ["pivot"], "row", "inner", layouts, F.col("n"))
         .withColumn("block", F.when(in_core, strays + _block_among(cores)).otherwise(_block_among(strays)))
@@ -130,12 +158,12 @@ def _search(tiled: DataFrame, similarity: Similarity) -> DataFrame:
                 yield pa.record_batch([roots.take(ends) for ends in np.array(links).T], names=["one", "other"])
 
     needed = tiled.select(*_TILE, "block", "root", "data", "registers", "n_shingles", "owned_bands")
-    in_tiles = needed.repartition(*_TILE).sortWithinPartitions(*_TILE, "root")
+    in_tiles = needed.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "root")
     return in_tiles.mapInArrow(search, f"one {ROW_TYPE}, other {ROW_TYPE}")
 
 
 def _with_root(rows: DataFrame, components: DataFrame, node: Column) -> DataFrame:
-    joined = rows.withColumn("node", node).join(components, "node", "left")
+    joined = join_groups(rows.withColumn("node", node), components, ["node"], "row", "left")
     return joined.withColumn("root", F.coalesce("root", "node")).drop("node")
 
 
@@ -152,8 +180,8 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, b
     if crowded.isEmpty():
         return components
     in_crowds = join_groups(members, crowded, ["pivot"], "row", "left_semi", crowded, F.col("n"))
-    tiles = _across_blocks(store(_with_root(in_crowds, components, F.col("row"))), block_bytes)
-    return connected_components(components.union(_search(tiles, similarity)))
+    still_open = _in_parts(store(_with_root(in_crowds, components, F.col("row"))), similarity)
+    return connected_components(components.union(_search(_across_blocks(still_open, block_bytes), similarity)))
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:

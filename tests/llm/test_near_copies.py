@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bayledger.llm import queries, setsketch, statements
+from bayledger.llm import near_copies, queries, setsketch, statements
 from bayledger.llm.near_copies import drop_near_copies, mark_near_copies
 from bayledger.llm.shingles import Similarity
 from tests.comparison import assert_same_table, tuples
@@ -78,6 +78,15 @@ def test_no_link_is_lost_when_a_large_group_is_cut_into_blocks(spark, many_tasks
     assert sorted(tuples(marked, "doc_id", "n_shingles", "component_id", "kept")) == brute_force(texts, 85)
 
 
+def test_pages_of_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    template, tiles, search = prose("template", 160), [], near_copies._search
+    monkeypatch.setattr(near_copies, "_search", lambda tiled, how: tiles.append(tiled) or search(tiled, how))
+    texts = [f"{template} {prose(page, 20)}" for page in range(600)]
+    marked = mark_near_copies(documents(spark, texts), Similarity(85), block_bytes=150_000)
+    assert marked.where("kept").count() == 600
+    assert [tiled.isEmpty() for tiled in tiles] == [False, True]
+
+
 def test_odd_rows(spark):
     text = prose(1, 200)
     docs = with_ids(
