@@ -147,7 +147,9 @@ def run_export(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
 
 def run_copy(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     """Replace the star schema in a relational database, and account for what it then holds."""
-    return {"reconciliation": export.copy_to_database(_warehouse(spark, args), _database(spark, args))}
+    database = _database(spark, args)
+    export.copy_to_database(_warehouse(spark, args), database)
+    return {"reconciliation": export.reconcile(database.facts(), database.zones())}
 
 
 def run_dashboard(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
