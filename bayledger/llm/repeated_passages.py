@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayledger import settings
 from bayledger.llm.batches import byte_slices, whole_groups
 from bayledger.llm.bucket_pointers import CELL, anchor_runs, repeated_windows
 from bayledger.llm.corpus import ROW_TYPE, let, row_key, store, text_bytes, with_findings
@@ -72,12 +71,13 @@ def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
 def _classify(segments: DataFrame, bucket_segments: int) -> DataFrame:
     """The segments that are ``copied`` in full or ``wanted`` for refinement, and whether their bucket is ``crowded``.
 
-    The rows of a hot bucket or a hot digest are spread over tasks. They need not meet: the bucket is known to be
-    crowded, and the segment to be copied. A sample finds them, which bears only on balance.
+    The rows of a hot bucket or a hot digest are spread over tasks. They need not meet: the bucket counts as
+    crowded, and the segment is known to be copied. A sample finds them, which bears only on balance.
     """
-    stride = max(1, settings.hot_key_rows(segments.sparkSession) // 200)
+    stride = max(1, bucket_segments // 100)
     sample = segments.where(F.pmod(F.xxhash64("row", "origin", "at"), F.lit(stride)) == 0)
-    hot = find_hot_keys(sample.select(F.explode(F.array("bucket", "digest")).alias("key")), "key", F.lit(stride))
+    keys = sample.select(F.explode(F.array("bucket", "digest")).alias("key"))
+    hot = find_hot_keys(keys, "key", F.lit(stride), min_rows=bucket_segments)
     salted = with_salts(with_salts(segments, F.col("bucket"), hot, "bucket_salts"), F.col("digest"), hot, "salts")
     hot_bucket, hot_digest = (F.col("bucket_salts") > 1) | (F.col("salts") > 1), F.col("salts") > 1
     spread = F.xxhash64("bucket", "digest", F.pmod(F.hash("row", "origin", "at"), F.col("salts")))
