@@ -31,7 +31,8 @@ def text_bytes() -> Column:
 def row_key() -> Column:
     """A row's identity: a struct of ``ROW_TYPE`` without nulls, which sorts by ``doc_id``."""
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    return F.struct(doc_id.alias("id"), F.hash(text_or_empty()).alias("variant"))
+    # With the very type that a stored key has, a join needs no cast and later steps can reuse its partitioning.
+    return F.struct(doc_id, F.hash(text_or_empty())).cast(ROW_TYPE)
 
 
 def spare_name(stem: str) -> str:
