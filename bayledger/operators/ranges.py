@@ -34,12 +34,18 @@ def sampled_cuts(rows: DataFrame, key: Sequence[Column], ranges: int) -> list[tu
 
 
 def with_range_number(rows: DataFrame, key: Sequence[Column], cuts: Sequence[Sequence[int]], name: str) -> DataFrame:
-    """Add column ``name``: how many of the ascending cuts are at most the row's key, by binary search."""
+    """Add column ``name``: how many of the ascending cuts are at most the row's key, by binary search.
+
+    The search is one loop in one expression. Unrolled into a column per step, the plan would grow exponentially.
+    """
     fields = [f"part{number}" for number in range(len(key))]
-    table = rows.sparkSession.range(0, 1, 1, 1).select(literal_array(cuts, *fields)).scalar()
     own = F.struct(*(part.cast("bigint").alias(field) for part, field in zip(key, fields)))
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(table, further - 1) <= own, further).otherwise(F.col(name)))
-    return rows
+    steps = F.lit([1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))])
+
+    def search(table: Column, wanted: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return at + F.when(F.get(table, at + step - 1) <= wanted, step).otherwise(0)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return rows.withColumn(name, F.zip_with(F.array(literal_array(cuts, *fields)), F.array(own), search)[0])
