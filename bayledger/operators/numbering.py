@@ -6,7 +6,7 @@ of the earlier blocks into it.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bayledger import settings
@@ -69,14 +69,12 @@ def number_rows(
     return counted.select(*rows.columns, (_add(F.col("_earlier"), F.lit(1))).alias(name))
 
 
-def number_in_order(rows: DataFrame, order: str, name: str, counted_in: DataFrame) -> DataFrame:
-    """Like ``number_rows`` over all rows, but they come out sorted, across partitions too, from the one shuffle.
+def order_ranges(rows: DataFrame, order: str) -> list[Row]:
+    """Ranges of about equal size of a unique integer order, each with its ``first_block`` and exact ``rows_before``.
 
-    ``counted_in`` has the same values of ``order`` and is cheap to scan. Its block sizes give ranges of equal size and
-    the exact number of rows before each. One row per range, so at most one per shuffle partition, is collected.
+    It takes a scan of that column alone. There is at most one range per shuffle partition.
     """
-    block = F.shiftright(order, ORDER_BITS[0])
-    sizes = counted_in.groupBy(block.alias("block")).agg(F.count("*").alias("_value"))
+    sizes = rows.groupBy(F.shiftright(order, ORDER_BITS[0]).alias("block")).agg(F.count("*").alias("_value"))
     before = F.zeroifnull("_earlier")
     share = before / sizes.agg(F.sum("_value")).scalar()
     ranges = (
@@ -85,8 +83,13 @@ def number_in_order(rows: DataFrame, order: str, name: str, counted_in: DataFram
         .groupBy("range")
         .agg(F.min("block").alias("first_block"), F.min(before).alias("rows_before"))
     )
-    ranges = sorted(ranges.collect())
-    placed = with_range_number(rows, [block], [[found.first_block] for found in ranges[1:]], "_range")
+    return sorted(ranges.collect())
+
+
+def number_in_order(rows: DataFrame, order: str, name: str, ranges: Sequence[Row]) -> DataFrame:
+    """Like ``number_rows`` over all rows, given their ``order_ranges``. They come out sorted, across partitions too."""
+    cuts = [[found.first_block] for found in ranges[1:]]
+    placed = with_range_number(rows, [F.shiftright(order, ORDER_BITS[0])], cuts, "_range")
     rows_before = F.get(literal_array(([found.rows_before] for found in ranges), "rows"), "_range")["rows"]
     in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     in_order = placed.repartitionById(max(len(ranges), 1), "_range").sortWithinPartitions(order)

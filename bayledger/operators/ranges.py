@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from bayledger.operators.literals import literal_array
 
 _SAMPLES_PER_RANGE = 32
+# Up to this many cuts, comparing with each in generated code beats a search, which Spark interprets.
+_FEW_CUTS = 16
 
 
 def range_cuts(rows: DataFrame, position: Column, ranges: int) -> list[int]:
@@ -33,11 +35,19 @@ def sampled_cuts(rows: DataFrame, key: Sequence[Column], ranges: int) -> list[tu
     return sorted({sample[len(sample) * step // ranges] for step in range(1, ranges) if sample})
 
 
+def _reaches(key: Sequence[Column], cut: Sequence[int]) -> Column:
+    if len(key) == 1:
+        return key[0] >= cut[0]
+    return (key[0] > cut[0]) | ((key[0] == cut[0]) & _reaches(key[1:], cut[1:]))
+
+
 def with_range_number(rows: DataFrame, key: Sequence[Column], cuts: Sequence[Sequence[int]], name: str) -> DataFrame:
     """Add column ``name``: how many of the ascending cuts are at most the row's key, by binary search.
 
     The search is one loop in one expression. Unrolled into a column per step, the plan would grow exponentially.
     """
+    if 0 < len(cuts) <= _FEW_CUTS:
+        return rows.withColumn(name, sum(_reaches(key, cut).eqNullSafe(True).cast("int") for cut in cuts))
     fields = [f"part{number}" for number in range(len(key))]
     own = F.struct(*(part.cast("bigint").alias(field) for part, field in zip(key, fields)))
     steps = F.lit([1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))])

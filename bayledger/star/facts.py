@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.concurrency import side_by_side
 from bayledger.functions.occupancy import PEAK_HOURS, is_occupied, peak_hour_flag
 from bayledger.functions.parsing import nan_to_null
 from bayledger.functions.times import day_of_week, hour_of_day
 from bayledger.operators.joins import join_dimension
-from bayledger.operators.numbering import number_in_order, number_rows
+from bayledger.operators.numbering import number_in_order, number_rows, order_ranges
 from bayledger.schemas import FACT_OCCUPANCY
+from bayledger.sources.scratch import materialize
 from bayledger.star.lookup import SECTION, ZONE, attach_zones, section_zones
 
 # Event columns that go by another name in the warehouse.
@@ -49,8 +51,12 @@ def with_zone_id(facts: DataFrame, sections: DataFrame) -> DataFrame:
 
 def with_keys(facts: DataFrame, sections: DataFrame, after: int = 0) -> DataFrame:
     """Add ``zone_id``, and an ``id`` that continues after the given one. The facts come out sorted by id."""
-    numbered = number_in_order(with_zone_id(facts, sections), "src_order", "id", counted_in=facts)
-    return numbered.withColumn("id", F.col("id") + after)
+    zoned, ranges = side_by_side(
+        facts.sparkSession,
+        lambda: with_zone_id(facts, materialize(sections.select(SECTION, "zone_id"))),
+        lambda: order_ranges(facts, "src_order"),
+    )
+    return number_in_order(zoned, "src_order", "id", ranges).withColumn("id", F.col("id") + after)
 
 
 def project_fact_columns(facts: DataFrame) -> DataFrame:

@@ -16,9 +16,15 @@ from bayledger.operators.edit_distance import candidate_pairs, within_two_edits
 from bayledger.operators.joins import join_dimension, join_groups
 from bayledger.operators.lookback import with_least_in_lookback
 from bayledger.operators.neighbours import nearest_neighbours
-from bayledger.operators.numbering import number_in_order, number_rows, number_sorted, with_earlier_maximum
+from bayledger.operators.numbering import (
+    number_in_order,
+    number_rows,
+    number_sorted,
+    order_ranges,
+    with_earlier_maximum,
+)
 from bayledger.operators.quantiles import exact_quantiles
-from bayledger.operators.ranges import range_cuts, range_filters
+from bayledger.operators.ranges import range_cuts, range_filters, with_range_number
 from bayledger.operators.skew import find_hot_keys, with_group_aggregates
 from bayledger.operators.timeline import Timeline, overlap_levels, with_trailing_count
 from bayledger.settings import HOT_KEY_ROWS
@@ -223,7 +229,8 @@ def test_salts_are_in_proportion_to_a_keys_rows(spark):
 
 def test_rows_numbered_in_order_come_out_sorted_in_balanced_partitions(spark):
     rows = spark.range(5000).select((F.xxhash64("id") % 10**9).alias("order"))
-    numbered = tuples(number_in_order(rows, "order", "number", rows).withColumn("task", F.spark_partition_id()))
+    in_order = number_in_order(rows, "order", "number", order_ranges(rows, "order"))
+    numbered = tuples(in_order.withColumn("task", F.spark_partition_id()))
     assert numbered == sorted(numbered) and [row[1] for row in numbered] == list(range(1, 5001))
     assert max(np.bincount([row[2] for row in numbered])) < 700
 
@@ -254,3 +261,10 @@ def test_a_long_common_prefix_does_not_make_all_pairs_candidates(spark):
     sides = frame(spark, {"p": "string"}, zip(targets)), "p", frame(spark, {"o": "string"}, zip(names)), "o"
     candidates = set(tuples(candidate_pairs(*sides)))
     assert set(zip(targets, names[::10])) <= candidates and len(candidates) < 5 * len(targets)
+
+
+@pytest.mark.parametrize("count", [0, 5, 20_000])
+def test_range_numbers_are_right_and_can_be_filtered_for_any_number_of_cuts(spark, count):
+    cuts = [divmod(2 * step, 3) for step in range(count)]
+    placed = with_range_number(spark.range(60), [F.floor(F.col("id") / 3), F.col("id") % 3], cuts, "range")
+    assert sorted(tuples(placed.where("range >= 0"))) == [(n, min(count, n // 2 + 1)) for n in range(60)]
