@@ -37,7 +37,7 @@ def append_new_files(
     """Load all of the folder's files that the ledger lacks, in name order, and return how many there were.
 
     A batch's ledger rows are written last. If a run dies before that, the next one takes the same batch number
-    and overwrites what was left.
+    and replaces what was left.
     """
     deliveries = list_deliveries(warehouse.spark, landing_folder)
     _require_unique_names(deliveries)

@@ -14,6 +14,7 @@ from bayledger.models.evaluation import Backtest, backtest
 from bayledger.models.group_means import OVERALL, GroupMean, GroupMeans
 from bayledger.reports.occupancy import event_counts
 from bayledger.reports.trends import PLAUSIBLE_TEMPERATURES
+from bayledger.sources import files
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import store
 from bayledger.star.lookup import SECTION, sum_by_zone
@@ -73,7 +74,8 @@ class ReadingModel:
         if self._has_both_outcomes(facts):
             features = materialize(self._features(training, training=True).select("label", "features"))
             regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(features)
-            regression.write().overwrite().save(f"{self.folder}/regression")
+            with files.replacing(facts.sparkSession, f"{self.folder}/regression") as target:
+                regression.save(target)
 
     def score(self, facts: DataFrame) -> DataFrame:
         """Add ``probability``, and as ``baseline`` the occupied share in training, or a half without training."""

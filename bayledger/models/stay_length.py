@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.times import hour_of_day, wall_clock
 from bayledger.models.evaluation import Backtest, backtest
 from bayledger.models.group_means import OVERALL, GroupMean, GroupMeans
+from bayledger.sources import files
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import store
 from bayledger.star.lookup import SECTION
@@ -48,7 +49,8 @@ class StayModel:
         if self._is_trained(stays):
             features = materialize(self._features(training, training=True).select("label", "features"))
             regression = LinearRegression(solver="normal", regParam=1e-4).fit(features)
-            regression.write().overwrite().save(f"{self.folder}/regression")
+            with files.replacing(stays.sparkSession, f"{self.folder}/regression") as target:
+                regression.save(target)
 
     def score(self, stays: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, using only what a stay's first reading tells."""

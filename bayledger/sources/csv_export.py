@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bayledger.sources import files
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,7 +23,8 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the export in a folder. Sorted rows give part files that are in order when taken by name."""
-    rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder, mode="overwrite")
+    with files.replacing(rows.sparkSession, folder) as target:
+        rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(target)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -1,8 +1,15 @@
 """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Where replaced versions are kept. Spark's readers skip a folder whose name starts with an underscore.
+REPLACED = "_replaced"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the path in the form that it takes."""
@@ -43,3 +50,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     destination = locate(spark, target)[1]
     if not (system.mkdirs(destination.getParent()) and system.rename(location, destination)):
         raise OSError(f"could not move {source} to {target}")
+
+
+def folder_aside(spark: SparkSession, path: str) -> str:
+    """An unused path for the versions of ``path`` that are not in force, in the folder ``_replaced`` beside it."""
+    parent, name = qualify(spark, path).rsplit("/", 1)
+    return f"{parent}/{REPLACED}/{name}/{uuid.uuid4().hex}"
+
+
+def swap_in(spark: SparkSession, new: str, path: str, old: str) -> None:
+    """Move ``new`` to ``path``. Whatever lies there is first moved to ``old``, and kept."""
+    if exists(spark, path):
+        move(spark, path, old)
+    move(spark, new, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write to. Once the block has ended, what it wrote lies at ``path``.
+
+    Nothing is deleted. An earlier version stays in force until the new one is whole, and is then kept aside.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    aside = folder_aside(spark, path)
+    yield f"{aside}/new"
+    swap_in(spark, f"{aside}/new", path, f"{aside}/old")

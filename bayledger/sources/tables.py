@@ -1,6 +1,8 @@
-"""Stored Parquet tables, and the ways of writing them that make a repeated write harmless."""
+"""Stored Parquet tables, and the ways of writing them that make a repeated write harmless.
+
+No write deletes anything. What it replaces is kept in the folder ``_replaced`` beside the table.
+"""
 
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -50,22 +52,21 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.finish_rewrite()
-        self._overwrite(rows, "static")
+        with files.replacing(self.spark, self.path) as folder:
+            self._write(rows, folder)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Add the partitions that occur in ``rows``, or replace an earlier attempt at them."""
-        self._overwrite(rows, "dynamic")
+        """Add the partitions that occur in ``rows``, or replace an earlier attempt at them. Each arrives whole."""
+        self._swap_in(self._draft(rows))
 
     def rewrite(self, rows: DataFrame, emptied: Iterable[Sequence[object]] = ()) -> None:
         """Replace the partitions that occur in ``rows`` or in ``emptied``, or all of a table that has none.
 
         The rows may be derived from this table. They are written aside, and one rename then declares them due. A stop
-        before it changes nothing, and after it the next reader finishes the swap. What is replaced is kept beside the
-        table, in ``<table>.replaced``.
+        before it changes nothing, and after it the next reader finishes the swap.
         """
         self.finish_rewrite()
-        draft = f"{self.path}.replaced/{uuid.uuid4().hex}"
-        Table(self.spark, f"{draft}/new", self.schema, self.partition_by).replace(rows)
+        draft = self._draft(rows)
         for values in emptied:
             partition = "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
             files.make_folder(self.spark, f"{draft}/new/{partition}")
@@ -75,28 +76,33 @@ class Table:
     def finish_rewrite(self) -> None:
         """Move the partitions of a rewrite that is due into place, if there is one."""
         due = f"{self.path}.due"
-        if not files.exists(self.spark, due):
-            return
-        waiting = [""] if files.exists(self.spark, f"{due}/new") else []
+        if files.exists(self.spark, due):
+            self._swap_in(due)
+            files.move(self.spark, due, files.folder_aside(self.spark, self.path))
+
+    def append(self, rows: DataFrame) -> None:
+        conform(rows, self.schema).write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        conform(rows, self.schema).write.options(**_MARK_SUCCESS).parquet(folder, partitionBy=list(self.partition_by))
+
+    def _draft(self, rows: DataFrame) -> str:
+        """A folder aside that holds the rows as ``new``, and will take what they replace as ``old``."""
+        draft = files.folder_aside(self.spark, self.path)
+        self._write(rows, f"{draft}/new")
+        return draft
+
+    def _swap_in(self, draft: str) -> None:
+        waiting = [""] if files.exists(self.spark, f"{draft}/new") else []
         for column in self.partition_by:
             waiting = [
                 f"{parent}/{name}"
                 for parent in waiting
-                for name in files.child_names(self.spark, f"{due}/new{parent}")
+                for name in files.child_names(self.spark, f"{draft}/new{parent}")
                 if name.startswith(f"{column}=")
             ]
         for partition in waiting:
-            if files.exists(self.spark, self.path + partition):
-                files.move(self.spark, self.path + partition, f"{due}/old{partition}")
-            files.move(self.spark, f"{due}/new{partition}", self.path + partition)
-        files.move(self.spark, due, f"{self.path}.replaced/{uuid.uuid4().hex}")
-
-    def append(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = conform(rows, self.schema).write.options(partitionOverwriteMode=mode, **_MARK_SUCCESS)
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+            files.swap_in(self.spark, f"{draft}/new{partition}", self.path + partition, f"{draft}/old{partition}")
 
 
 @dataclass(frozen=True)
@@ -194,7 +200,8 @@ def on_dates_of(rows: DataFrame) -> Column:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path with a result, whatever its columns, and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite")
+    with files.replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from bayledger.concurrency import side_by_side
 from bayledger.schemas import CSV_LINES
@@ -160,6 +161,34 @@ def test_a_rewrite_that_dies_at_any_rename_is_undone_or_finished(spark, tmp_path
     assert sorted(tuples(table.read())) == ([(1, 1), (2, 2)] if nth == 1 else [(10, 1), (20, 2)])
 
 
+@pytest.mark.parametrize(("write", "kind"), [(store, "parquet"), (write_csv, "csv")])
+def test_a_result_survives_a_failed_replacement_and_is_kept_after_one_that_works(spark, tmp_path, write, kind):
+    def ids(folder):
+        return sorted(tuples(spark.read.load(str(folder), kind, "id bigint", header=True)))
+
+    result = tmp_path / "a result"
+    write(spark.range(2), str(result))
+    (result / "_notes.txt").write_text("keep")
+    with pytest.raises(SparkRuntimeException):
+        write(spark.range(1).where("raise_error('stop') IS NULL"), str(result))
+    assert ids(result) == [(0,), (1,)]
+    write(spark.range(7, 8), f"{result}/")
+    (earlier,) = tmp_path.glob(f"{files.REPLACED}/a result/*/old")
+    assert ids(result) == [(7,)] and ids(earlier) == [(0,), (1,)]
+    assert (earlier / "_notes.txt").read_text() == "keep"
+
+
+def test_replaced_partitions_are_kept_but_not_read(spark, tmp_path):
+    schema = {"value": "int", "key": "int"}
+    table = Table(spark, str(tmp_path / "table"), schema, ["key"])
+    table.replace(frame(spark, schema, [(1, 1), (2, 2), (3, 3)]))
+    first_files = {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    table.partition(1).replace(frame(spark, schema, [(10, 1)]))
+    table.replace_partitions(frame(spark, schema, [(20, 2), (40, None)]))
+    assert sorted(tuples(table.read())) == [(3, 3), (10, 1), (20, 2), (40, None)]
+    assert first_files < {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+
+
 def test_a_log_adds_up_the_same_before_and_after_compaction(spark, tmp_path):
     schema, old = {"time": "timestamp_ntz", "total": "bigint"}, datetime(1969, 12, 31, 23, 30)
     log = HourlyLog(spark, str(tmp_path), schema, "time", ["total"], max_parts=2)
