@@ -23,6 +23,20 @@ _KEY_ALPHABETS = (("0", "1"), ("2", "7"), ("8", "9"), ("a", "f"), ("g", "z"), ("
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key) {0,3}(?:= {0,3}["']?|: {0,3}["'])"""
 _SECRET_LABEL = rf"(?:{_ASSIGNMENT}|A[KS]IA(?=[A-Z\d]{{16}})|gh[pos]_(?=\w{{20}}))"
 _NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
+# The countries whose IBAN ends in a full group of four, by its length. Only that tells it from a word that follows.
+_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN = "|".join(
+    [
+        *(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}" for length, countries in _IBAN_LENGTHS.items()),
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+    ]
+)
 # The days from 1900 to 2099 are 17 * 4297.
 _FIRST_DAY, _DAY_BLOCKS, _DAYS_PER_BLOCK = date(1900, 1, 1), 17, 4297
 
@@ -185,7 +199,7 @@ WORD_FORMATS = (
 NUMBER_FORMATS = (
     Format(
         "iban",
-        r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)(?!\w)",
+        rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{_IBAN})(?!\w)",
         lambda found: (_iban_remainder(found) == 1) & ~F.substring(found, 3, 2).isin("00", "01", "99"),
         _iban_cells,
         _write_iban,
