@@ -8,9 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from bayledger.llm import exact_copies, mixing, near_copies, packing, pseudonyms, quality, sharding
-from bayledger.llm.repeated_lines import UNIT_ENDS, remove_repeated_units
+from bayledger.llm.repeated_lines import PASSAGE_WORDS, remove_repeated_units
 from bayledger.llm.repeated_passages import PASSAGE_BYTES, remove_repeated_passages
 from bayledger.llm.shingles import Similarity
+from bayledger.llm.text_units import UNIT_ENDS
 from bayledger.llm.warc import WebArchive
 from bayledger.session import build_session
 from bayledger.sources.scratch import temporary_tables
@@ -39,8 +40,8 @@ def drop_copies(docs: DataFrame, args: Namespace) -> DataFrame:
 
 
 def cut_lines(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Remove lines or paragraphs that stood earlier in the corpus."""
-    return remove_repeated_units(docs, args.unit)
+    """Remove lines or paragraphs, and long passages inside them, that stood earlier in the corpus."""
+    return remove_repeated_units(docs, args.unit, passage_words=args.passage_words)
 
 
 def cut_passages(docs: DataFrame, args: Namespace) -> DataFrame:
@@ -91,7 +92,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--restore", action="store_true", help="turn pseudonyms back into their values")
     add(judge).add_argument("--labels", help="Parquet table of doc_id and quality to train on")
     add(drop_copies).add_argument("--percent", type=int, help="least Jaccard similarity of five-word shingles")
-    add(cut_lines).add_argument("--unit", choices=UNIT_ENDS, default="line")
+    command = add(cut_lines)
+    command.add_argument("--unit", choices=UNIT_ENDS, default="line")
+    command.add_argument("--passage-words", type=int, default=PASSAGE_WORDS, help="shortest passage; 0 for none")
     add(cut_passages).add_argument("--length", type=int, default=PASSAGE_BYTES, help="bytes, a multiple of 8")
     command = add(mix)
     command.add_argument("--weights", type=json.loads, help='whole numbers by source, such as {"web": 7, "books": 3}')

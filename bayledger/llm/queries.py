@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text without the lines that stood earlier in the corpus, and where those were."""
+    """Every text without the lines, and the passages of 50 words or more, that stood earlier; and where those were."""
     cut = remove_repeated_units(read_table(spark, folder))
     return cut.select(
         "doc_id",

@@ -2,39 +2,63 @@
 
 Only digests and offsets are grouped. The earliest occurrence is a minimum, which each task takes first for itself,
 so a line that stands in every document costs no more than any other.
+
+A passage that was pasted into the middle of a line, or wrapped anew, repeats no line. It is found in the same way
+with finer units: first stretches of words, and single windows of words only where two stretches agree in part.
 """
 
-import re
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.llm.batches import byte_slices
+from bayledger.llm import text_units
 from bayledger.llm.corpus import ROW_TYPE, row_key, store, text_bytes, with_findings
-from bayledger.llm.spans import NO_SPANS, listed_spans, without_spans
+from bayledger.llm.spans import NO_SPANS, listed_spans, merged_spans, without_spans
 from bayledger.operators.joins import join_groups
 
-# What ends each kind of unit. The ending belongs to the unit and is removed with it.
-UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
-_TEXT_BYTES_AT_ONCE = 4 << 20
+PASSAGE_WORDS = 50
+_UNIT = {"start": "bigint", "end": "bigint", "digest": "binary"}
+_UNITS_AT_ONCE = 32_768
+
+
+def _ranked_texts(docs: DataFrame, priority: Column | None) -> DataFrame:
+    rank = F.coalesce((F.lit(0) if priority is None else priority).cast("bigint"), F.lit(2**63 - 1))
+    return docs.select(rank.alias("priority"), row_key().alias("row"), text_bytes().alias("data"))
+
+
+def _units(texts: DataFrame, cut: Callable[..., Iterator[tuple]], **further: str) -> DataFrame:
+    """``priority``, ``row`` and the fields of each unit that ``cut`` makes from the other columns of a text."""
+    arguments = texts.drop("priority", "row").columns
+    fields = {"priority": "bigint", "row": ROW_TYPE} | _UNIT | further
 
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_text = (cut(*(batch[name][at].as_py() for name in arguments)) for at in range(len(batch)))
+            for found in batched(((at, *one) for at, units in enumerate(by_text) for one in units), _UNITS_AT_ONCE):
+                owners, *columns = map(pa.array, zip(*found, strict=True))
+                ranks = [batch[name].take(owners) for name in ("priority", "row")]
+                yield pa.record_batch([*ranks, *columns], names=list(fields))
+
+    return store(texts.mapInArrow(digest, ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())))
 
-def normalised_words(unit: bytes) -> list[str]:
-    """The words of a unit, without differences of case, white space and Unicode compatibility forms."""
-    return unicodedata.normalize("NFKC", unit.decode(errors="replace")).casefold().split()
+
+def _with_earliest(units: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``kept_row`` and ``kept_start`` of the earliest equal unit. Only a left join keeps the unique ones."""
+    earliest = F.min(F.struct("priority", "row", "start")).alias("first")
+    repeated = store(units.groupBy("digest").agg(earliest, F.count("*").alias("n")).where(F.col("n") > 1))
+    joined = join_groups(units, repeated, ["digest"], "row", how, repeated, F.col("n"))
+    return joined.withColumns({"kept_row": F.col("first.row"), "kept_start": F.col("first.start")}).drop("first", "n")
 
 
-def _units(data: bytes, ends: re.Pattern, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    start = 0
-    for end in [*(found.end() for found in ends.finditer(data)), len(data)]:
-        words = normalised_words(data[start:end])
-        if words and len(words) >= min_words:
-            yield start, end, xxhash.xxh3_128_digest(" ".join(words).encode())
-        start = end
+def _with_shared_seed(stretches: DataFrame) -> DataFrame:
+    """The stretches whose seed is also that of a stretch in another document."""
+    in_several = (F.min(F.xxhash64("row")) != F.max(F.xxhash64("row"))).alias("in_several")
+    shared = store(stretches.groupBy("seed").agg(in_several, F.count("*").alias("n")).where("in_several"))
+    return join_groups(stretches, shared, ["seed"], "row", "left_semi", shared, F.col("n"))
 
 
 def find_repeated_units(
@@ -44,40 +68,50 @@ def find_repeated_units(
 
     Occurrences rank by the integer ``priority`` of their document (lowest first, null last), its id and their offset.
     """
-    ends = UNIT_ENDS[unit]
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in byte_slices(batch["data"], _TEXT_BYTES_AT_ONCE)):
-            texts = part["data"].to_pylist()
-            if found := [(at, *one) for at, data in enumerate(texts) for one in _units(data, ends, min_words)]:
-                owners, *columns = map(pa.array, zip(*found, strict=True))
-                ranks = [part[name].take(owners) for name in ("priority", "row")]
-                yield pa.record_batch([*ranks, *columns], names=["priority", "row", "start", "end", "digest"])
-
-    rank = F.coalesce((F.lit(0) if priority is None else priority).cast("bigint"), F.lit(2**63 - 1))
-    texts = docs.select(rank.alias("priority"), row_key().alias("row"), text_bytes().alias("data"))
-    units = store(texts.mapInArrow(digest, f"priority bigint, row {ROW_TYPE}, start bigint, end bigint, digest binary"))
-    earliest = F.min(F.struct("priority", "row", "start")).alias("first")
-    repeated = store(units.groupBy("digest").agg(earliest, F.count("*").alias("n")).where(F.col("n") > 1))
+    cut = partial(text_units.whole_units, ends=text_units.UNIT_ENDS[unit], min_words=min_words)
     return (
-        join_groups(units, repeated, ["digest"], "row", "inner", repeated, F.col("n"))
-        .select("row", "start", "end", F.col("first.row").alias("kept_row"), F.col("first.start").alias("kept_start"))
+        _with_earliest(_units(_ranked_texts(docs, priority), cut))
+        .select("row", "start", "end", "kept_row", "kept_start")
         .where((F.col("row") != F.col("kept_row")) | (F.col("start") != F.col("kept_start")))
     )
 
 
+def find_copied_passages(docs: DataFrame, words: int = PASSAGE_WORDS, priority: Column | None = None) -> DataFrame:
+    """The same columns for overlapping spans that cover exactly the windows of ``words`` words in an earlier document.
+
+    A stretch that an earlier document has is settled whole, so a copy costs a row per stretch and not per word.
+    """
+    if words < 1:
+        raise ValueError("a passage must have at least one word")
+    texts, is_copied = _ranked_texts(docs, priority), F.coalesce(F.col("row") != F.col("kept_row"), F.lit(False))
+    stretches = _units(texts, partial(text_units.stretches, length=words), seed="bigint")
+    ranked = store(_with_earliest(store(_with_shared_seed(stretches)), "left").drop("digest"))
+    unsettled = store(listed_spans(_with_shared_seed(ranked.where(~is_copied))))
+    windows = _with_earliest(_units(texts.join(unsettled, "row"), partial(text_units.windows, length=words)))
+    columns = "row", "start", "end", "kept_row", "kept_start"
+    return ranked.select(*columns).union(windows.select(*columns)).where(is_copied)
+
+
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 5, priority: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 5,
+    priority: Column | None = None,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
-    """Add ``removed_spans``, the byte offsets in the original text of each removed unit, and ``kept_text``.
+    """Add ``removed_spans``, the byte offsets in the original text of each removed run, and ``kept_text``.
 
     Units with fewer than ``min_words`` words coincide by chance, and stay. A repeat inside one document goes like any
-    other. A null or empty text gives no spans and an empty ``kept_text``. Repeated rows are one document here: they
-    share a result and do not empty each other. Every row is returned.
+    other. So do passages of at least ``passage_words`` words that an earlier document has, wherever its lines break;
+    with 0, only whole units go. A null or empty text gives no spans and an empty ``kept_text``. Repeated rows are one
+    document here: they share a result and do not empty each other. Every row is returned.
     """
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.expr(NO_SPANS))
         return {"removed_spans": spans, "kept_text": without_spans(text_bytes(), spans)}
 
-    return with_findings(docs, listed_spans(find_repeated_units(docs, unit, min_words, priority)), cut)
+    repeats = find_repeated_units(docs, unit, min_words, priority)
+    if passage_words:
+        repeats = repeats.union(find_copied_passages(docs, passage_words, priority))
+    return with_findings(docs, store(merged_spans(repeats)), cut)

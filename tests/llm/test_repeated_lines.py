@@ -1,29 +1,33 @@
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from bayledger.llm import queries
 from bayledger.llm.repeated_lines import remove_repeated_units
 from tests.comparison import tuples
-from tests.llm.samples import ODD_TEXTS, checked, documents, numbered, prose, with_ids, write_tables
+from tests.llm.samples import ODD_TEXTS, checked, documents, edited, numbered, prose, with_ids, write_tables
 
 LINE = "Thé same five words again"
 
 
-def brute_force(texts):
-    seen, results = set(), []
-    for text in texts:
-        kept, spans, offset = "", [], 0
-        *lines, last = (text or "").split("\n")
-        for line in [*(line + "\n" for line in lines), last]:
-            words, size = tuple(line.lower().split()), len(line.encode())
-            if len(words) >= 5 and words in seen:
-                spans.append((offset, offset + size))
-            else:
-                kept += line
-            seen.add(words)
-            offset += size
-        results.append((kept, len(spans), offset - len(kept.encode()), spans))
+def brute_force(texts, passage_words=50):
+    lines, passages, results = set(), {}, []
+    for number, data in enumerate((text or "").encode() for text in texts):
+        removed = bytearray(len(data))
+        for line in re.finditer(rb"[^\n]*\n?", data):
+            words = tuple(line[0].decode().lower().split())
+            if len(words) >= 5 and words in lines:
+                removed[line.start() : line.end()] = b"x" * len(line[0])
+            lines.add(words)
+        words = list(re.finditer(rb"\S+", data))
+        for window in zip(*(words[at:] for at in range(passage_words))):
+            if passages.setdefault(b" ".join(word[0] for word in window).decode().lower(), number) != number:
+                removed[window[0].start() : window[-1].end()] = b"x" * (window[-1].end() - window[0].start())
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        results.append((kept.decode(), len(spans), len(data) - len(kept), spans))
     return results
 
 
@@ -38,6 +42,38 @@ def test_only_first_occurrences_stay_even_of_a_hot_line(spark, many_tasks, tmp_p
     assert [row[1:] for row in sorted(tuples(result))] == brute_force(texts)
 
 
+def test_passages_inside_lines_go_to_the_word_even_if_hot(spark, many_tasks, tmp_path):
+    passage, long = prose("passage", 50, 50), prose("long", 30_000, 30_000)
+    texts = [
+        *(f"{prose(at, at % 40, 99)} {passage} {prose(-at - 1, 1 + at % 7)}" for at in range(300)),
+        f"wrapped anew {prose('passage', 50, 4).replace('.', '').upper()}. yelled",
+        f"one word short {passage.split(' ', 1)[1]}",
+        long,
+        edited(long, 1, 300),
+        "again " * 400,
+        "again " * 70,
+    ]
+    result = sorted(tuples(queries.repeated_lines(spark, write_tables(tmp_path, documents=numbered(texts)))))
+    assert [row[1:] for row in result] == brute_force(texts)
+    assert [result[at][1] for at in (0, 300, 301)] == [texts[0], "wrapped anew  yelled", texts[301]]
+
+
+@pytest.mark.parametrize("passage_words", [0, 1, 9])
+def test_passages_of_any_length_in_texts_of_two_words(spark, passage_words):
+    draw = random.Random(passage_words)
+    texts = ["".join(draw.choices(["a ", "é\t ", "a\n"], [9, 9, 1], k=draw.randrange(60))) for _ in range(60)]
+    cut = remove_repeated_units(documents(spark, texts), passage_words=passage_words)
+    expected = [(kept, spans) for kept, _, _, spans in brute_force(texts, passage_words)]
+    assert [row[1:] for row in sorted(tuples(cut, "doc_id", "kept_text", "removed_spans"))] == expected
+
+
+def test_passages_rank_like_lines_among_odd_rows(spark):
+    passage = "ﬁve\u00a0¨ " + prose(1, 60, 60)
+    docs = with_ids(spark, (None, f"a {passage}"), (1, f"b {passage}"), (2, passage), (2, passage), (3, None))
+    expected = [(1, "b "), (2, passage), (2, passage), (3, ""), (None, "a ")]
+    assert checked(remove_repeated_units(docs, priority=-F.col("doc_id")), "doc_id", "kept_text") == expected
+
+
 def test_units_are_normalised_and_priority_outranks_ids(spark):
     docs = documents(spark, [f"a\n{LINE}\nb", " THÉ  same ﬁve\twords again\r\n"])
     cut = remove_repeated_units(docs, priority=F.nullif("doc_id", F.lit(0)))
