@@ -8,42 +8,33 @@ with finer units: first stretches of words, and single windows of words only whe
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.llm import text_units
+from bayledger.llm.batches import byte_slices
 from bayledger.llm.corpus import ROW_TYPE, row_key, store, text_bytes, with_findings
 from bayledger.llm.spans import NO_SPANS, listed_spans, merged_spans, without_spans
+from bayledger.llm.text_units import UNIT_ENDS, Words
 from bayledger.operators.joins import join_groups
 
 PASSAGE_WORDS = 50
-_UNIT = {"start": "bigint", "end": "bigint", "digest": "binary"}
-_UNITS_AT_ONCE = 32_768
+_TEXT_BYTES_AT_ONCE = 64 << 10
+_UNIT = f"priority bigint, row {ROW_TYPE}, start bigint, end bigint, digest binary, seed bigint"
+_REPEAT = ("row", "start", "end", "kept_row", "kept_start")
 
 
-def _ranked_texts(docs: DataFrame, priority: Column | None) -> DataFrame:
-    rank = F.coalesce((F.lit(0) if priority is None else priority).cast("bigint"), F.lit(2**63 - 1))
-    return docs.select(rank.alias("priority"), row_key().alias("row"), text_bytes().alias("data"))
-
-
-def _units(texts: DataFrame, cut: Callable[..., Iterator[tuple]], **further: str) -> DataFrame:
-    """``priority``, ``row`` and the fields of each unit that ``cut`` makes from the other columns of a text."""
-    arguments = texts.drop("priority", "row").columns
-    fields = {"priority": "bigint", "row": ROW_TYPE} | _UNIT | further
+def _units(texts: DataFrame, cut: Callable[[Words, pa.RecordBatch], pa.Table]) -> DataFrame:
+    """Store the units that ``cut`` makes of each few rows, with the ``priority`` and ``row`` of their text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_text = (cut(*(batch[name][at].as_py() for name in arguments)) for at in range(len(batch)))
-            for found in batched(((at, *one) for at, units in enumerate(by_text) for one in units), _UNITS_AT_ONCE):
-                owners, *columns = map(pa.array, zip(*found, strict=True))
-                ranks = [batch[name].take(owners) for name in ("priority", "row")]
-                yield pa.record_batch([*ranks, *columns], names=list(fields))
+        for part in (batch[rows] for batch in batches for rows in byte_slices(batch["data"], _TEXT_BYTES_AT_ONCE)):
+            for found in cut(Words(part["data"].to_pylist()), part).combine_chunks().to_batches():
+                ranks = {name: part[name].take(found["text"]) for name in ("priority", "row")}
+                yield pa.record_batch(ranks | {name: found[name] for name in ("start", "end", "digest", "seed")})
 
-    return store(texts.mapInArrow(digest, ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())))
+    return store(texts.mapInArrow(digest, _UNIT))
 
 
 def _with_earliest(units: DataFrame, how: str = "inner") -> DataFrame:
@@ -61,35 +52,44 @@ def _with_shared_seed(stretches: DataFrame) -> DataFrame:
     return join_groups(stretches, shared, ["seed"], "row", "left_semi", shared, F.col("n"))
 
 
+def _copied_passages(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """Overlapping spans that cover exactly the windows of ``length`` words that an earlier document has.
+
+    A stretch that an earlier document has is settled whole, so a copy costs a row per stretch and not per word.
+    """
+    is_copied = F.coalesce(F.col("row") != F.col("kept_row"), F.lit(False))
+    ranked = store(_with_earliest(store(_with_shared_seed(stretches)), "left").select(*_REPEAT, "seed"))
+    unsettled = texts.join(store(listed_spans(_with_shared_seed(ranked.where(~is_copied)))), "row")
+    windows = _units(unsettled, lambda words, part: words.windows(part["spans"].to_pylist(), length))
+    return ranked.select(*_REPEAT).union(_with_earliest(windows).select(*_REPEAT)).where(is_copied)
+
+
 def find_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 5, priority: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 5,
+    priority: Column | None = None,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """Each occurrence to remove: ``row``, ``start`` and ``end``, and ``kept_row`` and ``kept_start`` of the first.
 
     Occurrences rank by the integer ``priority`` of their document (lowest first, null last), its id and their offset.
+    Those that make up a passage overlap.
     """
-    cut = partial(text_units.whole_units, ends=text_units.UNIT_ENDS[unit], min_words=min_words)
-    return (
-        _with_earliest(_units(_ranked_texts(docs, priority), cut))
-        .select("row", "start", "end", "kept_row", "kept_start")
-        .where((F.col("row") != F.col("kept_row")) | (F.col("start") != F.col("kept_start")))
-    )
+    if passage_words < 0:
+        raise ValueError("the length of a passage must not be negative")
+    ends = UNIT_ENDS[unit]
 
+    def cut(words: Words, _: pa.RecordBatch) -> pa.Table:
+        whole = words.whole_units(ends, min_words)
+        return pa.concat_tables([whole, words.stretches(passage_words)]) if passage_words else whole
 
-def find_copied_passages(docs: DataFrame, words: int = PASSAGE_WORDS, priority: Column | None = None) -> DataFrame:
-    """The same columns for overlapping spans that cover exactly the windows of ``words`` words in an earlier document.
-
-    A stretch that an earlier document has is settled whole, so a copy costs a row per stretch and not per word.
-    """
-    if words < 1:
-        raise ValueError("a passage must have at least one word")
-    texts, is_copied = _ranked_texts(docs, priority), F.coalesce(F.col("row") != F.col("kept_row"), F.lit(False))
-    stretches = _units(texts, partial(text_units.stretches, length=words), seed="bigint")
-    ranked = store(_with_earliest(store(_with_shared_seed(stretches)), "left").drop("digest"))
-    unsettled = store(listed_spans(_with_shared_seed(ranked.where(~is_copied))))
-    windows = _with_earliest(_units(texts.join(unsettled, "row"), partial(text_units.windows, length=words)))
-    columns = "row", "start", "end", "kept_row", "kept_start"
-    return ranked.select(*columns).union(windows.select(*columns)).where(is_copied)
+    rank = F.coalesce((F.lit(0) if priority is None else priority).cast("bigint"), F.lit(2**63 - 1))
+    texts = docs.select(rank.alias("priority"), row_key().alias("row"), text_bytes().alias("data"))
+    units, is_stretch = _units(texts, cut), F.col("seed").isNotNull()
+    is_later = (F.col("row") != F.col("kept_row")) | (F.col("start") != F.col("kept_start"))
+    repeats = _with_earliest(units.where(~is_stretch)).select(*_REPEAT).where(is_later)
+    return repeats.union(_copied_passages(texts, units.where(is_stretch), passage_words)) if passage_words else repeats
 
 
 def remove_repeated_units(
@@ -111,7 +111,5 @@ def remove_repeated_units(
         spans = F.coalesce(found["spans"], F.expr(NO_SPANS))
         return {"removed_spans": spans, "kept_text": without_spans(text_bytes(), spans)}
 
-    repeats = find_repeated_units(docs, unit, min_words, priority)
-    if passage_words:
-        repeats = repeats.union(find_copied_passages(docs, passage_words, priority))
+    repeats = find_repeated_units(docs, unit, min_words, priority, passage_words)
     return with_findings(docs, store(merged_spans(repeats)), cut)

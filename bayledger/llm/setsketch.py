@@ -15,7 +15,7 @@ REGISTER = np.dtype("<u2")
 _GRID = np.linspace(0, 1, 33)
 
 
-def _scrambled(state: np.ndarray) -> np.ndarray:
+def scrambled(state: np.ndarray) -> np.ndarray:
     """The output function of the SplitMix64 generator."""
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
@@ -30,7 +30,7 @@ def sketch(sets: Sequence[np.ndarray], registers: int) -> np.ndarray:
     reached, drawn = np.zeros(len(elements)), 0
     while len(elements):
         draws = np.arange(drawn + 1, drawn + max(1, drawn // 2) + 1, dtype=np.uint64)
-        bits = _scrambled(elements + draws[:, None] * np.uint64(0x9E3779B97F4A7C15))
+        bits = scrambled(elements + draws[:, None] * np.uint64(0x9E3779B97F4A7C15))
         spacings = -np.log(((bits >> 24).view(np.int64) + 0.5) / 2**40) / (RATE * registers)
         points = reached + (spacings if len(draws) == 1 else np.cumsum(spacings, axis=0))
         targets = owners * registers + ((bits & 0xFFFFFF).view(np.int64) * registers >> 24)

@@ -1,68 +1,103 @@
-"""Cutting one text into the units whose digests are compared: lines, paragraphs, and windows of words.
-
-A unit is its ``start`` and ``end`` in bytes of the original text, and the ``digest`` of its normalised words.
-"""
+"""Cutting a few texts at a time into the units whose digests are compared: lines, paragraphs, and windows of words."""
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 from bayledger.llm.batches import run_edges
+from bayledger.llm.setsketch import scrambled
 
 # What ends each kind of unit. The ending belongs to the unit and is removed with it.
 UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
-_IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
+_SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
+_SHORT_WORD_BYTES = 24
 
 
-def _normalised(data: bytes) -> str:
-    """The text without differences of case and Unicode compatibility forms."""
-    return unicodedata.normalize("NFKC", data.decode(errors="replace")).casefold()
+def _word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) == ord("\n"))) + 1
+    return edges[::2].copy(), edges[1::2].copy()
 
 
-def whole_units(data: bytes, ends: re.Pattern, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """The lines or paragraphs that have at least ``min_words`` words."""
-    start = 0
-    for end in [*(found.end() for found in ends.finditer(data)), len(data)]:
-        words = _normalised(data[start:end]).split()
-        if words and len(words) >= min_words:
-            yield start, end, xxhash.xxh3_128_digest(" ".join(words).encode())
-        start = end
+def _word_hashes(data: bytes) -> np.ndarray:
+    """Short words are hashed together, eight bytes at a time, and the few long ones singly."""
+    starts, ends = _word_edges(data)
+    eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    sizes, going = (ends - starts).view(np.uint64), slice(None)
+    hashes = sizes * np.uint64(0x9E3779B97F4A7C15)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        beyond = 64 - 8 * np.minimum(sizes[going] - done, 8)
+        hashes[going] = scrambled(hashes[going] ^ eights[starts[going] + done] << beyond)
+        going = np.flatnonzero(sizes > done + 8)
+    hashes[going] = np.fromiter((xxhash.xxh3_64_intdigest(data[starts[at] : ends[at]]) for at in going), np.uint64)
+    return hashes
 
 
-def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, the end and the hash of every word between ASCII white space."""
-    edges = np.flatnonzero(np.diff(_IN_WORD[np.frombuffer(b" " + data + b" ", np.uint8)]))
-    # Normalising may put a space into a word but never a line break, so the words stay in step with their offsets.
-    words = _normalised(b"\n".join(data.split())).encode().splitlines()
-    return edges[::2], edges[1::2], np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
-def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, bytes, int]]:
-    """Overlapping units that between them hold every window of ``length`` words once, each followed by its ``seed``.
+class Words:
+    """The words of some texts, without differences of case, white space and Unicode compatibility forms.
 
-    A window's seed is the least hash of its runs of half that length (winnowing; Schleimer et al., 2003), so equal
-    windows have equal seeds. Consecutive windows with one seed make a stretch, about ``length / 4`` of them.
+    Units come as a table: the number of their ``text``, their ``start`` and ``end`` in its original bytes, the
+    ``digest`` of their words, and a ``seed`` that only stretches have.
     """
-    starts, ends, hashes = _words(data)
-    if len(hashes) < length:
-        return
-    half = (length + 1) // 2
-    runs = sliding_window_view(hashes.view(np.int64), half).sum(axis=1)
-    seeds = sliding_window_view(runs, length - half + 1).min(axis=1)
-    # Windows of one word do not overlap, so a run of them would take in the space between.
-    edges = run_edges(seeds if length > 1 else starts)
-    firsts, lasts = edges[:-1], edges[1:] + length - 2
-    digests = (xxhash.xxh3_128_digest(hashes[first : last + 1]) for first, last in zip(firsts, lasts, strict=True))
-    yield from zip(starts[firsts].tolist(), ends[lasts].tolist(), digests, seeds[firsts].tolist(), strict=True)
-
-
-def windows(data: bytes, spans: Iterable[Mapping[str, int]], length: int) -> Iterator[tuple[int, int, bytes]]:
-    """Every window of ``length`` words inside each of the spans."""
-    starts, ends, hashes = _words(data)
-    for span in spans:
-        for at in range(starts.searchsorted(span["start"]), ends.searchsorted(span["end"], "right") - length + 1):
-            yield int(starts[at]), int(ends[at + length - 1]), xxhash.xxh3_128_digest(hashes[at : at + length])
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        # Normalising may put a space into a word but never a line break, so those keep words in step with offsets.
+        data = b"\n".join([b"", *texts, b""])
+        for space in _SPACES:
+            if space[0] in data:
+                data = data.replace(space, b"\n" * len(space))
+        self._texts, self._origins = texts, np.cumsum([1, *(len(text) + 1 for text in texts[:-1])])
+        self._starts, self._ends = _word_edges(data)
+        self._hashes = _word_hashes(unicodedata.normalize("NFKC", data.decode(errors="replace")).casefold().encode())
+
+    def whole_units(self, ends: re.Pattern, min_words: int) -> pa.Table:
+        """The lines or paragraphs that have at least ``min_words`` words."""
+        inside = ([0, *(found.end() for found in ends.finditer(text)), len(text)] for text in self._texts)
+        edges = np.concatenate([origin + cuts for origin, cuts in zip(self._origins, inside, strict=True)])
+        words = self._starts.searchsorted(edges)
+        long = np.flatnonzero(np.diff(words) >= max(min_words, 1))
+        return self._units(words[long], words[long + 1], edges[long], edges[long + 1])
+
+    def stretches(self, length: int) -> pa.Table:
+        """Overlapping units that between them hold every window of ``length`` words once.
+
+        A window's seed is the least hash of its runs of a fifth of that length (winnowing; Schleimer et al., 2003), so
+        equal windows have equal seeds. Consecutive windows with one seed make a stretch.
+        """
+        run, sums = -(-length // 5), np.cumsum(np.append(0, self._hashes.view(np.int64)))
+        seeds = _sliding_minimum(sums[run:] - sums[:-run], length - run + 1)
+        stops = np.append(self._starts.searchsorted(self._origins[1:]), len(self._starts))
+        at = np.arange(len(seeds))
+        in_one_text = at + length <= np.repeat(stops, np.diff(stops, prepend=0))[: len(at)]
+        # Windows of one word do not overlap, so a run of them would take in the space between.
+        edges = run_edges(seeds if length > 1 else at, in_one_text)
+        real = np.flatnonzero(in_one_text[edges[:-1]])
+        first, stop = edges[real], edges[real + 1] + length - 1
+        return self._units(first, stop, self._starts[first], self._ends[stop - 1], seeds[first])
+
+    def windows(self, spans: Sequence[Sequence[Mapping[str, int]]], length: int) -> pa.Table:
+        """Every window of ``length`` words inside the stretches that ``spans`` lists for each text."""
+        listed = zip(self._origins.tolist(), spans, strict=True)
+        bounds = [(origin + span["start"], origin + span["end"]) for origin, own in listed for span in own]
+        words = self._starts.searchsorted(bounds).tolist()
+        first = np.concatenate([np.arange(start, stop - length + 1) for start, stop in words])
+        return self._units(first, first + length, self._starts[first], self._ends[first + length - 1])
+
+    def _units(
+        self, first: np.ndarray, stop: np.ndarray, start: np.ndarray, end: np.ndarray, seed: np.ndarray | None = None
+    ) -> pa.Table:
+        text, hashes = self._origins.searchsorted(start, "right") - 1, self._hashes.tobytes()
+        ranges = zip((8 * first).tolist(), (8 * stop).tolist(), strict=True)
+        digest = pa.array([xxhash.xxh3_128_digest(hashes[low:high]) for low, high in ranges], pa.binary())
+        place = {"text": text, "start": start - self._origins[text], "end": end - self._origins[text]}
+        return pa.table(place | {"digest": digest, "seed": pa.nulls(len(text), pa.int64()) if seed is None else seed})
