@@ -1,88 +1,105 @@
 """Mixing sources to target weights with a Pfair schedule (Baruah et al., 1996).
 
 Each source is shuffled and cut into blocks. With a share w of the total weight, its block j (from 0) is released
-at slot floor(j / w) and is due by slot ceil((j + 1) / w). Every slot goes to the released block with the earliest
-deadline. After any number t of slots, each source has then had t * w blocks, give or take less than one.
+at slot floor(j / w) and is due by slot ceil((j + 1) / w). Every block gets a slot between the two. After any number t
+of slots, each source has then had t * w blocks, give or take less than one.
+
+Sources of equal weight take turns in one lane that has the sum of their weights. The release and deadline of a turn lie
+within those of the block that takes it, so each source keeps its own bound. Sources stay in tables: only their
+distinct sizes and weights are collected, and fewer than sqrt(2 * n) distinct positive numbers can add up to n.
 
 With integer weights the schedule repeats. One period is planned, and a block finds its slot in it by arithmetic.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions.rounding import whole_quotient
-from bayledger.llm.corpus import spare_name
-from bayledger.llm.ranks import rank_within
+from bayledger.llm.corpus import spare_name, store
+from bayledger.llm.pfair import planned_slots
+from bayledger.operators.joins import join_groups
 from bayledger.operators.literals import literal_table
+from bayledger.operators.numbering import number_sorted
+from bayledger.operators.skew import find_hot_keys, with_salts
 
-MAX_PERIOD = 100_000
-_MIN_PARTS = 10
+BLOCK_SIZE = 4
 # In a table of weights, stands for all sources that it does not name, and for documents without a source.
 OTHER_SOURCES = None
-
-
-def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
-    """The ``(source, block)`` of each slot of one period, which has ``sum(weights)`` slots."""
-    period = sum(weights)
-    releases = defaultdict(list)
-    for source, weight in enumerate(weights):
-        for block in range(weight):
-            deadline = -(-(block + 1) * period // weight)
-            releases[block * period // weight].append((deadline, source, block))
-    ready, schedule = [], []
-    for slot in range(period):
-        for released in releases[slot]:
-            heapq.heappush(ready, released)
-        schedule.append(heapq.heappop(ready)[1:])
-    return schedule
+# A source is known by its weight and its number among the sources of that weight.
+_STREAM = ["weight", "member"]
+_RANGES_AT_ONCE = 4096
 
 
 def temperature_weights(
-    docs: DataFrame, temperature: float = 2.0, used_share: float = 0.8, parts: int = 2000
-) -> dict[str | None, int]:
-    """Weights of about ``parts`` in all for a mix of ``used_share`` of the documents that lifts small sources.
+    docs: DataFrame,
+    temperature: float = 2.0,
+    used_share: float = 0.8,
+    parts: int | None = None,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Every ``source`` and its ``weight`` for a mix of ``used_share`` of the documents that lifts small sources.
 
-    Sources weigh as ``documents ** (1 / temperature)``, except that none is asked for more than it has. Those too
-    small for ten parts are mixed as one, ``OTHER_SOURCES``, which also bounds how many are collected.
+    Sources weigh as ``documents ** (1 / temperature)``, except that none is asked for more than it has. A weight is
+    the number of blocks that those documents need, as a block takes a slot even if it is not full. With ``parts``,
+    it is instead their share of about that many parts, and at least 1.
     """
-    total = docs.count()
-    named = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    sizes = dict(named.where(F.col("count") * parts >= _MIN_PARTS * total).collect())
-    if others := total - sum(sizes.values()):
-        sizes[OTHER_SOURCES] = others
-    budget, pull, weights = used_share * total, math.fsum(size ** (1 / temperature) for size in sizes.values()), {}
-    for source, size in sorted(sizes.items(), key=lambda item: (item[1], item[0] or "")):
+    sizes = store(docs.groupBy("source").agg(F.count("*").alias("size")))
+    histogram = sorted(sizes.groupBy("size").count().collect())
+    budget = used = used_share * sum(size * sources for size, sources in histogram)
+    pull, weights = math.fsum(sources * size ** (1 / temperature) for size, sources in histogram), []
+    for size, sources in histogram:
         taken = min(size, budget * size ** (1 / temperature) / pull)
-        weights[source] = max(1, round(parts * taken / (used_share * total)))
-        budget, pull = budget - taken, pull - size ** (1 / temperature)
-    return weights
-
-
-def _horizon(blocks: Sequence[int], parts: Sequence[int], slot_of: Mapping[tuple[int, int], int], slack: float) -> int:
-    """The slot by which sources with more than ``slack`` of the weight have run out of blocks."""
-    period, missing = len(slot_of), 0
-    first_empty_slots = (
-        (count // part * period + slot_of[source, count % part], part)
-        for source, (count, part) in enumerate(zip(blocks, parts, strict=True))
-        if part
-    )
-    for slot, part in sorted(first_empty_slots):
-        missing += part
-        if missing > slack * period:
-            return slot
-    return 0
+        weights.append((size, max(1, round(parts * taken / used) if parts else -(-round(taken) // block_size))))
+        budget, pull = budget - sources * taken, pull - sources * size ** (1 / temperature)
+    return sizes.join(literal_table(docs.sparkSession, weights, "size", "weight"), "size").select("source", "weight")
+
+
+def _ranked(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``rank`` in their shuffled stream, and the ``size`` of every stream that has rows.
+
+    A large stream is cut into ranges of the hash, and a window numbers each. The ranks do not depend on their number.
+    """
+    stream, order = F.xxhash64(*_STREAM), F.shiftrightunsigned(F.xxhash64(F.lit(f"seed {seed}"), "doc_id"), 32)
+    shared = with_salts(rows, stream, find_hot_keys(rows, stream, min_rows=1), "shares")
+    dealt = shared.withColumn("share", F.shiftright(order * F.col("shares"), 32))
+    before = F.sum("count").over(Window.partitionBy(*_STREAM).orderBy("share")) - F.col("count")
+    shares = store(dealt.groupBy(*_STREAM, "share").count().withColumn("before", before))
+    in_share = F.row_number().over(Window.partitionBy(*_STREAM, "share").orderBy(order, "doc_id"))
+    ranked = dealt.join(shares, [*_STREAM, "share"]).withColumn("rank", F.col("before") + in_share - 1)
+    return ranked.select(*rows.columns, "rank"), shares.groupBy(*_STREAM).agg(F.sum("count").alias("size"))
+
+
+def _horizon(first_empty: DataFrame, stop: int, allowed: int) -> int:
+    """The ``slot``, below ``stop``, by which sources with over ``allowed`` of the ``weight`` have run out of blocks."""
+    start = 0
+    while stop - start > 1:
+        width = -(-(stop - start) // _RANGES_AT_ONCE)
+        inside = first_empty.where(F.col("slot").between(start, stop - 1))
+        ranges = inside.groupBy(whole_quotient(F.col("slot") - start, F.lit(width))).sum("weight")
+        for number, missing in sorted(ranges.collect()):
+            if missing > allowed:
+                start, stop = start + number * width, start + (number + 1) * width
+                break
+            allowed -= missing
+        else:
+            return 0
+    return start
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, int], block_size: int = 4, seed: int = 0, slack: float = 0.005
+    docs: DataFrame,
+    weights: DataFrame | Mapping[str | None, int],
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
+    slack: float = 0.005,
 ) -> DataFrame:
     """Give every document its place in a stream in which each ``source`` has its share of the integer ``weights``.
 
+    Those are a mapping, or a table of ``source`` and ``weight`` with any number of rows.
+
     Adds ``block`` (of ``block_size`` documents, counted in its source), its ``release``, ``deadline`` and ``slot``, the
     document's ``position`` in the stream, and ``on_target``. The slots of a source that has run out stay empty, and the
     others go on in their proportions. The stream is on target until such sources hold over ``slack`` of the weight.
@@ -90,38 +107,55 @@ def mix_sources(
     No row is dropped or repeated. A source without a weight, or with weight 0, gets nulls and is not on target; a
     null source belongs to ``OTHER_SOURCES``. Texts are not read. Rows with a null or repeated id each get a place.
     """
-    if any(weight < 0 for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights must not be negative, and must add up to at most {MAX_PERIOD}")
-    names = sorted(name for name in weights if name is not OTHER_SOURCES)
-    unit = math.gcd(*weights.values()) or 1
-    parts = [weights.get(name, 0) // unit for name in [*names, OTHER_SOURCES]]
-    slot_of = {turn: slot for slot, turn in enumerate(pfair_period(parts))}
-    period = len(slot_of)
-
-    spark = docs.sparkSession
-    stream, rank, weight, turn, offset = map(spare_name, ("stream", "rank", "weight", "turn", "offset"))
-    listed_at = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    streams = docs.withColumn(stream, F.when(listed_at > 0, listed_at - 1).otherwise(len(names)))
-    sizes = dict(streams.groupBy(stream).count().collect())
-
-    weighted = [(source, part) for source, part in enumerate(parts) if part]
-    horizon = _horizon([-(-sizes.get(source, 0) // block_size) for source in range(len(parts))], parts, slot_of, slack)
-    block = whole_quotient(F.col(rank), F.lit(block_size))
-    slot = whole_quotient(block, F.col(weight)) * period + F.col(offset)
+    spark, weight, block, slot = docs.sparkSession, F.col("weight"), F.col("block"), F.col("slot")
+    if isinstance(weights, Mapping):
+        weights = spark.createDataFrame(list(weights.items()), "source string, weight bigint")
+    listed = weights.groupBy("source").agg(F.zeroifnull(F.sum(weight)).alias("weight"))
+    streams = store(number_sorted(listed, ["source"], "member", ["weight"]))
+    others = streams.where(F.col("source").isNull()).select(*_STREAM).first() or (0, 0)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source")
+    named = join_groups(rows, streams, ["source"], "doc_id", "left")
+    fallback = {name: F.coalesce(name, F.lit(value)) for name, value in zip(_STREAM, others, strict=True)}
+    ranked, sizes = _ranked(named.withColumns(fallback), seed)
+
+    blocks = whole_quotient(F.zeroifnull("size") + block_size - 1, F.lit(block_size))
+    first_empty = streams.join(sizes, _STREAM, "left").where(weight != 0).withColumn("block", blocks)
+    lanes = sorted(first_empty.groupBy("weight").agg(F.count("*"), F.max(block)).collect())
+    if any(each < 0 for each, _, _ in lanes):
+        raise ValueError("weights must not be negative")
+    sums = [each * members for each, members, _ in lanes]
+    total, unit = sum(sums), math.gcd(*sums) or 1
+    parts, period = [part // unit for part in sums], total // unit
+    last_deadline = max((-(-(last + 1) * total // each) for each, _, last in lanes), default=0)
+    plan = store(planned_slots(spark, parts, min(period, last_deadline)))
+    described = [(each, lane, members, parts[lane]) for lane, (each, members, _) in enumerate(lanes)]
+
+    def with_slots(wanted: DataFrame) -> DataFrame:
+        turns = (
+            wanted.join(literal_table(spark, described, "weight", "lane", "members", "part"), "weight", "left")
+            .withColumn("in_lane", block * F.col("members") + F.col("member") - 1)
+            .withColumn("turn", F.col("in_lane") % F.col("part"))
+        )
+        planned = join_groups(turns, plan, ["lane", "turn"], "in_lane", "left")
+        return planned.withColumn("slot", whole_quotient(F.col("in_lane"), F.col("part")) * period + F.col("offset"))
+
+    def slots_for(count: Column, extra: Column | int = 0) -> Column:
+        # The product may need more than 64 bits.
+        return whole_quotient(count.cast("decimal(19, 0)") * total + extra, weight)
+
+    horizon = _horizon(store(with_slots(first_empty).select(slot, weight)), last_deadline, math.floor(slack * total))
     schedule = {
         "block": block,
-        "release": whole_quotient(block * period, F.col(weight)),
-        "deadline": whole_quotient((block + 1) * period + F.col(weight) - 1, F.col(weight)),
+        "release": slots_for(block),
+        "deadline": slots_for(block + 1, weight - 1),
         "slot": slot,
-        "position": slot * block_size + F.col(rank) % block_size,
+        "position": slot * block_size + F.col("rank") % block_size,
         "on_target": F.coalesce(slot < horizon, F.lit(False)),
     }
-    offsets = literal_table(spark, ((*key, at) for key, at in slot_of.items()), stream, turn, offset)
+    place = spare_name("place")
     return (
-        rank_within(streams, stream, sizes, [F.lit(f"seed {seed}"), F.col("doc_id")], rank)
-        .join(literal_table(spark, weighted, stream, weight), stream, "left")
-        .withColumn(turn, block % F.col(weight))
-        .join(offsets, [stream, turn], "left")
-        .withColumns(schedule)
-        .drop(stream, rank, weight, turn, offset)
+        with_slots(ranked.withColumn("block", whole_quotient(F.col("rank"), F.lit(block_size))))
+        .select("doc.*", F.struct(*(value.alias(name) for name, value in schedule.items())).alias(place))
+        .withColumns({name: F.col(place)[name] for name in schedule})
+        .drop(place)
     )

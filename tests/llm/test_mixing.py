@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bayledger.llm import queries
-from bayledger.llm.mixing import mix_sources, pfair_period, temperature_weights
+from bayledger.llm.mixing import mix_sources, temperature_weights
+from bayledger.llm.pfair import last_backlogs, pfair_period, planned_slots
 from tests.comparison import assert_same_rows
 from tests.llm.samples import DOCUMENTS, checked, documents, with_ids
 from tests.rows import frame
@@ -34,6 +36,21 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(weights):
     assert_fair([source for source, _ in pfair_period(weights)] * 2, dict(enumerate(weights)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
+def test_planning_may_start_at_any_slot(weights):
+    whole = pfair_period(weights)
+    for start in range(len(whole)):
+        backlogs = last_backlogs(weights, range(start)).items()
+        assert pfair_period(weights, range(start, len(whole)), backlogs) == whole[start:]
+
+
+def test_many_tasks_plan_the_same_period_as_one(spark):
+    weights = [701, 1, 1, 2, 3, 5, 40, 97, 150]
+    planned = planned_slots(spark, weights, sum(weights), at_once=7).orderBy("offset").collect()
+    assert [tuple(row) for row in planned] == [(*turn, at) for at, turn in enumerate(pfair_period(weights))]
+
+
 def test_the_stream_is_on_target_until_a_source_runs_out(spark, many_tasks):
     weights = {"web": 7, "books": 3, "code": 1, None: 2}
     docs = corpus(spark, {"web": 3000, "books": 299, "code": 400, "wiki": 150, None: 150})
@@ -55,10 +72,36 @@ def test_only_the_seed_changes_the_order(spark, configure):
     assert sorted(mix_sources(docs, weights, seed=1).collect()) != first
 
 
-def test_temperature_lifts_small_sources_as_far_as_they_reach_and_pools_the_smallest(spark):
+def test_temperature_lifts_small_sources_as_far_as_they_reach(spark):
+    docs = corpus(spark, {"a": 1800, "b": 200, None: 200})
+    assert dict(temperature_weights(docs, used_share=0.25, parts=200).collect()) == {"a": 120, "b": 40, None: 40}
+    assert dict(temperature_weights(docs, used_share=10 / 11, parts=200).collect()) == {"a": 160, "b": 20, None: 20}
+
+
+def test_the_smallest_sources_have_weights_of_their_own(spark):
     docs = corpus(spark, {"a": 1800, "b": 200, "c": 90, None: 110})
-    assert temperature_weights(docs, used_share=0.25, parts=200) == {"a": 120, "b": 40, None: 40}
-    assert temperature_weights(docs, used_share=10 / 11, parts=200) == {"a": 160, "b": 20, None: 20}
+    weights = temperature_weights(docs, used_share=10 / 11, parts=200)
+    assert dict(weights.collect()) == {"a": 160, "b": 20, "c": 9, None: 11}
+
+
+def test_a_hot_source_is_trimmed_and_a_thousand_small_ones_stay_whole(spark):
+    small = {f"small{at}": 8 for at in range(1000)}
+    mixed = corpus_pipeline.mix_to_target(spark, corpus(spark, small | {"hot": 4000}), "")
+    kept = Counter(row.source for row in mixed.collect())
+    assert (kept.pop("hot"), kept.total()) == (pytest.approx(1600, abs=8), 8000)
+
+
+def test_each_of_a_thousand_uneven_sources_keeps_its_own_deadlines(spark, many_tasks):
+    docs = corpus(spark, {f"small{at}": 1 + at % 13 for at in range(1000)} | {"hot": 3500, None: 2})
+    table = temperature_weights(docs)
+    weights, rows = dict(table.collect()), mix_sources(docs, table).collect()
+    total = sum(weights.values())
+    assert len(weights) == 1002 and len(rows) == len({row.position for row in rows}) == docs.count()
+    for row in rows:
+        assert row.release == row.block * total // weights[row.source] <= row.slot
+        assert row.slot < row.deadline == -(-(row.block + 1) * total // weights[row.source])
+        assert row.on_target or row.source == "hot"
+    assert {row.slot for row in rows} >= set(range(total))
 
 
 def test_one_stray_document_does_not_end_the_stream(spark):
