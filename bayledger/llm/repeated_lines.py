@@ -20,8 +20,10 @@ from bayledger.llm.text_units import UNIT_ENDS, Words
 from bayledger.operators.joins import join_groups
 
 PASSAGE_WORDS = 50
+MIN_BYTES = 20
+MIN_OCCURRENCES = 10
 _TEXT_BYTES_AT_ONCE = 64 << 10
-_UNIT = f"priority bigint, row {ROW_TYPE}, start bigint, end bigint, digest binary, seed bigint"
+_UNIT = f"priority bigint, row {ROW_TYPE}, start bigint, end bigint, digest binary, seed bigint, short boolean"
 _REPEAT = ("row", "start", "end", "kept_row", "kept_start")
 
 
@@ -32,15 +34,15 @@ def _units(texts: DataFrame, cut: Callable[[Words, pa.RecordBatch], pa.Table]) -
         for part in (batch[rows] for batch in batches for rows in byte_slices(batch["data"], _TEXT_BYTES_AT_ONCE)):
             for found in cut(Words(part["data"].to_pylist()), part).combine_chunks().to_batches():
                 ranks = {name: part[name].take(found["text"]) for name in ("priority", "row")}
-                yield pa.record_batch(ranks | {name: found[name] for name in ("start", "end", "digest", "seed")})
+                yield pa.record_batch(ranks | {name: found[name] for name in found.schema.names if name != "text"})
 
     return store(texts.mapInArrow(digest, _UNIT))
 
 
-def _with_earliest(units: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``kept_row`` and ``kept_start`` of the earliest equal unit. Only a left join keeps the unique ones."""
+def _with_earliest(units: DataFrame, how: str = "inner", min_occurrences: int = 2) -> DataFrame:
+    """Add ``kept_row`` and ``kept_start`` of the earliest equal unit. Only a left join keeps the rarer ones."""
     earliest = F.min(F.struct("priority", "row", "start")).alias("first")
-    repeated = store(units.groupBy("digest").agg(earliest, F.count("*").alias("n")).where(F.col("n") > 1))
+    repeated = store(units.groupBy("digest").agg(earliest, F.count("*").alias("n")).where(F.col("n") >= min_occurrences))
     joined = join_groups(units, repeated, ["digest"], "row", how, repeated, F.col("n"))
     return joined.withColumns({"kept_row": F.col("first.row"), "kept_start": F.col("first.start")}).drop("first", "n")
 
@@ -70,6 +72,8 @@ def find_repeated_units(
     min_words: int = 5,
     priority: Column | None = None,
     passage_words: int = PASSAGE_WORDS,
+    min_bytes: int = MIN_BYTES,
+    min_occurrences: int = MIN_OCCURRENCES,
 ) -> DataFrame:
     """Each occurrence to remove: ``row``, ``start`` and ``end``, and ``kept_row`` and ``kept_start`` of the first.
 
@@ -81,14 +85,18 @@ def find_repeated_units(
     ends = UNIT_ENDS[unit]
 
     def cut(words: Words, _: pa.RecordBatch) -> pa.Table:
-        whole = words.whole_units(ends, min_words)
+        whole = words.whole_units(ends, min_words, min_bytes)
         return pa.concat_tables([whole, words.stretches(passage_words)]) if passage_words else whole
 
     rank = F.coalesce((F.lit(0) if priority is None else priority).cast("bigint"), F.lit(2**63 - 1))
     texts = docs.select(rank.alias("priority"), row_key().alias("row"), text_bytes().alias("data"))
     units, is_stretch = _units(texts, cut), F.col("seed").isNotNull()
     is_later = (F.col("row") != F.col("kept_row")) | (F.col("start") != F.col("kept_start"))
-    repeats = _with_earliest(units.where(~is_stretch)).select(*_REPEAT).where(is_later)
+    long = _with_earliest(units.where(~is_stretch & ~F.col("short")))
+    # Repeated rows are one document, and must not make their own lines frequent.
+    places = units.where("short").groupBy("row", "start", "end", "digest").agg(F.min("priority").alias("priority"))
+    frequent = _with_earliest(places, min_occurrences=min_occurrences)
+    repeats = long.select(*_REPEAT).union(frequent.select(*_REPEAT)).where(is_later)
     return repeats.union(_copied_passages(texts, units.where(is_stretch), passage_words)) if passage_words else repeats
 
 
@@ -98,18 +106,24 @@ def remove_repeated_units(
     min_words: int = 5,
     priority: Column | None = None,
     passage_words: int = PASSAGE_WORDS,
+    min_bytes: int = MIN_BYTES,
+    min_occurrences: int = MIN_OCCURRENCES,
 ) -> DataFrame:
     """Add ``removed_spans``, the byte offsets in the original text of each removed run, and ``kept_text``.
 
-    Units with fewer than ``min_words`` words coincide by chance, and stay. A repeat inside one document goes like any
-    other. So do passages of at least ``passage_words`` words that an earlier document has, wherever its lines break;
-    with 0, only whole units go. A null or empty text gives no spans and an empty ``kept_text``. Repeated rows are one
-    document here: they share a result and do not empty each other. Every row is returned.
+    Every unit that is not blank is counted. Its repeats are taken for chance, and stay, only if it is both short
+    (under ``min_words`` words and under ``min_bytes`` bytes) and rare (under ``min_occurrences`` in the whole corpus).
+    With ``min_occurrences=2``, none stay.
+
+    A repeat inside one document goes like any other. So do passages of at least ``passage_words`` words that an earlier
+    document has, wherever its lines break; with 0, only whole units go. A null or empty text gives no spans and an
+    empty ``kept_text``. Repeated rows are one document here: they share a result and do not empty each other. Every row
+    is returned.
     """
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.expr(NO_SPANS))
         return {"removed_spans": spans, "kept_text": without_spans(text_bytes(), spans)}
 
-    repeats = find_repeated_units(docs, unit, min_words, priority, passage_words)
+    repeats = find_repeated_units(docs, unit, min_words, priority, passage_words, min_bytes, min_occurrences)
     return with_findings(docs, store(merged_spans(repeats)), cut)

@@ -22,9 +22,8 @@ def _word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2].copy(), edges[1::2].copy()
 
 
-def _word_hashes(data: bytes) -> np.ndarray:
+def _word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Short words are hashed together, eight bytes at a time, and the few long ones singly."""
-    starts, ends = _word_edges(data)
     eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
     sizes, going = (ends - starts).view(np.uint64), slice(None)
     hashes = sizes * np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +46,7 @@ class Words:
     """The words of some texts, without differences of case, white space and Unicode compatibility forms.
 
     Units come as a table: the number of their ``text``, their ``start`` and ``end`` in its original bytes, the
-    ``digest`` of their words, and a ``seed`` that only stretches have.
+    ``digest`` of their words, a ``seed`` that only stretches have, and whether they are a ``short`` line or paragraph.
     """
 
     def __init__(self, texts: Sequence[bytes]) -> None:
@@ -58,15 +57,23 @@ class Words:
                 data = data.replace(space, b"\n" * len(space))
         self._texts, self._origins = texts, np.cumsum([1, *(len(text) + 1 for text in texts[:-1])])
         self._starts, self._ends = _word_edges(data)
-        self._hashes = _word_hashes(unicodedata.normalize("NFKC", data.decode(errors="replace")).casefold().encode())
+        normal = unicodedata.normalize("NFKC", data.decode(errors="replace")).casefold().encode()
+        starts, ends = _word_edges(normal)
+        self._hashes = _word_hashes(normal, starts, ends)
+        self._bytes_before = np.cumsum(np.append(0, ends - starts + 1))
 
-    def whole_units(self, ends: re.Pattern, min_words: int) -> pa.Table:
-        """The lines or paragraphs that have at least ``min_words`` words."""
+    def whole_units(self, ends: re.Pattern, min_words: int, min_bytes: int) -> pa.Table:
+        """All lines or paragraphs that are not blank. Those under both ``min_words`` and ``min_bytes`` are short.
+
+        The bytes are those of the normalised words with single spaces, so equal units are all short or all long.
+        """
         inside = ([0, *(found.end() for found in ends.finditer(text)), len(text)] for text in self._texts)
         edges = np.concatenate([origin + cuts for origin, cuts in zip(self._origins, inside, strict=True)])
         words = self._starts.searchsorted(edges)
-        long = np.flatnonzero(np.diff(words) >= max(min_words, 1))
-        return self._units(words[long], words[long + 1], edges[long], edges[long + 1])
+        filled = np.flatnonzero(np.diff(words))
+        first, stop = words[filled], words[filled + 1]
+        short = (stop - first < min_words) & (self._bytes_before[stop] - self._bytes_before[first] - 1 < min_bytes)
+        return self._units(first, stop, edges[filled], edges[filled + 1], short=short)
 
     def stretches(self, length: int) -> pa.Table:
         """Overlapping units that between them hold every window of ``length`` words once.
@@ -94,10 +101,17 @@ class Words:
         return self._units(first, first + length, self._starts[first], self._ends[first + length - 1])
 
     def _units(
-        self, first: np.ndarray, stop: np.ndarray, start: np.ndarray, end: np.ndarray, seed: np.ndarray | None = None
+        self,
+        first: np.ndarray,
+        stop: np.ndarray,
+        start: np.ndarray,
+        end: np.ndarray,
+        seed: np.ndarray | None = None,
+        short: np.ndarray | bool = False,
     ) -> pa.Table:
         text, hashes = self._origins.searchsorted(start, "right") - 1, self._hashes.tobytes()
         ranges = zip((8 * first).tolist(), (8 * stop).tolist(), strict=True)
         digest = pa.array([xxhash.xxh3_128_digest(hashes[low:high]) for low, high in ranges], pa.binary())
         place = {"text": text, "start": start - self._origins[text], "end": end - self._origins[text]}
-        return pa.table(place | {"digest": digest, "seed": pa.nulls(len(text), pa.int64()) if seed is None else seed})
+        seeds = pa.nulls(len(text), pa.int64()) if seed is None else seed
+        return pa.table(place | {"digest": digest, "seed": seeds, "short": np.full(len(text), short)})

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ LINE = "Thé same five words again"
 
 def brute_force(texts, passage_words=50):
     lines, passages, results = set(), {}, []
+    counts = Counter(tuple(line.lower().split()) for text in texts for line in (text or "").split("\n"))
     for number, data in enumerate((text or "").encode() for text in texts):
         removed = bytearray(len(data))
         for line in re.finditer(rb"[^\n]*\n?", data):
             words = tuple(line[0].decode().lower().split())
-            if len(words) >= 5 and words in lines:
+            by_chance = len(words) < 5 and len(" ".join(words).encode()) < 20 and counts[words] < 10
+            if words and words in lines and not by_chance:
                 removed[line.start() : line.end()] = b"x" * len(line[0])
             lines.add(words)
         words = list(re.finditer(rb"\S+", data))
@@ -42,6 +45,22 @@ def test_only_first_occurrences_stay_even_of_a_hot_line(spark, many_tasks, tmp_p
     assert [row[1:] for row in sorted(tuples(result))] == brute_force(texts)
 
 
+def test_a_line_of_few_words_stays_only_if_it_is_both_short_and_rare(spark, tmp_path):
+    # All lines are made up for the test, the licence line too.
+    going = {"All rights reserved.": 2, "这是一个没有空格的很长的句子": 2, "Read more": 10}
+    staying = {"Yes.": 9, "x" * 19: 2, f"so{' ' * 30}it is": 2, " \t": 12}
+    texts = list(Counter(going | staying).elements())
+    result = queries.repeated_lines(spark, write_tables(tmp_path, documents=numbered(texts)))
+    expected = ["" if text in going and text in texts[:at] else text for at, text in enumerate(texts)]
+    assert sorted(tuples(result, "doc_id", "text")) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(("min_occurrences", "kept"), [(2, ""), (3, "Yes.")])
+def test_repeated_rows_count_once_towards_a_frequent_line(spark, min_occurrences, kept):
+    cut = remove_repeated_units(with_ids(spark, *[(1, "Yes.")] * 12, (2, "Yes.")), min_occurrences=min_occurrences)
+    assert checked(cut, "doc_id", "kept_text") == [*[(1, "Yes.")] * 12, (2, kept)]
+
+
 def test_passages_inside_lines_go_to_the_word_even_if_hot(spark, many_tasks, tmp_path):
     passage, long = prose("passage", 50, 50), prose("long", 30_000, 30_000)
     texts = [
