@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bayledger.concurrency import side_by_side
 from bayledger.functions.occupancy import is_occupied
 from bayledger.functions.times import event_date
-from bayledger.operators.joins import join_groups, join_null_safe
+from bayledger.operators.joins import join_null_safe
 from bayledger.operators.ranking import first_per_key
+from bayledger.operators.sieve import split_by_keys, without_repeats
 from bayledger.reports.occupancy import count_events, occupancy_pct
 from bayledger.schemas import SENSOR_EVENTS
 from bayledger.sources.scratch import materialize
@@ -43,7 +44,7 @@ class ReadingStore:
 
     def load(self, events: DataFrame) -> None:
         """Start over from the first report of each spot and time."""
-        first_reports = first_per_key(events.where(_has_key()), KEY, ["src_order"])
+        first_reports = without_repeats(events.where(_has_key()), KEY, ["src_order"])
         readings = first_reports.withColumns({"origin": F.lit(KEPT), "event_date": event_date()})
         side_by_side(
             events.sparkSession,
@@ -68,7 +69,7 @@ class ReadingStore:
         latest_first = [F.desc("received_at"), F.desc("src_order")]
         dated = resends.where(_has_key()).withColumn("event_date", event_date())
         version = F.struct("received_at", "src_order")
-        stored = self.readings.read().where(on_dates_of(dated))
+        stored, _ = split_by_keys(self.readings.read().where(on_dates_of(dated)), dated, KEY)
         stored = stored.select(*KEY, F.struct("origin", SECTION, version.alias("version")).alias("stored"))
         is_new = F.col("stored").isNull()
         return materialize(
@@ -81,13 +82,17 @@ class ReadingStore:
         )
 
     def with_changes(self, changes: DataFrame) -> DataFrame:
-        """The readings of the changed dates as they will be once the changes are applied."""
-        untouched = self.readings.read().where(on_dates_of(changes)).join(changes, KEY, "left_anti")
-        return untouched.unionByName(changes.drop("former_section"))
+        """The readings of the changed dates as they will be once the changes are applied.
+
+        Only those that a change may replace are shuffled. All others are gathered by date in their files already.
+        """
+        contested, untouched = split_by_keys(self.readings.read().where(on_dates_of(changes)), changes, KEY)
+        settled = contested.join(changes, KEY, "left_anti").unionByName(changes.drop("former_section"))
+        return untouched.unionByName(_by_date(settled))
 
     def apply(self, changes: DataFrame) -> None:
         """Write the changed dates again."""
-        self.readings.rewrite(_by_date(self.with_changes(changes)))
+        self.readings.rewrite(self.with_changes(changes))
 
 
 def _daily_counts(readings: DataFrame) -> DataFrame:
@@ -120,8 +125,8 @@ class DailySummary:
             return
         touched = changes.select(F.explode(F.array(SECTION, "former_section")).alias(SECTION), "event_date").distinct()
         touched = materialize(touched)
-        readings = self.store.with_changes(changes)
-        recounted = _daily_counts(join_groups(readings, touched, GROUP, "src_order", "left_semi"))
+        readings, _ = split_by_keys(self.store.with_changes(changes), touched, GROUP)
+        recounted = join_null_safe(_daily_counts(readings), touched, GROUP, "left_semi")
         untouched = join_null_safe(self.summary.read().where(on_dates_of(changes)), touched, GROUP, "left_anti")
         self.summary.rewrite(_by_date(untouched.unionByName(recounted)))
         self.store.apply(changes)

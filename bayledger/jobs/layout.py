@@ -19,6 +19,9 @@ from bayledger.sources.tables import on_dates_of
 from bayledger.sources.warehouse import FACT_LAYOUT, FACTS, Warehouse
 from bayledger.star.lookup import SECTION, require_unique_sections, section_zones
 
+# The sort key ends in the unique id, so even one huge zone on one date can be spread over many files.
+_ORDER = ("load_batch", *FACT_LAYOUT)
+
 
 def in_period(since: datetime | None = None, until: datetime | None = None) -> Column:
     """Stored facts from ``since`` up to but not including ``until``, in a form that also prunes the folders."""
@@ -62,21 +65,19 @@ def layout_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _rewrite(warehouse: Warehouse, facts: DataFrame) -> None:
-    """The sort key ends in the unique id, so even one huge zone on one date is spread over many files."""
-    order = ["load_batch", *FACT_LAYOUT]
-    warehouse.current().fact_files.rewrite(facts.repartitionByRange(*order).sortWithinPartitions(*order))
+    warehouse.current().fact_files.rewrite(facts.sortWithinPartitions(*_ORDER))
     warehouse.refresh()
 
 
 def arrange_facts(warehouse: Warehouse) -> None:
     """Sort the facts across files, where a load sorts only within each. Filters then skip whole files."""
-    _rewrite(warehouse, warehouse.current().fact_files.read())
+    _rewrite(warehouse, warehouse.current().fact_files.read().repartitionByRange(*_ORDER))
 
 
 def backfill_missing_zones(warehouse: Warehouse, lookup: DataFrame) -> DataFrame:
     """Give published facts without a zone the one that their section leads to now, and return the repaired facts.
 
-    Only the dates on which something is repaired are written again.
+    Only the dates on which something is repaired are written again, and only their facts without a zone are shuffled.
     """
     require_unique_sections(lookup)
     found = section_zones(lookup, warehouse.zones()).select(SECTION, F.col("zone_id").alias("found_id"), "zone_name")
@@ -85,6 +86,8 @@ def backfill_missing_zones(warehouse: Warehouse, lookup: DataFrame) -> DataFrame
     new_key = F.col("found_id").alias("zone_id")
     repaired = materialize(gaining.select("id", "event_timestamp", "spot_id", new_key, "zone_name", "event_date"))
     if not repaired.isEmpty():
-        touched = join_dimension(facts.where(on_dates_of(repaired)), sections.drop("zone_name"), SECTION, "id", "left")
-        _rewrite(warehouse, touched.withColumn("zone_id", F.coalesce("zone_id", "found_id")))
+        touched, has_zone = facts.where(on_dates_of(repaired)), F.col("zone_id").isNotNull()
+        looked_up = join_dimension(touched.where(~has_zone), sections.drop("zone_name"), SECTION, "id", "left")
+        mended = looked_up.withColumn("zone_id", F.col("found_id")).select(*facts.columns)
+        _rewrite(warehouse, touched.where(has_zone).union(mended.hint("rebalance", "load_batch", "event_date")))
     return repaired.drop("event_date")

@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bayledger.functions.times import HOUR, MINUTE, floor_to
+from bayledger.functions.times import DAY, HOUR, MINUTE, floor_to
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.skew import find_hot_keys, split_hot
+from bayledger.operators.skew import find_hot_keys, split_hot, with_salts
 
 # Hot keys are sliced by the hour. Beyond this many rows, which might all lie in one hour, it is by the minute.
 _MAX_ROWS_FOR_HOURS = 10_000_000
+# Spark sizes tasks by compressed bytes, which says little about the memory that spans take once they are cut up.
+SPANS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -147,11 +149,34 @@ def split_at_hours(spans: DataFrame) -> DataFrame:
     )
 
 
-def overlap_levels(spans: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
+def gathered_hours(spans: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+    """``split_at_hours`` such that groups and windows by the keys, ``slice`` and ``hour`` need no further shuffle.
+
+    The spans are shuffled before they multiply, in slices of a day, or of an hour for a hot key. The tasks grow in
+    number with the spans, not in size. ``sizes`` has the keys and about how many ``spans`` each has, to spare counting.
+    """
+    sizes, key = spans.withColumn("spans", F.lit(1)) if sizes is None else sizes, F.xxhash64(*keys)
+    total = sizes.agg(F.sum("spans")).first()[0] or 0
+    tasks = max(total // SPANS_PER_TASK + 1, spans.sparkSession.sparkContext.defaultParallelism)
+    length = F.when(F.col("_salts") > 1, HOUR).otherwise(DAY)
+    touched = F.sequence(floor_to(F.col("start"), length), floor_to(F.col("end") - 1, length), length)
+    slices = (
+        with_salts(spans, key, find_hot_keys(sizes, key, F.col("spans")), "_salts")
+        .withColumn("slice", F.explode(touched))
+        .withColumns({"start": F.greatest("start", "slice"), "end": F.least("end", F.col("slice") + length)})
+        .drop("_salts")
+    )
+    return split_at_hours(slices.repartition(tasks, *keys, "slice"))
+
+
+def overlap_levels(
+    spans: DataFrame, keys: Sequence[str], weights: Mapping[str, Column], sizes: DataFrame | None = None
+) -> DataFrame:
     """The step function of overlapping spans: for each stretch, the sum of each weight over the spans covering it.
 
     Changes at one instant apply together. Spans are cut at full hours first, so every hour starts from zero
     and needs nothing from the hour before; stretches therefore end at full hours too.
+    ``sizes`` is as for ``gathered_hours``.
     """
     edges = F.array(
         F.struct(F.col("start").alias("instant"), F.lit(1).alias("sign")),
@@ -159,13 +184,13 @@ def overlap_levels(spans: DataFrame, keys: Sequence[str], weights: Mapping[str,
     )
     hour_end = F.col("hour") + HOUR
     changes = (
-        split_at_hours(spans)
-        .select(*keys, "hour", *(weight.alias(name) for name, weight in weights.items()), F.inline(edges))
+        gathered_hours(spans, keys, sizes)
+        .select(*keys, "slice", "hour", *(weight.alias(name) for name, weight in weights.items()), F.inline(edges))
         .where(F.col("instant") < hour_end)
-        .groupBy(*keys, "hour", "instant")
+        .groupBy(*keys, "slice", "hour", "instant")
         .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in weights))
     )
-    in_hour = Window.partitionBy(*keys, "hour").orderBy("instant")
+    in_hour = Window.partitionBy(*keys, "slice", "hour").orderBy("instant")
     so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return changes.select(
         *keys,

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from bayledger.functions.parsing import is_finite
 from bayledger.functions.rounding import whole_quotient
 from bayledger.functions.times import DAY, MINUTE, SECOND, floor_to, from_micros, hour_of_day, to_micros
+from bayledger.operators.joins import join_groups
 from bayledger.operators.quantiles import exact_quantiles
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.timeline import Timeline, overlap_levels, split_at_hours
+from bayledger.operators.timeline import Timeline, gathered_hours, overlap_levels
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import order_key
-from bayledger.star.lookup import SECTION, ZONE, attach_zones, sum_by_zone, zone_key
+from bayledger.star.lookup import SECTION, ZONE, attach_zones, name_zones, sum_by_zone, zone_key
 from bayledger.star.readings import MAX_SILENCE, held_spans, is_reading, status_runs, stays_from_runs
 
 
@@ -94,11 +95,21 @@ def overstay_hotspots(facts: DataFrame, zones: DataFrame, grace_minutes: int = 1
     return totals.withColumn("overstay_rate", F.col("overstays") / F.col("bookings"))
 
 
+def _spans_in_zones(facts: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The held spans that have a zone, and the zones with an upper bound on their number of ``spans``."""
+    key = zone_key(zones)
+    sizes = materialize(name_zones(facts.groupBy(key).agg(F.count("*").alias("spans")), zones))
+    spans = held_spans(facts).select(key, "start", "end", "is_occupied")
+    return join_groups(spans, sizes.drop("spans"), [key], "start", counted_in=sizes, weight=F.col("spans")), sizes
+
+
 def time_weighted_occupancy(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone and hour, the spot-seconds whose state is known and the share of them that were occupied."""
     held = F.col("end") - F.col("start")
-    sums = {"observed": F.sum(held), "occupied": F.sum(held * F.col("is_occupied"))}
-    return sum_by_zone(split_at_hours(held_spans(facts)), zones, ["hour"], sums).select(
+    sums = F.sum(held).alias("observed"), F.sum(held * F.col("is_occupied")).alias("occupied")
+    spans, sizes = _spans_in_zones(facts, zones)
+    totals = gathered_hours(spans, ZONE, sizes).groupBy(*ZONE, "slice", "hour").agg(*sums)
+    return totals.select(
         "zone_name",
         from_micros(F.col("hour")).alias("hour_start"),
         (F.col("observed") / SECOND).alias("observed_seconds"),
@@ -109,8 +120,9 @@ def time_weighted_occupancy(facts: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_peak_demand(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """The most spots occupied at once in each zone and day, and when that was first reached."""
-    occupied = attach_zones(held_spans(facts).where(F.col("is_occupied") == 1), zones, "start")
-    levels = overlap_levels(occupied, ZONE, {"peak_occupied": F.lit(1)}).withColumn("day", floor_to(F.col("hour"), DAY))
+    spans, sizes = _spans_in_zones(facts, zones)
+    levels = overlap_levels(spans.where(F.col("is_occupied") == 1), ZONE, {"peak_occupied": F.lit(1)}, sizes)
+    levels = levels.withColumn("day", floor_to(F.col("hour"), DAY))
     return first_per_key(levels, [*ZONE, "day"], [F.desc("peak_occupied"), "start"]).select(
         "zone_name",
         from_micros(F.col("day")).cast("date").alias("event_date"),
@@ -123,8 +135,8 @@ def zone_peak_demand(facts: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_full_episodes(facts: DataFrame, zones: DataFrame, full_pct: int = 90, min_minutes: int = 30) -> DataFrame:
     """The unbroken stretches in which at least ``full_pct`` percent of a zone's known spots were occupied."""
-    spans = attach_zones(held_spans(facts), zones, "start")
-    levels = overlap_levels(spans, ["zone_name"], {"known": F.lit(1), "taken": F.col("is_occupied")})
+    spans, sizes = _spans_in_zones(facts, zones)
+    levels = overlap_levels(spans, ["zone_name"], {"known": F.lit(1), "taken": F.col("is_occupied")}, sizes)
     full = levels.where((F.col("known") > 0) & (F.col("taken") * 100 >= F.col("known") * full_pct))
     stretches = full.withColumns({"state": F.lit(True), "readings": F.lit(1)})
     # Counting the stretches would mean computing them twice, so every zone takes the route of a hot key.

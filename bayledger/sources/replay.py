@@ -5,19 +5,23 @@ Deliveries are written aside and then moved into place, so that no job sees half
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bayledger.concurrency import side_by_side
 from bayledger.operators.ranges import range_filters
 from bayledger.sources import files
 from bayledger.sources.scratch import scratch_folder
 from bayledger.sources.text_files import EMPTY_NAME, land_lines
 
+# One task reads a whole Parquet row group, so a delivery in a few large files would leave most of the cluster idle.
+ROWS_PER_FILE = 250_000
+
 
 def deliver_files(lines: DataFrame, landing_folder: str, deliveries: int) -> Iterator[int]:
     """Land a table of lines as files in name order, pausing after each delivery to yield its number."""
@@ -47,8 +51,8 @@ class Replay:
         """Delivery ``n`` holds the rows whose ``position`` lies in the ``n``-th range between the cuts."""
         spark = rows.sparkSession
         replay = cls(spark, rows.schema, scratch_folder(spark, "undelivered"), scratch_folder(spark, "inbox"))
-        delivery = F.coalesce(*(F.when(in_range, n) for n, in_range in enumerate(range_filters(position, cuts))))
-        rows.withColumn("delivery", delivery).write.parquet(replay.waiting, partitionBy="delivery")
+        deliveries = enumerate(map(rows.where, range_filters(position, cuts)))
+        side_by_side(spark, *(partial(replay._prepare, number, delivery) for number, delivery in deliveries))
         files.make_folder(spark, replay.inbox)
         return replay
 
@@ -58,3 +62,8 @@ class Replay:
     def deliver(self, number: int) -> None:
         if files.exists(self.spark, f"{self.waiting}/delivery={number}"):
             files.move(self.spark, f"{self.waiting}/delivery={number}", f"{self.inbox}/delivery-{number}")
+
+    def _prepare(self, number: int, rows: DataFrame) -> None:
+        """Each delivery has its own write, since one partitioned write would sort all rows first."""
+        if not rows.isEmpty():
+            rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.waiting}/delivery={number}")

@@ -9,25 +9,35 @@ from bayledger.concurrency import side_by_side
 from bayledger.jobs.load import REJECTED_EVENTS, screen_events, section_keys
 from bayledger.operators.joins import fits_broadcast, join_null_safe
 from bayledger.operators.ranking import first_per_key
+from bayledger.operators.sieve import repeated_keys, split_by_keys
 from bayledger.schemas import FACT_VALUES, SENSOR_EVENTS
-from bayledger.sources.hourly_log import HourlyLog, hours_in
+from bayledger.sources.hourly_log import HourlyLog, hour_number
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import with_zone_id
 from bayledger.streaming.job import StreamJob
 
+# Up to this many rows, shuffling a whole batch costs less than the further jobs that find its contested keys.
+SMALL_BATCH = 50_000
+
 
 def log_first_reports(log: HourlyLog, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append and return the first row of each key that the log's earlier batches lack. The key includes the log's time.
 
     A repeat may come any time later, so streaming state could never be dropped. The log itself is the state. Only the
     hours that occur in the batch are read, and a small batch picks its own keys from them before anything is shuffled.
+    A large batch compares bare keys first, and only its rows whose key occurs twice are ranked and looked up.
     """
-    firsts = materialize(first_per_key(rows, key, ["src_order"]).select(*log.schema))
-    touched = hours_in(firsts, log.time)
-    seen, wanted = log.read(batch_id, touched).select(*key), firsts.select(*key)
+    touched = dict(rows.groupBy(hour_number(log.time)).count().collect())
+    seen, contested, single = log.read(batch_id, touched).select(*key), rows, rows.limit(0)
+    if sum(touched.values()) > SMALL_BATCH:
+        contested, single = split_by_keys(rows, repeated_keys(rows.select(*key).union(seen), key), key)
+    firsts = materialize(first_per_key(contested, key, ["src_order"]).select(*log.schema))
+    wanted = firsts.select(*key)
     if fits_broadcast(wanted):
         seen = join_null_safe(seen, F.broadcast(wanted), key, "left_semi")
-    unseen = join_null_safe(firsts, seen, key, "left_anti")
+    else:
+        seen, _ = split_by_keys(seen, wanted, key)
+    unseen = single.select(*log.schema).unionByName(join_null_safe(firsts, seen, key, "left_anti"))
     log.append(batch_id, unseen, touched)
     return unseen
 

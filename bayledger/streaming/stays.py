@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.concurrency import side_by_side
 from bayledger.functions.times import from_micros, to_micros
 from bayledger.operators.joins import join_dimension
 from bayledger.sources.hourly_log import hours_in
@@ -70,7 +69,7 @@ class CompletedStays(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.readings = self.log("readings", _READING, "event_timestamp")
+        self.readings = self.log("readings", _READING | {"batch": "bigint"}, "event_timestamp")
         # No reading after ``open_until`` can change the stay.
         self.stays = self.revised("stays", STAY | {"end": "bigint", "open_until": "timestamp_ntz"}, "open_until")
 
@@ -78,22 +77,20 @@ class CompletedStays(StreamJob):
         arrived = derive_facts(batch).where(is_reading() & (F.abs(arrival_delay()) <= MAX_DELAY))
         if not (touched := hours_in(arrived, "event_timestamp")):
             return
-        spots = materialize(_as_spans(arrived).groupBy("spot_id").agg(F.min("start").alias("since")))
+        self.readings.append(batch_id, arrived.withColumn("batch", F.lit(batch_id)), touched)
+        # Every pass over the batch itself reads and tests all its columns. The log serves only those that are needed.
+        logged = self.readings.read_since(batch_id + 1, min(touched)).where(F.col("batch") == batch_id)
+        spots = materialize(logged.groupBy("spot_id").agg(to_micros(F.min("event_timestamp")).alias("since")))
         stays = join_dimension(self.stays.read_since(batch_id, min(touched)), spots, "spot_id", "started_at")
         reopened = materialize(stays.where(to_micros(F.col("open_until")) >= F.col("since")))
         earlier = _as_spans(self.readings.read_since(batch_id, min(touched)))
         replayed = join_dimension(earlier, spots, "spot_id", "src_order").where("start >= since").drop("since")
 
-        spans = _as_spans(arrived).unionByName(replayed)
-        spans = materialize(spans.unionByName(_beginnings(reopened, replayed), allowMissingColumns=True))
-        runs = spot_timeline(spans).runs(MAX_SILENCE, [SECTION])
+        carried = materialize(replayed.unionByName(_beginnings(reopened, replayed), allowMissingColumns=True))
+        runs = spot_timeline(_as_spans(logged).unionByName(carried)).runs(MAX_SILENCE, [SECTION])
         open_until = F.coalesce("ended_at", from_micros(F.col("end") + MAX_SILENCE))
         revised = stays_from_runs(runs).withColumn("open_until", open_until)
-        side_by_side(
-            self.spark,
-            lambda: self.readings.append(batch_id, arrived, touched),
-            lambda: self.stays.revise(batch_id, reopened, revised, touched),
-        )
+        self.stays.revise(batch_id, reopened, revised, touched)
 
     def result(self) -> DataFrame:
         return self.stays.read(self.next_batch_id()).dropna(subset="ended_at").select(*STAY)
