@@ -15,8 +15,9 @@ from bayledger.operators.ranking import first_per_key
 from bayledger.operators.sieve import split_by_keys, without_repeats
 from bayledger.reports.occupancy import count_events, occupancy_pct
 from bayledger.schemas import SENSOR_EVENTS
+from bayledger.settings import sortable_splits
 from bayledger.sources.scratch import materialize
-from bayledger.sources.tables import Table, on_dates_of
+from bayledger.sources.tables import Table, fills_files, on_dates_of
 from bayledger.star.lookup import SECTION
 
 KEY = ["parking_spot_id", "event_timestamp"]
@@ -43,14 +44,19 @@ class ReadingStore:
         self.quarantine = Table(spark, f"{folder}/keyless_rows", SENSOR_EVENTS | {"feed": "string"})
 
     def load(self, events: DataFrame) -> None:
-        """Start over from the first report of each spot and time."""
+        """Start over from the first report of each spot and time.
+
+        The readings are shuffled by date only if they would otherwise be scattered over small files.
+        """
         first_reports = without_repeats(events.where(_has_key()), KEY, ["src_order"])
         readings = first_reports.withColumns({"origin": F.lit(KEPT), "event_date": event_date()})
-        side_by_side(
-            events.sparkSession,
-            lambda: self.readings.replace(_by_date(readings)),
-            lambda: self.quarantine.replace(events.where(~_has_key()).withColumn("feed", F.lit("events"))),
-        )
+        in_place = fills_files(events, event_date())
+        with sortable_splits(events.sparkSession):
+            side_by_side(
+                events.sparkSession,
+                lambda: self.readings.replace(readings if in_place else _by_date(readings)),
+                lambda: self.quarantine.replace(events.where(~_has_key()).withColumn("feed", F.lit("events"))),
+            )
 
     def merge(self, resends: DataFrame) -> None:
         """Upsert resends. Only dates on which a reading really changes are written again."""
@@ -92,7 +98,12 @@ class ReadingStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Write the changed dates again."""
-        self.readings.rewrite(self.with_changes(changes))
+        self.rewrite(self.with_changes(changes))
+
+    def rewrite(self, readings: DataFrame) -> None:
+        """Store a result of ``with_changes``. Spark sorts each task's rows by date before it writes them."""
+        with sortable_splits(self.readings.spark):
+            self.readings.rewrite(readings)
 
 
 def _daily_counts(readings: DataFrame) -> DataFrame:

@@ -1,9 +1,16 @@
 """The session settings that the library reads. The numeric ones affect how work is spread, never what comes out."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.bayledger.hotKeyRows"
 JDBC_URL = "spark.bayledger.jdbc.url"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+# Rows take about ten times their size in Parquet once they are in a sort's memory.
+SORTABLE_SPLIT_BYTES = 32 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,3 +26,17 @@ def hot_key_rows(spark: SparkSession) -> int:
 def jdbc_url(spark: SparkSession) -> str | None:
     """The database that ready-made queries copy the star schema to, if one is named."""
     return spark.conf.get(JDBC_URL, None)
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the session gives a task no more of any files than it can sort without spilling."""
+    before = spark.conf.get(SPLIT_BYTES)
+    too_large = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) > SORTABLE_SPLIT_BYTES
+    if too_large:
+        spark.conf.set(SPLIT_BYTES, SORTABLE_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if too_large:
+            spark.conf.set(SPLIT_BYTES, before)

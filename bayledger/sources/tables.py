@@ -17,6 +17,8 @@ from bayledger.sources import files
 
 # A finished write is recognised by its ``_SUCCESS`` file, so one is asked for even where a cluster has turned them off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# Where a write would leave fewer rows than this in the average file, gathering them first is worth a shuffle.
+MIN_ROWS_PER_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -198,6 +200,12 @@ def on_dates_of(rows: DataFrame) -> Column:
     return known | day.isNull() if None in days else known
 
 
+def fills_files(rows: DataFrame, partition: Column) -> bool:
+    """Whether the rows give files of a fair size if every task writes its own to the folders of ``partition``."""
+    would_be_files = rows.groupBy(F.spark_partition_id(), partition).count()
+    return (would_be_files.agg(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at a path with a result, whatever its columns, and return the stored rows."""
     with files.replacing(rows.sparkSession, path) as folder:
