@@ -135,12 +135,12 @@ class DailySummary:
         if changes.isEmpty():
             return
         touched = changes.select(F.explode(F.array(SECTION, "former_section")).alias(SECTION), "event_date").distinct()
-        touched = materialize(touched)
-        readings, _ = split_by_keys(self.store.with_changes(changes), touched, GROUP)
+        touched, corrected = materialize(touched), self.store.with_changes(changes)
+        readings, _ = split_by_keys(corrected, touched, GROUP)
         recounted = join_null_safe(_daily_counts(readings), touched, GROUP, "left_semi")
         untouched = join_null_safe(self.summary.read().where(on_dates_of(changes)), touched, GROUP, "left_anti")
         self.summary.rewrite(_by_date(untouched.unionByName(recounted)))
-        self.store.apply(changes)
+        self.store.rewrite(corrected)
 
     def report(self) -> DataFrame:
         """The summary, with how far the resends have moved each count."""

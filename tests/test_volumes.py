@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger import settings
 from bayledger.functions.times import HOUR, from_micros
-from bayledger.jobs.corrections import ReadingStore
+from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
 from bayledger.sources.scratch import materialize
 from tests.comparison import tuples
@@ -58,3 +58,13 @@ def test_splits_are_only_ever_lowered_and_come_back_after_a_failure(spark, confi
         assert spark.conf.get(settings.SPLIT_BYTES) == inside
         raise KeyError
     assert spark.conf.get(settings.SPLIT_BYTES) == given
+
+
+def test_the_summary_is_built_and_refreshed_by_shuffling_keys_and_totals(spark, events, resends, tmp_path):
+    summary = DailySummary(spark, str(tmp_path))
+    with measured(spark) as cost:
+        summary.load(events)
+        summary.refresh(resends)
+    assert cost.shuffled < 1.3 * EVENTS
+    totals = summary.report().agg(F.sum("total_events"), F.sum("occupied_change"))
+    assert tuples(totals) == [(EVENTS, -HOURS * 7 // 8)]
