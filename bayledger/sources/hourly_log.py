@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.rounding import whole_quotient
 from bayledger.functions.times import HOUR, floor_to, to_micros
 from bayledger.schemas import Schema, conform, ddl, no_rows
-from bayledger.sources.tables import Table
+from bayledger.sources.tables import MIN_ROWS_PER_FILE, Table
 
 # The hour under which rows without a time are kept.
 _NO_HOUR = -(24 << 32)
@@ -28,6 +29,24 @@ def hours_in(rows: DataFrame, time: str) -> set[int]:
     return {hour for (hour,) in rows.select(hour_number(time)).distinct().collect()}
 
 
+class Spread(NamedTuple):
+    """A batch's number of rows per hour, and whether its tasks hold enough of their days to write them themselves."""
+
+    hours: dict[int, int]
+    fills_files: bool
+
+
+def spread_of(rows: DataFrame, time: str) -> Spread:
+    """How the rows lie in time and over the tasks, from one pass. One row per hour and one per day are fetched."""
+    hour = hour_number(time)
+    placed = rows.select(F.floor(hour / 24).alias("day"), hour.alias("hour"), F.spark_partition_id().alias("task"))
+    cells = placed.groupBy("day", "hour", "task").count()
+    totals = cells.rollup("day", "hour").agg(F.sum("count"), F.count_distinct("task")).collect()
+    hours = {hour: count for _, hour, count, _ in totals if hour is not None}
+    would_be_files = sum(tasks for day, hour, _, tasks in totals if day is not None and hour is None)
+    return Spread(hours, sum(hours.values()) >= would_be_files * MIN_ROWS_PER_FILE)
+
+
 @dataclass(frozen=True)
 class HourlyLog:
     """Rows in one folder per day of their ``time`` and per batch, sorted so that Parquet can skip hours.
@@ -44,8 +63,11 @@ class HourlyLog:
     sums: Sequence[str] = ()
     max_parts: int = 8
 
-    def append(self, batch: int, rows: DataFrame, hours: Iterable[int] = ()) -> None:
-        """Add a batch's rows. The days of ``hours`` are compacted if they are due."""
+    def append(self, batch: int, rows: DataFrame, hours: Iterable[int] = (), in_place: bool = False) -> None:
+        """Add a batch's rows. The days of ``hours`` are compacted if they are due.
+
+        The rows are gathered by day first, unless they fill their files ``in_place`` and no day is compacted.
+        """
         due = [day for day in {hour // 24 for hour in hours} if len(self._parts(day, batch)) >= self.max_parts]
         rows = conform(rows, self.schema)
         if due:
@@ -56,7 +78,8 @@ class HourlyLog:
             .withColumn("part", F.when(F.col("day").isin(due), f"{batch}{_COMPACTED}").otherwise(str(batch)))
         )
         columns = {**self.schema, "hour": "bigint", "day": "bigint", "part": "string"}
-        in_order = placed.hint("rebalance", "day").sortWithinPartitions("day", "part", "hour")
+        gathered = placed if in_place and not due else placed.hint("rebalance", "day")
+        in_order = gathered.sortWithinPartitions("day", "part", "hour")
         Table(self.spark, self.path, columns, ["day", "part"]).replace_partitions(in_order)
 
     def read(self, before: int, hours: Iterable[int] | None = None) -> DataFrame:

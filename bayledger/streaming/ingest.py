@@ -1,6 +1,6 @@
 """Streams that pass rows on to a stored table: all storable events as facts, or only first reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from bayledger.operators.joins import fits_broadcast, join_null_safe
 from bayledger.operators.ranking import first_per_key
 from bayledger.operators.sieve import repeated_keys, split_by_keys
 from bayledger.schemas import FACT_VALUES, SENSOR_EVENTS
-from bayledger.sources.hourly_log import HourlyLog, hour_number
+from bayledger.sources.hourly_log import HourlyLog, hour_number, spread_of
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import with_zone_id
 from bayledger.streaming.job import StreamJob
@@ -20,6 +20,18 @@ from bayledger.streaming.job import StreamJob
 SMALL_BATCH = 50_000
 
 
+def _within_reach(seen: DataFrame, rows: DataFrame, time: str, rows_per_hour: Mapping[int, int]) -> DataFrame:
+    """The logged keys that the rows may repeat. A few late rows do not draw in all that their hours hold."""
+    hour = hour_number(time)
+    fuller = [number for number, logged in seen.groupBy(hour).count().collect() if logged > rows_per_hour[number]]
+    if not fuller:
+        return seen
+    is_past = hour.isin(fuller)
+    late = materialize(rows.where(is_past).select(*seen.columns))
+    reached, _ = split_by_keys(seen.where(is_past), late, seen.columns)
+    return materialize(reached.union(seen.where(~is_past)))
+
+
 def log_first_reports(log: HourlyLog, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append and return the first row of each key that the log's earlier batches lack. The key includes the log's time.
 
@@ -27,9 +39,10 @@ def log_first_reports(log: HourlyLog, batch_id: int, rows: DataFrame, key: Seque
     hours that occur in the batch are read, and a small batch picks its own keys from them before anything is shuffled.
     A large batch compares bare keys first, and only its rows whose key occurs twice are ranked and looked up.
     """
-    touched = dict(rows.groupBy(hour_number(log.time)).count().collect())
+    touched, in_place = spread_of(rows, log.time)
     seen, contested, single = log.read(batch_id, touched).select(*key), rows, rows.limit(0)
-    if sum(touched.values()) > SMALL_BATCH:
+    if is_large := sum(touched.values()) > SMALL_BATCH:
+        seen = _within_reach(seen, rows, log.time, touched)
         contested, single = split_by_keys(rows, repeated_keys(rows.select(*key).union(seen), key), key)
     firsts = materialize(first_per_key(contested, key, ["src_order"]).select(*log.schema))
     wanted = firsts.select(*key)
@@ -38,7 +51,7 @@ def log_first_reports(log: HourlyLog, batch_id: int, rows: DataFrame, key: Seque
     else:
         seen, _ = split_by_keys(seen, wanted, key)
     unseen = single.select(*log.schema).unionByName(join_null_safe(firsts, seen, key, "left_anti"))
-    log.append(batch_id, unseen, touched)
+    log.append(batch_id, unseen, touched, is_large and in_place)
     return unseen
 
 
@@ -64,6 +77,7 @@ class FirstReports(StreamJob):
     """The first report of each spot and time, unchanged. Rows without a spot or a time are set aside."""
 
     KEY = ("parking_spot_id", "event_timestamp")
+    sorts_in_place = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

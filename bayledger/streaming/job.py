@@ -5,6 +5,7 @@ that id and reads only what earlier batches wrote, so a stop or a crash at any p
 """
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bayledger.concurrency import side_by_side
 from bayledger.schemas import Schema
+from bayledger.settings import sortable_splits
 from bayledger.sources import files
 from bayledger.sources.hourly_log import HourlyLog, RevisedTable
 from bayledger.sources.scratch import temporary_tables
@@ -22,6 +24,8 @@ class StreamJob(ABC):
     """A streaming query whose checkpoint and stored tables live in one folder."""
 
     output_mode = "append"
+    # Whether the tasks that read a batch also sort it, to write it to a log.
+    sorts_in_place = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -75,7 +79,8 @@ class StreamJob(ABC):
 
     def catch_up(self, *sources: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(*sources).awaitTermination()
+        with sortable_splits(self.spark) if self.sorts_in_place else nullcontext():
+            self.start(*sources).awaitTermination()
 
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark):

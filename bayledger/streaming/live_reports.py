@@ -145,6 +145,8 @@ class HourlyZoneOccupancy(StreamJob):
 class QualityMonitor(StreamJob):
     """The three quality checks and their verdict for every hour of arrival. A failed verdict stops nothing."""
 
+    sorts_in_place = True
+
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, zones: DataFrame) -> None:
         super().__init__(spark, folder)
         self.zones = _fixed_zones(lookup, zones)

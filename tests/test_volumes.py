@@ -8,7 +8,8 @@ from bayledger.functions.times import HOUR, from_micros
 from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
 from bayledger.sources.scratch import materialize
-from tests.comparison import tuples
+from bayledger.streaming.ingest import FirstReports
+from tests.comparison import assert_same_rows, tuples
 from tests.costs import measured
 from tests.rows import data_files
 
@@ -68,3 +69,16 @@ def test_the_summary_is_built_and_refreshed_by_shuffling_keys_and_totals(spark,
     assert cost.shuffled < 1.3 * EVENTS
     totals = summary.report().agg(F.sum("total_events"), F.sum("occupied_change"))
     assert tuples(totals) == [(EVENTS, -HOURS * 7 // 8)]
+
+
+def test_a_large_batch_shuffles_its_own_keys_but_neither_its_rows_nor_the_history(spark, events, tmp_path):
+    job, first_day = FirstReports(spark, str(tmp_path)), F.col("src_order") < 7 * EVENTS // 2
+    early = (first_day & (F.col("parking_spot_id") != 0)) | (F.col("parking_spot_id") == 1)
+    changed = {"src_order": F.col("src_order") + 7 * EVENTS, "occupancy_status": F.lit("Repeated")}
+    repeats = events.where("parking_spot_id < 3").withColumns(changed)
+    job.store(events.where(early), 0)
+    batch = materialize(events.where(~early).union(repeats).coalesce(1))
+    with measured(spark) as cost:
+        job.store(batch, 1)
+    assert cost.shuffled < 1.1 * EVENTS / 2
+    assert_same_rows(job.reports.read(2), events)
