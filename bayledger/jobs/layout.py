@@ -14,6 +14,7 @@ from bayledger.functions.times import wall_clock
 from bayledger.operators.joins import join_dimension
 from bayledger.reports.dashboard import ALL_STATUSES, filter_by_zone_keys, filter_status
 from bayledger.schemas import FACT_OCCUPANCY
+from bayledger.settings import sortable_splits
 from bayledger.sources.scratch import materialize
 from bayledger.sources.tables import on_dates_of
 from bayledger.sources.warehouse import FACT_LAYOUT, FACTS, Warehouse
@@ -65,7 +66,8 @@ def layout_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _rewrite(warehouse: Warehouse, facts: DataFrame) -> None:
-    warehouse.current().fact_files.rewrite(facts.sortWithinPartitions(*_ORDER))
+    with sortable_splits(warehouse.spark):
+        warehouse.current().fact_files.rewrite(facts.sortWithinPartitions(*_ORDER))
     warehouse.refresh()
 
 

@@ -5,6 +5,7 @@ of the earlier blocks into it.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from bayledger.operators.joins import join_null_safe
 from bayledger.operators.literals import literal_array
 from bayledger.operators.ranges import with_range_number
 from bayledger.operators.skew import find_hot_keys, split_hot
+from bayledger.sources.ordered import MAX_RUNS, file_ranges, one_after_another, run_rows
 from bayledger.sources.scratch import materialize
 
 # A unique 64-bit order cut at these widths leaves no window with more than 2**25 rows, whatever its gaps.
@@ -22,6 +24,8 @@ ORDER_BITS = (14, 25)
 TIME_BITS = (32,)
 # For microseconds that may crowd into one second as well as spread over days.
 _BURST_BITS = (14, 9, 9)
+# Scanning a row this many times takes about as long as shuffling it once, and needs no disk.
+_MAX_SCANS = 12
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -69,31 +73,61 @@ def number_rows(
     return counted.select(*rows.columns, (_add(F.col("_earlier"), F.lit(1))).alias(name))
 
 
-def order_ranges(rows: DataFrame, order: str) -> list[Row]:
+def order_ranges(rows: DataFrame, order: str, count: int | None = None) -> list[Row]:
     """Ranges of about equal size of a unique integer order, each with its ``first_block`` and exact ``rows_before``.
 
-    It takes a scan of that column alone. There is at most one range per shuffle partition.
+    It takes a scan of that column alone. There are at most ``count`` ranges, or else one per shuffle partition.
     """
     sizes = rows.groupBy(F.shiftright(order, ORDER_BITS[0]).alias("block")).agg(F.count("*").alias("_value"))
     before = F.zeroifnull("_earlier")
     share = before / sizes.agg(F.sum("_value")).scalar()
     ranges = (
         _fold_earlier(sizes, [], "block", F.sum, _add, ORDER_BITS[1:])
-        .withColumn("range", F.floor(share * settings.shuffle_partitions(rows.sparkSession)))
+        .withColumn("range", F.floor(share * (count or settings.shuffle_partitions(rows.sparkSession))))
         .groupBy("range")
         .agg(F.min("block").alias("first_block"), F.min(before).alias("rows_before"))
     )
     return sorted(ranges.collect())
 
 
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+
+
 def number_in_order(rows: DataFrame, order: str, name: str, ranges: Sequence[Row]) -> DataFrame:
     """Like ``number_rows`` over all rows, given their ``order_ranges``. They come out sorted, across partitions too."""
     cuts = [[found.first_block] for found in ranges[1:]]
     placed = with_range_number(rows, [F.shiftright(order, ORDER_BITS[0])], cuts, "_range")
     rows_before = F.get(literal_array(([found.rows_before] for found in ranges), "rows"), "_range")["rows"]
-    in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     in_order = placed.repartitionById(max(len(ranges), 1), "_range").sortWithinPartitions(order)
-    return in_order.select(*rows.columns, (rows_before + in_partition + 1).alias(name))
+    return in_order.select(*rows.columns, (rows_before + _place_in_partition()).alias(name))
+
+
+def number_from_files(rows: DataFrame, order: str, name: str) -> DataFrame | None:
+    """``number_in_order`` without a shuffle: each task picks its range of the order from the files that reach into it.
+
+    That suits files that were written as their rows arrived, also by several writers at once. The result is None if
+    the rows do not come straight from files, or if those overlap so much that a shuffle is cheaper.
+    """
+    spark = rows.sparkSession
+    files, cores = file_ranges(rows, order), spark.sparkContext.defaultParallelism
+    total = sum(file.rows for file in files)
+    tasks = ceil(total / (run_rows(spark) * cores)) * cores
+    if total <= settings.hot_key_rows(spark) or tasks > MAX_RUNS:
+        return None
+    ranges = order_ranges(rows, order, tasks)
+    lows = [found.first_block << ORDER_BITS[0] for found in ranges]
+    highs = [*(low - 1 for low in lows[1:]), max(file.last for file in files)]
+    sources = [[file for file in files if file.first <= high and file.last >= low] for low, high in zip(lows, highs)]
+    if sum(file.rows for source in sources for file in source) > min(_MAX_SCANS, len(ranges) / 2) * total:
+        return None
+
+    def numbered(found: Row, low: int, high: int, source: Sequence[Row]) -> DataFrame:
+        in_source = rows.metadataColumn("_metadata")["file_path"].isin([file.uri for file in source])
+        run = rows.where(in_source & F.col(order).between(low, high)).coalesce(1).sortWithinPartitions(order)
+        return run.withColumn(name, _place_in_partition() + found.rows_before)
+
+    return one_after_another(list(map(numbered, ranges, lows, highs, sources)))
 
 
 def _with_earlier_extreme(

@@ -28,11 +28,20 @@ def jdbc_url(spark: SparkSession) -> str | None:
     return spark.conf.get(JDBC_URL, None)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of any files the session gives one task."""
+    return _as_bytes(spark, spark.conf.get(SPLIT_BYTES))
+
+
+def _as_bytes(spark: SparkSession, size: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def sortable_splits(spark: SparkSession) -> Iterator[None]:
     """Inside the block, the session gives a task no more of any files than it can sort without spilling."""
     before = spark.conf.get(SPLIT_BYTES)
-    too_large = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) > SORTABLE_SPLIT_BYTES
+    too_large = _as_bytes(spark, before) > SORTABLE_SPLIT_BYTES
     if too_large:
         spark.conf.set(SPLIT_BYTES, SORTABLE_SPLIT_BYTES)
     try:

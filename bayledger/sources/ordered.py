@@ -1,17 +1,22 @@
 """Reading a stored table in order without a shuffle, where its files already divide that order among them."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger import settings
 
 # Every run is a scan of its own in the plan. With more than this, planning would cost more than the shuffle saves.
-_MAX_RUNS = 1024
+MAX_RUNS = 1024
+# A run has one row for so many bytes of the session's split size, but a million at most.
+_SPLIT_BYTES_PER_ROW = 128
+_MAX_RUN_ROWS = 1_000_000
 
 
 @dataclass
@@ -23,6 +28,41 @@ class _Run:
     paths: list[str] = field(default_factory=list)
 
 
+def run_rows(spark: SparkSession) -> int:
+    """How many rows one task should sort. A session with little memory a task says so by a small split size."""
+    return max(min(settings.split_bytes(spark) // _SPLIT_BYTES_PER_ROW, _MAX_RUN_ROWS), 1)
+
+
+def file_ranges(rows: DataFrame, order: str) -> list[Row]:
+    """Each file's ``uri``, its number of ``rows`` and their ``first`` and ``last`` value of ``order``.
+
+    The list is empty unless the rows come straight from several Parquet files, and all have such a value.
+    """
+    paths = rows.inputFiles()
+    if len(paths) < 2 or not all(path.endswith(".parquet") for path in paths):
+        return []
+    # Behind a shuffle there is no input file, and a filter on the path might not reach the scan.
+    is_placed = (F.input_file_name() != "") & F.col(order).isNotNull()
+    figures = F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("rows")
+    try:
+        uri = F.when(is_placed, rows.metadataColumn("_metadata")["file_path"])
+        ranges = rows.select(uri.alias("uri"), order).groupBy("uri").agg(*figures)
+    except AnalysisException:
+        return []
+    found = ranges.collect()
+    return found if all(file.uri for file in found) else []
+
+
+def one_after_another(runs: Sequence[DataFrame]) -> DataFrame:
+    """The union of tables of one partition each, which stay apart and in their order."""
+    # A union of nothing but single partitions would be merged into one, so it ends in two partitions without rows.
+    blank = (F.lit(None).cast(column.dataType).alias(column.name) for column in runs[0].schema)
+    parts = [*runs, runs[0].sparkSession.range(0, 2, 1, 2).where("id < 0").select(*blank)]
+    while len(parts) > 1:
+        parts = [reduce(DataFrame.union, parts[at : at + 2]) for at in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def _runs(table: DataFrame, order: str, min_rows: int) -> list[_Run]:
     """The runs in ascending order, small ones joined with the next. One row per file is fetched."""
     by_file = table.groupBy(F.col("_metadata.file_path").alias("uri"))
@@ -46,11 +86,7 @@ def read_in_order(table: DataFrame, order: str) -> DataFrame:
     harmless = settings.hot_key_rows(spark)
     runs = _runs(table, order, harmless)
     fair_share = max(sum(run.rows for run in runs) / settings.shuffle_partitions(spark), harmless)
-    if not 1 < len(runs) <= _MAX_RUNS or any(run.rows > 2 * fair_share for run in runs):
+    if not 1 < len(runs) <= MAX_RUNS or any(run.rows > 2 * fair_share for run in runs):
         return table.orderBy(order)
     scans = [spark.read.schema(table.schema).parquet(*run.paths) for run in runs]
-    # A union of nothing but single partitions would be merged into one, so it ends in an ordinary scan without rows.
-    parts = [*(scan.coalesce(1) for scan in scans), scans[-1].where(F.col(order) > runs[-1].last)]
-    while len(parts) > 1:
-        parts = [reduce(DataFrame.union, parts[at : at + 2]) for at in range(0, len(parts), 2)]
-    return parts[0].sortWithinPartitions(order)
+    return one_after_another([scan.coalesce(1) for scan in scans]).sortWithinPartitions(order)

@@ -9,8 +9,8 @@ from bayledger.concurrency import side_by_side
 from bayledger.functions.occupancy import PEAK_HOURS, is_occupied, peak_hour_flag
 from bayledger.functions.parsing import nan_to_null
 from bayledger.functions.times import day_of_week, hour_of_day
-from bayledger.operators.joins import join_dimension
-from bayledger.operators.numbering import number_in_order, number_rows, order_ranges
+from bayledger.operators.joins import fits_broadcast, join_dimension
+from bayledger.operators.numbering import number_from_files, number_in_order, number_rows, order_ranges
 from bayledger.schemas import FACT_OCCUPANCY
 from bayledger.sources.scratch import materialize
 from bayledger.star.lookup import SECTION, ZONE, attach_zones, section_zones
@@ -50,10 +50,20 @@ def with_zone_id(facts: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def with_keys(facts: DataFrame, sections: DataFrame, after: int = 0) -> DataFrame:
-    """Add ``zone_id``, and an ``id`` that continues after the given one. The facts come out sorted by id."""
+    """Add ``zone_id``, and an ``id`` that continues after the given one. The facts come out sorted by id.
+
+    They are not shuffled if their files follow the source order and the keys of their sections can be broadcast.
+    """
+    keys = sections.select(SECTION, "zone_id")
+    if (numbered := number_from_files(facts, "src_order", "id")) is not None:
+        keys = materialize(keys)
+        if not fits_broadcast(keys):
+            keys = materialize(keys.join(facts.select(SECTION).distinct(), SECTION, "left_semi"))
+        if fits_broadcast(keys):
+            return with_zone_id(numbered, keys).withColumn("id", F.col("id") + after)
     zoned, ranges = side_by_side(
         facts.sparkSession,
-        lambda: with_zone_id(facts, materialize(sections.select(SECTION, "zone_id"))),
+        lambda: with_zone_id(facts, materialize(keys)),
         lambda: order_ranges(facts, "src_order"),
     )
     return number_in_order(zoned, "src_order", "id", ranges).withColumn("id", F.col("id") + after)

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from bayledger import settings
 from bayledger.functions.times import HOUR, from_micros
+from bayledger.jobs import load
 from bayledger.jobs.corrections import DailySummary, ReadingStore
+from bayledger.operators.numbering import number_from_files
 from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
 from bayledger.sources.scratch import materialize
+from bayledger.sources.warehouse import Warehouse
 from bayledger.streaming.ingest import FirstReports
 from tests.comparison import assert_same_rows, tuples
 from tests.costs import measured
-from tests.rows import data_files
+from tests.rows import data_files, lookup, raw_zones
 
 SPOTS, HOURS = 2500, 48
 EVENTS = SPOTS * HOURS
@@ -82,3 +85,37 @@ def test_a_large_batch_shuffles_its_own_keys_but_neither_its_rows_nor_the_histor
         job.store(batch, 1)
     assert cost.shuffled < 1.1 * EVENTS / 2
     assert_same_rows(job.reports.read(2), events)
+
+
+@pytest.fixture
+def eight_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+
+
+def loaded(events, folder):
+    spark = events.sparkSession
+    warehouse = Warehouse(spark, str(folder))
+    load.full_refresh(warehouse, events, raw_zones(spark, ("North", 1)), lookup(spark, S1="NORTH"))
+    return warehouse
+
+
+def test_a_load_from_files_in_source_order_shuffles_only_the_keys_of_its_verdict(spark, events, tmp_path, eight_cores):
+    with measured(spark) as cost:
+        facts = loaded(events, tmp_path).facts()
+    assert cost.shuffled < 1.1 * EVENTS
+    keys = "src_order div 7 + 1 AS id", "parking_spot_id AS spot_id", "if(parking_spot_id = 1, 1, NULL) AS zone_id"
+    expected = events.selectExpr(*keys, "event_timestamp")
+    assert_same_rows(facts.select(*expected.columns), expected)
+
+
+def test_rows_are_numbered_from_overlapping_files_but_not_from_mixed_or_shuffled_ones(spark, tmp_path, eight_cores):
+    folder, wanted = str(tmp_path / "two writers, 100%"), "id % 3 != 0"
+    for writer in range(2):
+        spark.range(-(10**6) + writer, 10**6, 100, 5 + writer).write.parquet(folder, mode="append")
+    stored = spark.read.parquet(folder)
+    expected = sorted(value for (value,) in tuples(stored.where(wanted)))
+    numbered = number_from_files(stored.where(wanted), "id", "number")
+    assert tuples(numbered, "number", "id") == list(enumerate(expected, 1))
+    assert len(set(tuples(numbered.select(F.spark_partition_id())))) == 8
+    for unsuited in (materialize(stored.repartition(8)), stored.repartition(8), stored.union(stored)):
+        assert number_from_files(unsuited, "id", "number") is None
