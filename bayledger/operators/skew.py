@@ -20,6 +20,13 @@ class Load(NamedTuple):
     salts: int
 
 
+def _hot_counts(counts: DataFrame, min_rows: int | None = None) -> DataFrame:
+    spark = counts.sparkSession
+    fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
+    salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(min_rows or settings.hot_key_rows(spark))))
+    return counts.withColumn("salts", salts).where(F.col("salts") > 1)
+
+
 def find_hot_keys(
     rows: DataFrame, key: Column | str, weight: Column | None = None, min_rows: int | None = None
 ) -> dict[int, Load]:
@@ -28,12 +35,17 @@ def find_hot_keys(
     This takes a narrow scan that counts on the map side. By their definition there are at most four hot keys
     per shuffle partition, whatever the size of the data. ``min_rows`` overrides the session's size of a harmless key.
     """
-    spark = rows.sparkSession
     counts = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight)).toDF("key", "rows")
-    fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
-    salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(min_rows or settings.hot_key_rows(spark))))
-    hot = counts.withColumn("salts", salts).where(F.col("salts") > 1)
-    return {found.key: Load(found.rows, found.salts) for found in hot.collect()}
+    return {found.key: Load(found.rows, found.salts) for found in _hot_counts(counts, min_rows).collect()}
+
+
+def count_with_hot_keys(rows: DataFrame, key: Column | str) -> tuple[int, dict[int, Load]]:
+    """The number of rows and the result of ``find_hot_keys``, from one scan."""
+    counts = rows.groupBy(key).count().toDF("key", "rows")
+    total = counts.agg(F.zeroifnull(F.sum("rows")).alias("rows"))
+    found = _hot_counts(counts).unionByName(total, allowMissingColumns=True).collect()
+    (size,) = (row.rows for row in found if row.salts is None)
+    return size, {row.key: Load(row.rows, row.salts) for row in found if row.salts}
 
 
 def split_hot(rows: DataFrame, key: Column, hot: Iterable[int]) -> tuple[DataFrame, DataFrame]:

@@ -13,20 +13,26 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.times import DAY, HOUR, MINUTE, floor_to
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.skew import find_hot_keys, split_hot, with_salts
+from bayledger.operators.skew import count_with_hot_keys, find_hot_keys, split_hot, with_salts
 
 # Hot keys are sliced by the hour. Beyond this many rows, which might all lie in one hour, it is by the minute.
 _MAX_ROWS_FOR_HOURS = 10_000_000
-# Spark sizes tasks by compressed bytes, which says little about the memory that spans take once they are cut up.
+# Spark sizes tasks by compressed bytes, which says little about the memory that spans take when sorted or cut up.
 SPANS_PER_TASK = 400_000
 
 
+def _in_bounded_tasks(spans: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Shuffle about ``count`` spans by the keys, into tasks that grow in number with them and not in size."""
+    tasks = max(count // SPANS_PER_TASK + 1, spans.sparkSession.sparkContext.defaultParallelism)
+    return spans.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows with a non-null ``key`` and ``start``, and their hot keys, or None to treat all as hot.
 
     Of rows with the same key and start, only the one with the least ``first_by`` counts. Without that column,
-    starts must be unique within a key.
+    starts must be unique within a key. ``size`` is about how many rows there are, if that is known.
     """
 
     rows: DataFrame
@@ -34,13 +40,14 @@ class Timeline:
     hot: list[int] | None
     first_by: str | None = None
     slice_length: int = HOUR
+    size: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, first_by: str | None = None) -> "Timeline":
         """Find the hot keys by counting the rows."""
-        loads = find_hot_keys(rows, key)
+        size, loads = count_with_hot_keys(rows, key)
         fits_hours = all(load.rows <= _MAX_ROWS_FOR_HOURS for load in loads.values())
-        return cls(rows, key, list(loads), first_by, HOUR if fits_hours else MINUTE)
+        return cls(rows, key, list(loads), first_by, HOUR if fits_hours else MINUTE, size)
 
     def until_next(self) -> DataFrame:
         """Add ``end``: the ``start`` of the key's next row, null for its last."""
@@ -66,7 +73,7 @@ class Timeline:
         """Run a windowed step, which must accept its own output, along the whole of each key's time line."""
         if self.hot == []:
             in_key = Window.partitionBy(self.key).orderBy("start")
-            return step(self._without_repeats(rows, in_key), in_key)
+            return step(self._without_repeats(self._gathered(rows), in_key), in_key)
 
         # Results inside a slice stay in that slice's lane. All other rows of a key share its null lane.
         in_lane = Window.partitionBy(self.key, "_lane").orderBy("start")
@@ -76,9 +83,12 @@ class Timeline:
         pieces = step(crowded.withColumn("_lane", floor_to(F.col("start"), self.slice_length)), in_lane)
         inside = F.lag("start").over(in_lane).isNotNull() & F.lead("start").over(in_lane).isNotNull()
         lanes = pieces.withColumn("_lane", F.when(inside, F.col("_lane")))
-        lanes = lanes.unionByName(ordinary, allowMissingColumns=True)
+        lanes = self._gathered(lanes.unionByName(ordinary, allowMissingColumns=True), "_lane")
         return step(self._without_repeats(lanes, in_lane), in_lane).drop("_lane")
 
+    def _gathered(self, rows: DataFrame, *lane: str) -> DataFrame:
+        return _in_bounded_tasks(rows, self.size, self.key, *lane) if self.size > SPANS_PER_TASK else rows
+
     def _without_repeats(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         if not self.first_by:
             return rows
@@ -157,7 +167,6 @@ def gathered_hours(spans: DataFrame, keys: Sequence[str], sizes: DataFrame | Non
     """
     sizes, key = spans.withColumn("spans", F.lit(1)) if sizes is None else sizes, F.xxhash64(*keys)
     total = sizes.agg(F.sum("spans")).first()[0] or 0
-    tasks = max(total // SPANS_PER_TASK + 1, spans.sparkSession.sparkContext.defaultParallelism)
     length = F.when(F.col("_salts") > 1, HOUR).otherwise(DAY)
     touched = F.sequence(floor_to(F.col("start"), length), floor_to(F.col("end") - 1, length), length)
     slices = (
@@ -166,7 +175,7 @@ def gathered_hours(spans: DataFrame, keys: Sequence[str], sizes: DataFrame | Non
         .withColumns({"start": F.greatest("start", "slice"), "end": F.least("end", F.col("slice") + length)})
         .drop("_salts")
     )
-    return split_at_hours(slices.repartition(tasks, *keys, "slice"))
+    return split_at_hours(_in_bounded_tasks(slices, total, *keys, "slice"))
 
 
 def overlap_levels(

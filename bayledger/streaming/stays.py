@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.times import from_micros, to_micros
 from bayledger.operators.joins import join_dimension
-from bayledger.sources.hourly_log import hours_in
+from bayledger.sources.hourly_log import spread_of
 from bayledger.sources.scratch import materialize
 from bayledger.star.facts import derive_facts
 from bayledger.star.lookup import SECTION
@@ -67,6 +67,8 @@ class CompletedStays(StreamJob):
     lengthens or ends earlier is withdrawn and stored anew.
     """
 
+    sorts_in_place = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.readings = self.log("readings", _READING | {"batch": "bigint"}, "event_timestamp")
@@ -75,9 +77,10 @@ class CompletedStays(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = derive_facts(batch).where(is_reading() & (F.abs(arrival_delay()) <= MAX_DELAY))
-        if not (touched := hours_in(arrived, "event_timestamp")):
+        touched, in_place = spread_of(arrived, "event_timestamp")
+        if not touched:
             return
-        self.readings.append(batch_id, arrived.withColumn("batch", F.lit(batch_id)), touched)
+        self.readings.append(batch_id, arrived.withColumn("batch", F.lit(batch_id)), touched, in_place)
         # Every pass over the batch itself reads and tests all its columns. The log serves only those that are needed.
         logged = self.readings.read_since(batch_id + 1, min(touched)).where(F.col("batch") == batch_id)
         spots = materialize(logged.groupBy("spot_id").agg(to_micros(F.min("event_timestamp")).alias("since")))

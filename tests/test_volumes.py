@@ -12,6 +12,7 @@ from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
 from bayledger.sources.scratch import materialize
 from bayledger.sources.warehouse import Warehouse
 from bayledger.streaming.ingest import FirstReports
+from bayledger.streaming.stays import CompletedStays
 from tests.comparison import assert_same_rows, tuples
 from tests.costs import measured
 from tests.rows import data_files, lookup, raw_zones
@@ -119,3 +120,12 @@ def test_rows_are_numbered_from_overlapping_files_but_not_from_mixed_or_shuffled
     assert len(set(tuples(numbered.select(F.spark_partition_id())))) == 8
     for unsuited in (materialize(stored.repartition(8)), stored.repartition(8), stored.union(stored)):
         assert number_from_files(unsuited, "id", "number") is None
+
+
+def test_a_large_batch_of_readings_is_shuffled_once_on_its_way_to_stays(spark, events, tmp_path):
+    job = CompletedStays(spark, str(tmp_path))
+    with measured(spark) as cost:
+        job.store(events, 0)
+    assert cost.shuffled < 1.6 * EVENTS
+    completed = job.stays.read(1).dropna(subset="ended_at")
+    assert tuples(completed.groupBy("readings").count()) == [(7, EVENTS // 8)]
