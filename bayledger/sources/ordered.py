@@ -85,7 +85,9 @@ def read_in_order(table: DataFrame, order: str) -> DataFrame:
     spark = table.sparkSession
     harmless = settings.hot_key_rows(spark)
     runs = _runs(table, order, harmless)
-    fair_share = max(sum(run.rows for run in runs) / settings.shuffle_partitions(spark), harmless)
+    total = sum(run.rows for run in runs)
+    per_core = min(total / spark.sparkContext.defaultParallelism, run_rows(spark))
+    fair_share = max(total / settings.shuffle_partitions(spark), per_core, harmless)
     if not 1 < len(runs) <= MAX_RUNS or any(run.rows > 2 * fair_share for run in runs):
         return table.orderBy(order)
     scans = [spark.read.schema(table.schema).parquet(*run.paths) for run in runs]

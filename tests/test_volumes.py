@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger import settings
 from bayledger.functions.times import HOUR, from_micros
-from bayledger.jobs import load
+from bayledger.jobs import export, load
 from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.operators.numbering import number_from_files
 from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
@@ -109,6 +109,17 @@ def test_a_load_from_files_in_source_order_shuffles_only_the_keys_of_its_verdict
     assert_same_rows(facts.select(*expected.columns), expected)
 
 
+def test_facts_reach_their_ordered_export_without_a_shuffle(spark, events, tmp_path, configure, eight_cores):
+    configure("spark.sql.shuffle.partitions", "200")
+    configure(settings.HOT_KEY_ROWS, "100")
+    with measured(spark) as cost:
+        export.export_all(loaded(events, tmp_path / "warehouse"), str(tmp_path))
+    assert cost.shuffled < 1.1 * EVENTS
+    parts = sorted(data_files(tmp_path / "fact_occupancy_processed"))
+    ids = [int(line.partition(",")[0]) for part in parts for line in part.read_text().splitlines()[1:]]
+    assert ids == list(range(1, EVENTS + 1))
+
+
 def test_rows_are_numbered_from_overlapping_files_but_not_from_mixed_or_shuffled_ones(spark, tmp_path, eight_cores):
     folder, wanted = str(tmp_path / "two writers, 100%"), "id % 3 != 0"
     for writer in range(2):
