@@ -32,7 +32,8 @@ class Timeline:
     """Rows with a non-null ``key`` and ``start``, and their hot keys, or None to treat all as hot.
 
     Of rows with the same key and start, only the one with the least ``first_by`` counts. Without that column,
-    starts must be unique within a key. ``size`` is about how many rows there are, if that is known.
+    starts must be unique within a key. ``size`` is about how many rows there are, if that is known. Rows that
+    are gathered by key and a slice of time already name that column as ``sliced_by``, which spares them a shuffle.
     """
 
     rows: DataFrame
@@ -41,6 +42,7 @@ class Timeline:
     first_by: str | None = None
     slice_length: int = HOUR
     size: int = 0
+    sliced_by: str | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, first_by: str | None = None) -> "Timeline":
@@ -80,7 +82,8 @@ class Timeline:
         ordinary, crowded = split_hot(rows, F.col(self.key), self.hot) if self.hot else (rows.limit(0), rows)
         if self.first_by:
             crowded = first_per_key(crowded, [self.key, "start"], [self.first_by])
-        pieces = step(crowded.withColumn("_lane", floor_to(F.col("start"), self.slice_length)), in_lane)
+        lane = F.col(self.sliced_by) if self.sliced_by else floor_to(F.col("start"), self.slice_length)
+        pieces = step(crowded.withColumn("_lane", lane), in_lane)
         inside = F.lag("start").over(in_lane).isNotNull() & F.lead("start").over(in_lane).isNotNull()
         lanes = pieces.withColumn("_lane", F.when(inside, F.col("_lane")))
         lanes = self._gathered(lanes.unionByName(ordinary, allowMissingColumns=True), "_lane")
@@ -185,7 +188,7 @@ def overlap_levels(
 
     Changes at one instant apply together. Spans are cut at full hours first, so every hour starts from zero
     and needs nothing from the hour before; stretches therefore end at full hours too.
-    ``sizes`` is as for ``gathered_hours``.
+    ``sizes`` and the column ``slice`` are as for ``gathered_hours``.
     """
     edges = F.array(
         F.struct(F.col("start").alias("instant"), F.lit(1).alias("sign")),
@@ -203,6 +206,7 @@ def overlap_levels(
     so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return changes.select(
         *keys,
+        "slice",
         "hour",
         F.col("instant").alias("start"),
         F.coalesce(F.lead("instant").over(in_hour), hour_end).alias("end"),

@@ -140,7 +140,7 @@ def zone_full_episodes(facts: DataFrame, zones: DataFrame, full_pct: int = 90, m
     full = levels.where((F.col("known") > 0) & (F.col("taken") * 100 >= F.col("known") * full_pct))
     stretches = full.withColumns({"state": F.lit(True), "readings": F.lit(1)})
     # Counting the stretches would mean computing them twice, so every zone takes the route of a hot key.
-    episodes = Timeline(stretches, "zone_name", hot=None).runs(max_gap=0)
+    episodes = Timeline(stretches, "zone_name", hot=None, sliced_by="slice").runs(max_gap=0)
     length = F.col("end") - F.col("start")
     return episodes.where(length >= min_minutes * MINUTE).select(
         "zone_name",

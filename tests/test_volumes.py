@@ -8,9 +8,11 @@ from bayledger.functions.times import HOUR, from_micros
 from bayledger.jobs import export, load
 from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.operators.numbering import number_from_files
+from bayledger.reports import usage
 from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
 from bayledger.sources.scratch import materialize
 from bayledger.sources.warehouse import Warehouse
+from bayledger.star.facts import derive_facts
 from bayledger.streaming.ingest import FirstReports
 from bayledger.streaming.stays import CompletedStays
 from tests.comparison import assert_same_rows, tuples
@@ -140,3 +142,17 @@ def test_a_large_batch_of_readings_is_shuffled_once_on_its_way_to_stays(spark, e
     assert cost.shuffled < 1.6 * EVENTS
     completed = job.stays.read(1).dropna(subset="ended_at")
     assert tuples(completed.groupBy("readings").count()) == [(7, EVENTS // 8)]
+
+
+@pytest.fixture(scope="module")
+def zones(spark):
+    """A zone for every spot of ``events``."""
+    names = "concat('S', id) AS parking_lot_section", "concat('Z', id) AS zone_name"
+    return materialize(spark.range(SPOTS).selectExpr(*names, "10 AS total_capacity"))
+
+
+def test_full_hours_are_joined_up_before_they_are_shuffled(spark, events, zones):
+    with measured(spark) as cost:
+        episodes = tuples(usage.zone_full_episodes(derive_facts(events), zones), "full_minutes")
+    assert cost.shuffled < 2.5 * EVENTS
+    assert episodes == [(7 * 60.0,)] * (EVENTS // 8)
