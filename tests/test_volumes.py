@@ -156,3 +156,19 @@ def test_full_hours_are_joined_up_before_they_are_shuffled(spark, events, zones)
         episodes = tuples(usage.zone_full_episodes(derive_facts(events), zones), "full_minutes")
     assert cost.shuffled < 2.5 * EVENTS
     assert episodes == [(7 * 60.0,)] * (EVENTS // 8)
+
+
+@pytest.fixture
+def task_rows(configure, monkeypatch):
+    """The most rows that a task should get, in a session that has far too few shuffle partitions for that."""
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr("bayledger.operators.timeline.SPANS_PER_TASK", EVENTS // 12)
+    return EVENTS // 4
+
+
+def test_no_task_of_the_hourly_report_grows_with_the_readings(spark, events, zones, task_rows):
+    with measured(spark) as cost:
+        hourly = usage.time_weighted_occupancy(derive_facts(events), zones)
+        totals = tuples(hourly.agg(F.count("*"), F.sum("occupied_seconds")))
+    assert max(map(max, cost.task_rows)) < task_rows
+    assert totals == [(EVENTS - SPOTS, EVENTS * 7 / 8 * 3600)]
