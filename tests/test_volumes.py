@@ -7,9 +7,10 @@ from bayledger import settings
 from bayledger.functions.times import HOUR, from_micros
 from bayledger.jobs import export, load
 from bayledger.jobs.corrections import DailySummary, ReadingStore
+from bayledger.models.capacity import plan_capacity_changes
 from bayledger.operators.numbering import number_from_files
 from bayledger.reports import usage
-from bayledger.schemas import SENSOR_EVENTS, conform, with_optional_columns
+from bayledger.schemas import SENSOR_EVENTS, ZONE_RELEASES, conform, no_rows, with_optional_columns
 from bayledger.sources.scratch import materialize
 from bayledger.sources.warehouse import Warehouse
 from bayledger.star.facts import derive_facts
@@ -172,3 +173,12 @@ def test_no_task_of_the_hourly_report_grows_with_the_readings(spark, events, zon
         totals = tuples(hourly.agg(F.count("*"), F.sum("occupied_seconds")))
     assert max(map(max, cost.task_rows)) < task_rows
     assert totals == [(EVENTS - SPOTS, EVENTS * 7 / 8 * 3600)]
+
+
+def test_no_task_of_the_capacity_plan_grows_with_the_readings(spark, events, zones, task_rows):
+    sections, listed = zones.drop("total_capacity"), zones.drop("parking_lot_section")
+    with measured(spark) as cost:
+        plan = plan_capacity_changes(derive_facts(events), sections, listed, no_rows(spark, ZONE_RELEASES))
+        observed = tuples(plan, "observed_spot_hours")
+    assert max(map(max, cost.task_rows)) < task_rows
+    assert observed == [(HOURS - 1,)] * SPOTS
