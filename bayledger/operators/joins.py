@@ -5,11 +5,12 @@ then salted in proportion to its rows, which are spread over tasks by the hash o
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.operators.skew import find_hot_keys, with_salts
+from bayledger.operators.skew import find_hot_keys, task_count, with_salts
 from bayledger.sources.scratch import materialize
 
 
@@ -26,6 +27,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def _join_in_tasks(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str, tasks: int) -> DataFrame:
+    """``join_null_safe`` in that many tasks, which Spark does not merge however well the rows compress."""
+    aliases, types = {key: f"_right_{key}" for key in keys}, dict(rows.dtypes)
+    # Nulls in a struct equal each other too. For ``eqNullSafe``, Spark would shuffle both sides a second time.
+    row_key = F.struct(*keys)
+    group_key = F.struct(*(F.col(alias).cast(types[key]).alias(key) for key, alias in aliases.items()))
+    shares = groups.withColumnsRenamed(aliases).repartition(tasks, group_key)
+    return rows.repartition(tasks, row_key).join(shares, row_key == group_key, how).drop(*aliases.values())
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join rows to a much smaller table that need not be stored yet. Null keys match nothing."""
     if not fits_broadcast(dimension):
@@ -45,20 +56,27 @@ def join_groups(
     how: str = "inner",
     counted_in: DataFrame | None = None,
     weight: Column | None = None,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """``join_null_safe`` to a stored table of groups. A hot group gets salts in proportion to its rows.
 
     Hot groups are found by counting the rows, or ``counted_in`` if that has the same keys and is cheaper to compute.
     Each of its rows counts as ``weight``, so a table of groups that knows their sizes can stand in for the rows.
+    With ``task_rows``, each task of a shuffled join sorts about that many rows, however few partitions the session has.
     """
     if fits_broadcast(groups):
         return join_null_safe(rows, F.broadcast(groups), keys, how)
     # Both sides must hash a key alike, also if one holds it as a narrower type.
     group = F.xxhash64(*(F.col(key).cast(sql_type) for key, sql_type in rows.select(*keys).dtypes))
-    hot = find_hot_keys(rows if counted_in is None else counted_in, group, weight)
+    counted, tasks, join = rows if counted_in is None else counted_in, None, join_null_safe
+    if task_rows:
+        total = counted.count() if weight is None else counted.agg(F.sum(weight)).first()[0] or 0
+        tasks = task_count(rows.sparkSession, total, task_rows)
+        join = partial(_join_in_tasks, tasks=tasks)
+    hot = find_hot_keys(counted, group, weight, tasks=tasks)
     if not hot:
-        return join_null_safe(rows, groups, keys, how)
+        return join(rows, groups, keys, how)
     salts = F.col("_salts")
     dealt = with_salts(rows, group, hot, "_salts").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = with_salts(groups, group, hot, "_salts").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(dealt.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return join(dealt.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

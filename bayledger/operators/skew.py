@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bayledger import settings
@@ -20,23 +20,33 @@ class Load(NamedTuple):
     salts: int
 
 
-def _hot_counts(counts: DataFrame, min_rows: int | None = None) -> DataFrame:
+def task_count(spark: SparkSession, rows: int, task_rows: int) -> int:
+    """Enough tasks to give each about ``task_rows`` of the rows at most, and to use every core."""
+    return max(rows // task_rows + 1, spark.sparkContext.defaultParallelism)
+
+
+def _hot_counts(counts: DataFrame, min_rows: int | None = None, tasks: int | None = None) -> DataFrame:
     spark = counts.sparkSession
-    fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / settings.shuffle_partitions(spark))).scalar()
+    fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / (tasks or settings.shuffle_partitions(spark)))).scalar()
     salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(min_rows or settings.hot_key_rows(spark))))
     return counts.withColumn("salts", salts).where(F.col("salts") > 1)
 
 
 def find_hot_keys(
-    rows: DataFrame, key: Column | str, weight: Column | None = None, min_rows: int | None = None
+    rows: DataFrame,
+    key: Column | str,
+    weight: Column | None = None,
+    min_rows: int | None = None,
+    tasks: int | None = None,
 ) -> dict[int, Load]:
     """The hot values of a non-null integer key. Each row stands for ``weight`` rows, or else for one.
 
     This takes a narrow scan that counts on the map side. By their definition there are at most four hot keys
-    per shuffle partition, whatever the size of the data. ``min_rows`` overrides the session's size of a harmless key.
+    per shuffle partition, whatever the size of the data. ``min_rows`` overrides the session's size of a harmless key,
+    and ``tasks`` its number of shuffle partitions.
     """
     counts = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight)).toDF("key", "rows")
-    return {found.key: Load(found.rows, found.salts) for found in _hot_counts(counts, min_rows).collect()}
+    return {found.key: Load(found.rows, found.salts) for found in _hot_counts(counts, min_rows, tasks).collect()}
 
 
 def count_with_hot_keys(rows: DataFrame, key: Column | str) -> tuple[int, dict[int, Load]]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.times import DAY, HOUR, MINUTE, floor_to
 from bayledger.operators.ranking import first_per_key
-from bayledger.operators.skew import count_with_hot_keys, find_hot_keys, split_hot, with_salts
+from bayledger.operators.skew import count_with_hot_keys, find_hot_keys, split_hot, task_count, with_salts
 
 # Hot keys are sliced by the hour. Beyond this many rows, which might all lie in one hour, it is by the minute.
 _MAX_ROWS_FOR_HOURS = 10_000_000
@@ -23,8 +23,7 @@ SPANS_PER_TASK = 400_000
 
 def _in_bounded_tasks(spans: DataFrame, count: int, *keys: str) -> DataFrame:
     """Shuffle about ``count`` spans by the keys, into tasks that grow in number with them and not in size."""
-    tasks = max(count // SPANS_PER_TASK + 1, spans.sparkSession.sparkContext.defaultParallelism)
-    return spans.repartition(tasks, *keys)
+    return spans.repartition(task_count(spans.sparkSession, count, SPANS_PER_TASK), *keys)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.parsing import is_finite
 from bayledger.functions.rounding import whole_quotient
 from bayledger.functions.times import DAY, MINUTE, SECOND, floor_to, from_micros, hour_of_day, to_micros
+from bayledger.operators import timeline
 from bayledger.operators.joins import join_groups
 from bayledger.operators.quantiles import exact_quantiles
 from bayledger.operators.ranking import first_per_key
@@ -100,7 +101,8 @@ def _spans_in_zones(facts: DataFrame, zones: DataFrame) -> tuple[DataFrame, Data
     key = zone_key(zones)
     sizes = materialize(name_zones(facts.groupBy(key).agg(F.count("*").alias("spans")), zones))
     spans = held_spans(facts).select(key, "start", "end", "is_occupied")
-    return join_groups(spans, sizes.drop("spans"), [key], "start", counted_in=sizes, weight=F.col("spans")), sizes
+    sizing = {"counted_in": sizes, "weight": F.col("spans"), "task_rows": timeline.SPANS_PER_TASK}
+    return join_groups(spans, sizes.drop("spans"), [key], "start", **sizing), sizes
 
 
 def time_weighted_occupancy(facts: DataFrame, zones: DataFrame) -> DataFrame:

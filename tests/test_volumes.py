@@ -8,6 +8,7 @@ from bayledger.functions.times import HOUR, from_micros
 from bayledger.jobs import export, load
 from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.models.capacity import plan_capacity_changes
+from bayledger.operators.joins import join_groups, join_null_safe
 from bayledger.operators.numbering import number_from_files
 from bayledger.reports import usage
 from bayledger.schemas import SENSOR_EVENTS, ZONE_RELEASES, conform, no_rows, with_optional_columns
@@ -182,3 +183,28 @@ def test_no_task_of_the_capacity_plan_grows_with_the_readings(spark, events, zon
         observed = tuples(plan, "observed_spot_hours")
     assert max(map(max, cost.task_rows)) < task_rows
     assert observed == [(HOURS - 1,)] * SPOTS
+
+
+@pytest.mark.parametrize("report", [usage.time_weighted_occupancy, usage.zone_peak_demand, usage.zone_full_episodes])
+def test_spans_meet_zones_that_cannot_be_broadcast_in_bounded_tasks(spark, events, zones, task_rows, configure, report):
+    expected = sorted(tuples(report(derive_facts(events), zones)))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with measured(spark) as cost:
+        found = sorted(tuples(report(derive_facts(events), zones)))
+    assert max(map(max, cost.task_rows)) < task_rows
+    assert cost.shuffled < 3.7 * EVENTS
+    assert found == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_bounded_tasks_matches_nulls_and_spreads_a_key_that_outgrows_a_task(spark, configure, how):
+    configure("spark.sql.shuffle.partitions", "1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(settings.HOT_KEY_ROWS, "100")
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "if(id % 5 = 0, NULL, id % 999) AS key")
+    groups = materialize(spark.range(-1, 500).selectExpr("int(nullif(id, -1)) AS key", "id AS label"))
+    with measured(spark) as cost:
+        joined = materialize(join_groups(rows, groups, ["key"], "id", how, task_rows=1000))
+    assert max(map(max, cost.task_rows)) < 2500
+    assert cost.shuffled < 1.5 * 20_000
+    assert_same_rows(joined, join_null_safe(rows, groups, ["key"], how))
