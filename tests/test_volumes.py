@@ -208,3 +208,13 @@ def test_a_join_in_bounded_tasks_matches_nulls_and_spreads_a_key_that_outgrows_a
     assert max(map(max, cost.task_rows)) < 2500
     assert cost.shuffled < 1.5 * 20_000
     assert_same_rows(joined, join_null_safe(rows, groups, ["key"], how))
+
+
+def test_the_capacity_plan_keeps_its_tasks_bounded_without_broadcasts(spark, events, zones, task_rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sections, listed = zones.drop("total_capacity"), zones.drop("parking_lot_section")
+    with measured(spark) as cost:
+        plan = plan_capacity_changes(derive_facts(events), sections, listed, no_rows(spark, ZONE_RELEASES))
+        observed = tuples(plan, "observed_spot_hours")
+    assert max(map(max, cost.task_rows)) < task_rows
+    assert observed == [(HOURS - 1,)] * SPOTS
