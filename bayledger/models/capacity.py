@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions.times import DAY_PART_HOURS, week_part
+from bayledger.operators.timeline import in_bounded_tasks
 from bayledger.reports.usage import time_weighted_occupancy
 from bayledger.star.lookup import section_zones
 from bayledger.star.releases import clean_releases
@@ -127,7 +128,9 @@ def plan_capacity_changes(
 ) -> DataFrame:
     """A recommendation for every zone whose sensors have covered any time."""
     policy = policy or CapacityPolicy()
-    demand = weekly_demand(time_weighted_occupancy(facts, section_zones(lookup, zones)), policy.peak_quantile)
+    hourly = time_weighted_occupancy(facts, section_zones(lookup, zones))
+    # The calendar bounds a zone's hours. Counting them would compute them twice, so the facts stand in for them.
+    demand = weekly_demand(in_bounded_tasks(hourly, facts.count(), "zone_name"), policy.peak_quantile)
     return recommend(demand, capacity_record(zones, releases), policy)
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from bayledger.operators.skew import find_hot_keys, task_count, with_salts
 from bayledger.sources.scratch import materialize
 
+# Salts reach their tasks by hash, so several meet in one. Cut this many times finer, they even out.
+_FINER_SALTS = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -76,6 +79,8 @@ def join_groups(
     hot = find_hot_keys(counted, group, weight, tasks=tasks)
     if not hot:
         return join(rows, groups, keys, how)
+    if task_rows:
+        hot = {key: load._replace(salts=load.salts * _FINER_SALTS) for key, load in hot.items()}
     salts = F.col("_salts")
     dealt = with_salts(rows, group, hot, "_salts").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = with_salts(groups, group, hot, "_salts").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

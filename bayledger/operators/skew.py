@@ -25,9 +25,13 @@ def task_count(spark: SparkSession, rows: int, task_rows: int) -> int:
     return max(rows // task_rows + 1, spark.sparkContext.defaultParallelism)
 
 
-def _hot_counts(counts: DataFrame, min_rows: int | None = None, tasks: int | None = None) -> DataFrame:
+def _hot_counts(
+    counts: DataFrame, min_rows: int | None = None, tasks: int | None = None, task_rows: int | None = None
+) -> DataFrame:
     spark = counts.sparkSession
     fair_share = counts.agg(F.sum("rows") * (_PARTITION_SHARE / (tasks or settings.shuffle_partitions(spark)))).scalar()
+    if task_rows:
+        fair_share = F.least(fair_share, F.lit(task_rows * _PARTITION_SHARE))
     salts = F.ceil(F.col("rows") / F.greatest(fair_share, F.lit(min_rows or settings.hot_key_rows(spark))))
     return counts.withColumn("salts", salts).where(F.col("salts") > 1)
 
@@ -38,22 +42,27 @@ def find_hot_keys(
     weight: Column | None = None,
     min_rows: int | None = None,
     tasks: int | None = None,
+    task_rows: int | None = None,
 ) -> dict[int, Load]:
     """The hot values of a non-null integer key. Each row stands for ``weight`` rows, or else for one.
 
     This takes a narrow scan that counts on the map side. By their definition there are at most four hot keys
     per shuffle partition, whatever the size of the data. ``min_rows`` overrides the session's size of a harmless key,
-    and ``tasks`` its number of shuffle partitions.
+    and ``tasks`` its number of shuffle partitions. With ``task_rows``, there are taken to be enough partitions to give
+    each that many rows at most, so that the largest ordinary key does not grow with the data.
     """
     counts = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight)).toDF("key", "rows")
-    return {found.key: Load(found.rows, found.salts) for found in _hot_counts(counts, min_rows, tasks).collect()}
+    hot = _hot_counts(counts, min_rows, tasks, task_rows)
+    return {found.key: Load(found.rows, found.salts) for found in hot.collect()}
 
 
-def count_with_hot_keys(rows: DataFrame, key: Column | str) -> tuple[int, dict[int, Load]]:
+def count_with_hot_keys(
+    rows: DataFrame, key: Column | str, task_rows: int | None = None
+) -> tuple[int, dict[int, Load]]:
     """The number of rows and the result of ``find_hot_keys``, from one scan."""
     counts = rows.groupBy(key).count().toDF("key", "rows")
     total = counts.agg(F.zeroifnull(F.sum("rows")).alias("rows"))
-    found = _hot_counts(counts).unionByName(total, allowMissingColumns=True).collect()
+    found = _hot_counts(counts, task_rows=task_rows).unionByName(total, allowMissingColumns=True).collect()
     (size,) = (row.rows for row in found if row.salts is None)
     return size, {row.key: Load(row.rows, row.salts) for row in found if row.salts}
 

@@ -21,7 +21,7 @@ _MAX_ROWS_FOR_HOURS = 10_000_000
 SPANS_PER_TASK = 400_000
 
 
-def _in_bounded_tasks(spans: DataFrame, count: int, *keys: str) -> DataFrame:
+def in_bounded_tasks(spans: DataFrame, count: int, *keys: str) -> DataFrame:
     """Shuffle about ``count`` spans by the keys, into tasks that grow in number with them and not in size."""
     return spans.repartition(task_count(spans.sparkSession, count, SPANS_PER_TASK), *keys)
 
@@ -46,7 +46,7 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: str, first_by: str | None = None) -> "Timeline":
         """Find the hot keys by counting the rows."""
-        size, loads = count_with_hot_keys(rows, key)
+        size, loads = count_with_hot_keys(rows, key, SPANS_PER_TASK)
         fits_hours = all(load.rows <= _MAX_ROWS_FOR_HOURS for load in loads.values())
         return cls(rows, key, list(loads), first_by, HOUR if fits_hours else MINUTE, size)
 
@@ -89,7 +89,7 @@ class Timeline:
         return step(self._without_repeats(lanes, in_lane), in_lane).drop("_lane")
 
     def _gathered(self, rows: DataFrame, *lane: str) -> DataFrame:
-        return _in_bounded_tasks(rows, self.size, self.key, *lane) if self.size > SPANS_PER_TASK else rows
+        return in_bounded_tasks(rows, self.size, self.key, *lane) if self.size > SPANS_PER_TASK else rows
 
     def _without_repeats(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         if not self.first_by:
@@ -169,15 +169,16 @@ def gathered_hours(spans: DataFrame, keys: Sequence[str], sizes: DataFrame | Non
     """
     sizes, key = spans.withColumn("spans", F.lit(1)) if sizes is None else sizes, F.xxhash64(*keys)
     total = sizes.agg(F.sum("spans")).first()[0] or 0
+    hot = find_hot_keys(sizes, key, F.col("spans"), task_rows=SPANS_PER_TASK)
     length = F.when(F.col("_salts") > 1, HOUR).otherwise(DAY)
     touched = F.sequence(floor_to(F.col("start"), length), floor_to(F.col("end") - 1, length), length)
     slices = (
-        with_salts(spans, key, find_hot_keys(sizes, key, F.col("spans")), "_salts")
+        with_salts(spans, key, hot, "_salts")
         .withColumn("slice", F.explode(touched))
         .withColumns({"start": F.greatest("start", "slice"), "end": F.least("end", F.col("slice") + length)})
         .drop("_salts")
     )
-    return split_at_hours(_in_bounded_tasks(slices, total, *keys, "slice"))
+    return split_at_hours(in_bounded_tasks(slices, total, *keys, "slice"))
 
 
 def overlap_levels(

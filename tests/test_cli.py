@@ -23,6 +23,12 @@ FILES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def active_session(spark, monkeypatch):
+    """Commands run in the active session, which would otherwise be whichever one an earlier test used last."""
+    monkeypatch.setattr("pyspark.sql.SparkSession.getActiveSession", staticmethod(lambda: spark))
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command on a warehouse, adding the sensor feed's arguments where it needs them."""

@@ -1,15 +1,17 @@
 """What the heavy jobs shuffle, spill and give to one task once their input is no longer tiny."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bayledger import settings
-from bayledger.functions.times import HOUR, from_micros
+from bayledger.functions.times import HOUR, SECOND, from_micros
 from bayledger.jobs import export, load
 from bayledger.jobs.corrections import DailySummary, ReadingStore
 from bayledger.models.capacity import plan_capacity_changes
 from bayledger.operators.joins import join_groups, join_null_safe
 from bayledger.operators.numbering import number_from_files
+from bayledger.operators.timeline import Timeline, gathered_hours, split_at_hours
 from bayledger.reports import usage
 from bayledger.schemas import SENSOR_EVENTS, ZONE_RELEASES, conform, no_rows, with_optional_columns
 from bayledger.sources.scratch import materialize
@@ -218,3 +220,47 @@ def test_the_capacity_plan_keeps_its_tasks_bounded_without_broadcasts(spark, eve
         observed = tuples(plan, "observed_spot_hours")
     assert max(map(max, cost.task_rows)) < task_rows
     assert observed == [(HOURS - 1,)] * SPOTS
+
+
+def test_weekly_demand_is_totalled_in_bounded_tasks(spark, events, zones, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr("bayledger.operators.timeline.SPANS_PER_TASK", EVENTS // 24)
+    sections, listed = zones.drop("total_capacity"), zones.drop("parking_lot_section")
+    with measured(spark) as cost:
+        plan = plan_capacity_changes(derive_facts(events), sections, listed, no_rows(spark, ZONE_RELEASES))
+        demand = tuples(plan, "observed_spot_hours", "busiest_period", "busiest_load")
+    assert max(map(max, cost.task_rows)) < EVENTS // 8
+    assert demand == [(HOURS - 1, "weekday night", 1.0)] * SPOTS
+
+
+@pytest.fixture
+def uneven_spans(spark, many_tasks, configure, monkeypatch):
+    """A day of spans for tasks of 500. Key -1 has 2,000 of them, which is no hot share of the session's partitions."""
+    configure("spark.sql.shuffle.partitions", "4")
+    monkeypatch.setattr("bayledger.operators.timeline.SPANS_PER_TASK", 500)
+    key, start = "if(id % 20 = 0, -1, id % 1999) AS key", f"id * 2 * {SECOND}"
+    return spark.range(0, 40_000, 1, 1).selectExpr(key, f"{start} AS start", f"{start} + {3 * SECOND} AS end")
+
+
+def test_the_time_line_of_a_key_that_outgrows_a_task_is_spread(spark, uneven_spans):
+    with measured(spark) as cost:
+        held = materialize(Timeline.of(uneven_spans, "key").until_next())
+    assert max(map(max, cost.task_rows)) < 1500
+    next_start = F.lead("start").over(Window.partitionBy("key").orderBy("start"))
+    assert_same_rows(held, uneven_spans.withColumn("end", next_start))
+
+
+def test_the_day_of_a_key_that_outgrows_a_task_is_spread(spark, uneven_spans):
+    with measured(spark) as cost:
+        pieces = materialize(gathered_hours(uneven_spans, ["key"]))
+    assert max(map(max, cost.task_rows)) < 1500
+    assert_same_rows(pieces.drop("slice"), split_at_hours(uneven_spans))
+
+
+def test_the_salts_of_a_hot_key_do_not_pile_up_in_one_task(spark, many_tasks):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("id", "if(id % 2 = 0, 0, id % 4999) AS key")
+    groups = materialize(spark.range(5000).selectExpr("id AS key", "-id AS label"))
+    with measured(spark) as cost:
+        joined = materialize(join_groups(rows, groups, ["key"], "id", task_rows=2000))
+    assert max(map(max, cost.task_rows)) < 2800
+    assert_same_rows(joined, join_null_safe(rows, groups, ["key"]))
